@@ -1,0 +1,66 @@
+"""Safe ways to put names, values and window clauses into Spark SQL text."""
+
+import json
+import math
+import re
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NEEDS_NO_ESCAPE = re.compile(r'[\w .,:+\-"\[\]{}]*')
+
+UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def quote(name: str) -> str:
+    """A column name as an identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: str | int | float) -> str:
+    """A value as a literal. Floats stay exact doubles, where plain SQL would read decimals."""
+    if isinstance(value, str):
+        plain = _NEEDS_NO_ESCAPE.fullmatch(value)
+        return f"'{value}'" if plain else f"string(X'{value.encode().hex()}')"
+    if isinstance(value, float):
+        return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
+    return f"({value})"
+
+
+def constant(values: Iterable, element_type: str) -> str:
+    """An array literal. It folds to one object, so generated code does not grow with its length."""
+    return f"from_json({literal(json.dumps(list(values)))}, 'array<{element_type}>')"
+
+
+def case(subject: str, branches: Mapping[str | int, str]) -> str:
+    """The expression in ``branches`` whose key equals ``subject``, or null if there is none."""
+    arms = " ".join(f"WHEN {literal(key)} THEN {result}" for key, result in branches.items())
+    return f"CASE {subject} {arms} END" if branches else "NULL"
+
+
+def over(partition_by: Iterable[str], order_by: str = "", frame: str = "") -> str:
+    """A window clause that partitions by the named columns and orders by an expression."""
+    keys = ", ".join(map(quote, partition_by))
+    clauses = [keys and f"PARTITION BY {keys}", order_by and f"ORDER BY {order_by}", frame]
+    return f"OVER ({' '.join(filter(None, clauses))})"
+
+
+def aliased(expressions: Mapping[str, str]) -> list[str]:
+    """Named expressions in the form that ``selectExpr`` takes."""
+    return [f"{expression} AS {quote(name)}" for name, expression in expressions.items()]
+
+
+def named(**expressions: str) -> list[Column]:
+    """Named expressions in the form that ``select``, ``groupBy`` and ``agg`` take."""
+    return [F.expr(expression) for expression in aliased(expressions)]
+
+
+def computed_once(expression: str, name: str) -> str:
+    """A costly expression as a column that later steps can only read, never recompute.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, once
+    per mention. It cannot do that with a generator, and this one yields exactly one row.
+    """
+    return f"explode(array({expression})) AS {quote(name)}"
