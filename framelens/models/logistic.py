@@ -27,7 +27,7 @@ class LogisticSettings:
 
     c: float = 0.1
     max_iter: int = 1000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-6
 
 
 @dataclass(frozen=True)

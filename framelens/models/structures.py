@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from framelens.functions.sql import computed_once, constant, quote
+from framelens.functions.sql import computed_once, constant, literal, quote
 from framelens.operators.preparation import Scale
 
 ROOT = 1
@@ -116,18 +116,24 @@ def with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
 
 def with_margin(rows: DataFrame, models: Sequence[LogisticModel | None]) -> DataFrame:
     """Add each row's log-odds ``margin`` under its model; null for a row whose model is None."""
-    features = sorted({name for model in models if model for name in model.coefficients})
-
-    def numbers(model: LogisticModel) -> list[float]:
-        """The intercept, then a slope and a centre per feature; an omitted feature has slope 0."""
-        flat = [model.intercept]
-        for name in features:
-            centre, spread = model.scales.get(name, Scale(0.0, 1.0))
-            flat += [model.coefficients.get(name, 0.0) / spread, centre]
-        return flat
-
-    table = constant([model and numbers(model) for model in models], "array<double>")
-    terms = [f"_m[{2 * i + 1}] * ({quote(name)} - _m[{2 * i + 2}])" for i, name in enumerate(features)]
-    return rows.selectExpr("*", f"{table}[model_no] AS _m").selectExpr(
-        "* EXCEPT (_m)", f"{' + '.join(['_m[0]', *terms])} AS margin"
+    centres = {
+        name: model.scales[name].centre for model in models if model for name in model.coefficients
+    }
+    features = sorted(centres)
+
+    def line(model: LogisticModel) -> list[float]:
+        """The margin at ``centres``, then its slope along each feature."""
+        level, slopes = model.intercept, dict.fromkeys(features, 0.0)
+        for name, coefficient in sorted(model.coefficients.items()):
+            slopes[name] = coefficient / model.scales[name].spread
+            level += slopes[name] * (centres[name] - model.scales[name].centre)
+        return [level, *slopes.values()]
+
+    lines = constant([model and line(model) for model in models], "array<double>")
+    terms = [
+        f"_line[{i}] * ({quote(name)} - {literal(centres[name])})"
+        for i, name in enumerate(features, start=1)
+    ]
+    return rows.selectExpr("*", f"{lines}[model_no] AS _line").selectExpr(
+        "* EXCEPT (_line)", computed_once(" + ".join(["_line[0]", *terms]), "margin")
     )
