@@ -12,18 +12,18 @@ from framelens.runtime import run_parallel, work_folder
 
 _VALID_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
 
-# Options under which each format reads back what was written.
-FORMATS = {
-    "parquet": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
 
+# The writer's and the reader's options under which each format reads back what was written. A CSV
+# reader that has another null marker still takes an empty cell for null, but a quoted one for "".
+# CSV files stay splittable, so their text cells must not hold line breaks.
+FORMATS = {"parquet": ({}, {}), "csv": (_CSV, _CSV | {"nullValue": "\0"})}
+
 
 @dataclass(frozen=True)
 class ResultFolder:
@@ -55,11 +55,11 @@ class ResultFolder:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Write ``df`` and return it as read back. ``partition_by`` gives a folder per value."""
-        path, options = self.path_of(name), FORMATS[file_format]
+        path, (writing, reading) = self.path_of(name), FORMATS[file_format]
         # A session set to overwrite partitions dynamically would keep stale ones of an earlier run.
         writer = df.write.option("partitionOverwriteMode", "static")
-        writer.save(path, file_format, "overwrite", list(partition_by) or None, **options)
-        stored = self.spark.read.load(path, file_format, df.schema, **options)
+        writer.save(path, file_format, "overwrite", list(partition_by) or None, **writing)
+        stored = self.spark.read.load(path, file_format, df.schema, **reading)
         return stored.selectExpr(*map(quote, df.columns)) if partition_by else stored
 
     def write_results(

@@ -1,6 +1,7 @@
 """A folder of Parquet tables, each a file or a folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # A stream that starts on a long backlog works through it in steps of about this size.
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -11,6 +12,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: str | None =
     return spark.read.load(f"{folder}/{name}.parquet", "parquet", schema)
 
 
+def file_stream(spark: SparkSession, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader of new files. By default Spark would skip one whose date is over a week behind."""
+    return spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
     spark: SparkSession,
     folder: str,
@@ -19,6 +25,6 @@ def stream_table(
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_batch)
     # A file stream takes a single file only if it is named by a pattern.
-    return reader.parquet(f"{folder}/{{{name}}}.parquet")
+    pattern = f"{folder}/{{{name}}}.parquet"
+    return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(pattern)

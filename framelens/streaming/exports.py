@@ -10,7 +10,7 @@ from framelens.runtime import run_parallel
 from framelens.sources.csv_files import scan_blocks
 from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import ResultFolder
-from framelens.sources.tables import MAX_BYTES_PER_BATCH
+from framelens.sources.tables import MAX_BYTES_PER_BATCH, file_stream
 from framelens.streaming.job import StreamJob
 
 _LEDGER_SCHEMA = "file_name string, n_accepted bigint, n_rejected bigint, n_pos_a bigint, n_pos_b bigint"
@@ -30,9 +30,7 @@ class ExportLoader(StreamJob):
         max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
         super().__init__(output)
-        reader = self.spark.readStream.option("maxBytesPerTrigger", max_bytes_per_batch)
-        # Files are remembered however old they are, so one that keeps an early date is not missed.
-        self._blocks = scan_blocks(reader.option("maxFileAge", "36500d"), input_folder)
+        self._blocks = scan_blocks(file_stream(self.spark, max_bytes_per_batch), input_folder)
         self._ledger = MergeTable(
             self.spark, output.path_of("ledger"), _LEDGER_SCHEMA, merge=lambda entries: entries
         )

@@ -28,6 +28,19 @@ def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def export_texts(data_dir: str) -> dict[str, str]:
+    """The content of each file in the table ``csv_lines``."""
+    lines = pd.read_parquet(f"{data_dir}/csv_lines.parquet").sort_values("line_no")
+    return {name: "\n".join(file.line) + "\n" for name, file in lines.groupby("file_name")}
+
+
+def write_exports(texts: dict[str, str], folder: Path) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_text(text, encoding="utf-8")
+    return str(folder)
+
+
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of a query gives on the tables in a folder."""
     with duckdb.connect() as connection:
