@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 _NEEDS_NO_ESCAPE = re.compile(r'[\w .,:+\-"\[\]{}]*')
 
+ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 UP_TO_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 

@@ -4,18 +4,20 @@ The objective is half the sum of squared coefficients, intercept excluded, plus
 of the rows' logistic losses under balanced class weights.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, PCAModel, VectorAssembler, VectorSlicer
+from pyspark.ml.feature import PCA, ElementwiseProduct
 from pyspark.sql import DataFrame
 
-from framelens.functions.sql import constant, named
-from framelens.models.structures import LogisticModel, with_margin
+from framelens.models.structures import LogisticModel
+from framelens.models.vectors import as_vectors
 from framelens.operators.classes import balanced_weights, class_counts
-from framelens.operators.preparation import Scale, standard_scale
+from framelens.operators.preparation import Scale, standardized
+from framelens.runtime import cached
 
 # An axis with a smaller share of the variance holds only the rounding errors of redundant features.
 MIN_VARIANCE_SHARE = 1e-14
@@ -32,65 +34,52 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class LogisticLearner:
-    """Fits models on one set of standardised features, seen along their principal axes.
-
-    Derived features nearly repeat the measurements they come from, which makes L-BFGS need about a
-    hundred passes over the data. On principal axes it needs about twenty. A rotation changes
-    neither the loss nor the L2 penalty, so the optimum is the same, and one set of axes serves
-    every subset of the rows without leaking anything between them.
-    """
+    """Fits models on subsets of one cached table of standardised and rotated feature vectors."""
 
+    vectors: DataFrame
     scales: Mapping[str, Scale]
-    axes: PCAModel
+    axes: np.ndarray
 
-    @classmethod
-    def of(cls, rows: DataFrame, scales: Mapping[str, Scale]) -> "LogisticLearner":
-        """Find the principal axes of ``rows``."""
-        pca = PCA(k=len(scales), inputCol="standardized", outputCol="rotated")
-        return cls(scales, pca.fit(_assembled(rows, scales)))
+    def fit(self, settings: LogisticSettings, where: str = "true") -> LogisticModel:
+        """Fit a model on the rows ``where`` a condition holds, with their own class weights."""
+        model, _ = self.minimise(settings, where)
+        return model
 
-    def fit(self, rows: DataFrame, settings: LogisticSettings) -> LogisticModel:
-        """Fit a model on some or all of the rows, with class weights from these rows alone."""
+    def minimise(self, settings: LogisticSettings, where: str = "true") -> tuple[LogisticModel, float]:
+        """The model of ``fit`` and the value of the objective that it reaches."""
+        rows = self.vectors.where(where)
         counts = class_counts(rows, "label")
         if len(counts) < 2:
             raise ValueError("cannot fit a logistic regression without rows of both classes")
-        varying = np.flatnonzero(self.axes.explainedVariance.toArray() > MIN_VARIANCE_SHARE)
-        if not varying.size:
-            return LogisticModel(0.0, dict.fromkeys(self.scales, 0.0), self.scales)
-
-        rotated = self.axes.transform(_assembled(rows, self.scales))
-        slicer = VectorSlicer(inputCol="rotated", outputCol="features", indices=varying.tolist())
-        # MLlib penalises against the mean loss, and the balanced weights sum to the row count.
+        # MLlib minimises the objective divided by c and by the total weight, here the row count.
+        divisor = settings.c * sum(counts.values())
         fitted = LogisticRegression(
             family="binomial",
             weightCol="weight",
-            regParam=1 / (settings.c * sum(counts.values())),
+            regParam=1 / divisor,
             standardization=False,
             maxIter=settings.max_iter,
             tol=settings.tolerance,
-        ).fit(balanced_weights(slicer.transform(rotated), "label", counts))
-        coefficients = self.axes.pc.toArray()[:, varying] @ fitted.coefficients.toArray()
-        return LogisticModel(
-            fitted.intercept, dict(zip(self.scales, coefficients.tolist())), self.scales
-        )
-
-
-def objectives(
-    rows: DataFrame, models: Sequence[LogisticModel], settings: Sequence[LogisticSettings]
-) -> list[float]:
-    """The objective of each model under its own settings, on its training ``rows``, in one pass."""
-    paired = balanced_weights(rows, "label").selectExpr(
-        "*", f"explode({constant(range(len(models)), 'int')}) AS model_no"
-    )
-    loss = "greatest(margin, 0) - label * margin + log1p(exp(-abs(margin)))"
-    totals = with_margin(paired, models).groupBy("model_no").agg(*named(loss=f"sum(weight * ({loss}))"))
-    losses = dict(totals.collect())
-    return [
-        sum(b * b for b in model.coefficients.values()) / 2 + chosen.c * losses[i]
-        for i, (model, chosen) in enumerate(zip(models, settings, strict=True))
-    ]
-
-
-def _assembled(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(scales), outputCol="standardized")
-    return assembler.transform(standard_scale(rows, scales)).select("label", "standardized")
+        ).fit(balanced_weights(rows, "label", counts))
+        coefficients = (self.axes @ fitted.coefficients.toArray()).tolist()
+        model = LogisticModel(fitted.intercept, dict(zip(self.scales, coefficients)), self.scales)
+        return model, divisor * fitted.summary.objectiveHistory[-1]
+
+
+@contextmanager
+def logistic_learner(rows: DataFrame, scales: Mapping[str, Scale]) -> Iterator[LogisticLearner]:
+    """A learner for ``rows`` as standardised by ``scales``, valid inside the block.
+
+    Derived features nearly repeat the measurements they come from, which makes L-BFGS need 50 to
+    100 passes over the data. Along the principal axes it needs about 20. A rotation changes neither
+    the loss nor the L2 penalty, so the optimum is the same, and one set of axes serves every subset
+    of the rows without leaking anything between them.
+    """
+    with ExitStack() as rotated_cache:
+        with cached(as_vectors(rows, standardized(scales), "standardized")) as vectors:
+            pca = PCA(k=len(scales), inputCol="standardized", outputCol="rotated").fit(vectors)
+            varies = (pca.explainedVariance.toArray() > MIN_VARIANCE_SHARE).astype(float)
+            mask = ElementwiseProduct(scalingVec=varies, inputCol="rotated", outputCol="features")
+            rotated = mask.transform(pca.transform(vectors)).drop("standardized", "rotated")
+            rotated_cache.enter_context(cached(rotated))
+        yield LogisticLearner(rotated, scales, pca.pc.toArray())

@@ -85,7 +85,7 @@ Model = Tree | LogisticModel
 def with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
     """Add the ``leaf`` in which each row ends in its tree, and the leaf's score ``leaf_score``.
 
-    Both are null for a row whose model is None, and the score also for a tree without counts.
+    Both are null for a row whose model is None.
     """
     # Nodes are laid out in slots, roots first. Siblings are adjacent and a leaf leads to itself.
     slots = [(tree, ROOT) for tree in trees]
@@ -106,7 +106,7 @@ def with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
         walk = walk.selectExpr("* EXCEPT (_slot)", step).withColumnRenamed("_next", "_slot")
 
     nodes = [tree and node for tree, node in slots]
-    scores = [tree.score(node) if tree and tree.counts else None for tree, node in slots]
+    scores = [tree and tree.score(node) for tree, node in slots]
     return walk.selectExpr(
         "* EXCEPT (_x, _slot)",
         f"{constant(nodes, 'bigint')}[_slot] AS leaf",

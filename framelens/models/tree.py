@@ -1,16 +1,26 @@
 """Fitting a class-balanced Gini decision tree."""
 
+import math
 import re
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
-from framelens.models.structures import ROOT, ClassCounts, Split, Tree, with_leaf
+from framelens.functions.sql import quote
+from framelens.models.structures import ROOT, ClassCounts, Split, Tree
+from framelens.models.vectors import as_vectors
 from framelens.operators.classes import class_counts
+from framelens.runtime import cached
+
+# Every partition sends its own histograms at every level, so partitions are kept large. A small
+# table is still cut into a few, to use more than one core.
+ROWS_PER_PARTITION = 1_000_000
+MIN_ROWS_PER_PARTITION = 30_000
+MIN_PARTITIONS = 8
 
 # Keeps rounding noise from passing for a gain in a node that holds only one class.
 MIN_GAIN = 1e-12
@@ -31,60 +41,84 @@ class TreeSettings:
     max_bins: int = 256
 
 
-def fit_tree(rows: DataFrame, features: Sequence[str], settings: TreeSettings, seed: int) -> Tree:
-    """Grow a tree in which both classes weigh the same, and count the rows that reach each node.
-
-    MLlib draws its thresholds per partition, so for a repeatable tree pass rows that are laid out
-    by ``validation.stable_layout``.
+@dataclass(frozen=True)
+class TreeLearner:
+    """Fits trees on subsets of one cached table of feature vectors."""
+
+    vectors: DataFrame
+    features: Sequence[str]
+    seed: int
+
+    def fit(self, settings: TreeSettings, where: str = "true") -> Tree:
+        """Grow a tree on the rows ``where`` a condition holds, with both classes of equal weight."""
+        rows = self.vectors.where(where)
+        counts = class_counts(rows, "label")
+        if not counts:
+            raise ValueError("cannot fit a tree without rows")
+        if len(counts) == 1:
+            return Tree({}, {ROOT: ClassCounts(counts.get(0, 0), counts.get(1, 0))})
+        model = _grow(rows, counts, settings, self.seed)
+        splits, leaves = read_structure(model, self.features)
+        tree = Tree(splits, _node_counts(model.transform(rows), leaves))
+        return tree.pruned(settings.max_depth, settings.min_split)
+
+
+@contextmanager
+def tree_learner(
+    rows: DataFrame, features: Sequence[str], key: Sequence[str], n_rows: int, seed: int
+) -> Iterator[TreeLearner]:
+    """A learner for ``rows``, of which there are about ``n_rows``, valid inside the block.
+
+    MLlib draws its candidate thresholds partition by partition. So the rows are laid out by their
+    unique ``key`` alone, and a seed gives the same tree whatever the files and the cluster are.
     """
-    counts = class_counts(rows, "label")
-    if not counts:
-        raise ValueError("cannot fit a tree without rows")
-    splits = _grow(rows, features, settings, seed, counts) if len(counts) > 1 else {}
-    return Tree(splits, _node_counts(rows, splits)).pruned(settings.max_depth, settings.min_split)
-
-
-def read_splits(model: DecisionTreeRegressionModel, features: Sequence[str]) -> dict[int, Split]:
-    """The splits of an MLlib tree, from its description, which lists nodes left branch first."""
-    splits, pending = {}, [ROOT]
+    worthwhile = min(MIN_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
+    partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), worthwhile, 1)
+    laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key)
+    with cached(as_vectors(laid_out, {name: quote(name) for name in features})) as vectors:
+        yield TreeLearner(vectors, features, seed)
+
+
+def read_structure(
+    model: DecisionTreeRegressionModel, features: Sequence[str]
+) -> tuple[dict[int, Split], list[int]]:
+    """The splits of an MLlib tree and its leaves from left to right, which is how it numbers them."""
+    splits, leaves, pending = {}, [], [ROOT]
     for feature, threshold in _RULE_OR_LEAF.findall(model.toDebugString):
         node = pending.pop()
         if feature:
             splits[node] = Split(features[int(feature)], float(threshold))
             pending += [2 * node + 1, 2 * node]
-    if pending or 2 * len(splits) + 1 != model.numNodes:
+        else:
+            leaves.append(node)
+    if pending or len(splits) + len(leaves) != model.numNodes:
         raise RuntimeError("this version of MLlib describes its trees in an unknown form")
-    return splits
+    return splits, leaves
 
 
 def _grow(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: TreeSettings,
-    seed: int,
-    counts: Mapping[int, int],
-) -> dict[int, Split]:
+    rows: DataFrame, counts: Mapping[int, int], settings: TreeSettings, seed: int
+) -> DecisionTreeRegressionModel:
     # Weighting each class by the size of the other balances them with whole numbers, whose sums
     # do not depend on the order in which tasks finish.
     weighted = rows.selectExpr("*", f"if(label = 1, {counts[0]}D, {counts[1]}D) AS weight")
     # On a 0/1 label the variance is half the Gini impurity, so the regressor picks the same splits.
     # The classifier would go on to merge sibling leaves of one class and lose their scores.
-    learner = DecisionTreeRegressor(
+    return DecisionTreeRegressor(
         weightCol="weight",
+        leafCol="leaf_no",
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_leaf,
         maxBins=settings.max_bins,
         minInfoGain=MIN_GAIN,
         seed=seed,
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return read_splits(learner.fit(assembler.transform(weighted)), features)
+    ).fit(weighted)
 
 
-def _node_counts(rows: DataFrame, splits: Mapping[int, Split]) -> dict[int, ClassCounts]:
-    routed = with_leaf(rows.selectExpr("*", "0 AS model_no"), [Tree(splits, {})])
+def _node_counts(routed: DataFrame, leaves: Sequence[int]) -> dict[int, ClassCounts]:
     reached = Counter()
-    for leaf, label, n in routed.groupBy("leaf", "label").count().collect():
+    for leaf_no, label, n in routed.groupBy("leaf_no", "label").count().collect():
+        leaf = leaves[int(leaf_no)]
         for levels_up in range(leaf.bit_length()):
             reached[leaf >> levels_up, label] += n
     return {node: ClassCounts(reached[node, 0], reached[node, 1]) for node, _ in sorted(reached)}

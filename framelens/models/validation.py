@@ -1,11 +1,11 @@
 """Fitting several learners on shared folds, and scoring what each fit did not see."""
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from framelens.functions.sql import constant, literal, named
 from framelens.models.scoring import score_by_number
@@ -15,32 +15,20 @@ from framelens.operators.ranking import sort_results
 from framelens.operators.roc import roc_auc
 from framelens.runtime import MAX_PARALLEL_ACTIONS, run_parallel
 
-Learner = Callable[[DataFrame], Model]
+T = TypeVar("T")
 
 # Folds count from 1. Fold 0 is the final run, which is fitted on the train split and holds out
 # the test split.
 TEST_RUN = 0
 
-ROWS_PER_PARTITION = 1_000_000
-MIN_ROWS_PER_PARTITION = 30_000
-MIN_PARTITIONS = 8
+# Each running fit caches its own copy of the rows. This many per core take about half a gigabyte.
+CACHED_ROWS_PER_CORE = 2_000_000
 
 
-def stable_layout(rows: DataFrame, key: Sequence[str], n_rows: int) -> DataFrame:
-    """Partition and order ``rows`` in a way that depends on nothing but their keys.
-
-    A seed then gives the same model whatever the input files and the cluster look like.
-    """
-    worthwhile = min(MIN_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
-    partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), worthwhile, 1)
-    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
-
-
-def run_fits(rows: DataFrame, n_rows: int, fits: Sequence[Callable[[], Model]]) -> list[Model]:
-    """Run fits side by side while the cluster has room, as each caches its own copy of ``rows``."""
-    spark = rows.sparkSession
-    room = MAX_PARALLEL_ACTIONS * ROWS_PER_PARTITION * spark.sparkContext.defaultParallelism // 2
-    return run_parallel(spark, fits, limit=max(1, min(len(fits), room // max(n_rows, 1))))
+def run_fits(spark: SparkSession, n_rows: int, fits: Sequence[Callable[[], T]]) -> list[T]:
+    """Run fits on ``n_rows`` rows each, as many at a time as the cluster has room for."""
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(n_rows, 1)
+    return run_parallel(spark, fits, limit=max(1, min(room, MAX_PARALLEL_ACTIONS)))
 
 
 @dataclass(frozen=True)
@@ -51,12 +39,19 @@ class Trials:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, n_rows: int, learners: Mapping[str, Learner], folds: Sequence[int]
+        cls,
+        spark: SparkSession,
+        name: str,
+        fit_where: Callable[[str], Model],
+        n_rows: int,
+        folds: Sequence[int],
     ) -> "Trials":
-        """Fit every learner once per fold. ``rows`` should be cached, as every fit reads them."""
-        keys = [(name, fold) for name in learners for fold in folds]
-        fits = [partial(learners[name], rows.where(f"NOT {_held_out(fold)}")) for name, fold in keys]
-        return cls(dict(zip(keys, run_fits(rows, n_rows, fits), strict=True)))
+        """Fit a learner once per fold, by handing it the condition that leaves that fold out."""
+        fits = [partial(fit_where, f"NOT {_held_out(fold)}") for fold in folds]
+        return cls({(name, fold): m for fold, m in zip(folds, run_fits(spark, n_rows, fits))})
+
+    def __or__(self, other: "Trials") -> "Trials":
+        return Trials({**self.models, **other.models})
 
     def held_out_scores(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Score each row, in one pass, with every model that was fitted without it.

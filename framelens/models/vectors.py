@@ -1,0 +1,18 @@
+"""Packing feature columns into the vectors that MLlib reads."""
+
+from collections.abc import Mapping
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+
+from framelens.functions.sql import quote
+
+
+def as_vectors(rows: DataFrame, features: Mapping[str, str], output: str = "features") -> DataFrame:
+    """Replace the columns named in ``features`` by one dense vector of their expressions.
+
+    Packing costs many times what a learner's pass over the result does, so cache the result.
+    """
+    others = [quote(name) for name in rows.columns if name not in features]
+    packed = rows.selectExpr(*others, f"array({', '.join(features.values())}) AS {output}")
+    return packed.withColumn(output, array_to_vector(output))

@@ -17,6 +17,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SKETCHED_SHARE = 0.02
 
+CLASS_COUNTS = {"neg": "count_if(label = 0)", "pos": "count_if(label = 1)"}
+
 
 def counts_by_value(df: DataFrame, column: str, by: Sequence[str], **counts: str) -> DataFrame:
     """One row per group and distinct value of ``column``, which must be finite.
@@ -24,28 +26,26 @@ def counts_by_value(df: DataFrame, column: str, by: Sequence[str], **counts: str
     Returns ``by``, ``value``, its ``slice``, the rows ``neg`` and ``pos`` whose ``label`` is 0 and
     1, and any further named ``counts``. Tied rows are combined before they are shuffled.
     """
-    value = f"double({quote(column)})"
-    counted = df.groupBy(*by, *named(value=value)).agg(
-        *named(neg="count_if(label = 0)", pos="count_if(label = 1)", **counts)
-    )
-    slicer = Bucketizer(
-        splits=_slice_edges(df.selectExpr(f"{value} AS value")), inputCol="value", outputCol="slice"
-    )
+    value = named(value=f"double({quote(column)})")
+    counted = df.groupBy(*by, *value).agg(*named(**CLASS_COUNTS, **counts))
+    return with_slices(counted, spread_like=df.select(*value))
+
+
+def with_slices(counted: DataFrame, spread_like: DataFrame) -> DataFrame:
+    """Add the ``slice`` of each ``value``, cutting where the values of another table are even."""
+    slicer = Bucketizer(splits=_slice_edges(spread_like), inputCol="value", outputCol="slice")
     # Declaring the slice non-null keeps joins from recomputing it in a filter on every input row.
     return slicer.transform(counted).selectExpr(
         *map(quote, counted.columns), "coalesce(int(slice), 0) AS slice"
     )
 
 
-def running_counts(
-    df: DataFrame, column: str, by: Sequence[str], descending: bool = False
-) -> DataFrame:
-    """``counts_by_value`` with what lies before and after each value in its group.
+def running_counts(counts: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
+    """Add to ``counts_by_value`` what lies before and after each value in its group.
 
-    Adds ``cum_neg`` and ``cum_pos``, the counts up to and including the value; the group's totals
-    ``n_neg`` and ``n_pos``; and ``next``, the following row's ``value``, ``neg`` and ``pos``.
+    That is ``cum_neg`` and ``cum_pos``, the counts up to and including the value; the group's
+    totals ``n_neg`` and ``n_pos``; and ``next``, the following row's ``value``, ``neg`` and ``pos``.
     """
-    counts = counts_by_value(df, column, by)
     direction, leading = ("DESC", "max_by") if descending else ("ASC", "min_by")
     keys = [*by, "slice"]
     across, within = (by, f"slice {direction}"), (keys, f"value {direction}")

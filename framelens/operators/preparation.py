@@ -5,16 +5,19 @@ such as the train set, and applied to any other, including a stream. Missing val
 NaNs here; pass raw measurements through ``functions.missing.finite`` first.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from framelens.functions.missing import finite
 from framelens.functions.sql import aliased, literal, named, quote
 from framelens.operators.quantiles import exact_quantiles
 from framelens.operators.reshape import stack_columns
-from framelens.runtime import local_table
+from framelens.runtime import local_table, run_parallel
 
 
 class Scale(NamedTuple):
@@ -24,6 +27,21 @@ class Scale(NamedTuple):
     spread: float
 
 
+class Moments(NamedTuple):
+    """The count, mean and population variance of a feature's present values."""
+
+    n: int
+    n_missing: int
+    mean: float
+    variance: float
+
+    def scale_when_filled(self, fill_value: float) -> Scale:
+        """The mean and population deviation with the gaps filled. A constant gets spread 1."""
+        gaps, shift = self.n_missing / (self.n + self.n_missing), fill_value - self.mean
+        variance = (1 - gaps) * (self.variance + gaps * shift * shift)
+        return Scale(self.mean + gaps * shift, math.sqrt(variance) or 1.0)
+
+
 def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
     """The exact median of each feature. Raises ``ValueError`` naming those that have no value."""
     found = exact_quantiles(stack_columns(df, features), "value", ["series"], {"median": 0.5})
@@ -44,14 +62,18 @@ def median_impute(df: DataFrame, features: Sequence[str]) -> DataFrame:
     return fill_missing(df, fit_medians(df, features))
 
 
-def fit_scales(filled: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
-    """The mean and population deviation of each feature. A constant feature gets spread 1."""
+def fit_moments(df: DataFrame, features: Sequence[str]) -> dict[str, Moments]:
+    """The moments of each unfilled feature, in one pass that need not wait for the medians."""
     varies = "min(value) < max(value)"
     moments = named(
-        centre=f"if({varies}, avg(value), min(value))", spread=f"if({varies}, stddev_pop(value), 1D)"
+        n="count(value)",
+        n_missing="count(*) - count(value)",
+        mean=f"if({varies}, avg(value), coalesce(min(value), 0D))",
+        variance=f"if({varies}, var_pop(value), 0D)",
     )
-    rows = stack_columns(filled, features).groupBy("series").agg(*moments).collect()
-    return {features[row.series]: Scale(row.centre, row.spread) for row in sorted(rows)}
+    values = stack_columns(df, features).selectExpr("series", f"{finite('value')} AS value")
+    found = values.groupBy("series").agg(*moments).collect()
+    return {features[series]: Moments(*figures) for series, *figures in sorted(found)}
 
 
 def standardized(scales: Mapping[str, Scale]) -> dict[str, str]:
@@ -84,9 +106,15 @@ class Preparation:
 
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> "Preparation":
-        """Learn the medians of ``df``, then the scales of its filled values."""
-        medians = fit_medians(df, features)
-        return cls(medians, fit_scales(fill_missing(df, medians), features))
+        """Learn the medians of ``df`` and the scales of its filled values."""
+        steps = [partial(fit_medians, df, features), partial(fit_moments, df, features)]
+        return cls.of(*run_parallel(df.sparkSession, steps))
+
+    @classmethod
+    def of(cls, fill_values: Mapping[str, float], moments: Mapping[str, Moments]) -> "Preparation":
+        """Combine fill values with the moments of the rows whose scales are wanted."""
+        scales = {name: moments[name].scale_when_filled(fill) for name, fill in fill_values.items()}
+        return cls(fill_values, scales)
 
     @classmethod
     def from_rows(cls, rows: Sequence[Row]) -> "Preparation":
@@ -98,7 +126,10 @@ class Preparation:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The constants as a table, one row per feature, for saving."""
-        rows = [(name, fill, *self.scales[name]) for name, fill in self.fill_values.items()]
+        rows = [
+            (name, fill_value, *self.scales.get(name, Scale(0.0, 1.0)))
+            for name, fill_value in self.fill_values.items()
+        ]
         return local_table(spark, rows, self.SCHEMA)
 
     def apply(self, df: DataFrame) -> DataFrame:

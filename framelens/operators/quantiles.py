@@ -16,7 +16,8 @@ from framelens.functions.sql import UP_TO_THIS_ROW, literal, named, over, quote
 from framelens.operators.lookup import Lookup
 
 # Buckets about 1% wide cover all doubles without a look at the data, however far its outliers lie.
-LOGARITHMIC_BUCKETS = ("int(sign(value))", "floor(64 * log2(abs(value)))")
+# The offset exceeds the logarithm of any double, so that the bucket number rises with the value.
+LOGARITHMIC_BUCKET = "if(value = 0, 0, floor(sign(value) * 100 * (ln(abs(value)) + 750)))"
 BUCKETS_PER_PASS = 16_384
 MAX_VALUES_TO_SORT = 1_000_000
 MAX_SMALL_GROUP = 100_000
@@ -33,7 +34,7 @@ def order_statistics(
     values: DataFrame,
     by: Sequence[str],
     ranks: str,
-    first_buckets: Sequence[str] = LOGARITHMIC_BUCKETS,
+    first_buckets: Sequence[str] = (LOGARITHMIC_BUCKET,),
 ) -> DataFrame:
     """The ``value`` at given places of each group's sorted values.
 
@@ -50,13 +51,15 @@ def order_statistics(
         .selectExpr("*", f"sum(size) {over(by)} AS n", "0L AS before")
         .selectExpr("*", f"array_distinct({ranks}) AS ranks")
     )
-    settled = []
+    settled, all_small = [], True
     while True:
         brackets = Lookup.of(_buckets_with_ranks(histogram, by))
+        all_small &= brackets.is_small
         settled.append(brackets.table.where("lo = hi"))
         unsettled = brackets.where("lo < hi")
         if unsettled.table.isEmpty():
-            return reduce(DataFrame.union, settled).selectExpr(
+            found = reduce(DataFrame.union, settled)
+            return (found.coalesce(1) if all_small else found).selectExpr(
                 *map(quote, by), "n", "explode(ranks) AS rank", "lo AS value", "size AS ties"
             )
         inside = unsettled.join(values, by).where("value >= lo AND value <= hi")

@@ -4,50 +4,93 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from framelens.functions.sql import BEFORE_THIS_ROW, literal, named, over
-from framelens.operators.cumulative import running_counts
+from framelens.functions.sql import ALL_ROWS, BEFORE_THIS_ROW, UP_TO_THIS_ROW, literal, named, over
+from framelens.operators.cumulative import CLASS_COUNTS, running_counts, with_slices
+from framelens.operators.lookup import Lookup
+from framelens.operators.quantiles import LOGARITHMIC_BUCKET
 from framelens.operators.reshape import name_series, stack_columns
+from framelens.runtime import materialize
 
 # Gains this close count as equal, and the lowest of their thresholds wins.
 GAIN_TOLERANCE = 1e-12
 
 
 def best_stumps(df: DataFrame, features: Sequence[str], min_leaf: int) -> DataFrame:
-    """Try every midpoint of adjacent values that leaves ``min_leaf`` rows on each side.
+    """The best of all midpoints of adjacent values that leave ``min_leaf`` rows on each side.
 
     ``df`` has a binary ``label`` and no missing values. The gain is the decrease in class-balanced
     Gini mass. Returns ``feature``, ``threshold``, ``gain``, ``n_left`` and ``n_left_pos``.
     """
-    left = _gini_mass("cum_pos / n_pos", "cum_neg / n_neg")
-    right = _gini_mass("(n_pos - cum_pos) / n_pos", "(n_neg - cum_neg) / n_neg")
+    values = _lump_hopeless_values(stack_columns(df, features, keep=["label"]), min_leaf)
+    counts = materialize(values.groupBy("series", "value").agg(*named(**CLASS_COUNTS)), "stumps")
     midpoint = "(value + next.value) / 2"
     candidates = (
-        running_counts(stack_columns(df, features, keep=["label"]), "value", ["series"])
-        .selectExpr("*", "cum_neg + cum_pos AS n_left")
-        .where("n_neg > 0 AND n_pos > 0 AND next IS NOT NULL")
-        .where(f"least(n_left, n_neg + n_pos - n_left) >= {min_leaf}")
+        running_counts(with_slices(counts, spread_like=counts), ["series"])
+        .where(f"n_neg > 0 AND n_pos > 0 AND {_leaves_enough(min_leaf)}")
         .selectExpr(
             "series",
             "slice",
+            "value",
             f"if({midpoint} < next.value, {midpoint}, value) AS threshold",
-            f"0.5D - {left} - {right} AS gain",
-            "n_left",
+            f"{_gain('cum_pos', 'cum_neg')} AS gain",
+            "cum_neg + cum_pos AS n_left",
             "cum_pos AS n_left_pos",
         )
     )
     finalists = _contenders(_contenders(candidates, ["series", "slice"]), ["series"])
     columns = ("threshold", "gain", "n_left", "n_left_pos")
-    lowest = named(**{name: f"min_by({name}, threshold)" for name in columns})
+    lowest = named(**{name: f"min_by({name}, value)" for name in columns})
     return name_series(finalists.groupBy("series").agg(*lowest), features, "feature")
 
 
+def _lump_hopeless_values(values: DataFrame, min_leaf: int) -> DataFrame:
+    """Give all rows of a bucket one value if no threshold in or beside the bucket can win.
+
+    The gain is convex in the two class counts on the left, so within a bucket it cannot exceed its
+    value at the four extremes of those counts. A bucket is hopeless if a cut between two buckets
+    beats all four. Every row still counts, but far fewer distinct values are left to sort.
+    """
+    bucketed = values.selectExpr("*", f"{LOGARITHMIC_BUCKET} AS bucket")
+    whole, upward = over(["series"]), over(["series"], "bucket", UP_TO_THIS_ROW)
+    extremes = [
+        _gain(pos, neg) for pos in ("cum_pos - pos", "cum_pos") for neg in ("cum_neg - neg", "cum_neg")
+    ]
+    reached = f"max(if({_leaves_enough(min_leaf)}, {_gain('cum_pos', 'cum_neg')}, NULL)) {whole}"
+    hopeless = (
+        bucketed.groupBy("series", "bucket")
+        .agg(*named(**CLASS_COUNTS, stand_in="min(value)"))
+        .selectExpr(
+            "*",
+            *(f"sum({count}) {upward} AS cum_{count}" for count in CLASS_COUNTS),
+            *(f"sum({count}) {whole} AS n_{count}" for count in CLASS_COUNTS),
+        )
+        .selectExpr("*", f"{reached} - greatest({', '.join(extremes)}) AS shortfall")
+        .where(f"shortfall > {literal(2 * GAIN_TOLERANCE)}")
+        .select("series", "bucket", "stand_in")
+    )
+    return (
+        Lookup.of(hopeless)
+        .join(bucketed, ["series", "bucket"], "left")
+        .selectExpr("series", "coalesce(stand_in, value) AS value", "label")
+    )
+
+
+def _leaves_enough(min_leaf: int) -> str:
+    return f"least(cum_neg + cum_pos, n_neg + n_pos - cum_neg - cum_pos) >= {max(min_leaf, 1)}"
+
+
+def _gain(left_pos: str, left_neg: str) -> str:
+    a, b = f"try_divide({left_pos}, n_pos)", f"try_divide({left_neg}, n_neg)"
+    return f"(0.5D - {_gini_mass(a, b)} - {_gini_mass(f'(1 - {a})', f'(1 - {b})')})"
+
+
 def _gini_mass(pos_share: str, neg_share: str) -> str:
-    return f"({pos_share}) * ({neg_share}) / ({pos_share} + {neg_share})"
+    return f"coalesce(try_divide({pos_share} * {neg_share}, {pos_share} + {neg_share}), 0D)"
 
 
 def _contenders(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates that can still win: near the best gain, and better than all lower ones."""
-    best = f"max(gain) {over(keys)}"
-    best_lower = f"coalesce(max(gain) {over(keys, 'threshold', BEFORE_THIS_ROW)}, -1D)"
+    best = f"max(gain) {over(keys, 'value', ALL_ROWS)}"
+    best_lower = f"coalesce(max(gain) {over(keys, 'value', BEFORE_THIS_ROW)}, -1D)"
     contends = f"gain >= {best} - {literal(GAIN_TOLERANCE)} AND gain > {best_lower}"
     return candidates.selectExpr("*", f"{contends} AS contends").where("contends").drop("contends")

@@ -8,6 +8,10 @@ from framelens.functions.missing import finite
 from framelens.functions.sql import named, quote
 from framelens.operators.reshape import name_series, stack_columns
 
+# A sketch of this size is exact for as many values. For more, its median lies within 0.02% of the
+# middle rank 99 times in 100, and an error of 0.1% would be over ten standard deviations.
+SKETCH_SIZE = 16_384
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_cols``."""
@@ -32,17 +36,15 @@ def summarize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_medians(df: DataFrame, columns: Sequence[str], rank_error: float) -> DataFrame:
-    """Per ``column_name``: the exact ``n`` and ``n_missing`` and a ``median`` from a sketch.
-
-    The median is one of the column's values, at most ``rank_error * n`` places from the middle.
-    """
+def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per ``column_name``: the exact ``n`` and ``n_missing`` and a ``median`` from a KLL sketch."""
+    median = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {SKETCH_SIZE}), 0.5D)"
     return _per_column(
         df,
         columns,
         n="count(value)",
         n_missing="count_if(is_row) - count(value)",
-        median=f"percentile_approx(value, 0.5D, {round(1 / rank_error)})",
+        median=f"if(count(value) > 0, {median}, NULL)",
     )
 
 

@@ -9,7 +9,7 @@ from framelens.functions.sql import named
 from framelens.models.saved import ModelSet
 from framelens.plans.features import select_features
 from framelens.plans.matrix import DEFAULTS, StudySettings
-from framelens.plans.training import LOGISTIC, fit_logistic_on_all
+from framelens.plans.training import LOGISTIC, fit_on_all
 from framelens.runtime import run_parallel
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import LABELS
@@ -21,7 +21,7 @@ def train_team_models(
     """Fit a logistic model for each team's label and save it with its own medians and scales."""
 
     def train(team: str) -> None:
-        fitted = fit_logistic_on_all(frames, replace(settings, label=LABELS[team]))
+        fitted = fit_on_all(frames, LOGISTIC, replace(settings, label=LABELS[team]))
         fitted.save(_team_folder(models, team))
 
     run_parallel(models.spark, [partial(train, team) for team in LABELS])

@@ -14,17 +14,15 @@ from framelens.operators.preparation import (
     assemble_features,
     fill_missing,
     fit_medians,
-    fit_scales,
+    fit_moments,
     standard_scale,
 )
 from framelens.operators.sampling import Strata
 from framelens.plans.features import FEATURES, labelled_features
-from framelens.runtime import run_parallel
+from framelens.runtime import once, run_parallel
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import FRAME_KEY, LABEL_A
 
-IS_TRAIN = "split = 'train'"
-
 
 @dataclass(frozen=True)
 class StudySettings:
@@ -58,24 +56,45 @@ class ModelMatrix:
 
     rows: DataFrame
     n_rows: int
-    medians: dict[str, float]
+    preparation: Preparation
 
 
 def prepare_matrix(
-    frames: DataFrame, settings: StudySettings = DEFAULTS, split: bool = False, folds: bool = False
+    frames: DataFrame,
+    settings: StudySettings = DEFAULTS,
+    *,
+    split: bool = False,
+    folds: bool = False,
+    scales: bool = False,
 ) -> ModelMatrix:
-    """Derive and fill the features, adding a ``split`` and a ``fold`` column if asked to."""
+    """Derive and fill the features. Each option costs a pass over the frames.
+
+    ``split`` and ``folds`` add the columns ``split`` and ``fold``. ``scales`` also learns how to
+    standardise the features, from the train rows if there is a split.
+    """
     rows = labelled_features(frames, settings.features, settings.key, settings.label)
-    draw = partial(_draw, labelled_features(frames, [], settings.key, settings.label), settings)
-    if settings.fill_from_train:
-        n_rows, columns = draw(True, folds)
-        medians = fit_medians(rows.selectExpr("*", *columns).where(IS_TRAIN), settings.features)
-    else:
-        (n_rows, columns), medians = run_parallel(
-            frames.sparkSession,
-            [partial(draw, split, folds), partial(fit_medians, rows, settings.features)],
-        )
-    return ModelMatrix(fill_missing(rows, medians).selectExpr("*", *columns), n_rows, medians)
+    labels = labelled_features(frames, [], settings.key, settings.label)
+    strata = once(partial(Strata.of, labels, settings.key, "label", settings.seed))
+    split_of_row = once(lambda: strata().split(settings.test_share))
+
+    def train_rows() -> DataFrame:
+        return rows.where(f"{split_of_row()} = 'train'") if split else rows
+
+    medians, moments, split_column, fold_column, n_rows = run_parallel(
+        frames.sparkSession,
+        [
+            lambda: fit_medians(train_rows() if settings.fill_from_train else rows, settings.features),
+            lambda: fit_moments(train_rows(), settings.features) if scales else None,
+            lambda: [f"{split_of_row()} AS split"] if split else [],
+            lambda: [f"{strata().folds(settings.folds)} AS fold"] if folds else [],
+            lambda: strata().size,
+        ],
+    )
+    return ModelMatrix(
+        fill_missing(rows, medians).selectExpr("*", *split_column, *fold_column),
+        n_rows,
+        Preparation.of(medians, moments) if scales else Preparation(medians, scales={}),
+    )
 
 
 def write_model_matrix(
@@ -85,32 +104,18 @@ def write_model_matrix(
 
     Returns the stored rows: key, ``label``, ``split`` and the arrays ``features`` and ``scaled``.
     """
-    matrix = prepare_matrix(frames, settings, split=True)
-    scales = fit_scales(matrix.rows.where(IS_TRAIN), settings.features)
+    matrix = prepare_matrix(frames, settings, split=True, scales=True)
     vectors = (
         matrix.rows.transform(assemble_features, settings.features, "features")
-        .transform(standard_scale, scales)
+        .transform(standard_scale, matrix.preparation.scales)
         .transform(assemble_features, settings.features, "scaled")
         .selectExpr(*settings.key, "label", "split", "features", "scaled")
     )
     stored = output.write("model_matrix", vectors, partition_by=["split"])
     output.write_results(
         {
-            "preparation": Preparation(matrix.medians, scales).to_table(output.spark),
+            "preparation": matrix.preparation.to_table(output.spark),
             "class_balance": class_balance(stored, "label", by=["split"]),
         }
     )
     return stored
-
-
-def _draw(
-    rows: DataFrame, settings: StudySettings, split: bool, folds: bool
-) -> tuple[int, list[str]]:
-    """The number of rows and the expressions for the wanted ``split`` and ``fold`` columns."""
-    strata = Strata.of(rows, settings.key, "label", settings.seed)
-    columns = []
-    if split:
-        columns.append(f"{strata.split(settings.test_share)} AS split")
-    if folds:
-        columns.append(f"{strata.folds(settings.folds)} AS fold")
-    return strata.size, columns

@@ -4,8 +4,7 @@ Each takes raw frames and returns the numbers behind one chart.
 """
 
 from collections.abc import Sequence
-from functools import cache, partial
-from threading import Lock
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,6 +17,7 @@ from framelens.operators.hexagons import hexbin_counts
 from framelens.operators.reshape import name_series, stack_pairs
 from framelens.operators.summaries import column_mean
 from framelens.plans.features import labelled_features, select_features
+from framelens.runtime import once
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import (
     FRAME_KEY,
@@ -120,12 +120,7 @@ def write_outcome_profiles(
     Nothing is cached: each profile reads only its own few columns of a columnar table.
     """
     require_columns(frames, [*key, *MEASUREMENTS, *_BOTH_LABELS])
-    lock, find_boxes = Lock(), cache(partial(boost_boxes, frames, key))
-
-    def boxes() -> Boxes:
-        with lock:
-            return find_boxes()
-
+    boxes = once(partial(boost_boxes, frames, key))
     return output.write_results(
         {
             "class_distribution": partial(class_distribution, frames),

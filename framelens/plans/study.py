@@ -21,7 +21,7 @@ from framelens.operators.sampling import stratified_sample
 from framelens.plans.ingest import LINE_KEY, ingest_exports
 from framelens.plans.matrix import DEFAULTS, ModelMatrix, StudySettings, prepare_matrix
 from framelens.plans.profiles import write_outcome_profiles
-from framelens.plans.training import BOTH_MODELS, LOGISTIC, TREE, run_trials
+from framelens.plans.training import BOTH_MODELS, LOGISTIC, TREE, cross_validate
 from framelens.runtime import run_parallel
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import OUTCOMES
@@ -84,8 +84,8 @@ def study_models(
 
     The held-out scores are written first, and every metric is computed from that narrow table.
     """
-    matrix = prepare_matrix(frames, settings, split=True, folds=True)
-    trials = run_trials(matrix, settings, kinds, range(settings.folds + 1))
+    matrix = prepare_matrix(frames, settings, split=True, folds=True, scales=LOGISTIC in kinds)
+    trials = cross_validate(matrix, settings, kinds, range(settings.folds + 1))
     models = {kind: trials.models[kind, TEST_RUN] for kind in kinds}
 
     scored = output.write("held_out_scores", trials.held_out_scores(matrix.rows, settings.key))

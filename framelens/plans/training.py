@@ -1,71 +1,58 @@
 """Fitting and tuning the two models on a model matrix."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import operator
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from framelens.functions.sql import case
-from framelens.models.logistic import LogisticLearner, objectives
+from framelens.models.logistic import LogisticLearner, logistic_learner
 from framelens.models.saved import ModelSet
 from framelens.models.structures import LogisticModel, Tree
-from framelens.models.tree import fit_tree
-from framelens.models.validation import Learner, Trials, run_fits, stable_layout
+from framelens.models.tree import TreeLearner, tree_learner
+from framelens.models.validation import TEST_RUN, Trials, run_fits
 from framelens.operators.metrics import cv_summary
-from framelens.operators.preparation import Preparation, fit_scales
 from framelens.operators.ranking import sort_results
 from framelens.operators.roc import evaluate
-from framelens.plans.matrix import DEFAULTS, IS_TRAIN, ModelMatrix, StudySettings, prepare_matrix
-from framelens.runtime import cached
+from framelens.plans.matrix import DEFAULTS, ModelMatrix, StudySettings, prepare_matrix
 
 TREE, LOGISTIC = Tree.KIND, LogisticModel.KIND
 BOTH_MODELS = (TREE, LOGISTIC)
 
 
-@contextmanager
-def training_rows(matrix: ModelMatrix, settings: StudySettings) -> Iterator[DataFrame]:
-    """The matrix in a repeatable layout, cached for the many passes that fitting makes."""
-    with cached(stable_layout(matrix.rows, settings.key, matrix.n_rows)) as rows:
-        yield rows
-
-
-def run_trials(
+def cross_validate(
     matrix: ModelMatrix, settings: StudySettings, kinds: Sequence[str], folds: Sequence[int]
 ) -> Trials:
-    """Fit each kind of model once per fold. All logistic fits share the train split's scales."""
-    with training_rows(matrix, settings) as rows:
-        learners = {kind: _learner(kind, rows, settings) for kind in kinds}
-        return Trials.fit(rows, matrix.n_rows, learners, folds)
+    """Fit each kind of model once per fold. All logistic fits share the matrix's scales."""
+    spark = matrix.rows.sparkSession
+    if list(folds) == [TEST_RUN]:
+        matrix = replace(matrix, rows=matrix.rows.where("split = 'train'"))
 
+    def trials(kind: str) -> Trials:
+        with _learner(kind, matrix, settings) as learner:
+            fit_where = partial(learner.fit, getattr(settings, kind))
+            return Trials.fit(spark, kind, fit_where, matrix.n_rows, folds)
 
-def fit_tree_on_all(frames: DataFrame, settings: StudySettings = DEFAULTS) -> Tree:
-    """The tree of all labelled frames, with nothing held out."""
-    with training_rows(prepare_matrix(frames, settings), settings) as rows:
-        return _learner(TREE, rows, settings)(rows)
+    return reduce(operator.or_, run_fits(spark, matrix.n_rows, [partial(trials, k) for k in kinds]))
 
 
-def fit_logistic_on_all(frames: DataFrame, settings: StudySettings = DEFAULTS) -> ModelSet:
-    """The logistic model of all labelled frames, with its preparation, ready to be saved."""
-    matrix = prepare_matrix(frames, settings)
-    with cached(matrix.rows) as rows:
-        scales = fit_scales(rows, settings.features)
-        model = LogisticLearner.of(rows, scales).fit(rows, settings.logistic)
-    return ModelSet(Preparation(matrix.medians, scales), {LOGISTIC: model})
+def fit_on_all(frames: DataFrame, kind: str, settings: StudySettings = DEFAULTS) -> ModelSet:
+    """One kind of model of all labelled frames, with its preparation, ready to be saved."""
+    matrix = prepare_matrix(frames, settings, scales=kind == LOGISTIC)
+    with _learner(kind, matrix, settings) as learner:
+        return ModelSet(matrix.preparation, {kind: learner.fit(getattr(settings, kind))})
 
 
 def fit_penalty_path(
-    frames: DataFrame, strengths: Sequence[float], settings: StudySettings = DEFAULTS
-) -> list[tuple[LogisticModel, float, int]]:
-    """A logistic model of all labelled frames for each ``c``, its objective and the frame count."""
-    matrix = prepare_matrix(frames, settings)
-    path = [replace(settings.logistic, c=c) for c in strengths]
-    with cached(matrix.rows) as rows:
-        learner = LogisticLearner.of(rows, fit_scales(rows, settings.features))
-        models = run_fits(rows, matrix.n_rows, [partial(learner.fit, rows, step) for step in path])
-        values = objectives(rows, models, path)
-    return [(model, value, matrix.n_rows) for model, value in zip(models, values, strict=True)]
+    matrix: ModelMatrix, c_values: Sequence[float], settings: StudySettings = DEFAULTS
+) -> list[tuple[LogisticModel, float]]:
+    """A logistic model of the whole matrix for each ``c``, with the objective that it reaches."""
+    with _learner(LOGISTIC, matrix, settings) as learner:
+        fits = [partial(learner.minimise, replace(settings.logistic, c=c)) for c in c_values]
+        return run_fits(matrix.rows.sparkSession, matrix.n_rows, fits)
 
 
 def search_tree_depth(
@@ -78,7 +65,7 @@ def search_tree_depth(
     matrix = prepare_matrix(frames, settings, folds=True)
     deepest = replace(settings, tree=replace(settings.tree, max_depth=max(depths)))
     folds = range(1, settings.folds + 1)
-    grown = run_trials(matrix, deepest, [TREE], folds).models
+    grown = cross_validate(matrix, deepest, [TREE], folds).models
     trees = {(str(d), fold): grown[TREE, fold].pruned(d) for d in depths for fold in folds}
     leaves = {str(d): str(max(len(trees[str(d), fold].leaves) for fold in folds)) for d in depths}
     summary = cv_summary(
@@ -99,10 +86,9 @@ def search_tree_depth(
     )
 
 
-def _learner(kind: str, rows: DataFrame, settings: StudySettings) -> Learner:
+def _learner(
+    kind: str, matrix: ModelMatrix, settings: StudySettings
+) -> AbstractContextManager[TreeLearner | LogisticLearner]:
     if kind == TREE:
-        return partial(fit_tree, features=settings.features, settings=settings.tree, seed=settings.seed)
-    train = rows.where(IS_TRAIN)
-    scales = fit_scales(train, settings.features)
-    learner = LogisticLearner.of(rows if "fold" in rows.columns else train, scales)
-    return partial(learner.fit, settings=settings.logistic)
+        return tree_learner(matrix.rows, settings.features, settings.key, matrix.n_rows, settings.seed)
+    return logistic_learner(matrix.rows, matrix.preparation.scales)

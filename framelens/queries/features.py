@@ -8,7 +8,7 @@ from framelens.functions.labels import recode_labels
 from framelens.functions.sql import literal
 from framelens.operators import preparation
 from framelens.operators.classes import filter_class
-from framelens.operators.preparation import Preparation, assemble_features
+from framelens.operators.preparation import Preparation, assemble_features, fit_medians, fit_moments
 from framelens.operators.summaries import approx_medians, summarize_columns
 from framelens.plans import features
 from framelens.plans.feature_table import FeatureTable
@@ -18,8 +18,6 @@ from framelens.sources.results import FORMATS, ResultFolder
 from framelens.sources.tables import read_table
 from framelens.telemetry import BALL_POSITION, FRAME_KEY, MEASUREMENTS, OUTCOMES
 
-MEDIAN_RANK_ERROR = 0.0005
-
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine geometric features of every frame."""
@@ -44,15 +42,15 @@ def feature_statistics(
 ) -> DataFrame:
     """Each feature's exact median and its mean and scale once filled, saved for later runs."""
     values = select_features(read_table(spark, data_dir, "frames"))
-    gaps = summarize_columns(values, FEATURES).select("column_name", "n_missing")
-    learned, n_missing = run_parallel(
-        spark, [partial(Preparation.fit, values, FEATURES), lambda: dict(gaps.collect())]
+    medians, moments = run_parallel(
+        spark, [partial(fit_medians, values, FEATURES), partial(fit_moments, values, FEATURES)]
     )
+    learned = Preparation.of(medians, moments)
     ResultFolder.at(spark, output_dir, "statistics").write("preparation", learned.to_table(spark))
     return local_table(
         spark,
         [
-            (name, i, n_missing[name], learned.fill_values[name], *learned.scales[name])
+            (name, i, moments[name].n_missing, medians[name], *learned.scales[name])
             for i, name in enumerate(FEATURES)
         ],
         "feature string, feature_no int, n_missing bigint, median double, mean double, scale double",
@@ -62,8 +60,7 @@ def feature_statistics(
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-median fill values of all features from a single pass."""
     values = select_features(read_table(spark, data_dir, "frames"))
-    medians = approx_medians(values, FEATURES, MEDIAN_RANK_ERROR)
-    return medians.withColumnRenamed("column_name", "feature")
+    return approx_medians(values, FEATURES).withColumnRenamed("column_name", "feature")
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:

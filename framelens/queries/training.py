@@ -17,9 +17,9 @@ from framelens.plans.training import (
     BOTH_MODELS,
     LOGISTIC,
     TREE,
+    cross_validate,
+    fit_on_all,
     fit_penalty_path,
-    fit_tree_on_all,
-    run_trials,
     search_tree_depth,
 )
 from framelens.runtime import local_table
@@ -40,7 +40,7 @@ def model_matrix_prepare(
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the class-weighted Gini tree of the whole archive."""
-    nodes = node_table(spark, {TREE: fit_tree_on_all(read_table(spark, data_dir, "frames"))})
+    nodes = node_table(spark, fit_on_all(read_table(spark, data_dir, "frames"), TREE).models)
     return describe_nodes(nodes, DEFAULTS.tree.max_depth).selectExpr(
         "node", "feature", "threshold", "n_neg", "n_pos", "pos_share AS score"
     )
@@ -50,31 +50,31 @@ def top_feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The 15 features that matter most to the tree of the whole archive, stored with its nodes."""
-    tree = fit_tree_on_all(read_table(spark, data_dir, "frames"))
+    tree = fit_on_all(read_table(spark, data_dir, "frames"), TREE).models[TREE]
     output = ResultFolder.at(spark, output_dir, "importances")
     return output.write_results(explain_tree(spark, tree, FEATURES))["tree_top_features"]
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the class-weighted, L2-penalised logistic model of the whole archive."""
-    frames = read_table(spark, data_dir, "frames")
-    [(model, objective, n_frames)] = fit_penalty_path(frames, [DEFAULTS.logistic.c])
+    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
+    [(model, objective)] = fit_penalty_path(matrix, [DEFAULTS.logistic.c])
     return local_table(
         spark,
-        [(term, value, n_frames, objective) for term, value in model.terms.items()],
+        [(term, value, matrix.n_rows, objective) for term, value in model.terms.items()],
         "term string, coefficient double, n_frames bigint, objective double",
     )
 
 
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the logistic coefficients change as the L2 penalty is relaxed."""
-    frames = read_table(spark, data_dir, "frames")
-    path = fit_penalty_path(frames, [10.0**exponent for exponent in PENALTY_EXPONENTS])
+    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
+    path = fit_penalty_path(matrix, [10.0**exponent for exponent in PENALTY_EXPONENTS])
     return local_table(
         spark,
         [
             (exponent, term, value, objective)
-            for exponent, (model, objective, _) in zip(PENALTY_EXPONENTS, path, strict=True)
+            for exponent, (model, objective) in zip(PENALTY_EXPONENTS, path, strict=True)
             for term, value in model.terms.items()
         ],
         "log10_c int, term string, coefficient double, objective double",
@@ -99,8 +99,8 @@ def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' scores without the time left, and with nothing learned from test frames."""
     known_in_play = [name for name in FEATURES if name != "event_time"]
     settings = replace(DEFAULTS, features=known_in_play, fill_from_train=True)
-    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), settings, split=True)
-    trials = run_trials(matrix, settings, BOTH_MODELS, [TEST_RUN])
+    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), settings, split=True, scales=True)
+    trials = cross_validate(matrix, settings, BOTH_MODELS, [TEST_RUN])
     models = {kind: trials.models[kind, TEST_RUN] for kind in BOTH_MODELS}
     return score_with_each(matrix.rows, models).selectExpr(
         "model", "frame_id", "label", "split", "score", "prediction"
@@ -109,8 +109,9 @@ def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' held-out accuracy and recall on each of five shared stratified folds."""
-    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), split=True, folds=True)
-    trials = run_trials(matrix, DEFAULTS, BOTH_MODELS, range(1, DEFAULTS.folds + 1))
+    frames = read_table(spark, data_dir, "frames")
+    matrix = prepare_matrix(frames, split=True, folds=True, scales=True)
+    trials = cross_validate(matrix, DEFAULTS, BOTH_MODELS, range(1, DEFAULTS.folds + 1))
     return confusion_counts(trials.held_out_scores(matrix.rows), ["model", "fold"]).selectExpr(
         "model",
         "fold",

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -47,9 +49,13 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` cached inside the block. Its lineage stays, so lost blocks are recomputed."""
+    """Keep ``df`` cached inside the block. Its lineage stays, so lost blocks are recomputed.
+
+    The cache is filled at once, or readers that start together would hold cores waiting for it.
+    """
     df.persist()
     try:
+        df.select().write.save(format="noop", mode="append")
         yield df
     finally:
         df.unpersist()
@@ -70,6 +76,17 @@ def run_parallel(
         pool.shutdown(cancel_futures=True)
 
 
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """A step that parallel actions share: the first to call it runs it, and the others wait."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, and fail rather than cut it short if it is not."""
     rows = df.take(limit + 1)

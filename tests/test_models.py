@@ -9,18 +9,29 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
 
 from framelens.models.explain import feature_importance
-from framelens.models.logistic import LogisticLearner, LogisticSettings
+from framelens.models.logistic import LogisticSettings, logistic_learner
 from framelens.models.saved import ModelSet, node_table
 from framelens.models.scoring import score_with_each
 from framelens.models.structures import ClassCounts, LogisticModel, Split, Tree
-from framelens.models.tree import TreeSettings, fit_tree, read_splits
-from framelens.operators.preparation import Preparation, Scale, fit_medians, fit_scales
+from framelens.models.tree import TreeSettings, read_structure, tree_learner
+from framelens.operators.preparation import Preparation, Scale, fit_medians
 from tests.brute_force import leaves_of, newton_logistic, sigmoid, standardized
 from tests.support import rows, table, to_pandas
 
 STUMP = Tree({1: Split("x", 1.0)}, {1: ClassCounts(90, 10), 2: ClassCounts(81, 1), 3: ClassCounts(9, 9)})
 
 
+def fit_tree(df) -> Tree:
+    keyed = df.selectExpr("*", "monotonically_increasing_id() AS key")
+    with tree_learner(keyed, ["x"], ["key"], n_rows=300, seed=1) as learner:
+        return learner.fit(TreeSettings())
+
+
+def fit_logistic(df, features) -> LogisticModel:
+    with logistic_learner(df, Preparation.fit(df, features).scales) as learner:
+        return learner.fit(LogisticSettings())
+
+
 def test_preparation_fills_with_the_median_and_leaves_a_constant_at_zero(spark):
     df = table(spark, x=[1.0, 2.0, 3.0, 10.0, None], flat=[0.1] * 4 + [math.nan])
     learned = Preparation.fit(df, ["x", "flat"])
@@ -42,7 +53,7 @@ def test_sibling_leaves_of_one_class_keep_their_own_scores(spark):
         x=[x for x in positives for _ in range(100)],
         label=[int(i < n) for n in positives.values() for i in range(100)],
     )
-    tree = fit_tree(df, ["x"], TreeSettings(), seed=1)
+    tree = fit_tree(df)
     assert tree.splits == {1: ("x", 1.5), 2: ("x", 0.5)}
     assert [tree.counts[leaf] for leaf in (4, 5, 3)] == [(95, 5), (70, 30), (0, 100)]
     assert tree.score(4) < tree.score(5) < 0.5
@@ -51,15 +62,15 @@ def test_sibling_leaves_of_one_class_keep_their_own_scores(spark):
 @pytest.mark.parametrize(("n_rows", "n_splits"), [(49, 0), (50, 1)])
 def test_a_node_needs_enough_rows_to_split(spark, n_rows, n_splits):
     df = spark.range(n_rows).selectExpr("double(id) AS x", "int(id > 24) AS label")
-    assert len(fit_tree(df, ["x"], TreeSettings(), seed=1).splits) == n_splits
+    assert len(fit_tree(df).splits) == n_splits
 
 
 def test_one_class_gives_a_single_leaf_but_no_logistic_model(spark):
     df = spark.range(100).selectExpr("double(id) AS x", "0 AS label")
-    tree = fit_tree(df, ["x"], TreeSettings(), seed=1)
+    tree = fit_tree(df)
     assert (tree.counts, tree.score(1)) == ({1: (100, 0)}, 0.0)
     with pytest.raises(ValueError, match="both classes"):
-        LogisticLearner.of(df, fit_scales(df, ["x"])).fit(df, LogisticSettings())
+        fit_logistic(df, ["x"])
 
 
 def test_splits_read_from_mllib_give_its_own_leaves(spark):
@@ -67,8 +78,9 @@ def test_splits_read_from_mllib_give_its_own_leaves(spark):
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
     model = DecisionTreeRegressor(maxDepth=6, leafCol="leaf").fit(assembled)
     routed = to_pandas(model.transform(assembled).select("a", "b", "leaf"))
-    pairs = set(zip(routed.leaf, leaves_of(read_splits(model, ["a", "b"]), routed)))
-    assert len(pairs) == routed.leaf.nunique() == len({ours for _, ours in pairs}) > 10
+    splits, leaves = read_structure(model, ["a", "b"])
+    assert len(leaves) > 10
+    assert [leaves[int(number)] for number in routed.leaf] == leaves_of(splits, routed).tolist()
 
 
 def test_redundant_and_constant_features_do_not_disturb_the_logistic_fit(spark):
@@ -76,7 +88,7 @@ def test_redundant_and_constant_features_do_not_disturb_the_logistic_fit(spark):
     x = pd.DataFrame({"a": a, "b": 1e6 + b, "mean": (a + b) / 2, "copy": a, "flat": 3.0})
     y = (a - b + noise > 2).astype(int)
     df = table(spark, **x, label=y)
-    model = LogisticLearner.of(df, fit_scales(df, list(x))).fit(df, LogisticSettings())
+    model = fit_logistic(df, list(x))
     intercept, coefficients = newton_logistic(standardized(x, x), y, c=0.1)
     assert list(model.terms.values()) == pytest.approx([intercept, *coefficients], abs=1e-4)
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from framelens.plans.features import FEATURES
-from framelens.plans.training import fit_tree_on_all
+from framelens.plans.training import TREE, fit_on_all
 from framelens.queries import sampling, training
 from framelens.sources.tables import read_table
 from framelens.telemetry import LABELS
@@ -91,7 +91,7 @@ def test_the_tree_is_nearly_as_pure_as_one_that_tries_every_threshold(nodes, gre
 
 
 def test_the_tree_does_not_depend_on_partitioning(spark, data_dir, nodes):
-    tree = fit_tree_on_all(read_table(spark, data_dir, "frames").repartition(7))
+    tree = fit_on_all(read_table(spark, data_dir, "frames").repartition(7), TREE).models[TREE]
     splits = nodes.dropna()
     assert tree.splits == dict(zip(splits.index, zip(splits.feature, splits.threshold)))
 
