@@ -7,6 +7,7 @@ of the rows' logistic losses under balanced class weights.
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,9 @@ from framelens.runtime import cached
 # An axis with a smaller share of the variance holds only the rounding errors of redundant features.
 MIN_VARIANCE_SHARE = 1e-14
 
+# The Java LAPACK behind PCA keeps state in static fields, and fails if two threads use it at once.
+_LAPACK_LOCK = Lock()
+
 
 @dataclass(frozen=True)
 class LogisticSettings:
@@ -77,7 +81,8 @@ def logistic_learner(rows: DataFrame, scales: Mapping[str, Scale]) -> Iterator[L
     """
     with ExitStack() as rotated_cache:
         with cached(as_vectors(rows, standardized(scales), "standardized")) as vectors:
-            pca = PCA(k=len(scales), inputCol="standardized", outputCol="rotated").fit(vectors)
+            with _LAPACK_LOCK:
+                pca = PCA(k=len(scales), inputCol="standardized", outputCol="rotated").fit(vectors)
             varies = (pca.explainedVariance.toArray() > MIN_VARIANCE_SHARE).astype(float)
             mask = ElementwiseProduct(scalingVec=varies, inputCol="rotated", outputCol="features")
             rotated = mask.transform(pca.transform(vectors)).drop("standardized", "rotated")
