@@ -2,7 +2,7 @@
 
 The package is layered; each layer uses only those above it in this list.
 
-- ``functions``: builders of row-level Spark SQL expressions.
+- ``functions``: functions from columns to columns.
 - ``operators``: DataFrame operators that know nothing about the game.
 - ``sources``: readers and writers.
 - ``models``: fitting, scoring, explaining and saving classifiers.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelens.models.saved import ModelSet
 from framelens.plans.ingest import ingest_exports
-from framelens.plans.matrix import DEFAULTS
+from framelens.plans.settings import DEFAULTS
 from framelens.plans.study import run_goal_study
 from framelens.queries.catalog import named_queries, stores_results
 from framelens.session import build_session
@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest", _ingest)
     command("query", _query, list(named_queries()))
     stream = command("stream", _stream, STREAMS)
-    stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    stream.add_argument("--every", help="keep running, one batch per interval such as '1 minute'")
     return parser
 
 

@@ -1,5 +1 @@
-"""Row-level expressions, built as Spark SQL text for ``selectExpr``, ``where`` and ``F.expr``.
-
-Text reaches the JVM in one call per column. The same projections over dozens of measurements take
-thousands of calls, and seconds, when they are assembled from ``Column`` operators.
-"""
+"""Functions from columns to columns. Like Spark's own, they also take a column by its name."""

@@ -3,30 +3,36 @@
 A missing coordinate makes the result null.
 """
 
+import math
 from collections.abc import Sequence
 
-from framelens.functions.missing import finite
-from framelens.functions.sql import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-Vector = Sequence[str]
+from framelens.functions.columns import ColumnOrName, as_column
 
+Vector = Sequence[ColumnOrName]
 
-def vector_norm(vector: Vector) -> str:
+
+def vector_norm(vector: Vector) -> Column:
     """The Euclidean length of ``vector``."""
-    return finite(f"sqrt({' + '.join(f'pow({component}, 2)' for component in vector)})")
+    length = F.sqrt(sum(F.pow(component, 2.0) for component in vector))
+    # The same as ``finite(length)``, but the length is computed only once.
+    infinity = F.lit(math.inf)
+    return F.nullif(F.nanvl(length, infinity), infinity)
 
 
-def pair_distance(first: Vector, second: Vector) -> str:
+def pair_distance(first: Vector, second: Vector) -> Column:
     """The distance between two points of the same row."""
-    return vector_norm([f"{a} - {b}" for a, b in zip(first, second, strict=True)])
+    return vector_norm([as_column(a) - as_column(b) for a, b in zip(first, second, strict=True)])
 
 
-def distance_to_point(position: Vector, point: Sequence[float]) -> str:
+def distance_to_point(position: Vector, point: Sequence[float]) -> Column:
     """The distance from ``position`` to a fixed ``point``."""
-    return pair_distance(position, [literal(float(coordinate)) for coordinate in point])
+    return pair_distance(position, [F.lit(coordinate) for coordinate in point])
 
 
-def nearest_distance(position: Vector, others: Sequence[Vector]) -> str:
+def nearest_distance(position: Vector, others: Sequence[Vector]) -> Column:
     """The distance from ``position`` to the closest of ``others``, skipping missing ones."""
     distances = [pair_distance(position, other) for other in others]
-    return distances[0] if len(distances) == 1 else f"least({', '.join(distances)})"
+    return F.least(*distances) if len(distances) > 1 else distances[0]

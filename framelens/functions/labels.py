@@ -1,20 +1,45 @@
-"""Expressions on binary labels, which may also be null (not judged) or -1 (disputed)."""
+"""Functions of binary labels, which may also be null (not judged) or -1 (disputed)."""
 
 from collections.abc import Mapping
 
-from framelens.functions.sql import case, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from framelens.functions.columns import ColumnOrName, as_column, case
 
-def is_binary(label: str) -> str:
+DECISION_THRESHOLD = 0.5
+
+
+def is_binary(label: ColumnOrName) -> Column:
     """A filter for rows whose label is 0 or 1."""
-    return f"{label} IN (0, 1)"
+    return as_column(label).isin(0, 1)
 
 
-def recode_labels(label: str, names: Mapping[int, str]) -> str:
+def recode_labels(label: ColumnOrName, names: Mapping[int, str]) -> Column:
     """The display name of a label, or null for a value that has none."""
-    return case(label, {value: literal(name) for value, name in names.items()})
+    return case(label, names)
+
+
+def predicted_label(score: ColumnOrName) -> Column:
+    """1 where the chance ``score`` of label 1 is better than even, else 0."""
+    return (as_column(score) > DECISION_THRESHOLD).cast("int")
+
+
+def count_negatives(label: ColumnOrName = "label") -> Column:
+    """An aggregate: the number of rows labelled 0."""
+    return F.count_if(as_column(label) == 0)
+
+
+def count_positives(label: ColumnOrName = "label") -> Column:
+    """An aggregate: the number of rows labelled 1."""
+    return F.count_if(as_column(label) == 1)
+
+
+def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` in percent of ``whole``, or null if that is zero."""
+    return F.try_divide(100.0 * as_column(part), whole)
 
 
-def positive_pct(label: str) -> str:
+def positive_pct(label: ColumnOrName = "label") -> Column:
     """An aggregate: the percentage of ones among binary labels, or null if there are none."""
-    return f"try_divide(100D * count_if({label} = 1), count_if({is_binary(label)}))"
+    return percentage(count_positives(label), F.count_if(is_binary(label)))

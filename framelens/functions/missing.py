@@ -4,26 +4,30 @@ Spark's aggregates skip only nulls and sort NaN above every number, so values ar
 ``finite`` before anything is computed from them.
 """
 
+import math
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def is_finite(value: str) -> str:
-    """A filter for present values, written as a range so that it reaches a Parquet scan."""
-    return f"({value} > double('-inf') AND {value} < double('inf'))"
+from framelens.functions.columns import ColumnOrName, as_column
 
 
-def if_finite(value: str, then: str, otherwise: str) -> str:
-    """``then`` where ``value`` is present and ``otherwise`` where it is missing."""
-    return f"if(abs({value}) < double('inf'), {then}, {otherwise})"
+def is_finite(value: ColumnOrName) -> Column:
+    """A filter for present values, written as a range so that it reaches a Parquet scan."""
+    value = as_column(value)
+    return (value > -math.inf) & (value < math.inf)
 
 
-def finite(value: str) -> str:
+def finite(value: ColumnOrName) -> Column:
     """``value`` as a double, or null where it is missing."""
-    return if_finite(value, f"double({value})", "NULL")
+    value = as_column(value).cast("double")
+    return F.when(F.abs(value) < math.inf, value)
 
 
-def row_mean(values: Sequence[str]) -> str:
+def row_mean(values: Sequence[ColumnOrName]) -> Column:
     """The mean of the present ``values`` of a row; null only if all of them are missing."""
-    total = " + ".join(if_finite(value, value, "0D") for value in values)
-    present = " + ".join(if_finite(value, "1D", "0D") for value in values)
-    return f"try_divide({total}, {present})"
+    present = [(F.abs(value) < math.inf, as_column(value)) for value in values]
+    total = sum(F.when(is_present, value).otherwise(0.0) for is_present, value in present)
+    count = sum(F.when(is_present, 1.0).otherwise(0.0) for is_present, _ in present)
+    return F.try_divide(total, count)

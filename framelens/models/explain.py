@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import constant, named, over
+from framelens.functions.columns import array_literal
+from framelens.functions.labels import percentage
+from framelens.models.saved import NO_SPLIT
 from framelens.models.structures import ROOT
+from framelens.operators.cumulative import class_tallies
 from framelens.operators.ranking import sort_results
 
-_IS_SPLIT = "feature != ''"
-
 
 def describe_nodes(nodes: DataFrame, max_depth: int) -> DataFrame:
     """The nodes down to ``max_depth``, where the root has depth 0, with a null rule at leaves.
@@ -17,17 +19,20 @@ def describe_nodes(nodes: DataFrame, max_depth: int) -> DataFrame:
     Adds ``parent``, ``depth``, ``row_pct``, the unweighted share of all rows, and ``pos_share``,
     the share of positives when both classes weigh the same.
     """
-    return _with_root_counts(nodes.where(f"node < {2 ** (max_depth + 1)}")).selectExpr(
+    node, size = F.col("node"), F.col("n_neg") + F.col("n_pos")
+    is_split = F.col("feature") != NO_SPLIT.feature
+    neg_mass, pos_mass = _share_of_root("n_neg"), _share_of_root("n_pos")
+    return nodes.where(node < 2 ** (max_depth + 1)).select(
         "model",
-        "node",
-        "nullif(node DIV 2, 0) AS parent",
-        f"{_depth('node')} AS depth",
-        f"if({_IS_SPLIT}, feature, NULL) AS feature",
-        f"if({_IS_SPLIT}, threshold, NULL) AS threshold",
+        node,
+        F.when(node != ROOT, _parent(node)).alias("parent"),
+        _depth(node).alias("depth"),
+        F.when(is_split, F.col("feature")).alias("feature"),
+        F.when(is_split, F.col("threshold")).alias("threshold"),
         "n_neg",
         "n_pos",
-        "100D * (n_neg + n_pos) / (root_neg + root_pos) AS row_pct",
-        "pos_mass / (pos_mass + neg_mass) AS pos_share",
+        percentage(size, _at_root(size)).alias("row_pct"),
+        (pos_mass / (pos_mass + neg_mass)).alias("pos_share"),
     )
 
 
@@ -37,28 +42,15 @@ def feature_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     Returns ``model``, ``feature``, ``n_splits``, ``importance`` and ``rank``, for unused
     ``features`` too.
     """
-    left_children = nodes.where("node % 2 = 0").selectExpr(
-        "model", "node DIV 2 AS node", "n_neg AS left_neg", "n_pos AS left_pos"
-    )
-    # The parent's Gini mass less its children's, rearranged so that nothing cancels: the result is
-    # never negative, and is exactly 0 for a split that leaves the class mix as it is.
-    mass, left_mass = "(pos_mass + neg_mass)", "(left_pos / root_pos + left_neg / root_neg)"
-    contrast = "(double(left_pos) * n_neg - double(left_neg) * n_pos) / root_pos / root_neg"
-    decrease = f"pow({contrast}, 2) / ({mass} * {left_mass} * ({mass} - {left_mass}))"
-    splits = (
-        _with_root_counts(nodes)
-        .join(left_children, ["model", "node"])
-        .selectExpr("model", "feature", "1 AS n_splits", f"{decrease} AS decrease")
-    )
-    unused = nodes.where(f"node = {ROOT}").selectExpr(
-        "model", f"explode({constant(features, 'string')})", "0", "0D"
-    )
-    share = f"coalesce(try_divide(decrease, sum(decrease) {over(['model'])}), 0D)"
+    every_feature = F.explode(array_literal(features, "string")).alias("feature")
+    placeholders = nodes.where(F.col("node") == ROOT).select("model", every_feature)
+    share = F.try_divide("decrease", F.sum("decrease").over(Window.partitionBy("model")))
     importances = (
-        splits.union(unused)
+        _split_decreases(nodes)
+        .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("model", "feature")
-        .agg(*named(n_splits="int(sum(n_splits))", decrease="sum(decrease)"))
-        .selectExpr("model", "feature", "n_splits", f"{share} AS importance")
+        .agg(F.count("decrease").cast("int").alias("n_splits"), F.sum("decrease").alias("decrease"))
+        .select("model", "feature", "n_splits", F.coalesce(share, F.lit(0.0)).alias("importance"))
     )
     return sort_results(importances, "importance", tie_break="feature", by=["model"])
 
@@ -69,42 +61,65 @@ def node_traffic(nodes: DataFrame, routed: DataFrame) -> DataFrame:
     ``routed`` has the ``model``, ``leaf`` and binary ``label`` of each row. Rows are counted per
     leaf first, and only those counts are passed up to the leaf's ancestors.
     """
-    ancestors = f"transform(sequence(0, {_depth('leaf')}), up -> shiftright(leaf, up))"
+    leaf = F.col("leaf")
     reached = (
-        routed.groupBy("model", "leaf")
-        .agg(*named(neg="count_if(label = 0)", pos="count_if(label = 1)"))
-        .selectExpr("model", f"explode({ancestors}) AS node", "neg", "pos")
-        .groupBy("model", "node")
-        .agg(*named(neg="sum(neg)", pos="sum(pos)"))
+        routed.groupBy("model", leaf)
+        .agg(*class_tallies())
+        .withColumn("levels_up", F.explode(F.sequence(F.lit(0), _depth(leaf))))
+        .groupBy("model", F.expr("shiftright(leaf, levels_up)").alias("node"))
+        .agg(F.sum("neg").alias("neg"), F.sum("pos").alias("pos"))
     )
-    whole_tree = over(["model"])
+    size, saved_size = F.col("neg") + F.col("pos"), F.col("n_neg") + F.col("n_pos")
     return (
         nodes.join(reached, ["model", "node"], "left")
         .fillna(0, ["neg", "pos"])
-        .selectExpr(
+        .select(
             "model",
             "node",
-            "neg AS n_neg",
-            "pos AS n_pos",
-            f"try_divide(100D * (neg + pos), max(neg + pos) {whole_tree}) AS row_pct",
-            "try_divide(100D * pos, neg + pos) AS pos_pct",
-            f"100D * (n_neg + n_pos) / max(n_neg + n_pos) {whole_tree} AS saved_row_pct",
-            "100D * n_pos / (n_neg + n_pos) AS saved_pos_pct",
+            F.col("neg").alias("n_neg"),
+            F.col("pos").alias("n_pos"),
+            percentage(size, _at_root(size)).alias("row_pct"),
+            percentage("pos", size).alias("pos_pct"),
+            percentage(saved_size, _at_root(saved_size)).alias("saved_row_pct"),
+            percentage("n_pos", saved_size).alias("saved_pos_pct"),
         )
     )
 
 
-def _depth(node: str) -> str:
-    return f"length(bin({node})) - 1"
+def _split_decreases(nodes: DataFrame) -> DataFrame:
+    """Each split's ``model``, ``feature`` and ``decrease``: its Gini mass less its children's.
 
-
-def _with_root_counts(nodes: DataFrame) -> DataFrame:
-    """Add the root's counts, which are the tree's largest, and the node's share of each class."""
-    whole_tree = over(["model"])
-    return nodes.selectExpr(
-        "*", f"max(n_neg) {whole_tree} AS root_neg", f"max(n_pos) {whole_tree} AS root_pos"
-    ).selectExpr(
-        "*",
-        "n_neg / greatest(root_neg, 1) AS neg_mass",
-        "n_pos / greatest(root_pos, 1) AS pos_mass",
+    The difference is rearranged so that nothing cancels. It is never negative, and is exactly 0 for
+    a split that leaves the class mix as it is.
+    """
+    neg, pos = F.col("n_neg").cast("double"), F.col("n_pos").cast("double")
+    left_children = nodes.where(F.col("node") % 2 == 0).select(
+        "model", _parent(F.col("node")).alias("node"), neg.alias("left_neg"), pos.alias("left_pos")
+    )
+    left_neg, left_pos = F.col("left_neg"), F.col("left_pos")
+    all_neg, all_pos = F.col("all_neg"), F.col("all_pos")
+    weight, left_weight = pos / all_pos + neg / all_neg, left_pos / all_pos + left_neg / all_neg
+    contrast = (left_pos * neg - left_neg * pos) / all_pos / all_neg
+    decrease = F.pow(contrast, 2) / (weight * left_weight * (weight - left_weight))
+    return (
+        nodes.withColumns({"all_neg": _at_root(neg), "all_pos": _at_root(pos)})
+        .join(left_children, ["model", "node"])
+        .select("model", "feature", decrease.alias("decrease"))
     )
+
+
+def _parent(node: Column) -> Column:
+    return F.shiftright(node, 1)
+
+
+def _depth(node: Column) -> Column:
+    return F.length(F.bin(node)) - 1
+
+
+def _at_root(count: Column) -> Column:
+    """A row count at the root of the node's tree, which is where it is largest."""
+    return F.max(count).over(Window.partitionBy("model"))
+
+
+def _share_of_root(count: str) -> Column:
+    return F.col(count) / F.greatest(_at_root(F.col(count)), F.lit(1))

@@ -4,24 +4,28 @@ The objective is half the sum of squared coefficients, intercept excluded, plus
 of the rows' logistic losses under balanced class weights.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from threading import Lock
+from typing import Self
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import PCA, PCAModel
+from pyspark.sql import Column, DataFrame
 
+from framelens.models.matrix import ModelMatrix, as_vectors
 from framelens.models.structures import LogisticModel
-from framelens.models.vectors import as_vectors
 from framelens.operators.classes import balanced_weights, class_counts
-from framelens.operators.preparation import Scale, standardized
+from framelens.operators.preparation import Scale, standard_scale
+from framelens.operators.sampling import as_fraction, seeded_hash
 from framelens.runtime import cached
 
-# An axis with a smaller share of the variance holds only the rounding errors of redundant features.
-MIN_VARIANCE_SHARE = 1e-14
+ROWS_TO_FIND_AXES = 20_000
+
+# An axis with a smaller share of the variance may hold nothing but rounding errors.
+MIN_VARIANCE_SHARE = 1e-8
 
 # The Java LAPACK behind PCA keeps state in static fields, and fails if two threads use it at once.
 _LAPACK_LOCK = Lock()
@@ -38,21 +42,24 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class LogisticLearner:
-    """Fits models on subsets of one cached table of standardised and rotated feature vectors."""
+    """Fits models on cached feature vectors that are standardised and turned onto ``axes``."""
 
     vectors: DataFrame
     scales: Mapping[str, Scale]
     axes: np.ndarray
 
-    def fit(self, settings: LogisticSettings, where: str = "true") -> LogisticModel:
-        """Fit a model on the rows ``where`` a condition holds, with their own class weights."""
-        model, _ = self.minimise(settings, where)
+    def where(self, condition: Column) -> Self:
+        """A learner for some of the rows, which get class weights of their own."""
+        return replace(self, vectors=self.vectors.where(condition))
+
+    def fit(self, settings: LogisticSettings) -> LogisticModel:
+        """The model that minimises the objective."""
+        model, _ = self.minimise(settings)
         return model
 
-    def minimise(self, settings: LogisticSettings, where: str = "true") -> tuple[LogisticModel, float]:
+    def minimise(self, settings: LogisticSettings) -> tuple[LogisticModel, float]:
         """The model of ``fit`` and the value of the objective that it reaches."""
-        rows = self.vectors.where(where)
-        counts = class_counts(rows, "label")
+        counts = class_counts(self.vectors, "label")
         if len(counts) < 2:
             raise ValueError("cannot fit a logistic regression without rows of both classes")
         # MLlib minimises the objective divided by c and by the total weight, here the row count.
@@ -64,27 +71,40 @@ class LogisticLearner:
             standardization=False,
             maxIter=settings.max_iter,
             tol=settings.tolerance,
-        ).fit(balanced_weights(rows, "label", counts))
-        coefficients = (self.axes @ fitted.coefficients.toArray()).tolist()
-        model = LogisticModel(fitted.intercept, dict(zip(self.scales, coefficients)), self.scales)
-        return model, divisor * fitted.summary.objectiveHistory[-1]
+        ).fit(balanced_weights(self.vectors, "label", counts))
+        slopes = (self.axes @ fitted.coefficients.toArray()).tolist()
+        coefficients = dict(zip(self.scales, slopes, strict=True))
+        objective = divisor * fitted.summary.objectiveHistory[-1]
+        return LogisticModel(fitted.intercept, coefficients, self.scales), objective
 
 
 @contextmanager
-def logistic_learner(rows: DataFrame, scales: Mapping[str, Scale]) -> Iterator[LogisticLearner]:
-    """A learner for ``rows`` as standardised by ``scales``, valid inside the block.
+def logistic_learner(matrix: ModelMatrix, seed: int) -> Iterator[LogisticLearner]:
+    """A learner for all rows of ``matrix``, standardised by its scales, valid inside the block.
 
     Derived features nearly repeat the measurements they come from, which makes L-BFGS need 50 to
-    100 passes over the data. Along the principal axes it needs about 20. A rotation changes neither
-    the loss nor the L2 penalty, so the optimum is the same, and one set of axes serves every subset
-    of the rows without leaking anything between them.
+    100 passes over the data. Along the principal axes it needs about 20. No rotation changes the
+    loss or the L2 penalty, so the optimum is the same: the axes may come from a sample, and they
+    serve every fold without leaking anything between folds.
+    """
+    scales = matrix.preparation.scales
+    vectors = as_vectors(standard_scale(matrix.rows, scales), matrix.features)
+    draw = as_fraction(seeded_hash(matrix.key, "axes", seed))
+    rotation = _principal_axes(vectors.where(draw * matrix.n_rows <= ROWS_TO_FIND_AXES), len(scales))
+    axes = np.identity(len(scales))
+    if rotation:
+        axes = rotation.pc.toArray()
+        rotated = rotation.transform(vectors)
+        vectors = rotated.drop("features").withColumnRenamed("rotated", "features")
+    with cached(vectors.drop(*matrix.key)) as stored:
+        yield LogisticLearner(stored, scales, axes)
+
+
+def _principal_axes(sample: DataFrame, n_features: int) -> PCAModel | None:
+    """A rotation onto the axes of ``sample``, or None if the sample is flat along one of them.
+
+    MLlib stretches every axis to unit variance, which would blow the noise on a flat one up.
     """
-    with ExitStack() as rotated_cache:
-        with cached(as_vectors(rows, standardized(scales), "standardized")) as vectors:
-            with _LAPACK_LOCK:
-                pca = PCA(k=len(scales), inputCol="standardized", outputCol="rotated").fit(vectors)
-            varies = (pca.explainedVariance.toArray() > MIN_VARIANCE_SHARE).astype(float)
-            mask = ElementwiseProduct(scalingVec=varies, inputCol="rotated", outputCol="features")
-            rotated = mask.transform(pca.transform(vectors)).drop("standardized", "rotated")
-            rotated_cache.enter_context(cached(rotated))
-        yield LogisticLearner(rotated, scales, pca.pc.toArray())
+    with cached(sample.select("features")) as vectors, _LAPACK_LOCK:
+        rotation = PCA(k=n_features, inputCol="features", outputCol="rotated").fit(vectors)
+    return rotation if rotation.explainedVariance.toArray().min() > MIN_VARIANCE_SHARE else None

@@ -4,11 +4,12 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from framelens.models.scoring import score_with_each
-from framelens.models.structures import ClassCounts, LogisticModel, Model, Split, Tree
+from framelens.models.structures import BOTH_KINDS, ClassCounts, LogisticModel, Model, Split, Tree
 from framelens.operators.preparation import Preparation, fill_missing
 from framelens.runtime import collect_at_most, local_table, run_parallel
 from framelens.sources.results import ResultFolder
@@ -40,13 +41,12 @@ class ModelSet:
     models: Mapping[str, Model]
 
     @classmethod
-    def load(
-        cls, spark: SparkSession, folder: str, kinds: Sequence[str] = tuple(TABLE_OF_KIND)
-    ) -> "ModelSet":
+    def load(cls, spark: SparkSession, folder: str, kinds: Sequence[str] = BOTH_KINDS) -> Self:
         """Load the models of the given ``kinds`` from the tables in ``folder``."""
 
         def rows_of(table: str) -> list[Row]:
-            return collect_at_most(read_saved(spark, folder, table), MAX_SAVED_ROWS, f"rows in {table}")
+            saved = read_saved(spark, folder, table)
+            return collect_at_most(saved, MAX_SAVED_ROWS, f"rows in {table}")
 
         tables = [INPUTS_TABLE, *(TABLE_OF_KIND[kind] for kind in kinds)]
         rows = dict(zip(tables, run_parallel(spark, [partial(rows_of, table) for table in tables])))
@@ -57,14 +57,17 @@ class ModelSet:
         }
         return cls(preparation, dict(sorted(models.items())))
 
-    def save(self, folder: ResultFolder) -> None:
-        """Write the tables that ``load`` reads, replacing any earlier ones."""
-        tables = {
-            INPUTS_TABLE: self.preparation.to_table(folder.spark),
-            TREES_TABLE: node_table(folder.spark, self.models),
-            COEFFICIENTS_TABLE: coefficient_table(folder.spark, self.models),
+    def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
+        """The three tables, by the names under which ``load`` looks for them."""
+        return {
+            f"{INPUTS_TABLE}.parquet": self.preparation.to_table(spark),
+            f"{TREES_TABLE}.parquet": node_table(spark, self.models),
+            f"{COEFFICIENTS_TABLE}.parquet": coefficient_table(spark, self.models),
         }
-        folder.write_results({f"{name}.parquet": table for name, table in tables.items()})
+
+    def save(self, folder: ResultFolder) -> None:
+        """Write the three tables, replacing any earlier ones."""
+        folder.write_results(self.tables(folder.spark))
 
     def score(self, features: DataFrame) -> DataFrame:
         """Fill the missing ``features`` and score each row with every model."""

@@ -1,11 +1,20 @@
-"""Scoring rows with trees and logistic models alike, in batches or streams, without a shuffle."""
+"""Scoring rows with trees and logistic models alike, in batches or streams, without a shuffle.
 
-from collections.abc import Mapping, Sequence
+Every row names its model by position in a ``model_no`` column. The models' numbers travel as array
+constants that are indexed per row, so the generated code stays small enough for the JVM to compile
+however many models and nodes there are.
+"""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Mapping, Sequence
 
-from framelens.functions.sql import constant
-from framelens.models.structures import LogisticModel, Model, Tree, with_leaf, with_margin
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from framelens.functions.columns import array_literal
+from framelens.functions.labels import predicted_label
+from framelens.models.structures import ROOT, LogisticModel, Model, Tree
+from framelens.operators.projection import compute_once
 
 
 def score_by_number(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
@@ -14,25 +23,65 @@ def score_by_number(rows: DataFrame, models: Sequence[Model]) -> DataFrame:
     Adds ``score``, the chance of label 1; ``prediction``; and a tree's ``leaf`` or a logistic
     model's ``margin``.
     """
-    rows = with_leaf(rows, [m if isinstance(m, Tree) else None for m in models])
-    rows = with_margin(rows, [m if isinstance(m, LogisticModel) else None for m in models])
-    return rows.selectExpr(
-        "* EXCEPT (leaf_score)",
-        "coalesce(leaf_score, 1 / (1 + exp(-margin))) AS score",
-        "int(coalesce(leaf_score > 0.5D, margin > 0)) AS prediction",
-    )
+    rows = _with_leaf(rows, [m if isinstance(m, Tree) else None for m in models])
+    rows = _with_margin(rows, [m if isinstance(m, LogisticModel) else None for m in models])
+    margin = F.col("margin")
+    outcome = {
+        "score": F.coalesce("leaf_score", 1 / (1 + F.exp(-margin))),
+        "prediction": F.coalesce(predicted_label("leaf_score"), (margin > 0).cast("int")),
+    }
+    return rows.withColumns(outcome).drop("leaf_score")
 
 
 def score_with_each(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """One row per input row and named model: ``score_by_number`` plus ``model`` and its ``kind``."""
-    paired = rows.selectExpr("*", f"explode({constant(range(len(models)), 'int')}) AS model_no")
+    """One row per input row and named model: ``score_by_number`` plus ``model`` and ``kind``."""
+    paired = rows.withColumn("model_no", F.explode(array_literal(range(len(models)), "int")))
     return name_models(score_by_number(paired, list(models.values())), models)
 
 
 def name_models(df: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add the name ``model`` and the ``kind`` of the model at position ``model_no``."""
-    return df.selectExpr(
-        "*",
-        f"{constant(models, 'string')}[model_no] AS model",
-        f"{constant([model.KIND for model in models.values()], 'string')}[model_no] AS kind",
+    names = array_literal(models, "string")
+    kinds = array_literal([model.KIND for model in models.values()], "string")
+    return df.withColumns({"model": names[F.col("model_no")], "kind": kinds[F.col("model_no")]})
+
+
+def _with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
+    """Add each row's ``leaf`` and ``leaf_score`` in its tree; null where its model is None."""
+    # Nodes are laid out in slots, roots first. Siblings are adjacent and a leaf leads to itself.
+    slots = [(tree, ROOT) for tree in trees]
+    features = sorted({split.feature for tree in trees if tree for split in tree.splits.values()})
+    tested, thresholds, left_slots = [], [], []
+    for slot, (tree, node) in enumerate(slots):
+        split = tree and tree.splits.get(node)
+        tested.append(features.index(split.feature) if split else 0)
+        thresholds.append(split.threshold if split else math.inf)
+        left_slots.append(len(slots) if split else slot)
+        if split:
+            slots += [(tree, 2 * node), (tree, 2 * node + 1)]
+
+    def of_slot(values: Iterable, element_type: str) -> Column:
+        return array_literal(values, element_type)[F.col("_slot")]
+
+    goes_right = F.col("_values")[of_slot(tested, "int")] > of_slot(thresholds, "double")
+    one_level_down = of_slot(left_slots, "int") + goes_right.cast("int")
+    rows = rows.withColumns({"_values": F.array(*features), "_slot": F.col("model_no")})
+    for _ in range(max((tree.depth for tree in trees if tree), default=0)):
+        rows = compute_once(rows, "_slot", one_level_down)
+
+    leaf = of_slot([tree and node for tree, node in slots], "bigint")
+    score = of_slot([tree and tree.score(node) for tree, node in slots], "double")
+    return rows.withColumns({"leaf": leaf, "leaf_score": score}).drop("_values", "_slot")
+
+
+def _with_margin(rows: DataFrame, models: Sequence[LogisticModel | None]) -> DataFrame:
+    """Add each row's log-odds ``margin`` under its model; null where its model is None."""
+    centres = {name: m.scales[name].centre for m in models if m for name in sorted(m.coefficients)}
+    lines = array_literal([m and m.margin_around(centres) for m in models], "array<double>")
+    offsets = [F.col(name) - centre for name, centre in centres.items()]
+    terms = [F.get("_line", i) * offset for i, offset in enumerate(offsets, start=1)]
+    return (
+        rows.withColumn("_line", lines[F.col("model_no")])
+        .transform(compute_once, "margin", sum(terms, start=F.get("_line", 0)))
+        .drop("_line")
     )

@@ -1,20 +1,16 @@
-"""Fitted models as plain values, and the expressions that apply many of them in one pass.
+"""Fitted models as plain values."""
 
-Every row names its model by position in a ``model_no`` column. The models' numbers travel as array
-constants that are indexed per row, so the generated code stays small enough for the JVM to compile
-however many models and nodes there are.
-"""
-
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from framelens.functions.sql import computed_once, constant, literal, quote
 from framelens.operators.preparation import Scale
 
+# The kinds of model.
+TREE = "tree"
+LOGISTIC = "logistic"
+BOTH_KINDS = (TREE, LOGISTIC)
+
 ROOT = 1
 
 
@@ -36,7 +32,7 @@ class ClassCounts(NamedTuple):
 class Tree:
     """A decision tree. The root is node 1, and node n has the children 2n and 2n + 1."""
 
-    KIND = "tree"
+    KIND = TREE
 
     splits: Mapping[int, Split]
     counts: Mapping[int, ClassCounts]
@@ -46,9 +42,15 @@ class Tree:
         """The nodes that do not split."""
         return [node for node in self.counts if node not in self.splits]
 
+    @property
+    def depth(self) -> int:
+        """The number of splits on the longest way from the root to a leaf."""
+        return max(self.counts).bit_length() - 1
+
     def score(self, node: int) -> float:
         """The positive share of a node when both classes weigh the same at the root."""
-        neg, pos = (n / max(total, 1) for n, total in zip(self.counts[node], self.counts[ROOT]))
+        reached, total = self.counts[node], self.counts[ROOT]
+        neg, pos = reached.n_neg / max(total.n_neg, 1), reached.n_pos / max(total.n_pos, 1)
         return pos / (pos + neg)
 
     def pruned(self, max_depth: int, min_split: int = 0) -> "Tree":
@@ -67,7 +69,7 @@ class Tree:
 class LogisticModel:
     """A logistic regression on features that are standardised by ``scales``."""
 
-    KIND = "logistic"
+    KIND = LOGISTIC
 
     intercept: float
     coefficients: Mapping[str, float]
@@ -78,62 +80,13 @@ class LogisticModel:
         """The coefficients, with the intercept among them."""
         return {"intercept": self.intercept, **self.coefficients}
 
-
-Model = Tree | LogisticModel
-
-
-def with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
-    """Add the ``leaf`` in which each row ends in its tree, and the leaf's score ``leaf_score``.
-
-    Both are null for a row whose model is None.
-    """
-    # Nodes are laid out in slots, roots first. Siblings are adjacent and a leaf leads to itself.
-    slots = [(tree, ROOT) for tree in trees]
-    features = sorted({split.feature for tree in trees if tree for split in tree.splits.values()})
-    tested, thresholds, left_slots = [], [], []
-    for slot, (tree, node) in enumerate(slots):
-        split = tree and tree.splits.get(node)
-        tested.append(features.index(split.feature) if split else 0)
-        thresholds.append(split.threshold if split else math.inf)
-        left_slots.append(len(slots) if split else slot)
-        if split:
-            slots += [(tree, 2 * node), (tree, 2 * node + 1)]
-
-    goes_right = f"_x[{constant(tested, 'int')}[_slot]] > {constant(thresholds, 'double')}[_slot]"
-    step = computed_once(f"{constant(left_slots, 'int')}[_slot] + int({goes_right})", "_next")
-    walk = rows.selectExpr("*", f"array({', '.join(map(quote, features))}) AS _x", "model_no AS _slot")
-    for _ in range(max((node for _, node in slots), default=ROOT).bit_length() - 1):
-        walk = walk.selectExpr("* EXCEPT (_slot)", step).withColumnRenamed("_next", "_slot")
-
-    nodes = [tree and node for tree, node in slots]
-    scores = [tree and tree.score(node) for tree, node in slots]
-    return walk.selectExpr(
-        "* EXCEPT (_x, _slot)",
-        f"{constant(nodes, 'bigint')}[_slot] AS leaf",
-        f"{constant(scores, 'double')}[_slot] AS leaf_score",
-    )
-
-
-def with_margin(rows: DataFrame, models: Sequence[LogisticModel | None]) -> DataFrame:
-    """Add each row's log-odds ``margin`` under its model; null for a row whose model is None."""
-    centres = {
-        name: model.scales[name].centre for model in models if model for name in model.coefficients
-    }
-    features = sorted(centres)
-
-    def line(model: LogisticModel) -> list[float]:
-        """The margin at ``centres``, then its slope along each feature."""
-        level, slopes = model.intercept, dict.fromkeys(features, 0.0)
-        for name, coefficient in sorted(model.coefficients.items()):
-            slopes[name] = coefficient / model.scales[name].spread
-            level += slopes[name] * (centres[name] - model.scales[name].centre)
+    def margin_around(self, point: Mapping[str, float]) -> list[float]:
+        """The log-odds at ``point``, then their slope along each of its unscaled features."""
+        level, slopes = self.intercept, dict.fromkeys(point, 0.0)
+        for name, coefficient in sorted(self.coefficients.items()):
+            slopes[name] = coefficient / self.scales[name].spread
+            level += slopes[name] * (point[name] - self.scales[name].centre)
         return [level, *slopes.values()]
 
-    lines = constant([model and line(model) for model in models], "array<double>")
-    terms = [
-        f"_line[{i}] * ({quote(name)} - {literal(centres[name])})"
-        for i, name in enumerate(features, start=1)
-    ]
-    return rows.selectExpr("*", f"{lines}[model_no] AS _line").selectExpr(
-        "* EXCEPT (_line)", computed_once(" + ".join(["_line[0]", *terms]), "margin")
-    )
+
+Model = Tree | LogisticModel

@@ -5,14 +5,15 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from framelens.functions.sql import quote
+from framelens.functions.columns import case
+from framelens.models.matrix import ModelMatrix, as_vectors
 from framelens.models.structures import ROOT, ClassCounts, Split, Tree
-from framelens.models.vectors import as_vectors
 from framelens.operators.classes import class_counts
 from framelens.runtime import cached
 
@@ -43,46 +44,47 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TreeLearner:
-    """Fits trees on subsets of one cached table of feature vectors."""
+    """Fits trees on cached feature vectors."""
 
     vectors: DataFrame
     features: Sequence[str]
     seed: int
 
-    def fit(self, settings: TreeSettings, where: str = "true") -> Tree:
-        """Grow a tree on the rows ``where`` a condition holds, with both classes of equal weight."""
-        rows = self.vectors.where(where)
-        counts = class_counts(rows, "label")
+    def where(self, condition: Column) -> Self:
+        """A learner for some of the rows, which get class weights of their own."""
+        return replace(self, vectors=self.vectors.where(condition))
+
+    def fit(self, settings: TreeSettings) -> Tree:
+        """Grow a tree in which both classes have the same total weight."""
+        counts = class_counts(self.vectors, "label")
         if not counts:
             raise ValueError("cannot fit a tree without rows")
         if len(counts) == 1:
             return Tree({}, {ROOT: ClassCounts(counts.get(0, 0), counts.get(1, 0))})
-        model = _grow(rows, counts, settings, self.seed)
+        model = _grow(self.vectors, counts, settings, self.seed)
         splits, leaves = read_structure(model, self.features)
-        tree = Tree(splits, _node_counts(model.transform(rows), leaves))
+        tree = Tree(splits, _node_counts(model.transform(self.vectors), leaves))
         return tree.pruned(settings.max_depth, settings.min_split)
 
 
 @contextmanager
-def tree_learner(
-    rows: DataFrame, features: Sequence[str], key: Sequence[str], n_rows: int, seed: int
-) -> Iterator[TreeLearner]:
-    """A learner for ``rows``, of which there are about ``n_rows``, valid inside the block.
+def tree_learner(matrix: ModelMatrix, seed: int) -> Iterator[TreeLearner]:
+    """A learner for all rows of ``matrix``, valid inside the block.
 
     MLlib draws its candidate thresholds partition by partition. So the rows are laid out by their
-    unique ``key`` alone, and a seed gives the same tree whatever the files and the cluster are.
+    unique key alone, and a seed gives the same tree whatever the files and the cluster are.
     """
-    worthwhile = min(MIN_PARTITIONS, math.ceil(n_rows / MIN_ROWS_PER_PARTITION))
-    partitions = max(math.ceil(n_rows / ROWS_PER_PARTITION), worthwhile, 1)
-    laid_out = rows.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key)
-    with cached(as_vectors(laid_out, {name: quote(name) for name in features})) as vectors:
-        yield TreeLearner(vectors, features, seed)
+    worthwhile = min(MIN_PARTITIONS, math.ceil(matrix.n_rows / MIN_ROWS_PER_PARTITION))
+    partitions = max(math.ceil(matrix.n_rows / ROWS_PER_PARTITION), worthwhile, 1)
+    laid_out = matrix.rows.repartition(partitions, *matrix.key).sortWithinPartitions(*matrix.key)
+    with cached(as_vectors(laid_out.drop(*matrix.key), matrix.features)) as vectors:
+        yield TreeLearner(vectors, matrix.features, seed)
 
 
 def read_structure(
     model: DecisionTreeRegressionModel, features: Sequence[str]
 ) -> tuple[dict[int, Split], list[int]]:
-    """The splits of an MLlib tree and its leaves from left to right, which is how it numbers them."""
+    """The splits of an MLlib tree, and its leaves from left to right as it numbers them."""
     splits, leaves, pending = {}, [], [ROOT]
     for feature, threshold in _RULE_OR_LEAF.findall(model.toDebugString):
         node = pending.pop()
@@ -97,11 +99,11 @@ def read_structure(
 
 
 def _grow(
-    rows: DataFrame, counts: Mapping[int, int], settings: TreeSettings, seed: int
+    vectors: DataFrame, counts: Mapping[int, int], settings: TreeSettings, seed: int
 ) -> DecisionTreeRegressionModel:
     # Weighting each class by the size of the other balances them with whole numbers, whose sums
     # do not depend on the order in which tasks finish.
-    weighted = rows.selectExpr("*", f"if(label = 1, {counts[0]}D, {counts[1]}D) AS weight")
+    weight = case("label", {0: float(counts[1]), 1: float(counts[0])})
     # On a 0/1 label the variance is half the Gini impurity, so the regressor picks the same splits.
     # The classifier would go on to merge sibling leaves of one class and lose their scores.
     return DecisionTreeRegressor(
@@ -112,7 +114,7 @@ def _grow(
         maxBins=settings.max_bins,
         minInfoGain=MIN_GAIN,
         seed=seed,
-    ).fit(weighted)
+    ).fit(vectors.withColumn("weight", weight))
 
 
 def _node_counts(routed: DataFrame, leaves: Sequence[int]) -> dict[int, ClassCounts]:

@@ -1,13 +1,13 @@
-"""Fitting several learners on shared folds, and scoring what each fit did not see."""
+"""Scoring what each fit did not see, and comparing models on those scores."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import constant, literal, named
+from framelens.functions.columns import array_literal
+from framelens.models.matrix import ModelMatrix
 from framelens.models.scoring import score_by_number
 from framelens.models.structures import Model
 from framelens.operators.metrics import fold_accuracies
@@ -25,50 +25,42 @@ TEST_RUN = 0
 CACHED_ROWS_PER_CORE = 2_000_000
 
 
-def run_fits(spark: SparkSession, n_rows: int, fits: Sequence[Callable[[], T]]) -> list[T]:
-    """Run fits on ``n_rows`` rows each, as many at a time as the cluster has room for."""
-    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(n_rows, 1)
+class Trial(NamedTuple):
+    """One fit of a named ``model``, on all rows but those of ``fold``."""
+
+    model: str
+    fold: int
+
+
+def is_held_out(fold: int) -> Column:
+    """Whether a row, by its ``split`` or ``fold``, is kept from the fits for a fold."""
+    return F.col("split") == "test" if fold == TEST_RUN else F.col("fold") == fold
+
+
+def run_fits(matrix: ModelMatrix, fits: Sequence[Callable[[], T]]) -> list[T]:
+    """Run several fits on one matrix, as many at a time as the cluster has room for."""
+    spark = matrix.rows.sparkSession
+    room = CACHED_ROWS_PER_CORE * spark.sparkContext.defaultParallelism // max(matrix.n_rows, 1)
     return run_parallel(spark, fits, limit=max(1, min(room, MAX_PARALLEL_ACTIONS)))
 
 
-@dataclass(frozen=True)
-class Trials:
-    """Fitted models, keyed by the learner's name and the fold that the fit held out."""
-
-    models: Mapping[tuple[str, int], Model]
-
-    @classmethod
-    def fit(
-        cls,
-        spark: SparkSession,
-        name: str,
-        fit_where: Callable[[str], Model],
-        n_rows: int,
-        folds: Sequence[int],
-    ) -> "Trials":
-        """Fit a learner once per fold, by handing it the condition that leaves that fold out."""
-        fits = [partial(fit_where, f"NOT {_held_out(fold)}") for fold in folds]
-        return cls({(name, fold): m for fold, m in zip(folds, run_fits(spark, n_rows, fits))})
-
-    def __or__(self, other: "Trials") -> "Trials":
-        return Trials({**self.models, **other.models})
-
-    def held_out_scores(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Score each row, in one pass, with every model that was fitted without it.
-
-        Returns ``model``, ``fold``, ``keep``, ``label``, ``score`` and ``prediction``.
-        """
-        names, folds = zip(*self.models, strict=True)
-        unseen = ", ".join(f"if({_held_out(fold)}, {i}, -1)" for i, fold in enumerate(folds))
-        paired = rows.selectExpr("*", f"explode(array({unseen})) AS model_no").where("model_no >= 0")
-        return score_by_number(paired, list(self.models.values())).selectExpr(
-            f"{constant(names, 'string')}[model_no] AS model",
-            f"{constant(folds, 'int')}[model_no] AS fold",
-            *keep,
-            "label",
-            "score",
-            "prediction",
-        )
+def held_out_scores(matrix: ModelMatrix, trials: Mapping[Trial, Model]) -> DataFrame:
+    """Score each row, in one pass, with every model that was fitted without it.
+
+    Returns ``model``, ``fold``, the matrix's key, ``label``, ``score`` and ``prediction``.
+    """
+    names, folds = zip(*trials, strict=True)
+    unseen = F.array(*(F.when(is_held_out(fold), i).otherwise(-1) for i, fold in enumerate(folds)))
+    model_no = F.col("model_no")
+    paired = matrix.rows.withColumn("model_no", F.explode(unseen)).where(model_no >= 0)
+    return score_by_number(paired, list(trials.values())).select(
+        array_literal(names, "string")[model_no].alias("model"),
+        array_literal(folds, "int")[model_no].alias("fold"),
+        *matrix.key,
+        "label",
+        "score",
+        "prediction",
+    )
 
 
 def model_comparison(scored: DataFrame, folds: int) -> DataFrame:
@@ -77,39 +69,21 @@ def model_comparison(scored: DataFrame, folds: int) -> DataFrame:
     ``scored`` has the columns of ``held_out_scores``. Rows of any other fold than the test run and
     1 to ``folds`` enter no figure. Without rows a count is 0 and a metric is null.
     """
-
-    def in_test(value: str) -> str:
-        return f"if(fold = {TEST_RUN}, {value}, NULL)"
-
-    def in_cv(value: str) -> str:
-        return f"if(fold BETWEEN 1 AND {literal(folds)}, {value}, NULL)"
-
-    accuracies = (
+    in_test, in_cv = F.col("fold") == TEST_RUN, F.col("fold").between(1, folds)
+    n, accuracy = F.col("n"), F.col("accuracy")
+    areas = roc_auc(scored.where(in_test), ["model"])
+    comparison = (
         fold_accuracies(scored, ["model"])
+        .join(areas, "model", "left")
         .groupBy("model")
         .agg(
-            *named(
-                n_test=f"coalesce(sum({in_test('n')}), 0)",
-                test_accuracy=f"max({in_test('accuracy')})",
-                n_cv=f"coalesce(sum({in_cv('n')}), 0)",
-                cv_mean_accuracy=f"avg({in_cv('accuracy')})",
-                cv_std_accuracy=f"stddev_pop({in_cv('accuracy')})",
-            )
+            F.sum(F.when(in_test, n).otherwise(0)).alias("n_test"),
+            F.max(F.when(in_test, accuracy)).alias("test_accuracy"),
+            F.max("auc").alias("test_auc"),
+            F.sum(F.when(in_cv, n).otherwise(0)).alias("n_cv"),
+            F.avg(F.when(in_cv, accuracy)).alias("cv_mean_accuracy"),
+            F.stddev_pop(F.when(in_cv, accuracy)).alias("cv_std_accuracy"),
         )
-    )
-    areas = roc_auc(scored.where(f"fold = {TEST_RUN}"), ["model"])
-    comparison = accuracies.join(areas, "model", "left").selectExpr(
-        "model",
-        "n_test",
-        "test_accuracy",
-        "auc AS test_auc",
-        "n_cv",
-        "cv_mean_accuracy",
-        "cv_std_accuracy",
-        "1 - cv_mean_accuracy AS cv_mean_error",
+        .withColumn("cv_mean_error", 1 - F.col("cv_mean_accuracy"))
     )
     return sort_results(comparison, "test_auc", tie_break="model")
-
-
-def _held_out(fold: int) -> str:
-    return "(split = 'test')" if fold == TEST_RUN else f"(fold = {fold})"

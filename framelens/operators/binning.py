@@ -1,15 +1,18 @@
 """Equal-width, right-closed bins over a column's observed range, and outcome rates per bin."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import is_binary
-from framelens.functions.missing import if_finite, is_finite
-from framelens.functions.sql import aliased, constant, named, quote
+from framelens.functions.columns import aliased, array_literal
+from framelens.functions.labels import count_positives, is_binary, percentage
+from framelens.functions.missing import is_finite
 from framelens.operators.reshape import name_series, stack_columns, stack_pairs
+from framelens.runtime import local_table
 
 # The share of the range by which the first bin reaches below the minimum, so as to enclose it.
 EDGE_MARGIN = 0.001
@@ -25,7 +28,7 @@ class Bins:
     lowest_edge: float
 
     @classmethod
-    def spanning(cls, least: float, greatest: float, count: int) -> "Bins":
+    def spanning(cls, least: float, greatest: float, count: int) -> Self:
         """Bins from ``least`` to ``greatest``. A range of one value is widened on both sides."""
         if count < 1:
             raise ValueError(f"the number of bins must be positive, not {count}")
@@ -46,18 +49,14 @@ class Bins:
         """False if the range is so narrow that rounding moves edges by a good part of a bin."""
         return self.width > 16 * math.ulp(abs(self.start) + self.count * self.width)
 
-    def index(self, value: str) -> str:
-        """An expression for the bin of ``value``, from 0; null where the value is missing."""
-        return if_finite(value, _edges_below(value, [self], "0"), "NULL")
-
 
 def fit_bins(df: DataFrame, counts: Mapping[str, int]) -> dict[str, Bins]:
-    """Fit ``counts[column]`` bins to each column in one scan. A column without values gets none."""
+    """Fit ``counts[column]`` bins to each column in one scan. One without values gets none."""
     columns = list(counts)
     values = stack_columns(df, columns).where(is_finite("value"))
-    ranges = values.groupBy("series").agg(*named(lo="double(min(value))", hi="double(max(value))"))
+    ranges = values.groupBy("series").agg(F.min("value"), F.max("value"))
     return {
-        columns[series]: Bins.spanning(lo, hi, counts[columns[series]])
+        columns[series]: Bins.spanning(float(lo), float(hi), counts[columns[series]])
         for series, lo, hi in sorted(ranges.collect())
     }
 
@@ -65,12 +64,15 @@ def fit_bins(df: DataFrame, counts: Mapping[str, int]) -> dict[str, Bins]:
 def equal_width_bins(
     df: DataFrame, bins: Mapping[str, Bins], outputs: Mapping[str, str]
 ) -> DataFrame:
-    """Add the bin number of some columns, given as output name -> binned column."""
-    indexes = {
-        output: bins[column].index(quote(column)) if column in bins else "int(NULL)"
+    """Add the bin numbers, from 0, of some columns, given as output name -> binned column.
+
+    A missing value gets a null bin, and one outside the fitted range the nearest bin.
+    """
+    numbers = {
+        output: F.when(is_finite(column), _edges_below(F.col(column), [bins.get(column)], 0))
         for output, column in outputs.items()
     }
-    return df.selectExpr("*", *aliased(indexes))
+    return df.withColumns(numbers)
 
 
 def bin_midpoints(df: DataFrame, counts: Mapping[str, int]) -> DataFrame:
@@ -80,14 +82,18 @@ def bin_midpoints(df: DataFrame, counts: Mapping[str, int]) -> DataFrame:
     """
     fitted = fit_bins(df, counts)
     bins = [fitted.get(column) for column in counts]
-    filled = _bin_series(stack_columns(df, list(counts)), bins).selectExpr("series", "bin", "1 AS n")
-    numbers = constant([b and list(range(b.count)) for b in bins], "array<int>")
-    empty = df.sparkSession.range(len(bins), numPartitions=1).selectExpr(
-        "int(id)", f"explode({numbers}[id])", "0"
+    placeholders = local_table(
+        df.sparkSession,
+        [(series, i) for series, b in enumerate(bins) if b for i in range(b.count)],
+        "series int, bin int",
+    )
+    histogram = (
+        _bin_series(stack_columns(df, counts), bins)
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("series", "bin")
+        .agg(*aliased(_bounds(bins)), F.count("value").alias("n"))
     )
-    histogram = filled.union(empty).groupBy("series", "bin").agg(*named(n="sum(n)"))
-    described = histogram.selectExpr("series", "bin", *aliased(_bounds(bins)), "n")
-    return name_series(described, counts, "feature")
+    return name_series(histogram, counts, "feature")
 
 
 def rate_by_bin(
@@ -104,15 +110,12 @@ def rate_by_bin(
     rates = (
         _bin_series(stack_pairs(df, pairs).where(is_binary("label")), bins)
         .groupBy("series", "bin")
-        .agg(*named(n="count(*)", n_pos="count_if(label = 1)"))
-        .selectExpr(
-            "series",
-            "bin",
-            f"{_bounds(bins)['bin_mid']} AS bin_mid",
-            "n",
-            "n_pos",
-            "100D * n_pos / n AS rate_pct",
+        .agg(
+            _bounds(bins)["bin_mid"].alias("bin_mid"),
+            F.count("*").alias("n"),
+            count_positives().alias("n_pos"),
         )
+        .withColumn("rate_pct", percentage("n_pos", "n"))
     )
     return name_series(rates, targets, name)
 
@@ -124,30 +127,30 @@ def rates_by_shared_bin(
     return rate_by_bin(df, {target: (column, label) for target, label in labels.items()}, count)
 
 
-def _edges_below(value: str, bins: Sequence[Bins | None], series: str) -> str:
+def _edges_below(value: Column, bins: Sequence[Bins | None], series: Column | int) -> Column:
     """The number of inner edges of ``bins[series]`` that lie strictly below ``value``."""
 
-    def per_series(values: Iterable, element_type: str = "double") -> str:
-        return f"{constant(values, element_type)}[{series}]"
+    def of_series(part: Callable[[Bins], object], element_type: str = "double") -> Column:
+        return array_literal([b and part(b) for b in bins], element_type)[series]
 
     if not all(b.has_distinct_edges for b in bins if b):
-        inner_edges = per_series((b and b.edges[1:-1] for b in bins), "array<double>")
-        return f"size(filter({inner_edges}, edge -> edge < {value}))"
-    start, width = per_series(b and b.start for b in bins), per_series(b and b.width for b in bins)
-    last = per_series(b and b.count - 1 for b in bins)
+        inner_edges = of_series(lambda b: b.edges[1:-1], "array<double>")
+        return F.array_size(F.filter(inner_edges, lambda edge: edge < value))
+    start, width = of_series(lambda b: b.start), of_series(lambda b: b.width)
     # Division finds the nearest edge, but rounds too coarsely to tell on which side a value lies.
-    nearest = f"rint(({value} - {start}) / {width})"
-    index = f"{nearest} - if({value} > {start} + {nearest} * {width}, 0, 1)"
-    return f"int(greatest(0, least({index}, {last})))"
+    nearest = F.rint((value - start) / width)
+    number = nearest - F.when(value > start + nearest * width, 0.0).otherwise(1.0)
+    first, last = of_series(lambda b: 0), of_series(lambda b: b.count - 1)
+    return F.greatest(first, F.least(number, last)).cast("int")
 
 
 def _bin_series(stacked: DataFrame, bins: Sequence[Bins | None]) -> DataFrame:
     """Add ``bin`` to the present values of each ``series``, by that series' own bins."""
-    index = _edges_below("value", bins, "series")
-    return stacked.where(is_finite("value")).selectExpr("*", f"{index} AS bin")
+    number = _edges_below(F.col("value"), bins, F.col("series"))
+    return stacked.where(is_finite("value")).withColumn("bin", number)
 
 
-def _bounds(bins: Sequence[Bins | None]) -> dict[str, str]:
-    edges = f"{constant([b and b.edges for b in bins], 'array<double>')}[series]"
-    lo, hi = f"{edges}[bin]", f"{edges}[bin + 1]"
-    return {"bin_lo": lo, "bin_hi": hi, "bin_mid": f"({lo} + {hi}) / 2"}
+def _bounds(bins: Sequence[Bins | None]) -> dict[str, Column]:
+    edges = array_literal([b and b.edges for b in bins], "array<double>")[F.col("series")]
+    lo, hi = edges[F.col("bin")], edges[F.col("bin") + 1]
+    return {"bin_lo": lo, "bin_hi": hi, "bin_mid": (lo + hi) / 2}

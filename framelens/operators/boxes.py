@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from framelens.functions.missing import is_finite
-from framelens.functions.sql import literal, named, quote
 from framelens.operators.lookup import Lookup
 from framelens.operators.quantiles import exact_quantiles
 
@@ -28,35 +29,37 @@ class Boxes:
     quartiles: Lookup
 
     @classmethod
-    def of(cls, df: DataFrame, column: str, by: Sequence[str]) -> "Boxes":
+    def of(cls, df: DataFrame, column: str, by: Sequence[str]) -> Self:
         """Find the exact quartiles of the present values of ``column`` in each group."""
-        quartiles = Lookup.of(exact_quantiles(df, column, by, QUARTILES))
-        return cls(df.where(is_finite(quote(column))), column, by, quartiles)
+        quartiles = Lookup.of(exact_quantiles(df, column, by, QUARTILES).drop("n"))
+        return cls(df.where(is_finite(column)), column, by, quartiles)
 
     def stats(self) -> DataFrame:
         """Per group: ``n``, ``whisker_lo``, the quartiles, ``whisker_hi`` and ``n_outliers``.
 
         A whisker ends at the most extreme value inside its fence, but never inside the box.
         """
-        inside = f"if(side IS NULL, {quote(self.column)}, NULL)"
-        statistics = named(
-            n="count(*)",
-            whisker_lo=f"least(min({inside}), first(q1))",
-            **{name: f"first({name})" for name in QUARTILES},
-            whisker_hi=f"greatest(max({inside}), first(q3))",
-            n_outliers="count(side)",
+        inside = F.when(F.isnull("side"), F.col(self.column))
+        return (
+            self._with_side()
+            .groupBy(*self.by)
+            .agg(
+                F.count("*").alias("n"),
+                F.least(F.min(inside), F.first("q1")).alias("whisker_lo"),
+                *(F.first(name).alias(name) for name in QUARTILES),
+                F.greatest(F.max(inside), F.first("q3")).alias("whisker_hi"),
+                F.count("side").alias("n_outliers"),
+            )
         )
-        return self._with_side().groupBy(*self.by).agg(*statistics)
 
     def outliers(self) -> DataFrame:
         """The rows beyond a fence, with the ``side``, 'low' or 'high', on which they lie."""
-        return self._with_side().where("side IS NOT NULL").drop("n", *QUARTILES)
+        return self._with_side().where(F.isnotnull("side")).drop(*QUARTILES)
 
     def _with_side(self) -> DataFrame:
-        value, tolerance = quote(self.column), literal(FENCE_TOLERANCE)
-        reach = f"{literal(FENCE_DISTANCE)} * (q3 - q1)"
-        return self.quartiles.join(self.rows, self.by).selectExpr(
-            "*",
-            f"""CASE WHEN {value} < q1 - {reach} - {tolerance} THEN 'low'
-                     WHEN {value} > q3 + {reach} + {tolerance} THEN 'high' END AS side""",
-        )
+        value, q1, q3 = F.col(self.column), F.col("q1"), F.col("q3")
+        reach = FENCE_DISTANCE * (q3 - q1)
+        too_low = value < q1 - reach - FENCE_TOLERANCE
+        too_high = value > q3 + reach + FENCE_TOLERANCE
+        side = F.when(too_low, "low").when(too_high, "high")
+        return self.quartiles.join(self.rows, self.by).withColumn("side", side)

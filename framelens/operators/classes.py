@@ -1,11 +1,12 @@
 """Counting, selecting and weighting the classes of a label."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import positive_pct
-from framelens.functions.sql import case, literal, named, over, quote
+from framelens.functions.columns import case
+from framelens.functions.labels import count_negatives, count_positives, percentage, positive_pct
 from framelens.operators.reshape import name_series, stack_columns
 from framelens.runtime import collect_at_most
 
@@ -16,13 +17,13 @@ MAX_CLASSES = 100
 
 def class_counts(df: DataFrame, label: str) -> dict[Label, int]:
     """The number of rows of each non-null value of ``label``."""
-    counts = df.where(f"{quote(label)} IS NOT NULL").groupBy(quote(label)).count()
+    counts = df.where(F.isnotnull(label)).groupBy(label).count()
     return dict(sorted(collect_at_most(counts, MAX_CLASSES, f"classes of {label}")))
 
 
 def filter_class(df: DataFrame, label: str, value: Label) -> DataFrame:
     """The rows of one class."""
-    return df.where(f"{quote(label)} = {literal(value)}")
+    return df.where(F.col(label) == value)
 
 
 def class_distribution(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -30,28 +31,26 @@ def class_distribution(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
 
     Returns ``target``, ``label``, ``n`` and ``pct``. Null labels get no row but count in the total.
     """
-    stacked = stack_columns(df, list(labels.values()))
-    return class_shares(stacked.groupBy("series", "value").agg(*named(n="count(*)")), list(labels))
+    stacked = stack_columns(df, labels.values())
+    return class_shares(stacked.groupBy("series", "value").agg(F.count("*").alias("n")), labels)
 
 
-def class_shares(counts: DataFrame, targets: Sequence[str]) -> DataFrame:
+def class_shares(counts: DataFrame, targets: Iterable[str]) -> DataFrame:
     """The result of ``class_distribution`` from counts ``n`` per ``series`` and ``value``."""
-    shares = counts.selectExpr(
-        "series", "value AS label", "n", f"100D * n / sum(n) {over(['series'])} AS pct"
+    total = F.sum("n").over(Window.partitionBy("series"))
+    shares = counts.select(
+        "series", F.col("value").alias("label"), "n", percentage("n", total).alias("pct")
     )
-    return name_series(shares.where("label IS NOT NULL"), targets, "target")
+    return name_series(shares.where(F.isnotnull("label")), targets, "target")
 
 
 def class_balance(df: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``n_neg``, ``n_pos`` and ``pos_pct`` of a binary label."""
-    label = quote(label)
     return df.groupBy(*by).agg(
-        *named(
-            n_rows="count(*)",
-            n_neg=f"count_if({label} = 0)",
-            n_pos=f"count_if({label} = 1)",
-            pos_pct=positive_pct(label),
-        )
+        F.count("*").alias("n_rows"),
+        count_negatives(label).alias("n_neg"),
+        count_positives(label).alias("n_pos"),
+        positive_pct(label).alias("pos_pct"),
     )
 
 
@@ -64,5 +63,5 @@ def balanced_weights(
     """
     counts = class_counts(df, label) if counts is None else counts
     total = sum(counts.values())
-    weights = {c: literal(total / (len(counts) * n)) for c, n in counts.items()}
-    return df.selectExpr("*", f"double({case(quote(label), weights)}) AS weight")
+    weights = {c: total / (len(counts) * n) for c, n in counts.items()}
+    return df.withColumn("weight", case(label, weights).cast("double"))

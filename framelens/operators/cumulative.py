@@ -9,66 +9,73 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import UP_TO_THIS_ROW, named, over, quote
+from framelens.functions.columns import aliased, running
+from framelens.functions.labels import count_negatives, count_positives
 
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 32_768
 SKETCHED_SHARE = 0.02
 
-CLASS_COUNTS = {"neg": "count_if(label = 0)", "pos": "count_if(label = 1)"}
+CLASSES = ("neg", "pos")
 
 
-def counts_by_value(df: DataFrame, column: str, by: Sequence[str], **counts: str) -> DataFrame:
+def class_tallies() -> list[Column]:
+    """The aggregates ``neg`` and ``pos``: the rows whose ``label`` is 0 and 1."""
+    return [count_negatives().alias("neg"), count_positives().alias("pos")]
+
+
+def counts_by_value(df: DataFrame, column: str, by: Sequence[str], **counts: Column) -> DataFrame:
     """One row per group and distinct value of ``column``, which must be finite.
 
-    Returns ``by``, ``value``, its ``slice``, the rows ``neg`` and ``pos`` whose ``label`` is 0 and
-    1, and any further named ``counts``. Tied rows are combined before they are shuffled.
+    Returns ``by``, ``value``, its ``slice``, the ``class_tallies`` and any further named
+    ``counts``. Tied rows are combined before they are shuffled.
     """
-    value = named(value=f"double({quote(column)})")
-    counted = df.groupBy(*by, *value).agg(*named(**CLASS_COUNTS, **counts))
-    return with_slices(counted, spread_like=df.select(*value))
+    value = F.col(column).cast("double").alias("value")
+    counted = df.groupBy(*by, value).agg(*class_tallies(), *aliased(counts))
+    return with_slices(counted, spread_like=df.select(value))
 
 
 def with_slices(counted: DataFrame, spread_like: DataFrame) -> DataFrame:
     """Add the ``slice`` of each ``value``, cutting where the values of another table are even."""
     slicer = Bucketizer(splits=_slice_edges(spread_like), inputCol="value", outputCol="slice")
     # Declaring the slice non-null keeps joins from recomputing it in a filter on every input row.
-    return slicer.transform(counted).selectExpr(
-        *map(quote, counted.columns), "coalesce(int(slice), 0) AS slice"
-    )
+    number = F.coalesce(F.col("slice").cast("int"), F.lit(0))
+    return slicer.transform(counted).withColumn("slice", number)
 
 
 def running_counts(counts: DataFrame, by: Sequence[str], descending: bool = False) -> DataFrame:
     """Add to ``counts_by_value`` what lies before and after each value in its group.
 
     That is ``cum_neg`` and ``cum_pos``, the counts up to and including the value; the group's
-    totals ``n_neg`` and ``n_pos``; and ``next``, the following row's ``value``, ``neg`` and ``pos``.
+    totals ``n_neg`` and ``n_pos``; and ``next``, the next row's ``value``, ``neg`` and ``pos``.
     """
-    direction, leading = ("DESC", "max_by") if descending else ("ASC", "min_by")
-    keys = [*by, "slice"]
-    across, within = (by, f"slice {direction}"), (keys, f"value {direction}")
-    head = ", ".join(f"{leading}({name}, value) AS {name}" for name in ("value", "neg", "pos"))
+    in_order, leading = (F.desc, F.max_by) if descending else (F.asc, F.min_by)
+    keys, entry = [*by, "slice"], ("value", *CLASSES)
+
+    across, group = running(by, in_order("slice")), Window.partitionBy(*by)
+    head = F.struct(*(leading(name, "value").alias(name) for name in entry))
     slices = (
         counts.groupBy(*keys)
-        .agg(*named(slice_neg="sum(neg)", slice_pos="sum(pos)", head=f"struct({head})"))
-        .selectExpr(
-            *map(quote, keys),
-            f"sum(slice_neg) {over(*across, UP_TO_THIS_ROW)} - slice_neg AS earlier_neg",
-            f"sum(slice_pos) {over(*across, UP_TO_THIS_ROW)} - slice_pos AS earlier_pos",
-            f"sum(slice_neg) {over(by)} AS n_neg",
-            f"sum(slice_pos) {over(by)} AS n_pos",
-            f"lead(head) {over(*across)} AS next_head",
+        .agg(*(F.sum(c).alias(c) for c in CLASSES), head.alias("head"))
+        .select(
+            *keys,
+            *((F.sum(c).over(across) - F.col(c)).alias(f"earlier_{c}") for c in CLASSES),
+            *(F.sum(c).over(group).alias(f"n_{c}") for c in CLASSES),
+            F.lead("head").over(group.orderBy(in_order("slice"))).alias("next_head"),
         )
     )
-    return counts.join(slices, keys).selectExpr(
-        *map(quote, counts.columns),
-        f"earlier_neg + sum(neg) {over(*within, UP_TO_THIS_ROW)} AS cum_neg",
-        f"earlier_pos + sum(pos) {over(*within, UP_TO_THIS_ROW)} AS cum_pos",
+
+    within = running(keys, in_order("value"))
+    following = F.lead(F.struct(*entry)).over(Window.partitionBy(*keys).orderBy(in_order("value")))
+    return counts.join(slices, keys).select(
+        *counts.columns,
+        *((F.col(f"earlier_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in CLASSES),
         "n_neg",
         "n_pos",
-        f"coalesce(lead(struct(value, neg, pos)) {over(*within)}, next_head) AS next",
+        F.coalesce(following, "next_head").alias("next"),
     )
 
 

@@ -4,7 +4,7 @@ This is the fast Gauss transform in its Taylor form (Yang, Duraiswami, Gumerov a
 Values fall into narrow cells. For a value at offset d and a grid point at offset t from a cell's
 centre, both in bandwidths,
 
-    exp(-(t - d)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k / k! * [d^k * exp(-d^2 / 2)].
+    exp(-(t - d)^2 / 2) = exp(-t^2 / 2) * sum over k of t^k * [d^k / k! * exp(-d^2 / 2)].
 
 The bracket does not involve t, so a plain aggregation sums it per cell and power. Only those sums,
 not the values, are then spread over the grid.
@@ -14,8 +14,8 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import aliased, literal, named, quote
 from framelens.operators.lookup import Lookup
 from framelens.operators.quantiles import present_values
 
@@ -25,7 +25,7 @@ ROUGH_DEGREE = 2
 
 # In bandwidths: the widest cell, and the distance beyond which the kernel underflows to zero.
 MAX_CELL_WIDTH = 0.25
-KERNEL_REACH = 39
+KERNEL_REACH = 39.0
 
 
 def class_density(
@@ -40,63 +40,67 @@ def class_density(
         raise ValueError("a density needs two or more points, and an even degree to stay positive")
     values = present_values(df, column, by)
     curves = Lookup.of(_curves(values, by, points))
-    cells = _cell_moments(curves.join(values, by), by, degree)
-    blank = curves.table.selectExpr(*map(quote, by), f"explode(sequence(0, {points - 1}))", "0D")
+    cells = _cell_terms(curves.join(values, by), by, degree)
+    grid = curves.table.select(*by, F.explode(F.sequence(F.lit(0), F.lit(points - 1))), F.lit(0.0))
     kernel_sums = (
         _spread(curves.join(cells, by), by, points, degree)
-        .union(blank)
+        .union(grid)
         .groupBy(*by, "i")
-        .agg(*named(mass="sum(mass)"))
+        .agg(F.sum("mass").alias("mass"))
     )
-    return curves.join(kernel_sums, by).selectExpr(
-        *map(quote, by),
+    area = F.col("n") * F.col("bandwidth") * math.sqrt(2 * math.pi)
+    return curves.join(kernel_sums, by).select(
+        *by,
         "i",
-        "start + i * step AS x",
-        "mass / (n * bandwidth * sqrt(2 * pi())) AS density",
+        (F.col("start") + F.col("i") * F.col("step")).alias("x"),
+        (F.col("mass") / area).alias("density"),
     )
 
 
 def _curves(values: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Each group's size, bandwidth, grid and cell width."""
+    n, span = F.count("*"), F.max("value") - F.min("value")
+    curves = values.groupBy(*by).agg(
+        n.alias("n"),
+        (F.stddev_samp("value") * F.pow(n, -0.2)).alias("bandwidth"),
+        (F.min("value") - span / 2).alias("start"),
+        (2 * span / (points - 1)).alias("step"),
+    )
     # Where the grid is coarse, even its highest point may lie far out in the kernels' tails.
     # Narrower cells keep the series accurate that far.
-    narrowing = f"greatest(1, least(step / bandwidth / 2, {KERNEL_REACH}) / 2)"
-    return (
-        values.groupBy(*by)
-        .agg(*named(n="count(*)", lo="min(value)", hi="max(value)", spread="stddev_samp(value)"))
-        .where("lo < hi")
-        .selectExpr(
-            *map(quote, by),
-            "n",
-            "spread * pow(n, -0.2D) AS bandwidth",
-            "lo - (hi - lo) / 2 AS start",
-            f"2 * (hi - lo) / {points - 1} AS step",
-        )
-        .selectExpr("*", f"{literal(MAX_CELL_WIDTH)} * bandwidth / {narrowing} AS cell_width")
-    )
-
-
-def _cell_moments(values: DataFrame, by: Sequence[str], degree: int) -> DataFrame:
-    moments = {f"m{k}": f"sum(kernel{' * d' * k})" for k in range(degree + 1)}
+    bandwidth, step = F.col("bandwidth"), F.col("step")
+    farthest_from_grid = F.least(step / bandwidth / 2, F.lit(KERNEL_REACH))
+    narrowing = F.greatest(farthest_from_grid / 2, F.lit(1.0))
+    return curves.where(step > 0).withColumn("cell_width", MAX_CELL_WIDTH * bandwidth / narrowing)
+
+
+def _cell_terms(values: DataFrame, by: Sequence[str], degree: int) -> DataFrame:
+    """Each occupied ``cell`` with the summed bracket of every power, from ``term0`` up."""
+    place, width, d = F.col("value") - F.col("start"), F.col("cell_width"), F.col("d")
+    terms, power = [], F.col("kernel")
+    for k in range(degree + 1):
+        terms.append((F.sum(power) / math.factorial(k)).alias(f"term{k}"))
+        power *= d
     return (
-        values.selectExpr("*", "floor((value - start) / cell_width + 0.5D) AS cell")
-        .selectExpr(*map(quote, by), "cell", "(value - start - cell * cell_width) / bandwidth AS d")
-        .selectExpr("*", "exp(-d * d / 2) AS kernel")
+        values.withColumn("cell", F.floor(place / width + 0.5))
+        .withColumn("d", (place - F.col("cell") * width) / F.col("bandwidth"))
+        .withColumn("kernel", F.exp(-d * d / 2))
         .groupBy(*by, "cell")
-        .agg(*named(**moments))
+        .agg(*terms)
     )
 
 
 def _spread(cells: DataFrame, by: Sequence[str], points: int, degree: int) -> DataFrame:
     """The kernel ``mass`` that each cell adds to each grid point ``i`` within its reach."""
-    reach = f"{KERNEL_REACH} * bandwidth"
-    first = f"int(greatest(0, floor((cell * cell_width - {reach}) / step)))"
-    last = f"int(least({points - 1}, ceil((cell * cell_width + {reach}) / step)))"
-    coefficients = {f"c{k}": f"m{k} / {math.factorial(k)}" for k in range(degree + 1)}
-    series = " + t * (".join(coefficients) + ")" * degree
+    bandwidth, step, t = F.col("bandwidth"), F.col("step"), F.col("t")
+    centre, reach = F.col("cell") * F.col("cell_width"), KERNEL_REACH * bandwidth
+    first = F.greatest(F.floor((centre - reach) / step), F.lit(0)).cast("int")
+    last = F.least(F.ceil((centre + reach) / step), F.lit(points - 1)).cast("int")
+    series = F.col(f"term{degree}")
+    for k in reversed(range(degree)):
+        series = F.col(f"term{k}") + t * series
     return (
-        cells.selectExpr("*", *aliased(coefficients))
-        .selectExpr("*", f"explode(sequence({first}, {last})) AS i")
-        .selectExpr("*", "(i * step - cell * cell_width) / bandwidth AS t")
-        .selectExpr(*map(quote, by), "i", f"exp(-t * t / 2) * ({series}) AS mass")
+        cells.withColumn("i", F.explode(F.sequence(first, last)))
+        .withColumn("t", (F.col("i") * step - centre) / bandwidth)
+        .select(*by, "i", (F.exp(-t * t / 2) * series).alias("mass"))
     )

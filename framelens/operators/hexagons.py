@@ -3,10 +3,11 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from framelens.functions.columns import aliased
 from framelens.functions.missing import is_finite
-from framelens.functions.sql import aliased, literal, named, quote
 from framelens.operators.lookup import Lookup
 
 # A range of one value is widened by this share of the value; x is always padded by a hair.
@@ -15,7 +16,7 @@ X_PADDING = 1e-9
 
 
 def hexbin_counts(
-    df: DataFrame, x: str, y: str, grid_size: int, by: Sequence[str] = (), **aggregates: str
+    df: DataFrame, x: str, y: str, grid_size: int, by: Sequence[str] = (), **aggregates: Column
 ) -> DataFrame:
     """Count points per hexagon of a grid, ``grid_size`` cells wide, over each group's own extents.
 
@@ -23,47 +24,50 @@ def hexbin_counts(
     and ``cy`` in the units of the data; the count ``n``; and any further named ``aggregates``.
     Empty cells and points with a missing coordinate are left out.
     """
-    x, y = quote(x), quote(y)
-    points = df.where(f"{is_finite(x)} AND {is_finite(y)}")
-    grids = Lookup.of(_grids(points, x, y, grid_size, by))
-    # Hexagon centres form two rectangular lattices, the second shifted by half a step both ways.
-    to_whole = "pow(_u - rint(_u), 2) + 3 * pow(_v - rint(_v), 2)"
-    to_half = "pow(_u - floor(_u) - 0.5D, 2) + 3 * pow(_v - floor(_v) - 0.5D, 2)"
-    centres = {
-        f"hex_{axis}": f"int(if(_on_whole, 2 * rint(_{axis}), 2 * floor(_{axis}) + 1))"
-        for axis in "uv"
-    }
+    points = df.where(is_finite(x) & is_finite(y))
+    grids = Lookup.of(points.groupBy(*by).agg(*_grid(x, y, grid_size)))
+    x0, x_step, y0, y_step = map(F.col, ["_x0", "_x_step", "_y0", "_y_step"])
     return (
         grids.join(points, by)
-        .selectExpr("*", f"({x} - _x0) / _x_step AS _u", f"({y} - _y0) / _y_step AS _v")
-        .selectExpr("*", f"{to_whole} < {to_half} AS _on_whole")
-        .groupBy(*by, *named(**centres))
+        .withColumns({"_u": (F.col(x) - x0) / x_step, "_v": (F.col(y) - y0) / y_step})
+        .withColumns(_nearest_centre(F.col("_u"), F.col("_v")))
+        .groupBy(*by, "hex_u", "hex_v")
         .agg(
-            *named(
-                cx=f"first(_x0 + {centres['hex_u']} / 2 * _x_step)",
-                cy=f"first(_y0 + {centres['hex_v']} / 2 * _y_step)",
-                n="count(*)",
-                **aggregates,
-            )
+            (F.first(x0) + F.col("hex_u") / 2 * F.first(x_step)).alias("cx"),
+            (F.first(y0) + F.col("hex_v") / 2 * F.first(y_step)).alias("cy"),
+            F.count("*").alias("n"),
+            *aliased(aggregates),
         )
     )
 
 
-def _grids(points: DataFrame, x: str, y: str, grid_size: int, by: Sequence[str]) -> DataFrame:
-    """Each group's grid origin and steps, with as many rows as make the hexagons near regular."""
+def _grid(x: str, y: str, grid_size: int) -> list[Column]:
+    """Aggregates for a grid's origin and steps, with as many rows as make hexagons near regular."""
+    (x_lo, x_hi), (y_lo, y_hi) = _extent(x), _extent(y)
+    padding = X_PADDING * (x_hi - x_lo)
+    x_lo, x_hi = x_lo - padding, x_hi + padding
     grid_rows = max(1, int(grid_size / math.sqrt(3)))
-    padding = f"{literal(X_PADDING)} * (x_hi - x_lo)"
-    grid = {
-        "_x0": f"x_lo - {padding}",
-        "_x_step": f"((x_hi + {padding}) - (x_lo - {padding})) / {grid_size}",
-        "_y0": "y_lo",
-        "_y_step": f"(y_hi - y_lo) / {grid_rows}",
-    }
-    extents = points.groupBy(*by).agg(*named(**_extent(x, "x"), **_extent(y, "y")))
-    return extents.selectExpr(*map(quote, by), *aliased(grid))
+    return [
+        x_lo.alias("_x0"),
+        ((x_hi - x_lo) / grid_size).alias("_x_step"),
+        y_lo.alias("_y0"),
+        ((y_hi - y_lo) / grid_rows).alias("_y_step"),
+    ]
+
 
+def _extent(column: str) -> tuple[Column, Column]:
+    lo, hi = F.min(column), F.max(column)
+    magnitude = F.when(lo == 0, 1.0).otherwise(F.abs(lo))
+    margin = F.when(lo < hi, 0.0).otherwise(FLAT_RANGE_MARGIN * magnitude)
+    return lo - margin, hi + margin
 
-def _extent(value: str, axis: str) -> dict[str, str]:
-    lo, hi = f"min({value})", f"max({value})"
-    margin = f"if({lo} < {hi}, 0, {literal(FLAT_RANGE_MARGIN)} * if({lo} = 0, 1, abs({lo})))"
-    return {f"{axis}_lo": f"{lo} - {margin}", f"{axis}_hi": f"{hi} + {margin}"}
+
+def _nearest_centre(u: Column, v: Column) -> dict[str, Column]:
+    """Hexagon centres form two rectangular lattices, the second shifted by half a step each way."""
+    to_whole = F.pow(u - F.rint(u), 2) + 3 * F.pow(v - F.rint(v), 2)
+    to_half = F.pow(u - F.floor(u) - 0.5, 2) + 3 * F.pow(v - F.floor(v) - 0.5, 2)
+    on_whole = to_whole < to_half
+    return {
+        name: F.when(on_whole, 2 * F.rint(place)).otherwise(2 * F.floor(place) + 1).cast("int")
+        for name, place in [("hex_u", u), ("hex_v", v)]
+    }

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from framelens.runtime import materialize
@@ -21,14 +22,14 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of(cls, df: DataFrame) -> "Lookup":
+    def of(cls, df: DataFrame) -> Self:
         """Compute ``df``: in memory if it can be broadcast, and in the shared folder if not."""
         head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
             return cls(df.sparkSession.createDataFrame(head), is_small=True)
         return cls(materialize(df, "lookup"), is_small=False)
 
-    def where(self, condition: str) -> "Lookup":
+    def where(self, condition: Column) -> Self:
         """The entries that meet ``condition``."""
         return replace(self, table=self.table.where(condition))
 
@@ -43,10 +44,10 @@ class Lookup:
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         # Salting by input partition spreads identical rows too, and a retried task repeats it.
-        salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-        copies = self.table.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
-    def _constants(self) -> dict:
+    def _constants(self) -> dict[str, Column]:
         entry = self.table.first()
         return {name: F.lit(entry[name]).cast(kind) for name, kind in self.table.dtypes}

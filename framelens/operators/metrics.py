@@ -5,28 +5,38 @@ The operators take scored rows, with a ``label`` and a ``prediction`` that are b
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import is_binary
+from framelens.functions.columns import aliased
+from framelens.functions.labels import is_binary, predicted_label
 from framelens.functions.missing import is_finite
-from framelens.functions.sql import literal, named, over, quote
 
-# The four cells of a confusion matrix as (label, prediction), and the aggregates that count them.
+# The four cells of a confusion matrix as (label, prediction).
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-CELL_COUNTS = {
-    cell: f"count_if(label = {label} AND prediction = {prediction})"
-    for cell, (label, prediction) in CELLS.items()
-}
-ROW_COUNT = "(tn + fp + fn + tp)"
-ACCURACY = f"try_divide(tn + tp, {ROW_COUNT})"
 
-IS_USABLE = f"{is_binary('label')} AND {is_finite('score')}"
-PREDICTION = "int(score > 0.5D)"
+
+def cell_counts() -> dict[str, Column]:
+    """The aggregates that count the rows in each of the ``CELLS``."""
+    return {
+        cell: F.count_if((F.col("label") == label) & (F.col("prediction") == prediction))
+        for cell, (label, prediction) in CELLS.items()
+    }
+
+
+def cell_total() -> Column:
+    """The number of rows behind the four counts."""
+    return sum(map(F.col, CELLS))
+
+
+def cell_accuracy() -> Column:
+    """The share of correct predictions among the four counts."""
+    return F.try_divide(F.col("tn") + F.col("tp"), cell_total())
 
 
 def usable_scores(df: DataFrame) -> DataFrame:
     """The rows with a binary ``label`` and a finite ``score``, with the ``prediction`` it makes."""
-    return df.where(IS_USABLE).selectExpr("*", f"{PREDICTION} AS prediction")
+    return df.where(_is_usable()).withColumn("prediction", predicted_label("score"))
 
 
 def accuracy(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -34,23 +44,26 @@ def accuracy(df: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Returns ``by``, ``n``, ``n_skipped``, ``n_correct`` and ``accuracy``, null without usable rows.
     """
-    counts = named(
-        n=f"count_if({IS_USABLE})",
-        n_skipped=f"count(*) - count_if({IS_USABLE})",
-        n_correct=f"count_if({IS_USABLE} AND label = {PREDICTION})",
+    usable = _is_usable()
+    n = F.count_if(usable)
+    n_correct = F.count_if(usable & (F.col("label") == predicted_label("score")))
+    return df.groupBy(*by).agg(
+        n.alias("n"),
+        (F.count("*") - n).alias("n_skipped"),
+        n_correct.alias("n_correct"),
+        F.try_divide(n_correct, n).alias("accuracy"),
     )
-    return df.groupBy(*by).agg(*counts).selectExpr("*", "try_divide(n_correct, n) AS accuracy")
 
 
-def confusion_counts(scored: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+def confusion_counts(scored: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Per group: the counts ``tn``, ``fp``, ``fn`` and ``tp`` and any further ``aggregates``."""
-    return scored.groupBy(*by).agg(*named(**CELL_COUNTS, **aggregates))
+    return scored.groupBy(*by).agg(*aliased(cell_counts() | aggregates))
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """``confusion_counts`` as four rows of ``label``, ``prediction`` and ``n``, zeros included."""
-    rows = ", ".join(f"{label}, {prediction}, {cell}" for cell, (label, prediction) in CELLS.items())
-    return counts.selectExpr(*map(quote, by), f"stack(4, {rows}) AS (label, prediction, n)")
+    rows = [(*map(F.lit, classes), F.col(cell)) for cell, classes in CELLS.items()]
+    return counts.select(*by, _as_rows(rows).alias("label", "prediction", "n"))
 
 
 def classification_report(
@@ -60,59 +73,61 @@ def classification_report(
 
     The items are both classes, 'accuracy' (in ``f1``), 'macro avg' and 'weighted avg'. 0/0 is 0.
     """
-    negative = _class_metrics(hits="tn", false_alarms="fn", misses="fp")
-    positive = _class_metrics(hits="tp", false_alarms="fp", misses="fn")
+    tn, fp, fn, tp = map(F.col, CELLS)
+    n_neg, n_pos, n = tn + fp, tp + fn, cell_total()
+    negative = class_metrics(hits=tn, false_alarms=fn, misses=fp)
+    positive = class_metrics(hits=tp, false_alarms=fp, misses=fn)
     both = list(zip(negative, positive, strict=True))
-    items = {
-        class_names[0]: [*negative, "tn + fp"],
-        class_names[1]: [*positive, "tp + fn"],
-        "accuracy": ["NULL", "NULL", ACCURACY, ROW_COUNT],
-        "macro avg": [*(f"({a} + {b}) / 2" for a, b in both), ROW_COUNT],
-        "weighted avg": [
-            *(f"({a} * (tn + fp) + {b} * (tp + fn)) / {ROW_COUNT}" for a, b in both),
-            ROW_COUNT,
-        ],
-    }
-    rows = ", ".join(", ".join([literal(item), *figures]) for item, figures in items.items())
-    return counts.selectExpr(
-        *map(quote, by), f"stack({len(items)}, {rows}) AS (item, precision, recall, f1, support)"
-    )
+    rows = [
+        (F.lit(class_names[0]), *negative, n_neg),
+        (F.lit(class_names[1]), *positive, n_pos),
+        (F.lit("accuracy"), F.lit(None), F.lit(None), cell_accuracy(), n),
+        (F.lit("macro avg"), *((a + b) / 2 for a, b in both), n),
+        (F.lit("weighted avg"), *((a * n_neg + b * n_pos) / n for a, b in both), n),
+    ]
+    return counts.select(*by, _as_rows(rows).alias("item", "precision", "recall", "f1", "support"))
+
+
+def class_metrics(hits: Column, false_alarms: Column, misses: Column) -> list[Column]:
+    """Precision, recall and F1 of one class; 0 where there is nothing to divide by."""
+    ratios = [
+        (hits, hits + false_alarms),
+        (hits, hits + misses),
+        (2 * hits, 2 * hits + false_alarms + misses),
+    ]
+    return [F.coalesce(F.try_divide(part, whole), F.lit(0.0)) for part, whole in ratios]
 
 
 def fold_accuracies(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and ``fold``: the held-out rows ``n`` and their ``accuracy``."""
-    return confusion_counts(scored, [*by, "fold"]).selectExpr(
-        *map(quote, by), "fold", f"{ROW_COUNT} AS n", f"{ACCURACY} AS accuracy"
-    )
+    n, n_correct = F.count("*"), F.count_if(F.col("label") == F.col("prediction"))
+    return scored.groupBy(*by, "fold").agg(n.alias("n"), (n_correct / n).alias("accuracy"))
 
 
-def cv_summary(folds: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+def cv_summary(folds: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """``n_folds``, ``mean_accuracy`` and the population ``std_accuracy`` of per-fold accuracies."""
     return folds.groupBy(*by).agg(
-        *named(
-            n_folds="int(count(*))",
-            mean_accuracy="avg(accuracy)",
-            std_accuracy="stddev_pop(accuracy)",
-            **aggregates,
-        )
+        F.count("*").cast("int").alias("n_folds"),
+        F.avg("accuracy").alias("mean_accuracy"),
+        F.stddev_pop("accuracy").alias("std_accuracy"),
+        *aliased(aggregates),
     )
 
 
 def cv_error_rates(folds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each fold's ``error`` and its group's ``mean_error`` and population ``std_error``."""
-    return folds.selectExpr(
+    error, group = 1 - F.col("accuracy"), Window.partitionBy(*by)
+    return folds.select(
         "*",
-        "1 - accuracy AS error",
-        f"avg(1 - accuracy) {over(by)} AS mean_error",
-        f"stddev_pop(1 - accuracy) {over(by)} AS std_error",
+        error.alias("error"),
+        F.avg(error).over(group).alias("mean_error"),
+        F.stddev_pop(error).over(group).alias("std_error"),
     )
 
 
-def _class_metrics(hits: str, false_alarms: str, misses: str) -> list[str]:
-    """Precision, recall and F1 of one class."""
-    ratios = [
-        (hits, f"{hits} + {false_alarms}"),
-        (hits, f"{hits} + {misses}"),
-        (f"2 * {hits}", f"2 * {hits} + {false_alarms} + {misses}"),
-    ]
-    return [f"coalesce(try_divide({part}, {whole}), 0D)" for part, whole in ratios]
+def _is_usable() -> Column:
+    return is_binary("label") & is_finite("score")
+
+
+def _as_rows(rows: Sequence[Sequence[Column]]) -> Column:
+    return F.stack(F.lit(len(rows)), *(cell for row in rows for cell in row))

@@ -9,12 +9,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from framelens.functions.missing import finite
-from framelens.functions.sql import aliased, literal, named, quote
+from framelens.operators.projection import break_method
 from framelens.operators.quantiles import exact_quantiles
 from framelens.operators.reshape import stack_columns
 from framelens.runtime import local_table, run_parallel
@@ -54,7 +55,7 @@ def fit_medians(df: DataFrame, features: Sequence[str]) -> dict[str, float]:
 
 def fill_missing(df: DataFrame, fill_values: Mapping[str, float]) -> DataFrame:
     """Replace the missing values of each feature by its fill value."""
-    return df.fillna({quote(name): value for name, value in fill_values.items()})
+    return df.fillna(dict(fill_values))
 
 
 def median_impute(df: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -64,35 +65,28 @@ def median_impute(df: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_moments(df: DataFrame, features: Sequence[str]) -> dict[str, Moments]:
     """The moments of each unfilled feature, in one pass that need not wait for the medians."""
-    varies = "min(value) < max(value)"
-    moments = named(
-        n="count(value)",
-        n_missing="count(*) - count(value)",
-        mean=f"if({varies}, avg(value), coalesce(min(value), 0D))",
-        variance=f"if({varies}, var_pop(value), 0D)",
+    values = stack_columns(df, features).withColumn("value", finite("value"))
+    n, least = F.count("value"), F.min("value")
+    # Rounding in the sums must not give a constant feature a tiny spread.
+    varies = least < F.max("value")
+    found = values.groupBy("series").agg(
+        n,
+        F.count("*") - n,
+        F.coalesce(F.when(varies, F.avg("value")), least, F.lit(0.0)),
+        F.when(varies, F.var_pop("value")).otherwise(0.0),
     )
-    values = stack_columns(df, features).selectExpr("series", f"{finite('value')} AS value")
-    found = values.groupBy("series").agg(*moments).collect()
-    return {features[series]: Moments(*figures) for series, *figures in sorted(found)}
-
-
-def standardized(scales: Mapping[str, Scale]) -> dict[str, str]:
-    """An expression for the standardised value of each feature."""
-    return {
-        name: f"({quote(name)} - {literal(centre)}) / {literal(spread)}"
-        for name, (centre, spread) in scales.items()
-    }
+    return {features[series]: Moments(*figures) for series, *figures in sorted(found.collect())}
 
 
 def standard_scale(filled: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Replace each feature by its standardised value."""
-    columns = {name: quote(name) for name in filled.columns}
-    return filled.selectExpr(*aliased(columns | standardized(scales)))
+    scaled = {name: (F.col(name) - centre) / spread for name, (centre, spread) in scales.items()}
+    return break_method(filled.withColumns(scaled))
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], output: str) -> DataFrame:
     """Add the array ``output``, which holds ``features`` in order."""
-    return df.selectExpr("*", f"array({', '.join(map(quote, features))}) AS {quote(output)}")
+    return df.withColumn(output, F.array(*features))
 
 
 @dataclass(frozen=True)
@@ -105,19 +99,19 @@ class Preparation:
     scales: Mapping[str, Scale]
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str]) -> "Preparation":
+    def fit(cls, df: DataFrame, features: Sequence[str]) -> Self:
         """Learn the medians of ``df`` and the scales of its filled values."""
         steps = [partial(fit_medians, df, features), partial(fit_moments, df, features)]
         return cls.of(*run_parallel(df.sparkSession, steps))
 
     @classmethod
-    def of(cls, fill_values: Mapping[str, float], moments: Mapping[str, Moments]) -> "Preparation":
+    def of(cls, fill_values: Mapping[str, float], moments: Mapping[str, Moments]) -> Self:
         """Combine fill values with the moments of the rows whose scales are wanted."""
         scales = {name: moments[name].scale_when_filled(fill) for name, fill in fill_values.items()}
         return cls(fill_values, scales)
 
     @classmethod
-    def from_rows(cls, rows: Sequence[Row]) -> "Preparation":
+    def from_rows(cls, rows: Sequence[Row]) -> Self:
         """Restore the constants from the rows of ``to_table``."""
         return cls(
             {row.feature: row.fill_value for row in rows},

@@ -1,33 +1,26 @@
-"""Wide projections that still run as compiled code.
+"""Keeping wide or costly projections fast.
 
-Spark generates one Java method for a scan and the projections on top of it, and the JVM only
-interprets a method of more than 8,000 bytes, about five times slower. A generator always gets a
-method of its own, so one that yields a single constant row is placed between the steps of a long
-projection. Filters and column pruning pass through it.
+Both helpers pass each row through a generator that yields exactly one row. Filters on other columns
+and column pruning still reach the scan below it.
 """
 
-from collections.abc import Mapping, Sequence
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
 
-from framelens.functions.sql import aliased, computed_once, quote
+def compute_once(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Like ``withColumn``, but later steps can only read the column, never recompute it.
 
-# A character of arithmetic in SQL comes to about two bytes of generated code.
-MAX_STEP_CHARACTERS = 2_000
+    Spark pushes a filter below a plain projection by copying the projection's expressions into the
+    filter, once per mention.
+    """
+    return df.withColumn(name, F.explode(F.array(column)))
 
 
-def project_wide(df: DataFrame, keep: Sequence[str], expressions: Mapping[str, str]) -> DataFrame:
-    """Select the ``keep`` expressions and the named ``expressions``, in steps if they are long."""
-    if sum(map(len, expressions.values())) <= MAX_STEP_CHARACTERS:
-        return df.selectExpr(*keep, *aliased(expressions))
+def break_method(df: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a Java method of their own.
 
-    kept = [name for item in keep for name in (map(quote, df.columns) if item == "*" else [item])]
-    slots = {name: f"_step{i}" for i, name in enumerate(expressions)}
-    steps = [[]]
-    for column in aliased({slots[name]: sql for name, sql in expressions.items()}):
-        if steps[-1] and sum(map(len, steps[-1])) + len(column) > MAX_STEP_CHARACTERS:
-            steps.append([])
-        steps[-1].append(column)
-    for i, step in enumerate(steps):
-        df = df.selectExpr("*", *step).selectExpr("*", computed_once("0", f"_boundary{i}"))
-    return df.selectExpr(*kept, *aliased(slots))
+    Spark generates one method for a scan and all projections on top of it. Beyond 8,000 bytes the
+    JVM only interprets a method, which is about five times slower.
+    """
+    return compute_once(df, "_break", F.lit(0)).drop("_break")

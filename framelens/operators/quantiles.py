@@ -2,69 +2,78 @@
 
 Each pass counts the values per bucket, which Spark combines before the shuffle, and keeps only the
 buckets that hold a wanted rank. The next pass divides those further, until each holds one distinct
-value. A hundred million values typically take two passes, and a trillion take three.
+value. Tens of millions of values typically take two passes, and a trillion take three.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from framelens.functions.columns import aliased, running
 from framelens.functions.missing import is_finite
-from framelens.functions.sql import UP_TO_THIS_ROW, literal, named, over, quote
 from framelens.operators.lookup import Lookup
 
-# Buckets about 1% wide cover all doubles without a look at the data, however far its outliers lie.
-# The offset exceeds the logarithm of any double, so that the bucket number rises with the value.
-LOGARITHMIC_BUCKET = "if(value = 0, 0, floor(sign(value) * 100 * (ln(abs(value)) + 750)))"
-BUCKETS_PER_PASS = 16_384
+FIRST_PASS_RESOLUTION = 1_024
+BUCKETS_PER_PASS = 65_536
 MAX_VALUES_TO_SORT = 1_000_000
 MAX_SMALL_GROUP = 100_000
 
 
 def present_values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """The ``by`` columns and the finite numbers of ``column``, as ``value``."""
-    values = df.selectExpr(*map(quote, by), f"double({quote(column)}) AS value")
-    in_a_group = [f"{quote(name)} IS NOT NULL" for name in by]
-    return values.where(" AND ".join([is_finite("value"), *in_a_group]))
+    values = df.select(*by, F.col(column).cast("double").alias("value")).where(is_finite("value"))
+    for name in by:
+        values = values.where(F.isnotnull(name))
+    return values
+
+
+def magnitude_bucket(value: Column, resolution: int) -> Column:
+    """A bucket number that rises with ``value`` and covers all doubles without a look at the data.
+
+    There are ``resolution`` buckets for each sign. Over the many orders of magnitude around 1, each
+    is about ``35 / resolution`` of its values wide. Roots do this much faster than a logarithm.
+    """
+    eighth_root = F.sqrt(F.sqrt(F.sqrt(F.abs(value))))
+    return F.floor(F.signum(value) * (resolution - resolution / (1 + eighth_root)))
 
 
 def order_statistics(
-    values: DataFrame,
-    by: Sequence[str],
-    ranks: str,
-    first_buckets: Sequence[str] = (LOGARITHMIC_BUCKET,),
+    values: DataFrame, by: Sequence[str], ranks: Column, first_buckets: Sequence[Column] = ()
 ) -> DataFrame:
     """The ``value`` at given places of each group's sorted values.
 
-    ``ranks`` is an array expression of places, counted from 0, that may use the group's size ``n``.
-    ``first_buckets`` are expressions that together cut the number line into intervals; a caller
-    that knows where the ranks lie can save a pass with them.
+    ``ranks`` is an array of places, counted from 0, that may use the group's size ``n``.
+    ``first_buckets`` are columns that together cut the number line into intervals; a caller that
+    knows where the ranks lie can save a pass with them.
 
     Returns ``by``, ``n``, ``rank``, ``value`` and ``ties``, the number of rows with that value.
     """
     if not by:
         raise ValueError("order statistics need at least one grouping column")
+    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     histogram = (
-        _histogram(values, by, first_buckets)
-        .selectExpr("*", f"sum(size) {over(by)} AS n", "0L AS before")
-        .selectExpr("*", f"array_distinct({ranks}) AS ranks")
+        _histogram(values, by, first_buckets or [magnitude_bucket(value, FIRST_PASS_RESOLUTION)])
+        .withColumn("n", F.sum("size").over(Window.partitionBy(*by)))
+        .withColumns({"before": F.lit(0), "ranks": F.array_distinct(ranks)})
     )
-    settled, all_small = [], True
+    passes = []
     while True:
-        brackets = Lookup.of(_buckets_with_ranks(histogram, by))
-        all_small &= brackets.is_small
-        settled.append(brackets.table.where("lo = hi"))
-        unsettled = brackets.where("lo < hi")
+        passes.append(Lookup.of(_buckets_with_ranks(histogram, by)))
+        unsettled = passes[-1].where(lo < hi)
         if unsettled.table.isEmpty():
-            found = reduce(DataFrame.union, settled)
-            return (found.coalesce(1) if all_small else found).selectExpr(
-                *map(quote, by), "n", "explode(ranks) AS rank", "lo AS value", "size AS ties"
-            )
-        inside = unsettled.join(values, by).where("value >= lo AND value <= hi")
+            break
+        inside = unsettled.join(values, by).where(value.between(lo, hi))
         histogram = _histogram(inside, [*by, "n", "before", "ranks"], _finer_buckets())
 
+    settled = reduce(DataFrame.union, [brackets.table for brackets in passes]).where(lo == hi)
+    if all(brackets.is_small for brackets in passes):
+        settled = settled.coalesce(1)
+    return settled.select(
+        *by, "n", F.explode("ranks").alias("rank"), lo.alias("value"), F.col("size").alias("ties")
+    )
+
 
 def exact_quantiles(
     df: DataFrame, column: str, by: Sequence[str], probabilities: Mapping[str, float]
@@ -73,11 +82,11 @@ def exact_quantiles(
 
     Quantile p interpolates linearly at place p * (n - 1). Missing values are skipped.
     """
-    places = {name: f"({literal(float(p))} * (n - 1))" for name, p in probabilities.items()}
-    ranks = ", ".join(f"floor{place}, ceil{place}" for place in places.values())
-    neighbours = order_statistics(present_values(df, column, by), by, f"array({ranks})")
-    quantiles = {name: _interpolated(place) for name, place in places.items()}
-    return neighbours.groupBy(*by, "n").agg(*named(**quantiles))
+    places = {name: float(p) * (F.col("n") - 1) for name, p in probabilities.items()}
+    ranks = F.array(*map(F.floor, places.values()), *map(F.ceil, places.values()))
+    neighbours = order_statistics(present_values(df, column, by), by, ranks)
+    quantiles = [_interpolated(place).alias(name) for name, place in places.items()]
+    return neighbours.groupBy(*by, "n").agg(*quantiles)
 
 
 def quantiles_of_many_groups(
@@ -89,13 +98,13 @@ def quantiles_of_many_groups(
     but needs only one shuffle. The others are narrowed down pass by pass.
     """
     values = present_values(df, column, by)
-    large = Lookup.of(values.groupBy(*by).count().where(f"count > {MAX_SMALL_GROUP}").drop("count"))
+    sizes = values.groupBy(*by).count()
+    large = Lookup.of(sizes.where(F.col("count") > MAX_SMALL_GROUP).select(*by))
     if large.table.isEmpty():
-        return _builtin_quantiles(values, by, probabilities, "percentile(value, {})")
-    small = large.join(values, by, "anti")
-    return _builtin_quantiles(small, by, probabilities, "percentile(value, {})").unionByName(
-        exact_quantiles(large.join(values, by, "semi"), "value", by, probabilities)
-    )
+        return _builtin_quantiles(values, by, probabilities, F.percentile)
+    of_small = _builtin_quantiles(large.join(values, by, "anti"), by, probabilities, F.percentile)
+    of_large = exact_quantiles(large.join(values, by, "semi"), "value", by, probabilities)
+    return of_small.unionByName(of_large)
 
 
 def approx_quantiles(
@@ -109,10 +118,10 @@ def approx_quantiles(
 
     Returns ``by``, the exact ``n``, ``min_value`` and ``max_value``, and the named quantiles.
     """
-    sketch = f"percentile_approx(value, {{}}, {round(1 / rank_error)})"
     values = present_values(df, column, by)
+    sketch = partial(F.percentile_approx, accuracy=round(1 / rank_error))
     return _builtin_quantiles(
-        values, by, probabilities, sketch, min_value="min(value)", max_value="max(value)"
+        values, by, probabilities, sketch, min_value=F.min("value"), max_value=F.max("value")
     )
 
 
@@ -120,40 +129,42 @@ def _builtin_quantiles(
     values: DataFrame,
     by: Sequence[str],
     probabilities: Mapping[str, float],
-    aggregate: str,
-    **others: str,
+    aggregate: Callable[[str, list[float]], Column],
+    **others: Column,
 ) -> DataFrame:
-    wanted = ", ".join(literal(float(p)) for p in probabilities.values())
-    found = aggregate.format(f"array({wanted})")
-    quantiles = {name: f"{found}[{i}]" for i, name in enumerate(probabilities)}
-    return values.groupBy(*by).agg(*named(n="count(*)", **others, **quantiles))
+    found = aggregate("value", [float(p) for p in probabilities.values()])
+    quantiles = [found[i].alias(name) for i, name in enumerate(probabilities)]
+    return values.groupBy(*by).agg(F.count("*").alias("n"), *aliased(others), *quantiles)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], buckets: Sequence[str]) -> DataFrame:
-    return values.groupBy(*keys, *map(F.expr, buckets)).agg(
-        *named(size="count(*)", lo="min(value)", hi="max(value)")
+def _histogram(values: DataFrame, keys: Sequence[str], buckets: Sequence[Column]) -> DataFrame:
+    return values.groupBy(*keys, *buckets).agg(
+        F.count("*").alias("size"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
 
 
-def _finer_buckets() -> tuple[str, str]:
+def _finer_buckets() -> list[Column]:
     """Equal parts of the bracket from ``lo`` to ``hi``, or its single values once they are few."""
-    part = f"floor(try_divide(double(value) - lo, double(hi) - lo) * {BUCKETS_PER_PASS})"
-    return part, f"if(size <= {MAX_VALUES_TO_SORT} OR {part} IS NULL, value, NULL)"
+    value, lo = F.col("value"), F.col("lo").cast("double")
+    part = F.floor(F.try_divide(value - lo, F.col("hi") - lo) * BUCKETS_PER_PASS)
+    return [part, F.when((F.col("size") <= MAX_VALUES_TO_SORT) | part.isNull(), value)]
 
 
 def _buckets_with_ranks(histogram: DataFrame, by: Sequence[str]) -> DataFrame:
     """The buckets that hold a wanted rank, with the number of values ``before`` each."""
-    within_bracket = over([*by, "before"], "lo", UP_TO_THIS_ROW)
-    kept = [*map(quote, by), "n", "lo", "hi", "size"]
+    before, size = F.col("before"), F.col("size")
+    before_in_bracket = F.sum(size).over(running([*by, "before"], "lo")) - size
+    ranks_inside = F.filter("ranks", lambda rank: rank.between(before, before + size - 1))
     return (
-        histogram.selectExpr(*kept, "ranks", f"before + sum(size) {within_bracket} - size AS before")
-        .selectExpr(*kept, "before", "filter(ranks, r -> r >= before AND r < before + size) AS ranks")
-        .where("cardinality(ranks) > 0")
+        histogram.select(*by, "n", "lo", "hi", "size", "before", "ranks")
+        .withColumn("before", before + before_in_bracket)
+        .withColumn("ranks", ranks_inside)
+        .where(F.size("ranks") > 0)
     )
 
 
-def _interpolated(place: str) -> str:
-    below = f"max(if(rank = floor{place}, value, NULL))"
-    above = f"max(if(rank = ceil{place}, value, NULL))"
-    share = f"({place} - floor{place})"
-    return f"if({below} = {above}, {below}, (1 - {share}) * {below} + {share} * {above})"
+def _interpolated(place: Column) -> Column:
+    below = F.max(F.when(F.col("rank") == F.floor(place), F.col("value")))
+    above = F.max(F.when(F.col("rank") == F.ceil(place), F.col("value")))
+    share = place - F.floor(place)
+    return F.when(below == above, below).otherwise((1 - share) * below + share * above)

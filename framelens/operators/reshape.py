@@ -1,33 +1,31 @@
 """Turning columns into rows, so that one aggregation in one scan serves all of them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import constant, quote
+from framelens.functions.columns import array_literal
 
 
-def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def stack_columns(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``keep``, ``series`` (the column's index) and ``value``.
 
     The index groups and joins faster than a name; ``name_series`` restores the name afterwards.
     """
-    values = ", ".join(map(quote, columns))
-    return df.selectExpr(*map(quote, keep), f"posexplode(array({values})) AS (series, value)")
+    return df.select(*keep, F.posexplode(F.array(*columns)).alias("series", "value"))
 
 
 def stack_pairs(
-    df: DataFrame, pairs: Sequence[tuple[str, str]], keep: Sequence[str] = ()
+    df: DataFrame, pairs: Iterable[tuple[str, str]], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``stack_columns`` for pairs of a value column and its own ``label`` column."""
-    entries = ", ".join(
-        f"named_struct('series', {series}, 'value', {quote(value)}, 'label', {quote(label)})"
-        for series, (value, label) in enumerate(pairs)
-    )
-    return df.selectExpr(*map(quote, keep), f"inline(array({entries}))")
+    values, labels = zip(*pairs, strict=True)
+    stacked = stack_columns(df.withColumn("_labels", F.array(*labels)), values, [*keep, "_labels"])
+    return stacked.withColumn("label", F.col("_labels")[F.col("series")]).drop("_labels")
 
 
-def name_series(df: DataFrame, names: Sequence[str] | Mapping, column: str) -> DataFrame:
+def name_series(df: DataFrame, names: Iterable[str], column: str) -> DataFrame:
     """Replace the ``series`` index by a leading ``column`` that holds its entry of ``names``."""
-    others = [quote(name) for name in df.columns if name != "series"]
-    return df.selectExpr(f"{constant(names, 'string')}[series] AS {quote(column)}", *others)
+    name = array_literal(names, "string")[F.col("series")]
+    return df.select(name.alias(column), "*").drop("series")

@@ -12,19 +12,31 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import case, literal, quote
+from framelens.functions.columns import ColumnOrName, case
 from framelens.operators.classes import Label, class_counts
 from framelens.operators.quantiles import order_statistics
 
 
+def seeded_hash(key: Sequence[ColumnOrName], purpose: str, seed: int) -> Column:
+    """A random 64-bit number that follows from ``key``. Each ``purpose`` draws independently."""
+    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
+
+
+def as_fraction(hashed: Column) -> Column:
+    """A 64-bit hash as a uniform number from 0 to 1."""
+    return hashed / 2.0**64 + 0.5
+
+
 @dataclass(frozen=True)
 class Strata:
     """The classes of a table, counted once, from which independent draws are made.
 
-    Each draw is returned as an expression on the table's key and label.
+    Each draw is returned as a column that follows from the table's key and label.
     """
 
     rows: DataFrame
@@ -34,35 +46,35 @@ class Strata:
     counts: Mapping[Label, int]
 
     @classmethod
-    def of(cls, df: DataFrame, key: Sequence[str], label: str, seed: int) -> "Strata":
+    def of(cls, df: DataFrame, key: Sequence[str], label: str, seed: int) -> Self:
         """Count the classes of ``df``."""
-        rows = df.where(f"{quote(label)} IS NOT NULL")
-        return cls(rows, key, label, seed, class_counts(rows, label))
+        return cls(df.where(F.isnotnull(label)), key, label, seed, class_counts(df, label))
 
     @property
     def size(self) -> int:
         """The number of rows in all classes."""
         return sum(self.counts.values())
 
-    def sample(self, size: int) -> str:
+    def sample(self, size: int) -> Column:
         """A condition that exactly ``size`` rows meet, in the proportions of the classes."""
-        return self._first(self._proportional_quotas(size, "sample"), "sample")
+        return self._is_among_first(self._proportional_quotas(size, "sample"), "sample")
 
-    def capped(self, caps: Mapping[Label, int]) -> str:
+    def capped(self, caps: Mapping[Label, int]) -> Column:
         """A condition met by ``caps[c]`` rows of class c, or by all if the class is smaller."""
-        return self._first({c: min(n, caps.get(c, 0)) for c, n in self.counts.items()}, "cap")
+        quotas = {c: min(n, caps.get(c, 0)) for c, n in self.counts.items()}
+        return self._is_among_first(quotas, "cap")
 
-    def split(self, test_share: float) -> str:
+    def split(self, test_share: float) -> Column:
         """'test' for that share of the rows, rounded up, and 'train' for the others."""
         n_test = math.ceil(self.size * Fraction(str(test_share)))
         quotas = self._proportional_quotas(self.size - n_test, "train set")
-        return f"if({self._first(quotas, 'split')}, 'train', 'test')"
+        return F.when(self._is_among_first(quotas, "split"), "train").otherwise("test")
 
-    def folds(self, count: int) -> str:
+    def folds(self, count: int) -> Column:
         """A fold from 1 to ``count``. Sizes differ by at most one, overall and in each class."""
         if count < 2:
             raise ValueError(f"cross-validation needs at least two folds, not {count}")
-        return f"1 + {self._part(dealt_sizes(self.counts, count), 'fold')}"
+        return 1 + self._part(dealt_sizes(self.counts, count), "fold")
 
     def _proportional_quotas(self, size: int, what: str) -> dict[Label, int]:
         rare = [c for c, n in self.counts.items() if n < 2]
@@ -72,49 +84,48 @@ class Strata:
             raise ValueError(f"the {what} must have from 1 to {self.size} - 1 rows, not {size}")
         return largest_remainder(self.counts, size)
 
-    def _first(self, quotas: Mapping[Label, int], purpose: str) -> str:
+    def _is_among_first(self, quotas: Mapping[Label, int], purpose: str) -> Column:
         sizes = {c: (quota, self.counts[c] - quota) for c, quota in quotas.items()}
-        return f"{self._part(sizes, purpose)} = 0"
+        return self._part(sizes, purpose) == 0
 
-    def _part(self, sizes: Mapping[Label, Sequence[int]], purpose: str) -> str:
+    def _part(self, sizes: Mapping[Label, Sequence[int]], purpose: str) -> Column:
         """A row's part, from 0, when each class in hash order is cut into parts of ``sizes``."""
-        key = ", ".join(map(quote, self.key))
-        draw = f"xxhash64({literal(f'{purpose}:{self.seed}')}, {key})"
+        draw = seeded_hash(self.key, purpose, self.seed)
         starts = {c: list(accumulate(parts[:-1])) for c, parts in sizes.items()}
-        inner = {c: [s for s in ranks if 0 < s < self.counts[c]] for c, ranks in starts.items()}
-        hashes = self._hashes_at({c: ranks for c, ranks in inner.items() if ranks}, draw)
+        cuts = {c: [rank for rank in starts[c] if 0 < rank < self.counts[c]] for c in sizes}
+        hashes = self._hashes_at({c: ranks for c, ranks in cuts.items() if ranks}, draw)
         parts = {
-            c: " + ".join([str(starts[c].count(0)), *(f"int({draw} >= {hashes[c, s]})" for s in cuts)])
-            for c, cuts in inner.items()
+            c: starts[c].count(0) + sum((draw >= hashes[c, rank]).cast("int") for rank in cuts[c])
+            for c in sizes
         }
-        return f"int({case(quote(self.label), parts)})"
+        return case(self.label, parts).cast("int")
 
-    def _hashes_at(self, ranks: Mapping[Label, Sequence[int]], draw: str) -> dict:
+    def _hashes_at(
+        self, ranks: Mapping[Label, Sequence[int]], draw: Column
+    ) -> dict[tuple[Label, int], int]:
         """The hash at each rank of each class, keyed by class and rank."""
         if not ranks:
             return {}
-        values = self.rows.selectExpr(f"{quote(self.label)} AS label", f"{draw} AS value")
-        wanted = {c: f"array({', '.join(f'{rank}L' for rank in ranks[c])})" for c in ranks}
-        found = order_statistics(values, ["label"], case("label", wanted), self._near(ranks))
-        cuts = found.collect()
+        values = self.rows.select(F.col(self.label).alias("label"), draw.alias("value"))
+        wanted = case("label", {c: F.lit(list(ranks[c])) for c in ranks})
+        cuts = order_statistics(values, ["label"], wanted, self._buckets_near(ranks)).collect()
         if any(cut.ties > 1 for cut in cuts):
             raise ValueError(f"cannot draw exact sizes: {', '.join(self.key)} is not a unique key")
         return {(cut.label, cut.rank): cut.value for cut in cuts}
 
-    def _near(self, ranks: Mapping[Label, Sequence[int]]) -> tuple[str, str]:
+    def _buckets_near(self, ranks: Mapping[Label, Sequence[int]]) -> list[Column]:
         """Buckets that single out each hash near a wanted rank and lump those in between.
 
         Hashes are uniform, so a hash gives away its rank among n with a standard deviation of at
         most sqrt(n) / 2. Looking eight deviations to each side finds the ranks in a single pass.
         """
-        stretches, singles = {}, {}
+        value, stretches, singles = F.col("value"), {}, {}
         for c, wanted in ranks.items():
-            likely_rank = f"(value / pow(2, 64) + 0.5D) * {self.counts[c]}"
-            reach = math.ceil(4 * math.sqrt(self.counts[c]))
-            stretches[c] = " + ".join(f"int({likely_rank} > {rank})" for rank in wanted)
-            near = " OR ".join(f"abs({likely_rank} - {rank}) <= {reach}" for rank in wanted)
-            singles[c] = f"if({near}, value, NULL)"
-        return case("label", stretches), case("label", singles)
+            likely_rank = as_fraction(value) * self.counts[c]
+            distance = F.least(F.lit(math.inf), *(F.abs(likely_rank - rank) for rank in wanted))
+            stretches[c] = sum((likely_rank > rank).cast("int") for rank in wanted)
+            singles[c] = F.when(distance <= 4 * math.sqrt(self.counts[c]) + 1, value)
+        return [case("label", stretches), case("label", singles)]
 
 
 def largest_remainder(counts: Mapping[Label, int], places: int) -> dict[Label, int]:
@@ -157,7 +168,7 @@ def stratified_split(
 ) -> DataFrame:
     """Add ``split``, 'train' or 'test', with exact sizes and the same class ratio in both."""
     strata = Strata.of(df, key, label, seed)
-    return strata.rows.selectExpr("*", f"{strata.split(test_share)} AS split")
+    return strata.rows.withColumn("split", strata.split(test_share))
 
 
 def stratified_folds(
@@ -165,4 +176,4 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold``, from 1 to ``folds``, independent of any sample or split of the same seed."""
     strata = Strata.of(df, key, label, seed)
-    return strata.rows.selectExpr("*", f"{strata.folds(folds)} AS fold")
+    return strata.rows.withColumn("fold", strata.folds(folds))

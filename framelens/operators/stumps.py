@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import ALL_ROWS, BEFORE_THIS_ROW, UP_TO_THIS_ROW, literal, named, over
-from framelens.operators.cumulative import CLASS_COUNTS, running_counts, with_slices
+from framelens.functions.columns import running
+from framelens.operators.cumulative import CLASSES, class_tallies, running_counts, with_slices
 from framelens.operators.lookup import Lookup
-from framelens.operators.quantiles import LOGARITHMIC_BUCKET
+from framelens.operators.quantiles import magnitude_bucket
 from framelens.operators.reshape import name_series, stack_columns
 from framelens.runtime import materialize
 
 # Gains this close count as equal, and the lowest of their thresholds wins.
 GAIN_TOLERANCE = 1e-12
 
+BUCKET_RESOLUTION = 4_096
+
 
 def best_stumps(df: DataFrame, features: Sequence[str], min_leaf: int) -> DataFrame:
     """The best of all midpoints of adjacent values that leave ``min_leaf`` rows on each side.
@@ -22,25 +25,27 @@ def best_stumps(df: DataFrame, features: Sequence[str], min_leaf: int) -> DataFr
     Gini mass. Returns ``feature``, ``threshold``, ``gain``, ``n_left`` and ``n_left_pos``.
     """
     values = _lump_hopeless_values(stack_columns(df, features, keep=["label"]), min_leaf)
-    counts = materialize(values.groupBy("series", "value").agg(*named(**CLASS_COUNTS)), "stumps")
-    midpoint = "(value + next.value) / 2"
-    candidates = (
+    counts = materialize(values.groupBy("series", "value").agg(*class_tallies()), "stumps")
+
+    value, above, left_neg, left_pos = map(F.col, ["value", "next.value", "cum_neg", "cum_pos"])
+    midpoint = (value + above) / 2
+    stump = {
+        # The midpoint of two adjacent doubles may round up to the value that has to go right.
+        "threshold": F.when(midpoint < above, midpoint).otherwise(value),
+        "gain": _gain(left_pos, left_neg),
+        "n_left": left_neg + left_pos,
+        "n_left_pos": left_pos,
+    }
+    best = (
         running_counts(with_slices(counts, spread_like=counts), ["series"])
-        .where(f"n_neg > 0 AND n_pos > 0 AND {_leaves_enough(min_leaf)}")
-        .selectExpr(
-            "series",
-            "slice",
-            "value",
-            f"if({midpoint} < next.value, {midpoint}, value) AS threshold",
-            f"{_gain('cum_pos', 'cum_neg')} AS gain",
-            "cum_neg + cum_pos AS n_left",
-            "cum_pos AS n_left_pos",
-        )
+        .where((F.least("n_neg", "n_pos") > 0) & _leaves_enough(min_leaf))
+        .withColumns(stump)
+        .transform(_contenders, ["series", "slice"])
+        .transform(_contenders, ["series"])
+        .groupBy("series")
+        .agg(*(F.min_by(name, value).alias(name) for name in stump))
     )
-    finalists = _contenders(_contenders(candidates, ["series", "slice"]), ["series"])
-    columns = ("threshold", "gain", "n_left", "n_left_pos")
-    lowest = named(**{name: f"min_by({name}, value)" for name in columns})
-    return name_series(finalists.groupBy("series").agg(*lowest), features, "feature")
+    return name_series(best, features, "feature")
 
 
 def _lump_hopeless_values(values: DataFrame, min_leaf: int) -> DataFrame:
@@ -50,47 +55,51 @@ def _lump_hopeless_values(values: DataFrame, min_leaf: int) -> DataFrame:
     value at the four extremes of those counts. A bucket is hopeless if a cut between two buckets
     beats all four. Every row still counts, but far fewer distinct values are left to sort.
     """
-    bucketed = values.selectExpr("*", f"{LOGARITHMIC_BUCKET} AS bucket")
-    whole, upward = over(["series"]), over(["series"], "bucket", UP_TO_THIS_ROW)
+    bucketed = values.withColumn("bucket", magnitude_bucket(F.col("value"), BUCKET_RESOLUTION))
+    whole, upward = Window.partitionBy("series"), running(["series"], "bucket")
+    left_neg, left_pos = F.col("cum_neg"), F.col("cum_pos")
     extremes = [
-        _gain(pos, neg) for pos in ("cum_pos - pos", "cum_pos") for neg in ("cum_neg - neg", "cum_neg")
+        _gain(pos, neg)
+        for pos in (left_pos - F.col("pos"), left_pos)
+        for neg in (left_neg - F.col("neg"), left_neg)
     ]
-    reached = f"max(if({_leaves_enough(min_leaf)}, {_gain('cum_pos', 'cum_neg')}, NULL)) {whole}"
+    reached = F.max(F.when(_leaves_enough(min_leaf), _gain(left_pos, left_neg))).over(whole)
     hopeless = (
         bucketed.groupBy("series", "bucket")
-        .agg(*named(**CLASS_COUNTS, stand_in="min(value)"))
-        .selectExpr(
-            "*",
-            *(f"sum({count}) {upward} AS cum_{count}" for count in CLASS_COUNTS),
-            *(f"sum({count}) {whole} AS n_{count}" for count in CLASS_COUNTS),
-        )
-        .selectExpr("*", f"{reached} - greatest({', '.join(extremes)}) AS shortfall")
-        .where(f"shortfall > {literal(2 * GAIN_TOLERANCE)}")
+        .agg(*class_tallies(), F.min("value").alias("stand_in"))
+        .withColumns({f"cum_{c}": F.sum(c).over(upward) for c in CLASSES})
+        .withColumns({f"n_{c}": F.sum(c).over(whole) for c in CLASSES})
+        .withColumn("shortfall", reached - F.greatest(*extremes))
+        .where(F.col("shortfall") > 2 * GAIN_TOLERANCE)
         .select("series", "bucket", "stand_in")
     )
     return (
         Lookup.of(hopeless)
         .join(bucketed, ["series", "bucket"], "left")
-        .selectExpr("series", "coalesce(stand_in, value) AS value", "label")
+        .select("series", F.coalesce("stand_in", "value").alias("value"), "label")
     )
 
 
-def _leaves_enough(min_leaf: int) -> str:
-    return f"least(cum_neg + cum_pos, n_neg + n_pos - cum_neg - cum_pos) >= {max(min_leaf, 1)}"
+def _leaves_enough(min_leaf: int) -> Column:
+    n_left = F.col("cum_neg") + F.col("cum_pos")
+    return F.least(n_left, F.col("n_neg") + F.col("n_pos") - n_left) >= max(min_leaf, 1)
 
 
-def _gain(left_pos: str, left_neg: str) -> str:
-    a, b = f"try_divide({left_pos}, n_pos)", f"try_divide({left_neg}, n_neg)"
-    return f"(0.5D - {_gini_mass(a, b)} - {_gini_mass(f'(1 - {a})', f'(1 - {b})')})"
+def _gain(left_pos: Column, left_neg: Column) -> Column:
+    pos_share, neg_share = F.try_divide(left_pos, "n_pos"), F.try_divide(left_neg, "n_neg")
+    return 0.5 - _gini_mass(pos_share, neg_share) - _gini_mass(1 - pos_share, 1 - neg_share)
 
 
-def _gini_mass(pos_share: str, neg_share: str) -> str:
-    return f"coalesce(try_divide({pos_share} * {neg_share}, {pos_share} + {neg_share}), 0D)"
+def _gini_mass(pos_share: Column, neg_share: Column) -> Column:
+    return F.coalesce(F.try_divide(pos_share * neg_share, pos_share + neg_share), F.lit(0.0))
 
 
 def _contenders(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The candidates that can still win: near the best gain, and better than all lower ones."""
-    best = f"max(gain) {over(keys, 'value', ALL_ROWS)}"
-    best_lower = f"coalesce(max(gain) {over(keys, 'value', BEFORE_THIS_ROW)}, -1D)"
-    contends = f"gain >= {best} - {literal(GAIN_TOLERANCE)} AND gain > {best_lower}"
-    return candidates.selectExpr("*", f"{contends} AS contends").where("contends").drop("contends")
+    gain, upward = F.col("gain"), Window.partitionBy(*keys).orderBy("value")
+    everything = upward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lower = upward.rowsBetween(Window.unboundedPreceding, -1)
+    near_best = gain >= F.max(gain).over(everything) - GAIN_TOLERANCE
+    beats_lower = F.coalesce(gain > F.max(gain).over(lower), F.lit(True))
+    marked = candidates.withColumn("contends", near_best & beats_lower)
+    return marked.where(F.col("contends")).drop("contends")

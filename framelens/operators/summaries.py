@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from framelens.functions.columns import aliased
 from framelens.functions.missing import finite
-from framelens.functions.sql import named, quote
 from framelens.operators.reshape import name_series, stack_columns
+from framelens.runtime import local_table
 
 # A sketch of this size is exact for as many values. For more, its median lies within 0.02% of the
 # middle rank 99 times in 100, and an error of 0.1% would be over ten standard deviations.
@@ -15,12 +17,12 @@ SKETCH_SIZE = 16_384
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_cols``."""
-    return df.selectExpr("count(*) AS n_rows", f"{len(df.columns)} AS n_cols")
+    return df.select(F.count("*").alias("n_rows"), F.lit(len(df.columns)).alias("n_cols"))
 
 
 def column_mean(df: DataFrame, column: str) -> DataFrame:
     """One row with the ``mean`` of the present values of ``column``."""
-    return df.selectExpr(f"avg({finite(quote(column))}) AS mean")
+    return df.select(F.avg(finite(column)).alias("mean"))
 
 
 def summarize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,33 +30,29 @@ def summarize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(
         df,
         columns,
-        n_rows="count_if(is_row)",
-        n_missing="count_if(is_row) - count(value)",
-        min_value="min(value)",
-        max_value="max(value)",
-        mean="avg(value)",
+        n_rows=F.count("is_row"),
+        n_missing=F.count("is_row") - F.count("value"),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        mean=F.avg("value"),
     )
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the exact ``n`` and ``n_missing`` and a ``median`` from a KLL sketch."""
-    median = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(value, {SKETCH_SIZE}), 0.5D)"
-    return _per_column(
-        df,
-        columns,
-        n="count(value)",
-        n_missing="count_if(is_row) - count(value)",
-        median=f"if(count(value) > 0, {median}, NULL)",
-    )
+    n, sketch = F.count("value"), F.kll_sketch_agg_double("value", SKETCH_SIZE)
+    median = F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)))
+    return _per_column(df, columns, n=n, n_missing=F.count("is_row") - n, median=median)
 
 
-def _per_column(df: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
-    values = stack_columns(df, columns).selectExpr(
-        "series", f"{finite('value')} AS value", "true AS is_row"
-    )
+def _per_column(df: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
     # One placeholder per column keeps it in the result when the table is empty.
-    placeholders = df.sparkSession.range(len(columns), numPartitions=1).selectExpr(
-        "int(id)", "NULL", "false"
+    placeholders = local_table(df.sparkSession, [(i,) for i in range(len(columns))], "series int")
+    summary = (
+        stack_columns(df, columns)
+        .withColumns({"value": finite("value"), "is_row": F.lit(True)})
+        .unionByName(placeholders, allowMissingColumns=True)
+        .groupBy("series")
+        .agg(*aliased(aggregates))
     )
-    summary = values.union(placeholders).groupBy("series").agg(*named(**aggregates))
     return name_series(summary, columns, "column_name")

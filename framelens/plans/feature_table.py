@@ -6,15 +6,15 @@ is repeatable and order-free, and a verdict that precedes its frame simply waits
 row. A day therefore costs only as much as its own rows, however large the table has become.
 """
 
-from datetime import date, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import named
 from framelens.plans.features import DERIVED_FEATURES, engineer_features
 from framelens.runtime import collect_at_most
 from framelens.sources.merge_table import MergeTable
-from framelens.telemetry import LABEL_A, LABEL_B
+from framelens.telemetry import BOTH_LABELS
 
 MAX_DAYS = 100_000
 SECONDS_PER_DAY = 86_400
@@ -24,13 +24,12 @@ _ARCHIVED, _FED = 0, 1
 _NO_VERDICT = -(2**32)
 
 _FRAME_COLUMNS = ("match_id", *DERIVED_FEATURES)
-_LABEL_COLUMNS = (LABEL_A, LABEL_B)
 _SCHEMA = ", ".join(
     [
         "frame_id bigint, source int, match_id bigint",
         *(f"{name} double" for name in DERIVED_FEATURES),
         "revision bigint",
-        *(f"{name} int" for name in _LABEL_COLUMNS),
+        *(f"{name} int" for name in BOTH_LABELS),
     ]
 )
 
@@ -39,59 +38,55 @@ class FeatureTable:
     """The table at ``path``. Every step may be repeated after a stop; finished ones are skipped."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, _SCHEMA, _merge)
+        self._table = MergeTable(spark, path, _SCHEMA, _one_row_per_frame)
 
     def start_from(self, archive: DataFrame) -> None:
         """Write the archived frames with their own labels."""
-        origin = [f"{_ARCHIVED} AS source", f"{_NO_VERDICT}L AS revision"]
-        rows = engineer_features(archive, ["frame_id", "match_id", *origin, *_LABEL_COLUMNS])
-        self._table.upsert(rows, "archive")
+        rows = engineer_features(archive, ["frame_id", "match_id", *BOTH_LABELS])
+        precedence = {"source": F.lit(_ARCHIVED), "revision": F.lit(_NO_VERDICT)}
+        self._table.upsert(rows.withColumns(precedence), "archive")
 
     def merge(self, frames: DataFrame, verdicts: DataFrame, tag: str) -> None:
         """Merge one batch of fed frames and verdicts, unless the batch ``tag`` is in already."""
-        fed = engineer_features(frames, ["frame_id", "match_id", f"{_FED} AS source"])
-        judged = verdicts.selectExpr("frame_id", "bigint(revision) AS revision", *_LABEL_COLUMNS)
-        self._table.upsert(_merge(fed.unionByName(judged, allowMissingColumns=True)), tag)
+        self._table.upsert(_one_row_per_frame(_half_rows(frames, verdicts)), tag)
 
     def catch_up(self, frame_feed: DataFrame, outcome_feed: DataFrame) -> None:
         """Merge the feeds one UTC day of ``sent_at`` at a time, then store the table merged.
 
         A day is tagged with its row count, so it is merged again if late rows have joined it.
         """
-        days = frame_feed.select("sent_at").union(outcome_feed.select("sent_at"))
-        sizes = days.groupBy(*named(day=f"floor(unix_seconds(sent_at) / {SECONDS_PER_DAY})")).count()
+        changes, sent_at = _half_rows(frame_feed, outcome_feed), F.col("sent_at")
+        sizes = changes.groupBy(F.floor(F.unix_seconds(sent_at) / SECONDS_PER_DAY)).count()
         for day, size in sorted(collect_at_most(sizes, MAX_DAYS, "days in the feeds")):
-            start, end = (f"timestamp_seconds({d * SECONDS_PER_DAY})" for d in (day, day + 1))
-            that_day = f"sent_at >= {start} AND sent_at < {end}"
-            tag = f"{date(1970, 1, 1) + timedelta(day)}-{size}-rows"
-            self.merge(frame_feed.where(that_day), outcome_feed.where(that_day), tag)
+            start = datetime.fromtimestamp(day * SECONDS_PER_DAY, UTC)
+            of_day = changes.where((sent_at >= start) & (sent_at < start + timedelta(days=1)))
+            self._table.upsert(_one_row_per_frame(of_day), f"{start.date()}-{size}-rows")
         self._table.compact()
 
     def read(self) -> DataFrame:
         """One row per known frame. ``revision`` is null where the labels are not from a verdict."""
-        return (
-            self._table.read()
-            .where("source IS NOT NULL")
-            .selectExpr(
-                "frame_id",
-                *_FRAME_COLUMNS,
-                f"int(nullif(revision, {_NO_VERDICT})) AS revision",
-                *_LABEL_COLUMNS,
-            )
-        )
+        frames = self._stored().where(F.isnotnull("source"))
+        return frames.select("frame_id", *_FRAME_COLUMNS, "revision", *BOTH_LABELS)
 
     def waiting_verdicts(self) -> DataFrame:
         """The current verdicts of frames that have not come yet."""
-        waiting = self._table.read().where("source IS NULL")
-        return waiting.selectExpr("frame_id", "int(revision) AS revision", *_LABEL_COLUMNS)
+        return self._stored().where(F.isnull("source")).select("frame_id", "revision", *BOTH_LABELS)
 
+    def _stored(self) -> DataFrame:
+        revision = F.nullif("revision", F.lit(_NO_VERDICT)).cast("int")
+        return self._table.read().withColumn("revision", revision)
 
-def _merge(rows: DataFrame) -> DataFrame:
+
+def _half_rows(frames: DataFrame, verdicts: DataFrame) -> DataFrame:
+    fed = engineer_features(frames, ["frame_id", "sent_at", "match_id"])
+    judged = verdicts.select("frame_id", "sent_at", F.col("revision").cast("bigint"), *BOTH_LABELS)
+    return fed.withColumn("source", F.lit(_FED)).unionByName(judged, allowMissingColumns=True)
+
+
+def _one_row_per_frame(rows: DataFrame) -> DataFrame:
     return rows.groupBy("frame_id").agg(
-        *named(
-            source="max(source)",
-            **{name: f"max_by({name}, source)" for name in _FRAME_COLUMNS},
-            revision="max(revision)",
-            **{name: f"max_by({name}, revision)" for name in _LABEL_COLUMNS},
-        )
+        F.max("source").alias("source"),
+        *(F.max_by(name, "source").alias(name) for name in _FRAME_COLUMNS),
+        F.max("revision").alias("revision"),
+        *(F.max_by(name, "revision").alias(name) for name in BOTH_LABELS),
     )

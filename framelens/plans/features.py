@@ -1,8 +1,10 @@
 """The features of a frame. All are computed within the row, before anything is filled in."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from framelens.functions.geometry import (
     distance_to_point,
@@ -12,8 +14,7 @@ from framelens.functions.geometry import (
 )
 from framelens.functions.labels import is_binary
 from framelens.functions.missing import finite, row_mean
-from framelens.functions.sql import aliased, literal
-from framelens.operators.projection import project_wide
+from framelens.operators.projection import break_method
 from framelens.telemetry import (
     BALL_POSITION,
     BALL_VELOCITY,
@@ -27,28 +28,29 @@ from framelens.telemetry import (
 )
 
 
-def _mean_boost(team: str) -> str:
+def _mean_boost(team: str) -> Column:
     return row_mean([PLAYER_BOOSTS[player] for player in TEAMS[team]])
 
 
-def _mean_y(team: str) -> str:
+def _mean_y(team: str) -> Column:
     return row_mean([PLAYER_POSITIONS[player][1] for player in TEAMS[team]])
 
 
-def _closest_to_ball(team: str) -> str:
+def _closest_to_ball(team: str) -> Column:
     return nearest_distance(BALL_POSITION, [PLAYER_POSITIONS[player] for player in TEAMS[team]])
 
 
+# How to build the column of each derived feature.
 DERIVED_FEATURES = {
-    "ball_speed": vector_norm(BALL_VELOCITY),
-    "dist_to_goal_a": distance_to_point(BALL_POSITION, GOALS["A"]),
-    "dist_to_goal_b": distance_to_point(BALL_POSITION, GOALS["B"]),
-    "team_a_avg_boost": _mean_boost("A"),
-    "team_b_avg_boost": _mean_boost("B"),
-    "team_a_avg_y": _mean_y("A"),
-    "team_b_avg_y": _mean_y("B"),
-    "team_a_min_dist": _closest_to_ball("A"),
-    "team_b_min_dist": _closest_to_ball("B"),
+    "ball_speed": partial(vector_norm, BALL_VELOCITY),
+    "dist_to_goal_a": partial(distance_to_point, BALL_POSITION, GOALS["A"]),
+    "dist_to_goal_b": partial(distance_to_point, BALL_POSITION, GOALS["B"]),
+    "team_a_avg_boost": partial(_mean_boost, "A"),
+    "team_b_avg_boost": partial(_mean_boost, "B"),
+    "team_a_avg_y": partial(_mean_y, "A"),
+    "team_b_avg_y": partial(_mean_y, "B"),
+    "team_a_min_dist": partial(_closest_to_ball, "A"),
+    "team_b_min_dist": partial(_closest_to_ball, "B"),
 }
 
 # The 28 model inputs, in model order.
@@ -61,13 +63,25 @@ FEATURES = (
     *PAD_TIMERS,
 )
 
+# More features than this make too much generated code for one method.
+MAX_FEATURES_PER_METHOD = 5
+
 
 def select_features(
     frames: DataFrame, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``keep`` expressions, then the named features, raw or derived, with null for missing."""
-    expressions = {name: DERIVED_FEATURES.get(name) or finite(name) for name in features}
-    return project_wide(frames, keep, expressions)
+    """The ``keep`` columns, then the named features, raw or derived, with null for missing."""
+    derived = {name: DERIVED_FEATURES[name]() for name in features if name in DERIVED_FEATURES}
+    columns = [name if name in derived else finite(name).alias(name) for name in features]
+    if len(features) <= MAX_FEATURES_PER_METHOD:
+        return frames.withColumns(derived).select(*keep, *columns)
+    return (
+        frames.transform(break_method)
+        .withColumns(derived)
+        .transform(break_method)
+        .select(*keep, *columns)
+        .transform(break_method)
+    )
 
 
 def labelled_features(
@@ -77,12 +91,13 @@ def labelled_features(
     label: str = LABEL_A,
 ) -> DataFrame:
     """``select_features`` of the frames whose label is 0 or 1, with that value as ``label``."""
-    return select_features(frames.where(is_binary(label)), features, [*keep, f"{label} AS label"])
+    labelled = frames.where(is_binary(label)).withColumn("label", F.col(label))
+    return select_features(labelled, features, [*keep, "label"])
 
 
-def engineer_features(frames: DataFrame, keep: Sequence[str] = ("*",)) -> DataFrame:
-    """The ``keep`` expressions, then the nine derived features."""
-    return select_features(frames, list(DERIVED_FEATURES), keep)
+def engineer_features(frames: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+    """The ``keep`` columns, by default all, then the nine derived features."""
+    return select_features(frames, list(DERIVED_FEATURES), frames.columns if keep is None else keep)
 
 
 def player_ball_distances(frames: DataFrame) -> DataFrame:
@@ -90,20 +105,14 @@ def player_ball_distances(frames: DataFrame) -> DataFrame:
 
     The nearest player is picked before the frame is split into rows, so nothing is shuffled.
     """
-    distances = {f"d{p}": pair_distance(BALL_POSITION, PLAYER_POSITIONS[p]) for p in PLAYERS}
-    nearest = {}
+    distances = [pair_distance(BALL_POSITION, position) for position in PLAYER_POSITIONS]
+    measured = frames.select("frame_id", *(distances[p].alias(f"distance{p}") for p in PLAYERS))
+    cells = []
     for team, players in TEAMS.items():
-        least = f"least({', '.join(f'd{p}' for p in players)})"
-        nearest[f"nearest_{team}"] = f"CASE {least} {' '.join(f'WHEN d{p} THEN {p}' for p in players)} END"
-    rows = ", ".join(
-        f"{p}, {literal(team)}, d{p}, nearest_{team} <=> {p}"
-        for team, players in TEAMS.items()
-        for p in players
-    )
-    return (
-        frames.selectExpr("frame_id", *aliased(distances))
-        .selectExpr("*", *aliased(nearest))
-        .selectExpr(
-            "frame_id", f"stack({len(PLAYERS)}, {rows}) AS (player, team, distance, is_nearest)"
-        )
-    )
+        distance_of = {p: F.col(f"distance{p}") for p in players}
+        least = F.least(*distance_of.values())
+        nearest = F.coalesce(*(F.when(distance_of[p] == least, p) for p in players))
+        for p in players:
+            cells += [F.lit(p), F.lit(team), distance_of[p], nearest.eqNullSafe(p)]
+    per_player = F.stack(F.lit(len(PLAYERS)), *cells)
+    return measured.select("frame_id", per_player.alias("player", "team", "distance", "is_nearest"))

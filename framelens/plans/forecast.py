@@ -4,15 +4,19 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import named
+from framelens.functions.labels import predicted_label
 from framelens.models.saved import ModelSet
+from framelens.models.structures import LOGISTIC
 from framelens.plans.features import select_features
-from framelens.plans.matrix import DEFAULTS, StudySettings
-from framelens.plans.training import LOGISTIC, fit_on_all
+from framelens.plans.settings import DEFAULTS, StudySettings
+from framelens.plans.training import fit_on_all
 from framelens.runtime import run_parallel
 from framelens.sources.results import ResultFolder
-from framelens.telemetry import LABELS
+from framelens.telemetry import LABEL_A, LABEL_B
+
+_LABEL_OF_TEAM = {"a": LABEL_A, "b": LABEL_B}
 
 
 def train_team_models(
@@ -21,31 +25,26 @@ def train_team_models(
     """Fit a logistic model for each team's label and save it with its own medians and scales."""
 
     def train(team: str) -> None:
-        fitted = fit_on_all(frames, LOGISTIC, replace(settings, label=LABELS[team]))
-        fitted.save(_team_folder(models, team))
+        fitted = fit_on_all(frames, LOGISTIC, replace(settings, label=_LABEL_OF_TEAM[team]))
+        fitted.save(models.subfolder(f"team_{team}"))
 
-    run_parallel(models.spark, [partial(train, team) for team in LABELS])
+    run_parallel(models.spark, [partial(train, team) for team in _LABEL_OF_TEAM])
 
 
 def forecast_goals(feed: DataFrame, models: ResultFolder) -> DataFrame:
     """Both teams' score and prediction for each distinct fed frame, from the saved models."""
-    loads = [partial(ModelSet.load, models.spark, _team_folder(models, t).path, [LOGISTIC]) for t in LABELS]
     features = select_features(feed, keep=["frame_id", "match_id"])
-    scores_a, scores_b = (
-        saved.score(features).selectExpr("frame_id", "match_id", f"'{team}' AS team", "score")
-        for team, saved in zip(LABELS, run_parallel(models.spark, loads), strict=True)
-    )
+
+    def scores_of(team: str) -> DataFrame:
+        saved = ModelSet.load(models.spark, models.path_of(f"team_{team}"), [LOGISTIC])
+        score = F.col("score").alias(f"score_{team}")
+        return saved.score(features).select("frame_id", "match_id", score)
+
     # One aggregation of narrow rows both pairs the teams and removes repeated deliveries.
-    per_frame = named(
-        score_a="max(if(team = 'A', score, NULL))", score_b="max(if(team = 'B', score, NULL))"
-    )
     return (
-        scores_a.union(scores_b)
+        scores_of("a")
+        .unionByName(scores_of("b"), allowMissingColumns=True)
         .groupBy("frame_id", "match_id")
-        .agg(*per_frame)
-        .selectExpr("*", "int(score_a > 0.5D) AS prediction_a", "int(score_b > 0.5D) AS prediction_b")
+        .agg(F.max("score_a").alias("score_a"), F.max("score_b").alias("score_b"))
+        .withColumns({f"prediction_{t}": predicted_label(f"score_{t}") for t in _LABEL_OF_TEAM})
     )
-
-
-def _team_folder(models: ResultFolder, team: str) -> ResultFolder:
-    return models.subfolder(f"team_{team.lower()}")

@@ -2,28 +2,33 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import named
-from framelens.runtime import cached
-from framelens.sources.csv_files import numbered_lines, scan_blocks
+from framelens.sources.csv_files import first_lines, numbered_lines, scan_blocks
 from framelens.sources.csv_lines import (
     CsvLayout,
     accepted_rows,
     check_lines,
+    is_accepted,
+    is_rejected,
     rejected_lines,
-    typed_columns,
 )
 from framelens.sources.results import ResultFolder
-from framelens.telemetry import LABEL_A, LABEL_B, MEASUREMENTS
+from framelens.telemetry import BOTH_LABELS, LABEL_A, LABEL_B, MEASUREMENTS
 
-EXPORT_LAYOUT = CsvLayout(numbers=MEASUREMENTS, labels=(LABEL_A, LABEL_B))
+EXPORT_LAYOUT = CsvLayout(numbers=MEASUREMENTS, labels=BOTH_LABELS)
 
 # A frame from an export is identified by where it stands.
 LINE_KEY = ("file_name", "line_no")
 
+LEDGER_SCHEMA = (
+    "file_name string, n_accepted bigint, n_rejected bigint, n_pos_a bigint, n_pos_b bigint"
+)
+
 
 class Ingested(NamedTuple):
     """The typed ``frames``, the rejected lines in ``quarantine`` and a ``ledger`` of each file."""
@@ -41,18 +46,16 @@ def ingest_exports(input_folder: str, output: ResultFolder) -> Ingested:
 
 @contextmanager
 def parsed_exports(blocks: DataFrame) -> Iterator[Ingested]:
-    """The tables of some scanned files, each line being parsed once. Write them inside the block."""
-    with numbered_lines(blocks) as lines, cached(check_lines(lines, EXPORT_LAYOUT)) as checked:
-        yield Ingested(accepted_rows(checked, EXPORT_LAYOUT), rejected_lines(checked), _ledger(checked))
+    """The tables of some scanned files, each line parsed once. Write them inside the block."""
+    check = partial(check_lines, headers=first_lines(blocks), layout=EXPORT_LAYOUT)
+    with numbered_lines(blocks, check) as lines:
+        yield Ingested(accepted_rows(lines, EXPORT_LAYOUT), rejected_lines(lines), _ledger(lines))
 
 
 def _ledger(checked: DataFrame) -> DataFrame:
-    columns, accepted = typed_columns(EXPORT_LAYOUT), "status = 'accepted'"
     return checked.groupBy("file_name").agg(
-        *named(
-            n_accepted=f"count_if({accepted})",
-            n_rejected="count_if(status = 'rejected')",
-            n_pos_a=f"count_if(if({accepted}, {columns[LABEL_A]} = 1, false))",
-            n_pos_b=f"count_if(if({accepted}, {columns[LABEL_B]} = 1, false))",
-        )
+        F.count_if(is_accepted()).alias("n_accepted"),
+        F.count_if(is_rejected()).alias("n_rejected"),
+        F.count_if(is_accepted() & (EXPORT_LAYOUT.number(LABEL_A) == 1)).alias("n_pos_a"),
+        F.count_if(is_accepted() & (EXPORT_LAYOUT.number(LABEL_B) == 1)).alias("n_pos_b"),
     )

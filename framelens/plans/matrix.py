@@ -1,15 +1,13 @@
 """From frames to the filled, split and standardised rows that the models learn from."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from framelens.models.logistic import LogisticSettings
-from framelens.models.tree import TreeSettings
+from framelens.models.matrix import ModelMatrix
 from framelens.operators.classes import class_balance
 from framelens.operators.preparation import (
+    Moments,
     Preparation,
     assemble_features,
     fill_missing,
@@ -18,45 +16,10 @@ from framelens.operators.preparation import (
     standard_scale,
 )
 from framelens.operators.sampling import Strata
-from framelens.plans.features import FEATURES, labelled_features
+from framelens.plans.features import labelled_features
+from framelens.plans.settings import DEFAULTS, StudySettings
 from framelens.runtime import once, run_parallel
 from framelens.sources.results import ResultFolder
-from framelens.telemetry import FRAME_KEY, LABEL_A
-
-
-@dataclass(frozen=True)
-class StudySettings:
-    """What to predict, from what, and how to validate it.
-
-    By default the medians are learned from all frames, test frames included, and ``event_time`` is
-    a feature although it is known only once a play has ended. Both flatter the test results;
-    ``fill_from_train`` and ``features`` take them out.
-    """
-
-    label: str = LABEL_A
-    features: Sequence[str] = FEATURES
-    key: Sequence[str] = FRAME_KEY
-    seed: int = 42
-    test_share: float = 0.2
-    folds: int = 5
-    fill_from_train: bool = False
-    tree: TreeSettings = field(default_factory=TreeSettings)
-    logistic: LogisticSettings = field(default_factory=LogisticSettings)
-
-
-DEFAULTS = StudySettings()
-
-
-@dataclass(frozen=True)
-class ModelMatrix:
-    """The labelled frames as ``rows`` of key, ``label`` and filled, unscaled features.
-
-    ``rows`` is only a projection of the frames; all that had to be learned is in it as constants.
-    """
-
-    rows: DataFrame
-    n_rows: int
-    preparation: Preparation
 
 
 def prepare_matrix(
@@ -67,7 +30,7 @@ def prepare_matrix(
     folds: bool = False,
     scales: bool = False,
 ) -> ModelMatrix:
-    """Derive and fill the features. Each option costs a pass over the frames.
+    """Derive and fill the features. Each option costs a pass, and the passes run side by side.
 
     ``split`` and ``folds`` add the columns ``split`` and ``fold``. ``scales`` also learns how to
     standardise the features, from the train rows if there is a split.
@@ -75,24 +38,30 @@ def prepare_matrix(
     rows = labelled_features(frames, settings.features, settings.key, settings.label)
     labels = labelled_features(frames, [], settings.key, settings.label)
     strata = once(partial(Strata.of, labels, settings.key, "label", settings.seed))
-    split_of_row = once(lambda: strata().split(settings.test_share))
+
+    @once
+    def draw_split() -> dict[str, Column]:
+        return {"split": strata().split(settings.test_share)} if split else {}
+
+    def draw_folds() -> dict[str, Column]:
+        return {"fold": strata().folds(settings.folds)} if folds else {}
 
     def train_rows() -> DataFrame:
-        return rows.where(f"{split_of_row()} = 'train'") if split else rows
+        return rows.where(draw_split()["split"] == "train") if split else rows
+
+    def learn_medians() -> dict[str, float]:
+        return fit_medians(train_rows() if settings.fill_from_train else rows, settings.features)
+
+    def learn_moments() -> dict[str, Moments]:
+        return fit_moments(train_rows(), settings.features) if scales else {}
 
-    medians, moments, split_column, fold_column, n_rows = run_parallel(
-        frames.sparkSession,
-        [
-            lambda: fit_medians(train_rows() if settings.fill_from_train else rows, settings.features),
-            lambda: fit_moments(train_rows(), settings.features) if scales else None,
-            lambda: [f"{split_of_row()} AS split"] if split else [],
-            lambda: [f"{strata().folds(settings.folds)} AS fold"] if folds else [],
-            lambda: strata().size,
-        ],
+    medians, moments, split_column, fold_column, classes = run_parallel(
+        frames.sparkSession, [learn_medians, learn_moments, draw_split, draw_folds, strata]
     )
     return ModelMatrix(
-        fill_missing(rows, medians).selectExpr("*", *split_column, *fold_column),
-        n_rows,
+        fill_missing(rows, medians).withColumns(split_column | fold_column),
+        settings.key,
+        classes.size,
         Preparation.of(medians, moments) if scales else Preparation(medians, scales={}),
     )
 
@@ -106,10 +75,10 @@ def write_model_matrix(
     """
     matrix = prepare_matrix(frames, settings, split=True, scales=True)
     vectors = (
-        matrix.rows.transform(assemble_features, settings.features, "features")
+        matrix.rows.transform(assemble_features, matrix.features, "features")
         .transform(standard_scale, matrix.preparation.scales)
-        .transform(assemble_features, settings.features, "scaled")
-        .selectExpr(*settings.key, "label", "split", "features", "scaled")
+        .transform(assemble_features, matrix.features, "scaled")
+        .select(*matrix.key, "label", "split", "features", "scaled")
     )
     stored = output.write("model_matrix", vectors, partition_by=["split"])
     output.write_results(

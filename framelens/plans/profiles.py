@@ -6,7 +6,7 @@ Each takes raw frames and returns the numbers behind one chart.
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from framelens.functions.labels import is_binary, positive_pct, recode_labels
 from framelens.operators import classes
@@ -20,6 +20,7 @@ from framelens.plans.features import labelled_features, select_features
 from framelens.runtime import once
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import (
+    BOTH_LABELS,
     FRAME_KEY,
     LABEL_A,
     LABEL_B,
@@ -43,14 +44,16 @@ BIN_COUNTS = {
 FIELD_POSITION = ("ball_pos_x", "ball_pos_y")
 TEAM_BOOSTS = {"team_a_avg_boost": LABEL_A, "team_b_avg_boost": LABEL_B}
 
-_BOTH_LABELS = (LABEL_A, LABEL_B)
-_OUTCOME = f"{recode_labels('label', OUTCOMES)} AS outcome"
+
+def outcome_name() -> Column:
+    """The column ``outcome``, which names the value of ``label``."""
+    return recode_labels("label", OUTCOMES).alias("outcome")
 
 
 def class_distribution(frames: DataFrame) -> DataFrame:
     """How often each team does and does not score within ten seconds."""
     shares = classes.class_distribution(frames, LABELS)
-    return shares.selectExpr("target", "label", _OUTCOME, "n", "pct")
+    return shares.select("target", "label", outcome_name(), "n", "pct")
 
 
 def ball_position_hexbin(frames: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def ball_height_density(frames: DataFrame) -> DataFrame:
 
 def scoring_rate_by_goal_distance(frames: DataFrame) -> DataFrame:
     """Each team's chance of scoring against the ball's distance to the goal that it aims at."""
-    distances = select_features(frames, ["dist_to_goal_a", "dist_to_goal_b"], _BOTH_LABELS)
+    distances = select_features(frames, ["dist_to_goal_a", "dist_to_goal_b"], BOTH_LABELS)
     targets = {"A": ("dist_to_goal_a", LABEL_A), "B": ("dist_to_goal_b", LABEL_B)}
     return rate_by_bin(distances, targets, DISTANCE_BINS)
 
@@ -90,7 +93,7 @@ def scoring_rate_by_time(frames: DataFrame) -> DataFrame:
 
 def team_boosts(frames: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Two rows per frame: each team's mean boost as ``value``, beside that team's ``label``."""
-    boosts = select_features(frames, list(TEAM_BOOSTS), [*keep, *_BOTH_LABELS])
+    boosts = select_features(frames, list(TEAM_BOOSTS), [*keep, *BOTH_LABELS])
     return stack_pairs(boosts, list(TEAM_BOOSTS.items()), keep).where(is_binary("label"))
 
 
@@ -101,15 +104,15 @@ def boost_boxes(frames: DataFrame, key: Sequence[str] = FRAME_KEY) -> Boxes:
 
 def boost_box_stats(boxes: Boxes) -> DataFrame:
     """The quartiles and whiskers of ``boost_boxes``."""
-    return name_series(boxes.stats(), TEAM_BOOSTS, "feature").selectExpr(
-        "feature", "label", _OUTCOME, "n", "whisker_lo", *QUARTILES, "whisker_hi"
+    return name_series(boxes.stats(), TEAM_BOOSTS, "feature").select(
+        "feature", "label", outcome_name(), "n", "whisker_lo", *QUARTILES, "whisker_hi"
     )
 
 
-def boost_box_outliers(boxes: Boxes) -> DataFrame:
+def boost_box_outliers(boxes: Boxes, key: Sequence[str] = FRAME_KEY) -> DataFrame:
     """The frames beyond the whiskers of ``boost_boxes``."""
     outliers = name_series(boxes.outliers(), TEAM_BOOSTS, "feature")
-    return outliers.selectExpr("* EXCEPT (label, value, side)", "label", "value", "side")
+    return outliers.select("feature", *key, "label", "value", "side")
 
 
 def write_outcome_profiles(
@@ -119,7 +122,7 @@ def write_outcome_profiles(
 
     Nothing is cached: each profile reads only its own few columns of a columnar table.
     """
-    require_columns(frames, [*key, *MEASUREMENTS, *_BOTH_LABELS])
+    require_columns(frames, [*key, *MEASUREMENTS, *BOTH_LABELS])
     boxes = once(partial(boost_boxes, frames, key))
     return output.write_results(
         {
@@ -129,7 +132,7 @@ def write_outcome_profiles(
             "scoring_rate_by_goal_distance": partial(scoring_rate_by_goal_distance, frames),
             "scoring_rate_by_time": partial(scoring_rate_by_time, frames),
             "boost_box_stats": lambda: boost_box_stats(boxes()),
-            "boost_box_outliers": lambda: boost_box_outliers(boxes()),
+            "boost_box_outliers": lambda: boost_box_outliers(boxes(), key),
             "ball_height_density": partial(ball_height_density, frames),
         }
     )

@@ -6,22 +6,25 @@ from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import recode_labels
-from framelens.functions.sql import case, literal
+from framelens.functions.columns import case
+from framelens.functions.labels import predicted_label, recode_labels
 from framelens.models.explain import describe_nodes, feature_importance
-from framelens.models.saved import coefficient_table, node_table
+from framelens.models.matrix import ModelMatrix
+from framelens.models.saved import ModelSet, node_table
 from framelens.models.scoring import score_with_each
-from framelens.models.structures import Model, Tree
-from framelens.models.validation import TEST_RUN, model_comparison
+from framelens.models.structures import BOTH_KINDS, LOGISTIC, TREE, Model, Tree
+from framelens.models.validation import TEST_RUN, Trial, held_out_scores, model_comparison
 from framelens.operators import metrics
 from framelens.operators.ranking import top_k
 from framelens.operators.roc import roc_curve
 from framelens.operators.sampling import stratified_sample
 from framelens.plans.ingest import LINE_KEY, ingest_exports
-from framelens.plans.matrix import DEFAULTS, ModelMatrix, StudySettings, prepare_matrix
+from framelens.plans.matrix import prepare_matrix
 from framelens.plans.profiles import write_outcome_profiles
-from framelens.plans.training import BOTH_MODELS, LOGISTIC, TREE, cross_validate
+from framelens.plans.settings import DEFAULTS, StudySettings
+from framelens.plans.training import cross_validate
 from framelens.runtime import run_parallel
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import OUTCOMES
@@ -67,7 +70,7 @@ def run_goal_study(
     study, _ = run_parallel(
         spark,
         [
-            partial(study_models, frames, output.subfolder("models"), BOTH_MODELS, settings),
+            partial(study_models, frames, output.subfolder("models"), BOTH_KINDS, settings),
             partial(write_outcome_profiles, frames, output.subfolder("profiles"), settings.key),
         ],
     )
@@ -77,42 +80,41 @@ def run_goal_study(
 def study_models(
     frames: DataFrame,
     output: ResultFolder,
-    kinds: Sequence[str] = BOTH_MODELS,
+    kinds: Sequence[str] = BOTH_KINDS,
     settings: StudySettings = DEFAULTS,
 ) -> Study:
     """Fit, test, cross-validate and explain some kinds of model on one split and one set of folds.
 
     The held-out scores are written first, and every metric is computed from that narrow table.
+    The models of the train split are saved beside the results, where ``ModelSet.load`` finds them.
     """
     matrix = prepare_matrix(frames, settings, split=True, folds=True, scales=LOGISTIC in kinds)
-    trials = cross_validate(matrix, settings, kinds, range(settings.folds + 1))
-    models = {kind: trials.models[kind, TEST_RUN] for kind in kinds}
+    trials = cross_validate(matrix, [TEST_RUN, *settings.fold_numbers], kinds, settings)
+    models = {kind: trials[Trial(kind, TEST_RUN)] for kind in kinds}
 
-    scored = output.write("held_out_scores", trials.held_out_scores(matrix.rows, settings.key))
-    tested, by = scored.where(f"fold = {TEST_RUN}"), ["model"]
-    counts = metrics.confusion_counts(tested, by)
-    folds = metrics.fold_accuracies(scored.where(f"fold != {TEST_RUN}"), by)
+    scored = output.write("held_out_scores", held_out_scores(matrix, trials))
+    in_test, by = F.col("fold") == TEST_RUN, ["model"]
+    counts = metrics.confusion_counts(scored.where(in_test), by)
+    folds = metrics.fold_accuracies(scored.where(~in_test), by)
     results = {
         "summary": partial(_summary, scored, matrix.n_rows, settings),
-        "roc_curves": partial(roc_curve, tested, by),
+        "roc_curves": partial(roc_curve, scored.where(in_test), by),
         "confusion_matrices": metrics.confusion_matrix(counts, by),
         "class_reports": metrics.classification_report(counts, by, OUTCOMES),
         "fold_results": metrics.cv_error_rates(folds, by),
+        **ModelSet(matrix.preparation, models).tables(output.spark),
     }
     if TREE in models:
         results |= explain_tree(output.spark, models[TREE], settings.features)
-    if LOGISTIC in models:
-        results["logistic_coefficients"] = coefficient_table(output.spark, models)
     return Study(matrix, models, output.write_results(results)["summary"])
 
 
 def explain_tree(spark: SparkSession, tree: Tree, features: Sequence[str]) -> dict[str, DataFrame]:
-    """A fitted tree's nodes, the rules of its top levels and its most important features."""
+    """The rules of a fitted tree's top levels, and its most important features."""
     nodes = node_table(spark, {TREE: tree})
     importances = feature_importance(nodes, features).select("feature", "importance")
     ranking = top_k(importances, "importance", tie_break="feature", k=TOP_FEATURES)
     return {
-        "tree_nodes": nodes,
         "tree_top_nodes": top_nodes(nodes),
         "tree_top_features": ranking.select("rank", "feature", "importance"),
     }
@@ -120,28 +122,25 @@ def explain_tree(spark: SparkSession, tree: Tree, features: Sequence[str]) -> di
 
 def top_nodes(nodes: DataFrame) -> DataFrame:
     """The rule, row share, class mix and predicted outcome of each node in a tree's top levels."""
-    outcome = recode_labels("int(pos_share > 0.5D)", OUTCOMES)
-    described = describe_nodes(nodes, EXPLAINED_DEPTH)
-    return described.selectExpr("* EXCEPT (n_neg, n_pos)", f"{outcome} AS outcome")
+    described = describe_nodes(nodes, EXPLAINED_DEPTH).drop("n_neg", "n_pos")
+    return described.withColumn("outcome", recode_labels(predicted_label("pos_share"), OUTCOMES))
 
 
-def _summary(scored: DataFrame, n_frames: int, settings: StudySettings) -> DataFrame:
+def _summary(scored: DataFrame, n_rows: int, settings: StudySettings) -> DataFrame:
     shared = {"class_weight": "balanced", "seed": settings.seed}
-    parameters = {
-        kind: literal(json.dumps(asdict(chosen) | shared))
-        for kind, chosen in {TREE: settings.tree, LOGISTIC: settings.logistic}.items()
-    }
-    return model_comparison(scored, settings.folds).selectExpr(
+    parameters = {kind: json.dumps(asdict(settings.of_model(kind)) | shared) for kind in BOTH_KINDS}
+    n_frames = F.lit(n_rows).cast("bigint")
+    return model_comparison(scored, settings.folds).select(
         "model",
-        f"{literal(settings.label)} AS target",
-        f"{len(settings.features)} AS n_features",
-        f"{n_frames}L AS n_frames",
-        f"{n_frames}L - n_test AS n_train",
+        F.lit(settings.label).alias("target"),
+        F.lit(len(settings.features)).alias("n_features"),
+        n_frames.alias("n_frames"),
+        (n_frames - F.col("n_test")).alias("n_train"),
         "n_test",
         "test_accuracy",
         "test_auc",
         "cv_mean_accuracy",
         "cv_std_accuracy",
         "cv_mean_error",
-        f"{case('model', parameters)} AS parameters",
+        case("model", parameters).alias("parameters"),
     )

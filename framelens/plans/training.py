@@ -1,58 +1,74 @@
-"""Fitting and tuning the two models on a model matrix."""
+"""Fitting, validating and tuning the two kinds of model on a model matrix."""
 
-import operator
 from collections.abc import Sequence
-from contextlib import AbstractContextManager
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import case
-from framelens.models.logistic import LogisticLearner, logistic_learner
+from framelens.functions.columns import case
+from framelens.models.logistic import logistic_learner
+from framelens.models.matrix import ModelMatrix
 from framelens.models.saved import ModelSet
-from framelens.models.structures import LogisticModel, Tree
-from framelens.models.tree import TreeLearner, tree_learner
-from framelens.models.validation import TEST_RUN, Trials, run_fits
+from framelens.models.structures import BOTH_KINDS, LOGISTIC, TREE, LogisticModel, Model
+from framelens.models.tree import tree_learner
+from framelens.models.validation import Trial, held_out_scores, is_held_out, run_fits
 from framelens.operators.metrics import cv_summary
 from framelens.operators.ranking import sort_results
 from framelens.operators.roc import evaluate
-from framelens.plans.matrix import DEFAULTS, ModelMatrix, StudySettings, prepare_matrix
+from framelens.plans.matrix import prepare_matrix
+from framelens.plans.settings import DEFAULTS, StudySettings
 
-TREE, LOGISTIC = Tree.KIND, LogisticModel.KIND
-BOTH_MODELS = (TREE, LOGISTIC)
+_LEARNERS = {TREE: tree_learner, LOGISTIC: logistic_learner}
 
 
-def cross_validate(
-    matrix: ModelMatrix, settings: StudySettings, kinds: Sequence[str], folds: Sequence[int]
-) -> Trials:
-    """Fit each kind of model once per fold. All logistic fits share the matrix's scales."""
-    spark = matrix.rows.sparkSession
-    if list(folds) == [TEST_RUN]:
-        matrix = replace(matrix, rows=matrix.rows.where("split = 'train'"))
+def fit_models(
+    matrix: ModelMatrix, kinds: Sequence[str] = BOTH_KINDS, settings: StudySettings = DEFAULTS
+) -> dict[str, Model]:
+    """Fit each kind of model on all rows of the matrix."""
 
-    def trials(kind: str) -> Trials:
-        with _learner(kind, matrix, settings) as learner:
-            fit_where = partial(learner.fit, getattr(settings, kind))
-            return Trials.fit(spark, kind, fit_where, matrix.n_rows, folds)
+    def fit(kind: str) -> Model:
+        with _LEARNERS[kind](matrix, settings.seed) as learner:
+            return learner.fit(settings.of_model(kind))
 
-    return reduce(operator.or_, run_fits(spark, matrix.n_rows, [partial(trials, k) for k in kinds]))
+    return dict(zip(kinds, run_fits(matrix, [partial(fit, kind) for kind in kinds]), strict=True))
 
 
 def fit_on_all(frames: DataFrame, kind: str, settings: StudySettings = DEFAULTS) -> ModelSet:
     """One kind of model of all labelled frames, with its preparation, ready to be saved."""
     matrix = prepare_matrix(frames, settings, scales=kind == LOGISTIC)
-    with _learner(kind, matrix, settings) as learner:
-        return ModelSet(matrix.preparation, {kind: learner.fit(getattr(settings, kind))})
+    return ModelSet(matrix.preparation, fit_models(matrix, [kind], settings))
+
+
+def cross_validate(
+    matrix: ModelMatrix,
+    folds: Sequence[int],
+    kinds: Sequence[str] = BOTH_KINDS,
+    settings: StudySettings = DEFAULTS,
+) -> dict[Trial, Model]:
+    """Fit each kind of model once per fold, without that fold. A kind's fits share one cache."""
+
+    def fit_per_fold(kind: str) -> list[Model]:
+        with _LEARNERS[kind](matrix, settings.seed) as learner:
+            learners = [learner.where(~is_held_out(fold)) for fold in folds]
+            return run_fits(matrix, [partial(each.fit, settings.of_model(kind)) for each in learners])
+
+    fitted = run_fits(matrix, [partial(fit_per_fold, kind) for kind in kinds])
+    return {
+        Trial(kind, fold): model
+        for kind, models in zip(kinds, fitted, strict=True)
+        for fold, model in zip(folds, models, strict=True)
+    }
 
 
 def fit_penalty_path(
     matrix: ModelMatrix, c_values: Sequence[float], settings: StudySettings = DEFAULTS
 ) -> list[tuple[LogisticModel, float]]:
     """A logistic model of the whole matrix for each ``c``, with the objective that it reaches."""
-    with _learner(LOGISTIC, matrix, settings) as learner:
+    with logistic_learner(matrix, settings.seed) as learner:
         fits = [partial(learner.minimise, replace(settings.logistic, c=c)) for c in c_values]
-        return run_fits(matrix.rows.sparkSession, matrix.n_rows, fits)
+        return run_fits(matrix, fits)
 
 
 def search_tree_depth(
@@ -64,31 +80,24 @@ def search_tree_depth(
     """
     matrix = prepare_matrix(frames, settings, folds=True)
     deepest = replace(settings, tree=replace(settings.tree, max_depth=max(depths)))
-    folds = range(1, settings.folds + 1)
-    grown = cross_validate(matrix, deepest, [TREE], folds).models
-    trees = {(str(d), fold): grown[TREE, fold].pruned(d) for d in depths for fold in folds}
-    leaves = {str(d): str(max(len(trees[str(d), fold].leaves) for fold in folds)) for d in depths}
+    grown = cross_validate(matrix, settings.fold_numbers, [TREE], deepest)
+
+    depth_of, most_leaves, trials = {f"depth {depth}": depth for depth in depths}, {}, {}
+    for name, depth in depth_of.items():
+        trees = {Trial(name, trial.fold): tree.pruned(depth) for trial, tree in grown.items()}
+        most_leaves[name] = max(len(tree.leaves) for tree in trees.values())
+        trials |= trees
+
     summary = cv_summary(
-        evaluate(Trials(trees).held_out_scores(matrix.rows), ["model", "fold"]),
+        evaluate(held_out_scores(matrix, trials), ["model", "fold"]),
         ["model"],
-        n_frames="sum(n_pos + n_neg)",
-        mean_auc="avg(auc)",
-        std_auc="stddev_pop(auc)",
-    ).selectExpr("*", "int(model) AS max_depth")
-    return sort_results(summary, "mean_auc", tie_break="max_depth").selectExpr(
-        "max_depth",
-        "n_frames",
-        "mean_auc",
-        "std_auc",
-        "mean_accuracy",
-        f"{case('model', leaves)} AS max_leaves",
-        "rank = 1 AS is_best",
+        max_depth=case("model", depth_of),
+        n_frames=F.sum(F.col("n_pos") + F.col("n_neg")),
+        mean_auc=F.avg("auc"),
+        std_auc=F.stddev_pop("auc"),
+        max_leaves=case("model", most_leaves),
+    )
+    is_best = (F.col("rank") == 1).alias("is_best")
+    return sort_results(summary, "mean_auc", tie_break="max_depth").select(
+        "max_depth", "n_frames", "mean_auc", "std_auc", "mean_accuracy", "max_leaves", is_best
     )
-
-
-def _learner(
-    kind: str, matrix: ModelMatrix, settings: StudySettings
-) -> AbstractContextManager[TreeLearner | LogisticLearner]:
-    if kind == TREE:
-        return tree_learner(matrix.rows, settings.features, settings.key, matrix.n_rows, settings.seed)
-    return logistic_learner(matrix.rows, matrix.preparation.scales)

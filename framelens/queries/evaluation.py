@@ -1,14 +1,14 @@
 """Queries that judge models by the scores they have written to the table ``score_log``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import named
 from framelens.models import validation
 from framelens.operators import metrics, roc
 from framelens.operators.binning import equal_width_bins, fit_bins
 from framelens.plans.features import select_features
-from framelens.plans.matrix import DEFAULTS
 from framelens.plans.profiles import DISTANCE_BINS
+from framelens.plans.settings import DEFAULTS
 from framelens.sources.tables import read_table
 from framelens.telemetry import FRAME_KEY, OUTCOMES
 
@@ -51,8 +51,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auc_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact AUC and accuracy per match, to find the matches where it does badly."""
-    scores = _scores(spark, data_dir).where("match_id IS NOT NULL")
-    return roc.evaluate(scores, ["model", "match_id"]).selectExpr(
+    scores = _scores(spark, data_dir).where(F.isnotnull("match_id"))
+    return roc.evaluate(scores, ["model", "match_id"]).select(
         "model", "match_id", "n_pos", "n_neg", "accuracy", "auc"
     )
 
@@ -76,20 +76,20 @@ def errors_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which distances from goal each model raises false alarms or misses goals."""
     distance = "dist_to_goal_a"
     frames = select_features(read_table(spark, data_dir, "frames"), [distance], FRAME_KEY)
-    binned = equal_width_bins(frames, fit_bins(frames, {distance: DISTANCE_BINS}), {"bin": distance})
+    bins = fit_bins(frames, {distance: DISTANCE_BINS})
+    binned = equal_width_bins(frames, bins, {"bin": distance})
     # Counting per frame first keeps a frame that is logged over and over from skewing the join.
     per_frame = metrics.confusion_counts(
-        _scores(spark, data_dir), ["frame_id", "model"], total_score="sum(score)"
+        _scores(spark, data_dir), ["frame_id", "model"], total_score=F.sum("score")
     )
+    n = F.sum(metrics.cell_total())
     return (
-        per_frame.join(binned.where("bin IS NOT NULL"), "frame_id")
+        per_frame.join(binned.where(F.isnotnull(distance)), "frame_id")
         .groupBy("model", "bin")
         .agg(
-            *named(
-                **{cell: f"sum({cell})" for cell in metrics.CELLS},
-                error=f"sum(fp + fn) / sum{metrics.ROW_COUNT}",
-                mean_score=f"sum(total_score) / sum{metrics.ROW_COUNT}",
-            )
+            *(F.sum(cell).alias(cell) for cell in metrics.CELLS),
+            ((F.sum("fp") + F.sum("fn")) / n).alias("error"),
+            (F.sum("total_score") / n).alias("mean_score"),
         )
     )
 
@@ -99,5 +99,5 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_accuracies(spark: SparkSession, data_dir: str) -> DataFrame:
-    held_out = _scores(spark, data_dir).where(f"fold BETWEEN 1 AND {DEFAULTS.folds}")
+    held_out = _scores(spark, data_dir).where(F.col("fold").between(1, DEFAULTS.folds))
     return metrics.fold_accuracies(held_out, _MODEL)

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from framelens.plans.ingest import EXPORT_LAYOUT
-from framelens.sources.csv_lines import check_lines, infer_schemas, rejected_lines
+from framelens.sources.csv_lines import check_lines, header_lines, infer_schemas, rejected_lines
 from framelens.sources.tables import read_table
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line that cannot become a frame, with the reason, so that exports can be repaired."""
-    return rejected_lines(check_lines(read_table(spark, data_dir, "csv_lines"), EXPORT_LAYOUT))
+    lines = read_table(spark, data_dir, "csv_lines")
+    return rejected_lines(check_lines(lines, header_lines(lines), EXPORT_LAYOUT))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

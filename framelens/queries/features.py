@@ -3,9 +3,8 @@
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import recode_labels
-from framelens.functions.sql import literal
 from framelens.operators import preparation
 from framelens.operators.classes import filter_class
 from framelens.operators.preparation import Preparation, assemble_features, fit_medians, fit_moments
@@ -13,6 +12,7 @@ from framelens.operators.summaries import approx_medians, summarize_columns
 from framelens.plans import features
 from framelens.plans.feature_table import FeatureTable
 from framelens.plans.features import DERIVED_FEATURES, FEATURES, labelled_features, select_features
+from framelens.plans.profiles import outcome_name
 from framelens.runtime import local_table, run_parallel
 from framelens.sources.results import FORMATS, ResultFolder
 from framelens.sources.tables import read_table
@@ -32,8 +32,9 @@ def player_ball_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's shape and each measurement's missing count, range and mean."""
     frames = read_table(spark, data_dir, "frames")
-    return summarize_columns(frames, MEASUREMENTS).selectExpr(
-        "column_name", "n_rows", f"{len(frames.columns)} AS n_cols", "* EXCEPT (column_name, n_rows)"
+    n_cols = F.lit(len(frames.columns)).alias("n_cols")
+    return summarize_columns(frames, MEASUREMENTS).select(
+        "column_name", "n_rows", n_cols, "n_missing", "min_value", "max_value", "mean"
     )
 
 
@@ -72,11 +73,11 @@ def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fed frame as a feature vector, filled and scaled with what the archive teaches."""
     learned = Preparation.fit(select_features(read_table(spark, data_dir, "frames")), FEATURES)
-    n_filled = " + ".join(f"int({name} IS NULL)" for name in FEATURES)
+    n_filled = sum(F.isnull(name).cast("int") for name in FEATURES)
     return (
         select_features(read_table(spark, data_dir, "frame_feed"), keep=FRAME_KEY)
         .distinct()
-        .selectExpr("*", f"{n_filled} AS n_filled")
+        .withColumn("n_filled", n_filled)
         .transform(learned.apply)
         .transform(assemble_features, FEATURES, "features")
         .select("frame_id", "features", "n_filled")
@@ -89,7 +90,7 @@ def outcome_class_extract(
     """Store the ball's state as one data set per outcome, and read back the scoring frames."""
     frames = read_table(spark, data_dir, "frames")
     ball = labelled_features(frames, [*BALL_POSITION, "ball_speed"], ["frame_id", "match_id"])
-    named = ball.selectExpr("* EXCEPT (label)", f"{recode_labels('label', OUTCOMES)} AS outcome")
+    named = ball.select("*", outcome_name()).drop("label")
     output = ResultFolder.at(spark, output_dir, "outcome-extract")
     stored = output.write("ball_state", named, partition_by=["outcome"])
     return filter_class(stored, "outcome", OUTCOMES[1])
@@ -104,11 +105,11 @@ def feature_table_export(
 
     def export(file_format: str) -> DataFrame:
         stored = output.write(f"features.{file_format}", table, file_format)
-        return summarize_columns(stored, list(DERIVED_FEATURES)).selectExpr(
-            f"{literal(file_format)} AS format", "column_name AS feature", "* EXCEPT (column_name)"
-        )
+        summary = summarize_columns(stored, list(DERIVED_FEATURES))
+        return summary.select(F.lit(file_format).alias("format"), "*")
 
-    return reduce(DataFrame.union, run_parallel(spark, [partial(export, f) for f in FORMATS]))
+    summaries = run_parallel(spark, [partial(export, file_format) for file_format in FORMATS])
+    return reduce(DataFrame.union, summaries).withColumnRenamed("column_name", "feature")
 
 
 def feature_table_upsert(

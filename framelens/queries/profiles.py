@@ -3,8 +3,8 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.sql import literal
 from framelens.operators import binning
 from framelens.plans import profiles
 from framelens.plans.features import select_features
@@ -33,10 +33,10 @@ def outcome_profile_report(
     output = ResultFolder.at(spark, output_dir, "profiles")
     stored = profiles.write_outcome_profiles(read_table(spark, data_dir, "frames"), output)
     controls = [
-        stored[name].selectExpr(
-            f"{literal(name)} AS result",
-            "count(*) AS n_rows",
-            f"coalesce(double(sum({column})), 0D) AS total",
+        stored[name].select(
+            F.lit(name).alias("result"),
+            F.count("*").alias("n_rows"),
+            F.coalesce(F.sum(column), F.lit(0.0)).alias("total"),
         )
         for name, column in CONTROL_COLUMNS.items()
     ]

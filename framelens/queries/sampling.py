@@ -1,16 +1,17 @@
 """Queries that sample, split, fold and weight the labelled frames."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.labels import is_binary, positive_pct
-from framelens.functions.sql import named
+from framelens.functions.labels import count_positives, is_binary, positive_pct
 from framelens.operators import classes, sampling
 from framelens.operators.binning import equal_width_bins, fit_bins
 from framelens.operators.sampling import Strata
 from framelens.plans import profiles
 from framelens.plans.features import labelled_features, select_features
-from framelens.plans.matrix import DEFAULTS
 from framelens.plans.profiles import DISTANCE_BINS, FIELD_POSITION
+from framelens.plans.settings import DEFAULTS
+from framelens.runtime import local_table
 from framelens.sources.results import ResultFolder
 from framelens.sources.tables import read_table
 from framelens.telemetry import FRAME_KEY, LABEL_A
@@ -75,20 +76,16 @@ def sampled_rate_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFra
     frames, distance = read_table(spark, data_dir, "frames"), "dist_to_goal_a"
     bins = fit_bins(select_features(frames, [distance]), {distance: DISTANCE_BINS})
     sample, size = _working_sample(labelled_features(frames, [distance], FRAME_KEY))
-    empty_bins = spark.range(DISTANCE_BINS, numPartitions=1).selectExpr("int(id)", "NULL")
+    placeholders = local_table(spark, [(i,) for i in range(DISTANCE_BINS)], "bin int")
     return (
-        equal_width_bins(sample, bins, {"bin": distance})
-        .select("bin", "label")
-        .where("bin IS NOT NULL")
-        .union(empty_bins)
+        equal_width_bins(sample.where(F.isnotnull(distance)), bins, {"bin": distance})
+        .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("bin")
         .agg(
-            *named(
-                n_sample=f"{size}L",
-                n="count(label)",
-                n_pos="count_if(label = 1)",
-                rate_pct=positive_pct("label"),
-            )
+            F.lit(size).cast("bigint").alias("n_sample"),
+            F.count("label").alias("n"),
+            count_positives().alias("n_pos"),
+            positive_pct().alias("rate_pct"),
         )
     )
 

@@ -10,8 +10,8 @@ from framelens.operators.ranking import sort_results
 from framelens.operators.reshape import name_series, stack_columns
 from framelens.operators.stumps import best_stumps
 from framelens.plans.features import FEATURES, labelled_features, select_features
-from framelens.plans.matrix import DEFAULTS
 from framelens.plans.profiles import DENSITY_POINTS
+from framelens.plans.settings import DEFAULTS
 from framelens.sources.tables import read_table
 from framelens.telemetry import LABEL_A
 

@@ -3,21 +3,22 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framelens.models.explain import describe_nodes
 from framelens.models.saved import node_table
 from framelens.models.scoring import score_with_each
-from framelens.models.validation import TEST_RUN
-from framelens.operators.metrics import ACCURACY, ROW_COUNT, confusion_counts
+from framelens.models.structures import LOGISTIC, TREE
+from framelens.models.validation import held_out_scores
+from framelens.operators.metrics import cell_accuracy, cell_total, confusion_counts
 from framelens.plans.features import FEATURES
 from framelens.plans.forecast import forecast_goals, train_team_models
-from framelens.plans.matrix import DEFAULTS, prepare_matrix, write_model_matrix
+from framelens.plans.matrix import prepare_matrix, write_model_matrix
+from framelens.plans.settings import DEFAULTS
 from framelens.plans.study import explain_tree, study_models
 from framelens.plans.training import (
-    BOTH_MODELS,
-    LOGISTIC,
-    TREE,
     cross_validate,
+    fit_models,
     fit_on_all,
     fit_penalty_path,
     search_tree_depth,
@@ -41,8 +42,8 @@ def model_matrix_prepare(
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the class-weighted Gini tree of the whole archive."""
     nodes = node_table(spark, fit_on_all(read_table(spark, data_dir, "frames"), TREE).models)
-    return describe_nodes(nodes, DEFAULTS.tree.max_depth).selectExpr(
-        "node", "feature", "threshold", "n_neg", "n_pos", "pos_share AS score"
+    return describe_nodes(nodes, DEFAULTS.tree.max_depth).select(
+        "node", "feature", "threshold", "n_neg", "n_pos", F.col("pos_share").alias("score")
     )
 
 
@@ -50,9 +51,11 @@ def top_feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The 15 features that matter most to the tree of the whole archive, stored with its nodes."""
-    tree = fit_on_all(read_table(spark, data_dir, "frames"), TREE).models[TREE]
+    fitted = fit_on_all(read_table(spark, data_dir, "frames"), TREE)
+    results = explain_tree(spark, fitted.models[TREE], FEATURES)
+    results["tree_nodes"] = node_table(spark, fitted.models)
     output = ResultFolder.at(spark, output_dir, "importances")
-    return output.write_results(explain_tree(spark, tree, FEATURES))["tree_top_features"]
+    return output.write_results(results)["tree_top_features"]
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,41 +88,41 @@ def tree_study(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Every frame's score under the tree of the train split; its evaluation is stored."""
     output = ResultFolder.at(spark, output_dir, "tree-study")
     study = study_models(read_table(spark, data_dir, "frames"), output, [TREE])
-    return study.scores().selectExpr("frame_id", "label", "split", "leaf", "score", "prediction")
+    return study.scores().select("frame_id", "label", "split", "leaf", "score", "prediction")
 
 
 def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every frame's score under the logistic model of the train split; its evaluation is stored."""
     output = ResultFolder.at(spark, output_dir, "logistic-study")
     study = study_models(read_table(spark, data_dir, "frames"), output, [LOGISTIC])
-    return study.scores().selectExpr("frame_id", "label", "split", "score", "prediction")
+    return study.scores().select("frame_id", "label", "split", "score", "prediction")
 
 
 def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' scores without the time left, and with nothing learned from test frames."""
     known_in_play = [name for name in FEATURES if name != "event_time"]
     settings = replace(DEFAULTS, features=known_in_play, fill_from_train=True)
-    matrix = prepare_matrix(read_table(spark, data_dir, "frames"), settings, split=True, scales=True)
-    trials = cross_validate(matrix, settings, BOTH_MODELS, [TEST_RUN])
-    models = {kind: trials.models[kind, TEST_RUN] for kind in BOTH_MODELS}
-    return score_with_each(matrix.rows, models).selectExpr(
-        "model", "frame_id", "label", "split", "score", "prediction"
-    )
+    frames = read_table(spark, data_dir, "frames")
+    matrix = prepare_matrix(frames, settings, split=True, scales=True)
+    train = replace(matrix, rows=matrix.rows.where(F.col("split") == "train"))
+    scores = score_with_each(matrix.rows, fit_models(train, settings=settings))
+    return scores.select("model", "frame_id", "label", "split", "score", "prediction")
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' held-out accuracy and recall on each of five shared stratified folds."""
     frames = read_table(spark, data_dir, "frames")
     matrix = prepare_matrix(frames, split=True, folds=True, scales=True)
-    trials = cross_validate(matrix, DEFAULTS, BOTH_MODELS, range(1, DEFAULTS.folds + 1))
-    return confusion_counts(trials.held_out_scores(matrix.rows), ["model", "fold"]).selectExpr(
+    scores = held_out_scores(matrix, cross_validate(matrix, DEFAULTS.fold_numbers))
+    n_test, n_test_pos = cell_total(), F.col("tp") + F.col("fn")
+    return confusion_counts(scores, ["model", "fold"]).select(
         "model",
         "fold",
-        f"{matrix.n_rows} - {ROW_COUNT} AS n_train",
-        f"{ROW_COUNT} AS n_test",
-        "tp + fn AS n_test_pos",
-        f"{ACCURACY} AS accuracy",
-        "try_divide(tp, tp + fn) AS recall",
+        (matrix.n_rows - n_test).alias("n_train"),
+        n_test.alias("n_test"),
+        n_test_pos.alias("n_test_pos"),
+        cell_accuracy().alias("accuracy"),
+        F.try_divide("tp", n_test_pos).alias("recall"),
     )
 
 

@@ -1,45 +1,81 @@
-"""Reading a folder of text files as numbered lines: ``file_name``, ``line_no`` and ``line``.
+"""Reading CSV files: as one typed table, or as numbered lines that can be judged one by one.
 
 A large file is read in blocks by many tasks. A line's number is its place in its block plus the
 line counts of the file's earlier blocks, so the lines themselves are not sorted or shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from framelens.functions.sql import UP_TO_THIS_ROW, named, over
+from framelens.functions.cells import inferred_type, is_null_marker
+from framelens.functions.columns import running
 from framelens.operators.lookup import Lookup
 from framelens.runtime import cached
 
 
+def csv_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read well-formed files that share one header, with types inferred from all their cells.
+
+    Spark's own inference would make text of a numeric column as soon as one cell says ``NA``.
+    """
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    by_place = text.toDF(*(f"cell{i}" for i in range(len(text.columns))))
+    cells = [F.trim(F.coalesce(name, F.lit(""))) for name in by_place.columns]
+    stacked = by_place.select(F.posexplode(F.array(*cells)).alias("place", "cell"))
+    types = dict(stacked.groupBy("place").agg(inferred_type(F.col("cell"))).collect())
+    typed = [
+        F.when(~is_null_marker(cell), cell).cast(types.get(place, "string"))
+        for place, cell in enumerate(cells)
+    ]
+    return by_place.select(*typed).toDF(*text.columns)
+
+
 def scan_blocks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The lines of every file in ``folder``, each with its ``file_name`` and ``block``."""
+    """Each ``line`` of every file in ``folder``, with its ``file_name`` and ``block``."""
     # Spark reports file names escaped as in a URL, where a plus sign stands for itself.
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return reader.text(folder).selectExpr(
-        f"{file_name} AS file_name", "_metadata.file_block_start AS block", "value AS line"
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return reader.text(folder).select(
+        file_name.alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
     )
 
 
+def first_lines(blocks: DataFrame) -> DataFrame:
+    """The ``file_name`` and first ``line`` of each file of ``scan_blocks``."""
+    first_blocks = _with_position(blocks.where(F.col("block") == 0))
+    return first_blocks.groupBy("file_name").agg(F.min_by("line", "position").alias("line"))
+
+
 @contextmanager
-def numbered_lines(blocks: DataFrame) -> Iterator[DataFrame]:
-    """Number the lines of ``scan_blocks`` from 1 in each file. Use them inside the block only.
+def numbered_lines(
+    blocks: DataFrame, parse: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """The lines of ``scan_blocks``, parsed once, with their ``line_no``; valid inside the block.
 
-    The cache fixes how files are cut into blocks, which otherwise depends on how many executors
+    ``parse`` may add columns and change ``line``, but must keep every row. Its result is cached,
+    which also fixes how files are cut into blocks; that otherwise depends on how many executors
     are alive. A lost part of the cache is read again with the same cuts and gets the same numbers.
     """
-    with cached(blocks.selectExpr("*", "monotonically_increasing_id() AS position")) as lines:
-        earlier_lines = f"sum(size) {over(['file_name'], 'block', UP_TO_THIS_ROW)} - size"
+    with cached(parse(_with_position(blocks))) as lines:
+        earlier_lines = F.sum("size").over(running(["file_name"], "block")) - F.col("size")
         shifts = (
             lines.groupBy("file_name", "block")
-            .agg(*named(size="count(*)", first_position="min(position)"))
-            .selectExpr("file_name", "block", f"{earlier_lines} + 1 - first_position AS shift")
+            .agg(F.count("*").alias("size"), F.min("position").alias("start"))
+            .select("file_name", "block", (earlier_lines + 1 - F.col("start")).alias("shift"))
         )
         yield (
             Lookup.of(shifts)
             .join(lines, ["file_name", "block"])
-            .selectExpr("file_name", "position + shift AS line_no", "line")
+            .withColumn("line_no", F.col("position") + F.col("shift"))
+            .drop("block", "position", "shift")
         )
+
+
+def _with_position(blocks: DataFrame) -> DataFrame:
+    """Add a ``position`` that rises by one from line to line within a block."""
+    return blocks.withColumn("position", F.monotonically_increasing_id())

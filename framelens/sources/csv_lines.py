@@ -1,4 +1,4 @@
-"""Validating and typing the numbered lines of CSV files whose headers differ.
+"""Validating and typing the lines of CSV files whose headers differ.
 
 Spark's CSV reader binds all files to one header, hides line numbers and takes ``12.5f`` or ``inf``
 for numbers, so it cannot say which line of which export is at fault. These functions work on a
@@ -9,18 +9,21 @@ cell spans lines.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
-from framelens.functions.sql import aliased, computed_once, constant, named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from framelens.functions.cells import (
+    inferred_type,
+    is_junk,
+    is_null_marker,
+    line_shape,
+    parse_numbers,
+    split_cells,
+)
+from framelens.functions.columns import array_literal
+from framelens.functions.labels import is_binary
 from framelens.operators.lookup import Lookup
-
-# The cells that stand for a missing value.
-NULL_MARKERS = ("", "NA", "NaN", "nan")
-
-# Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
-_CELL = r"""r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'"""
-_NUMBER = r"r'^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z'"
-_INTEGER = r"r'^[+-]?+[0-9]++\z'"
+from framelens.operators.projection import compute_once
 
 
 @dataclass(frozen=True)
@@ -35,143 +38,129 @@ class CsvLayout:
         """All required columns, in the order of the typed table."""
         return [*self.numbers, *self.labels]
 
+    def number(self, name: str) -> Column:
+        """The number in a required column, for the rows of ``check_lines``."""
+        return F.get("numbers", self.columns.index(name))
+
 
-def check_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Judge every line by its own file's header.
+def header_lines(lines: DataFrame) -> DataFrame:
+    """Line 1 of each file."""
+    return lines.where(F.col("line_no") == 1)
 
-    Returns ``file_name``, ``line_no`` and a ``status``: 'skipped' for headers and empty lines,
-    'accepted' with the ``numbers`` of the layout's columns, or 'rejected' with the ``line``, the
-    ``reason`` and the alphabetically first ``bad_column``.
+
+def check_lines(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Judge every line by its own file's line in ``headers``.
+
+    Adds the ``numbers`` of the layout's columns, the ``reason`` why a line is no valid row, and the
+    alphabetically first ``bad_column``. The text of a valid line is dropped.
     """
-    names = constant(layout.columns, "string")
-    not_a_number = f"array_min(filter({names}, (name, i) -> {_is_junk('numbers[i]')}))"
-    not_a_label = f"""array_min(filter({names},
-        (name, i) -> i >= {len(layout.numbers)} AND (numbers[i] IN (0, 1)) IS NOT TRUE))"""
-    numbers = f"transform(transform(places, p -> cells[p]), cell -> {_number('cell')})"
-    is_data = "line_no > 1 AND line != ''"
-    fault = f"""CASE
-        WHEN NOT ({is_data}) THEN NULL
-        WHEN absent IS NOT NULL THEN array('missing_column', absent)
-        WHEN numbers IS NULL THEN array('cell_count', NULL)
-        WHEN {not_a_number} IS NOT NULL THEN array('bad_number', {not_a_number})
-        WHEN {not_a_label} IS NOT NULL THEN array('bad_label', {not_a_label}) END"""
+    line, cells = F.col("line"), F.col("cells")
+    fits_header = F.isnull("absent") & (F.size(cells) == F.col("n_cols")) & (line != "")
+    required_cells = F.transform("places", lambda place: F.element_at(cells, place))
     return (
-        Lookup.of(_bound_headers(lines, names))
+        Lookup.of(_bound_headers(headers, layout))
         .join(lines, ["file_name"])
-        .selectExpr("*", computed_once(_cells("line"), "cells"))
-        .selectExpr(
-            "* EXCEPT (cells, places)",
-            computed_once(f"if(absent IS NULL AND size(cells) = n_cols, {numbers}, NULL)", "numbers"),
-        )
-        .selectExpr("*", computed_once(fault, "fault"))
-        .selectExpr(
-            "file_name",
-            "line_no",
-            f"if(fault IS NULL, if({is_data}, 'accepted', 'skipped'), 'rejected') AS status",
-            "numbers",
-            "fault[0] AS reason",
-            "fault[1] AS bad_column",
-            "if(fault IS NULL, NULL, line) AS line",
-        )
+        .transform(compute_once, "cells", split_cells(line))
+        .transform(compute_once, "cells", F.when(fits_header, required_cells))
+        .transform(compute_once, "numbers", parse_numbers(cells))
+        .transform(compute_once, "fault", _first_fault(layout))
+        .withColumn("line", F.when(F.isnotnull("fault"), line))
+        .select(*lines.columns, "numbers", "fault.*")
     )
 
 
+def is_accepted() -> Column:
+    """Whether a line of ``check_lines`` is a valid row."""
+    return F.isnull("reason")
+
+
+def is_rejected() -> Column:
+    """Whether a line of ``check_lines`` should be a row but is not; a header or a blank is not."""
+    return F.isnotnull("reason") & _is_data_line()
+
+
 def accepted_rows(checked: DataFrame, layout: CsvLayout) -> DataFrame:
     """The accepted lines of ``check_lines`` as a typed table, keyed by file and line number."""
-    return checked.where("status = 'accepted'").selectExpr(
-        "file_name", "line_no", *aliased(typed_columns(layout))
+    return checked.where(is_accepted()).select(
+        "file_name",
+        "line_no",
+        *(layout.number(name).alias(name) for name in layout.numbers),
+        *(layout.number(name).cast("int").alias(name) for name in layout.labels),
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rejected lines of ``check_lines``, unchanged, with what is wrong with each."""
-    return checked.where("status = 'rejected'").selectExpr(
-        "file_name", "line_no", "reason", "bad_column", "line"
-    )
-
-
-def typed_columns(layout: CsvLayout) -> dict[str, str]:
-    """An expression on an accepted line of ``check_lines`` for each column of the layout."""
-    return {
-        name: f"int(numbers[{i}])" if name in layout.labels else f"numbers[{i}]"
-        for i, name in enumerate(layout.columns)
-    }
+    rejected = checked.where(is_rejected())
+    return rejected.select("file_name", "line_no", "reason", "bad_column", "line")
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """The type and missing count of every column of every file, judged on all its data lines.
 
-    A data line is a non-empty line after the header that has as many cells. A column is 'bigint'
-    if all its cells are 64-bit integers, 'double' if they are numbers or missing, else 'string'.
+    A data line is a non-empty line after the header that has as many cells. Lines that differ only
+    in their digits are counted together first, so far fewer of them need to be taken apart.
     """
-    headers = _headers(lines)
+    line, cell, n_lines = F.col("line"), F.col("cell"), F.col("n_lines")
+    headers = header_lines(lines).select("file_name", split_cells(line).alias("names"))
+    n_cols = F.size("names").alias("n_cols")
+    shapes = (
+        lines.where(_is_data_line())
+        .groupBy("file_name", line_shape(line).alias("line"))
+        .agg(F.count("*").alias("n_lines"))
+    )
     evidence = (
-        Lookup.of(headers.selectExpr("file_name", "size(cells) AS n_cols"))
-        .join(lines.where("line_no > 1 AND line != ''"), ["file_name"])
-        .selectExpr("file_name", "n_cols", computed_once(_cells("line"), "cells"))
-        .where("size(cells) = n_cols")
-        .selectExpr("file_name", "posexplode(cells) AS (place, cell)")
+        Lookup.of(headers.select("file_name", n_cols))
+        .join(compute_once(shapes, "cells", split_cells(line)), ["file_name"])
+        .where(F.size("cells") == F.col("n_cols"))
+        .select("file_name", n_lines, F.posexplode("cells").alias("place", "cell"))
         .groupBy("file_name", "place")
         .agg(
-            *named(
-                n_rows="count(*)",
-                n_missing=f"count_if({_is_null('cell')})",
-                n_junk=f"count_if({_is_junk(_number('cell'))})",
-                n_integers=f"count(if(cell RLIKE {_INTEGER}, try_cast(cell AS bigint), NULL))",
-            )
+            inferred_type(cell).alias("inferred_type"),
+            F.sum(n_lines).alias("n_rows"),
+            F.sum(F.when(is_null_marker(cell), n_lines)).alias("n_missing"),
         )
     )
-    columns = headers.selectExpr(
-        "file_name", "size(cells) AS n_cols", "posexplode(cells) AS (place, column_name)"
-    )
-    return columns.join(evidence, ["file_name", "place"], "left").selectExpr(
-        "file_name",
-        "place + 1 AS column_no",
-        "column_name",
-        """CASE WHEN n_integers = n_rows THEN 'bigint' WHEN n_junk = 0 THEN 'double'
-                ELSE 'string' END AS inferred_type""",
-        "n_cols",
-        "coalesce(n_rows, 0) AS n_rows",
-        "coalesce(n_missing, 0) AS n_missing",
-    )
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where("line_no = 1").selectExpr("file_name", computed_once(_cells("line"), "cells"))
-
-
-def _bound_headers(lines: DataFrame, names: str) -> DataFrame:
-    """Per file: ``n_cols``, the ``places`` of the required ``names`` and the first ``absent`` one."""
     return (
-        _headers(lines)
-        .selectExpr("file_name", computed_once("transform(cells, cell -> lower(cell))", "header"))
-        .selectExpr(
-            "file_name",
-            "size(header) AS n_cols",
-            f"transform({names}, name -> int(array_position(header, name)) - 1) AS places",
-            f"array_min(array_except({names}, header)) AS absent",
+        headers.select("file_name", n_cols, F.posexplode("names").alias("place", "column_name"))
+        .join(evidence, ["file_name", "place"], "left")
+        .fillna({"inferred_type": "string", "n_rows": 0, "n_missing": 0})
+        .withColumn("column_no", F.col("place") + 1)
+        .select(
+            "file_name", "column_no", "column_name", "inferred_type", "n_cols", "n_rows", "n_missing"
         )
     )
 
 
-def _cells(line: str) -> str:
-    """The cells of a line without surrounding spaces and quotes. Most lines have neither."""
-    padded = f"regexp_extract_all(concat({line}, ','), {_CELL})"
-    unquoted = """trim(replace(substr(cell, 2, length(cell) - 2), '""', '"'))"""
-    bare = f"""if(startswith(cell, '"') AND endswith(substr(cell, 2), '"'), {unquoted}, cell)"""
-    careful = f"transform(transform({padded}, cell -> trim(cell)), cell -> {bare})"
-    return f"""if(contains({line}, '"') OR contains({line}, ' '), {careful}, split({line}, ','))"""
-
+def _is_data_line() -> Column:
+    return (F.col("line_no") > 1) & (F.col("line") != "")
 
-def _is_null(cell: str) -> str:
-    return f"array_contains({constant(NULL_MARKERS, 'string')}, {cell})"
 
+def _bound_headers(headers: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Per file: ``n_cols``, the ``places`` of the required columns and the first ``absent`` one."""
+    required = array_literal(layout.columns, "string")
+    places = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
+    return compute_once(headers, "names", split_cells(F.lower("line"))).select(
+        "file_name",
+        F.size("names").alias("n_cols"),
+        places.alias("places"),
+        F.array_min(F.array_except(required, "names")).alias("absent"),
+    )
 
-def _number(cell: str) -> str:
-    """A cell's number: null if it is missing, and NaN or infinite if it is junk or out of range."""
-    other = f"if({_is_null(cell)}, NULL, double('NaN'))"
-    return f"if({cell} RLIKE {_NUMBER}, double({cell}), {other})"
 
+def _first_fault(layout: CsvLayout) -> Column:
+    def fault(reason: str, column: Column) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), column.alias("bad_column"))
 
-def _is_junk(number: str) -> str:
-    return f"abs({number}) >= double('inf')"
+    numbers, names = F.col("numbers"), array_literal(layout.columns, "string")
+    has_junk = is_junk(F.array_max(numbers)) | is_junk(F.array_min(numbers))
+    junk_column = F.array_min(F.filter(names, lambda _, place: is_junk(numbers[place])))
+    first = (
+        F.when(F.isnotnull("absent"), fault("missing_column", F.col("absent")))
+        .when(numbers.isNull(), fault("cell_count", F.lit(None)))
+        .when(has_junk, fault("bad_number", junk_column))
+    )
+    for name in sorted(layout.labels):
+        label = layout.number(name)
+        first = first.when(label.isNull() | ~is_binary(label), fault("bad_label", F.lit(name)))
+    return first

@@ -4,10 +4,10 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framelens.functions.sql import quote
 from framelens.runtime import run_parallel, work_folder
 
 _VALID_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
@@ -33,7 +33,7 @@ class ResultFolder:
     path: str
 
     @classmethod
-    def at(cls, spark: SparkSession, path: str | None, purpose: str) -> "ResultFolder":
+    def at(cls, spark: SparkSession, path: str | None, purpose: str) -> Self:
         """The folder at ``path`` or, without one, a new folder in the shared work area."""
         return cls(spark, path or work_folder(spark, purpose))
 
@@ -60,7 +60,7 @@ class ResultFolder:
         writer = df.write.option("partitionOverwriteMode", "static")
         writer.save(path, file_format, "overwrite", list(partition_by) or None, **writing)
         stored = self.spark.read.load(path, file_format, df.schema, **reading)
-        return stored.selectExpr(*map(quote, df.columns)) if partition_by else stored
+        return stored.select(*df.columns) if partition_by else stored
 
     def write_results(
         self, results: Mapping[str, DataFrame | Callable[[], DataFrame]]

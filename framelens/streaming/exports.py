@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from framelens.plans.ingest import parsed_exports
+from framelens.plans.ingest import LEDGER_SCHEMA, parsed_exports
 from framelens.runtime import run_parallel
 from framelens.sources.csv_files import scan_blocks
 from framelens.sources.merge_table import MergeTable
@@ -13,8 +13,6 @@ from framelens.sources.results import ResultFolder
 from framelens.sources.tables import MAX_BYTES_PER_BATCH, file_stream
 from framelens.streaming.job import StreamJob
 
-_LEDGER_SCHEMA = "file_name string, n_accepted bigint, n_rejected bigint, n_pos_a bigint, n_pos_b bigint"
-
 
 class ExportLoader(StreamJob):
     """Appends each new file's lines to ``frames`` or ``quarantine``; the result is the ledger.
@@ -32,7 +30,7 @@ class ExportLoader(StreamJob):
         super().__init__(output)
         self._blocks = scan_blocks(file_stream(self.spark, max_bytes_per_batch), input_folder)
         self._ledger = MergeTable(
-            self.spark, output.path_of("ledger"), _LEDGER_SCHEMA, merge=lambda entries: entries
+            self.spark, output.path_of("ledger"), LEDGER_SCHEMA, merge=lambda entries: entries
         )
 
     def writer(self) -> DataStreamWriter:
@@ -46,8 +44,6 @@ class ExportLoader(StreamJob):
             rows.write.parquet(f"{self.output.path_of(name)}/batch={batch_id}", mode="overwrite")
 
         with parsed_exports(blocks) as tables:
-            run_parallel(
-                blocks.sparkSession,
-                [partial(append, "frames", tables.frames), partial(append, "quarantine", tables.quarantine)],
-            )
+            lines = {"frames": tables.frames, "quarantine": tables.quarantine}
+            run_parallel(blocks.sparkSession, [partial(append, *table) for table in lines.items()])
             self._ledger.upsert_batch(tables.ledger, batch_id)

@@ -6,10 +6,13 @@ from framelens.sources.tables import stream_table
 from framelens.streaming.task_functions import drop_nearby_copies
 from framelens.telemetry import LABEL_A, LABEL_B, MEASUREMENTS
 
-FRAME_FEED_SCHEMA = "frame_id bigint, match_id bigint, recorded_at timestamp, sent_at timestamp, " + (
-    ", ".join(f"{name} double" for name in MEASUREMENTS)
+FRAME_FEED_SCHEMA = (
+    "frame_id bigint, match_id bigint, recorded_at timestamp, sent_at timestamp, "
+    + ", ".join(f"{name} double" for name in MEASUREMENTS)
+)
+OUTCOME_FEED_SCHEMA = (
+    f"frame_id bigint, revision int, sent_at timestamp, {LABEL_A} int, {LABEL_B} int"
 )
-OUTCOME_FEED_SCHEMA = f"frame_id bigint, revision int, sent_at timestamp, {LABEL_A} int, {LABEL_B} int"
 
 
 def frame_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Jobs on the stream of new frames: features, goal scores and a view of each running match."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from framelens.functions.sql import named
 from framelens.models.saved import ModelSet
 from framelens.plans.features import engineer_features, select_features
 from framelens.sources.merge_table import MergeTable
@@ -13,11 +13,11 @@ from framelens.streaming.job import StreamJob
 
 # Each figure of a match minute, as (aggregate function, feature).
 MINUTE_FIGURES = {
-    "mean_ball_speed": ("avg", "ball_speed"),
-    "mean_boost_a": ("avg", "team_a_avg_boost"),
-    "mean_boost_b": ("avg", "team_b_avg_boost"),
-    "min_dist_to_goal_a": ("min", "dist_to_goal_a"),
-    "min_dist_to_goal_b": ("min", "dist_to_goal_b"),
+    "mean_ball_speed": (F.avg, "ball_speed"),
+    "mean_boost_a": (F.avg, "team_a_avg_boost"),
+    "mean_boost_b": (F.avg, "team_b_avg_boost"),
+    "min_dist_to_goal_a": (F.min, "dist_to_goal_a"),
+    "min_dist_to_goal_b": (F.min, "dist_to_goal_b"),
 }
 
 
@@ -45,7 +45,7 @@ def frame_features(frames: DataFrame, output: ResultFolder) -> StreamJob:
 def goal_scores(frames: DataFrame, models: ModelSet, output: ResultFolder) -> StreamJob:
     """Store each arriving frame's score and prediction under every model."""
     features = first_deliveries(select_features(frames, keep=["frame_id", "match_id"]))
-    scores = models.score(features).selectExpr(
+    scores = models.score(features).select(
         "model", "kind", "frame_id", "match_id", "score", "prediction"
     )
     return AppendJob(scores, output, "goal_scores")
@@ -56,17 +56,18 @@ class MatchMinutes(StreamJob):
 
     def __init__(self, frames: DataFrame, output: ResultFolder):
         super().__init__(output)
-        minute = "timestamp_seconds(floor(unix_seconds(recorded_at) / 60) * 60) AS minute_start"
         features = select_features(
-            frames.where("match_id IS NOT NULL AND recorded_at IS NOT NULL"),
+            frames.where(F.isnotnull("match_id") & F.isnotnull("recorded_at")),
             [feature for _, feature in MINUTE_FIGURES.values()],
-            keep=["frame_id", "match_id", minute],
+            keep=["frame_id", "match_id", "recorded_at"],
         )
-        figures = {name: f"{how}({feature})" for name, (how, feature) in MINUTE_FIGURES.items()}
+        figures = [how(feature).alias(name) for name, (how, feature) in MINUTE_FIGURES.items()]
+        minute_start = F.col("window.start").alias("minute_start")
         self._minutes = (
             first_deliveries(features)
-            .groupBy("match_id", "minute_start")
-            .agg(*named(n_frames="count(*)", **figures))
+            .groupBy("match_id", F.window("recorded_at", "1 minute"))
+            .agg(F.count("*").alias("n_frames"), *figures)
+            .select("match_id", minute_start, "n_frames", *MINUTE_FIGURES)
         )
         self._table = MergeTable(
             self.spark, output.path_of("match_minutes"), self._minutes.schema, _fullest_minutes
@@ -81,5 +82,7 @@ class MatchMinutes(StreamJob):
 
 def _fullest_minutes(versions: DataFrame) -> DataFrame:
     """A minute only ever gains frames, so its latest version is the one with the most."""
-    figures = {name: f"max_by({name}, n_frames)" for name in MINUTE_FIGURES}
-    return versions.groupBy("match_id", "minute_start").agg(*named(n_frames="max(n_frames)", **figures))
+    return versions.groupBy("match_id", "minute_start").agg(
+        F.max("n_frames").alias("n_frames"),
+        *(F.max_by(name, "n_frames").alias(name) for name in MINUTE_FIGURES),
+    )

@@ -14,6 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState
 
 FACT_COLUMNS = ["frame_id", "topic", "revision", "value"]
+COUNT_KEYS = ["topic", "value", "label"]
 LABEL_TOPIC = 0
 
 # Stands for a null or absent value; it lies outside the range of the 32-bit values.
@@ -42,7 +43,7 @@ def revise_counts(
         after = _current(pd.concat([after, batch[FACT_COLUMNS]]))
     state.update((after.to_numpy(np.int64).tobytes(),))
     changes = pd.concat([_with_label(after).assign(n=1), _with_label(before).assign(n=-1)])
-    net = changes.groupby(["topic", "value", "label"], as_index=False)["n"].sum()
+    net = changes.groupby(COUNT_KEYS, as_index=False)["n"].sum()
     yield net[net["n"] != 0]
 
 

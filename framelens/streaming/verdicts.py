@@ -6,11 +6,11 @@ the counts are stored. A batch costs as much as the frames that it touches.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from framelens.functions.labels import is_binary
-from framelens.functions.sql import named
 from framelens.models.saved import ModelSet
 from framelens.models.scoring import name_models
 from framelens.operators.classes import class_shares
@@ -22,6 +22,7 @@ from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import ResultFolder
 from framelens.streaming.job import StreamJob
 from framelens.streaming.task_functions import (
+    COUNT_KEYS,
     LABEL_TOPIC,
     UNKNOWN,
     drop_nearby_revisions,
@@ -29,8 +30,9 @@ from framelens.streaming.task_functions import (
 )
 from framelens.telemetry import LABEL_A, LABELS
 
-# Frames with adjacent ids share a state entry, so that Python is called per block, not per frame.
-FRAMES_PER_BLOCK = 1_024
+# Frames whose ids differ only in so many low bits share a state entry, so that Python is called
+# per block of frames, not per frame.
+BLOCK_BITS = 10
 
 _COUNTS_SCHEMA = "topic bigint, value bigint, label bigint, n bigint"
 
@@ -44,18 +46,18 @@ class FactCounts(StreamJob):
 
     def __init__(self, facts: DataFrame, output: ResultFolder):
         super().__init__(output)
-        self._facts = facts.selectExpr(
+        self._facts = facts.select(
             "frame_id",
-            "bigint(topic) AS topic",
-            "bigint(revision) AS revision",
-            f"coalesce(value, {UNKNOWN}L) AS value",
+            F.col("topic").cast("bigint"),
+            F.col("revision").cast("bigint"),
+            F.coalesce("value", F.lit(UNKNOWN)).alias("value"),
         )
         self._table = MergeTable(self.spark, output.path_of("counts"), _COUNTS_SCHEMA, _total)
 
     def writer(self) -> DataStreamWriter:
         changes = (
             self._facts.mapInPandas(drop_nearby_revisions, self._facts.schema)
-            .selectExpr("*", f"frame_id DIV {FRAMES_PER_BLOCK} AS block")
+            .withColumn("block", F.shiftright("frame_id", BLOCK_BITS))
             .groupBy("block")
             .applyInPandasWithState(
                 revise_counts, _COUNTS_SCHEMA, "facts binary", "append", GroupStateTimeout.NoTimeout
@@ -66,24 +68,20 @@ class FactCounts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        return self._table.read().selectExpr(
-            "int(topic) AS topic",
-            f"int(nullif(value, {UNKNOWN})) AS value",
-            f"int(nullif(label, {UNKNOWN})) AS label",
-            "n",
-        )
+        keys = {key: F.nullif(key, F.lit(UNKNOWN)).cast("int") for key in COUNT_KEYS}
+        return self._table.read().withColumns(keys)
 
 
 class ClassDistribution(FactCounts):
     """Both teams' class balance over the current verdicts."""
 
     def __init__(self, verdicts: DataFrame, output: ResultFolder):
-        facts = stack_columns(verdicts, list(LABELS.values()), keep=["frame_id", "revision"])
+        facts = stack_columns(verdicts, LABELS.values(), keep=["frame_id", "revision"])
         super().__init__(facts.withColumnRenamed("series", "topic"), output)
 
     def result(self) -> DataFrame:
-        counts = super().result().groupBy(*named(series="topic"), "value").agg(*named(n="sum(n)"))
-        return class_shares(counts, list(LABELS))
+        per_class = super().result().groupBy(F.col("topic").alias("series"), "value")
+        return class_shares(per_class.agg(F.sum("n").alias("n")), LABELS)
 
 
 class ConfusionMatrices(FactCounts):
@@ -94,14 +92,14 @@ class ConfusionMatrices(FactCounts):
     def __init__(
         self, frames: DataFrame, verdicts: DataFrame, models: ModelSet, output: ResultFolder
     ):
-        labels = verdicts.selectExpr(
-            "frame_id", f"{LABEL_TOPIC} AS topic", "revision", f"{LABEL_A} AS value"
+        labels = verdicts.select(
+            "frame_id", F.lit(LABEL_TOPIC).alias("topic"), "revision", F.col(LABEL_A).alias("value")
         )
-        predictions = models.score(select_features(frames, keep=["frame_id"])).selectExpr(
+        predictions = models.score(select_features(frames, keep=["frame_id"])).select(
             "frame_id",
-            f"{self.FIRST_MODEL_TOPIC} + model_no AS topic",
-            "0 AS revision",
-            "prediction AS value",
+            (self.FIRST_MODEL_TOPIC + F.col("model_no")).alias("topic"),
+            F.lit(0).alias("revision"),
+            F.col("prediction").alias("value"),
         )
         super().__init__(labels.unionByName(predictions), output)
         self._models = models.models
@@ -110,8 +108,8 @@ class ConfusionMatrices(FactCounts):
         counted = (
             super()
             .result()
-            .where(f"topic != {LABEL_TOPIC} AND {is_binary('label')}")
-            .selectExpr(f"topic - {self.FIRST_MODEL_TOPIC}", "label", "value", "n")
+            .where((F.col("topic") != LABEL_TOPIC) & is_binary("label"))
+            .select(F.col("topic") - self.FIRST_MODEL_TOPIC, "label", "value", "n")
         )
         empty_cells = local_table(
             self.spark,
@@ -119,9 +117,9 @@ class ConfusionMatrices(FactCounts):
             "model_no int, label int, prediction int, n bigint",
         )
         cells = empty_cells.union(counted).groupBy("model_no", "label", "prediction")
-        matrices = name_models(cells.agg(*named(n="sum(n)")), self._models)
-        return matrices.selectExpr("model", "label", "prediction", "n")
+        matrices = name_models(cells.agg(F.sum("n").alias("n")), self._models)
+        return matrices.select("model", "label", "prediction", "n")
 
 
 def _total(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("topic", "value", "label").agg(*named(n="sum(n)")).where("n != 0")
+    return changes.groupBy(*COUNT_KEYS).agg(F.sum("n").alias("n")).where(F.col("n") != 0)

@@ -9,6 +9,7 @@ FRAME_KEY = ("frame_id",)
 # Whether each team scores within ten seconds of the frame, and the names of the two outcomes.
 LABEL_A = "team_a_scoring_within_10sec"
 LABEL_B = "team_b_scoring_within_10sec"
+BOTH_LABELS = (LABEL_A, LABEL_B)
 LABELS = {"A": LABEL_A, "B": LABEL_B}
 OUTCOMES = {0: "No Score", 1: "Score"}
 

@@ -34,8 +34,8 @@ def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path):
     with session_settings(spark, SMALL_BLOCKS):
         blocks = scan_blocks(spark.read, str(tmp_path))
         assert blocks.select("block").distinct().count() > 3
-        with numbered_lines(blocks) as numbered:
-            assert rows(numbered) == sorted(expected)
+        with numbered_lines(blocks, parse=lambda lines: lines) as numbered:
+            assert rows(numbered.select("file_name", "line_no", "line")) == sorted(expected)
 
 
 def test_ingest_sorts_every_line_once_also_when_run_again(spark, odd_dir, output, tmp_path):

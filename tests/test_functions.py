@@ -1,60 +1,102 @@
-"""Row-level expressions on small cases with known answers."""
+"""Column functions on small cases with known answers. All CSV text is made up for the tests."""
 
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from framelens.functions import cells
+from framelens.functions.columns import array_literal, case
 from framelens.functions.geometry import distance_to_point, nearest_distance, vector_norm
-from framelens.functions.labels import recode_labels
+from framelens.functions.labels import predicted_label, recode_labels
 from framelens.functions.missing import finite, is_finite, row_mean
-from framelens.functions.sql import constant, literal, quote
-from framelens.operators.projection import project_wide
 from framelens.telemetry import OUTCOMES
 from tests.odd_tables import AWKWARD_NAME
 from tests.support import rows, table
 
-NULL, NAN, INF = "double(NULL)", "double('NaN')", "double('-inf')"
 
+@pytest.fixture
+def value_of(spark):
+    return lambda column: spark.range(1, numPartitions=1).select(column).first()[0]
 
-@pytest.mark.parametrize(
-    ("expression", "expected"),
-    [
-        (vector_norm(["3", "4", "12"]), 13.0),
-        (vector_norm(["3", INF, "12"]), None),
-        (distance_to_point(["0", "0", "0"], (0, -102.5, 0)), 102.5),
-        (nearest_distance(["0", "0"], [["3", "4"], [NULL, "0"], ["0", "2"]]), 2.0),
-        (nearest_distance(["0", "0"], [["3", "4"]]), 5.0),
-        (nearest_distance([NAN, "0"], [["3", "4"], ["0", "2"]]), None),
-        (row_mean(["10", NAN, "20"]), 15.0),
-        (row_mean([NULL, NAN, INF]), None),
-        (recode_labels("1", OUTCOMES), "Score"),
-        (recode_labels("2", OUTCOMES), None),
-    ],
-)
-def test_known_answers(spark, expression, expected):
-    assert spark.sql(f"SELECT {expression}").first()[0] == expected
+
+def numbers(*values):
+    return [F.lit(value).cast("double") for value in values]
+
+
+def test_lengths_and_distances(value_of):
+    assert value_of(vector_norm(numbers(3, 4, 12))) == 13.0
+    assert value_of(distance_to_point(numbers(0, 0, 0), (0, -102.5, 0))) == 102.5
+
+
+@pytest.mark.parametrize("missing", [None, math.nan, -math.inf])
+def test_a_missing_coordinate_makes_a_length_null(value_of, missing):
+    assert value_of(vector_norm(numbers(3, missing, 12))) is None
+
+
+def test_the_nearest_distance_skips_missing_points(value_of):
+    others = [numbers(3, 4), numbers(None, 0), numbers(0, 2)]
+    assert value_of(nearest_distance(numbers(0, 0), others)) == 2.0
+    assert value_of(nearest_distance(numbers(0, 0), others[:1])) == 5.0
+    assert value_of(nearest_distance(numbers(math.nan, 0), others)) is None
+
+
+def test_a_row_mean_skips_missing_values(value_of):
+    assert value_of(row_mean(numbers(10, math.nan, 20))) == 15.0
+    assert value_of(row_mean(numbers(None, math.nan, -math.inf))) is None
 
 
 def test_null_nan_and_infinity_are_all_missing(spark):
     df = table(spark, x=[1.5, None, math.nan, math.inf, -math.inf])
-    assert rows(df.selectExpr(finite("x"))) == [(1.5,), *[(None,)] * 4]
+    assert rows(df.select(finite("x"))) == [(1.5,), *[(None,)] * 4]
     assert rows(df.where(is_finite("x"))) == [(1.5,)]
 
 
-@pytest.mark.parametrize("value", [0.1 + 0.2, -5e-324, 1e308, math.inf, -(2**63), "", AWKWARD_NAME])
-def test_literals_come_back_unchanged(spark, value):
-    kind = {float: "double", int: "bigint", str: "string"}[type(value)]
-    result = spark.sql(f"SELECT {literal(value)}, {constant([value, None], kind)}").first()
-    assert tuple(result) == (value, [value, None])
+def test_only_known_labels_have_a_name(value_of):
+    names = [value_of(recode_labels(F.lit(label), OUTCOMES)) for label in (0, 1, 2)]
+    assert names == ["No Score", "Score", None]
+    assert value_of(case(F.lit(0), {})) is None
+
+
+def test_an_even_chance_predicts_no_goal(value_of):
+    assert [value_of(predicted_label(score)) for score in numbers(0.5, 0.500001)] == [0, 1]
+
+
+@pytest.mark.parametrize(
+    ("element_type", "values"),
+    [
+        ("double", [0.1 + 0.2, -5e-324, 1e308, math.inf, None]),
+        ("bigint", [-(2**63), 2**63 - 1]),
+        ("string", ["", AWKWARD_NAME]),
+        ("array<int>", [[1], [], None]),
+        ("int", []),
+    ],
+)
+def test_array_literals_come_back_unchanged(value_of, element_type, values):
+    assert value_of(array_literal(values, element_type)) == values
+
+
+@pytest.mark.parametrize(
+    ("line", "expected"),
+    [
+        ("1,,x,", ["1", "", "x", ""]),
+        (' 1 , " a,""b"" " ,""', ["1", 'a,"b"', ""]),
+        ('1,"cut, off', ["1", '"cut', "off"]),
+        ('"', ['"']),
+    ],
+)
+def test_lines_are_split_into_bare_cells(value_of, line, expected):
+    assert value_of(cells.split_cells(F.lit(line))) == expected
 
 
-def test_any_column_name_can_be_quoted(spark):
-    name = "a.b `c`"
-    assert rows(table(spark, **{name: [1]}).selectExpr(quote(name))) == [(1,)]
+@pytest.mark.parametrize("junk", ["12.5f", "0x1A", "inf", "1e", ".", "1,2", "NAN", "٣", "1e999"])
+def test_junk_is_found_among_sound_cells(value_of, junk):
+    sound = {"-.5": -0.5, "+1E2": 100.0, "5.": 5.0, "": None, "NA": None, "NaN": None}
+    assert value_of(cells.parse_numbers(F.lit(list(sound)))) == list(sound.values())
+    *others, last = value_of(cells.parse_numbers(F.lit([*sound, junk])))
+    assert others == list(sound.values()) and not math.isfinite(last)
 
 
-def test_a_wide_projection_sees_only_the_input_columns(spark):
-    expressions = {"x": "x + 1"} | {f"y{i}": f"x * {i}" + " + 0" * 40 for i in range(40)}
-    result = project_wide(table(spark, key=[7], x=[2]), ["key"], expressions)
-    assert result.columns == ["key", *expressions]
-    assert rows(result) == [(7, 3, *range(0, 80, 2))]
+def test_a_line_shape_changes_only_what_cannot_change_a_type(value_of):
+    kept = "9223372036854775808,1e999,12.5f, 7,NA,x1,1.2.3"
+    assert value_of(cells.line_shape(F.lit(f"-12.75,42,{kept},3.5"))) == f"0.,0,{kept},0."

@@ -10,6 +10,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 
 from framelens.models.explain import feature_importance
 from framelens.models.logistic import LogisticSettings, logistic_learner
+from framelens.models.matrix import ModelMatrix
 from framelens.models.saved import ModelSet, node_table
 from framelens.models.scoring import score_with_each
 from framelens.models.structures import ClassCounts, LogisticModel, Split, Tree
@@ -21,14 +22,18 @@ from tests.support import rows, table, to_pandas
 STUMP = Tree({1: Split("x", 1.0)}, {1: ClassCounts(90, 10), 2: ClassCounts(81, 1), 3: ClassCounts(9, 9)})
 
 
-def fit_tree(df) -> Tree:
+def matrix_of(df, features) -> ModelMatrix:
     keyed = df.selectExpr("*", "monotonically_increasing_id() AS key")
-    with tree_learner(keyed, ["x"], ["key"], n_rows=300, seed=1) as learner:
+    return ModelMatrix(keyed, ["key"], df.count(), Preparation.fit(df, features))
+
+
+def fit_tree(df) -> Tree:
+    with tree_learner(matrix_of(df, ["x"]), seed=1) as learner:
         return learner.fit(TreeSettings())
 
 
 def fit_logistic(df, features) -> LogisticModel:
-    with logistic_learner(df, Preparation.fit(df, features).scales) as learner:
+    with logistic_learner(matrix_of(df, features), seed=1) as learner:
         return learner.fit(LogisticSettings())
 
 

@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from framelens.models.structures import TREE
 from framelens.plans.features import FEATURES
-from framelens.plans.training import TREE, fit_on_all
+from framelens.plans.training import fit_on_all
 from framelens.queries import sampling, training
 from framelens.sources.tables import read_table
 from framelens.telemetry import LABELS
