@@ -16,6 +16,7 @@ NULL_MARKERS = ("", "NA", "NaN", "nan")
 _CELL_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _INTEGER = r"[+-]?+\d++"
+_SUFFIX_HEX_OR_CONTROL = r"[dDfFxX\x00-\x1f]"
 _SHORT_NUMBER_CELL = r"(?<![^,])-?+\d{1,18}+(?:(\.)\d++)?+(?![^,])"
 
 
@@ -36,19 +37,19 @@ def is_null_marker(cell: Column) -> Column:
     return cell.isin(*NULL_MARKERS)
 
 
-def parse_number(cell: Column) -> Column:
-    """A cell's number: null if it is missing, and NaN or infinite if it is junk or out of range."""
-    number = F.when(_matches(cell, _NUMBER), cell.cast("double"))
-    return number.when(~is_null_marker(cell), math.nan)
+def may_fool_casts(text: Column) -> Column:
+    """Whether text has a character that lets a cast take junk for a finite number."""
+    return text.rlike(_SUFFIX_HEX_OR_CONTROL)
 
 
-def parse_numbers(cells: Column) -> Column:
-    """``parse_number`` of an array of cells, checked by a single match where none is junk."""
-    sound_cell = "|".join([_NUMBER, *NULL_MARKERS])
-    one_per_line = F.concat(F.array_join(cells, "\n"), F.lit("\n"))
-    all_sound = _matches(one_per_line, f"(?:(?:{sound_cell})\n)*+")
-    unchecked = F.transform(cells, lambda cell: F.when(~is_null_marker(cell), cell.cast("double")))
-    return F.when(all_sound, unchecked).otherwise(F.transform(cells, parse_number))
+def parse_number(cell: Column, is_suspect: Column | bool = True) -> Column:
+    """A cell's number: null if it is missing, and NaN or infinite if it is junk or out of range.
+
+    Pass ``may_fool_casts`` of the whole line as ``is_suspect`` to spare most cells their match.
+    """
+    is_malformed = F.lit(is_suspect) & ~_matches(cell, _NUMBER)
+    number = F.coalesce(cell.try_cast("double"), F.lit(math.nan))
+    return F.when(is_null_marker(cell), None).when(is_malformed, math.nan).otherwise(number)
 
 
 def is_junk(number: Column) -> Column:

@@ -90,8 +90,8 @@ def logistic_learner(matrix: ModelMatrix, seed: int) -> Iterator[LogisticLearner
     scales = matrix.preparation.scales
     vectors = as_vectors(standard_scale(matrix.rows, scales), matrix.features)
     draw = as_fraction(seeded_hash(matrix.key, "axes", seed))
-    rotation = _principal_axes(vectors.where(draw * matrix.n_rows <= ROWS_TO_FIND_AXES), len(scales))
-    axes = np.identity(len(scales))
+    sample = vectors.where(draw * matrix.n_rows <= ROWS_TO_FIND_AXES)
+    rotation, axes = _principal_axes(sample, len(scales)), np.identity(len(scales))
     if rotation:
         axes = rotation.pc.toArray()
         rotated = rotation.transform(vectors)

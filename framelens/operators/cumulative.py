@@ -70,7 +70,8 @@ def running_counts(counts: DataFrame, by: Sequence[str], descending: bool = Fals
 
     within = running(keys, in_order("value"))
     following = F.lead(F.struct(*entry)).over(Window.partitionBy(*keys).orderBy(in_order("value")))
-    return counts.join(slices, keys).select(
+    # A shuffled join leaves the rows partitioned by slice, which is what the windows need anyway.
+    return counts.join(slices.hint("shuffle_hash"), keys).select(
         *counts.columns,
         *((F.col(f"earlier_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in CLASSES),
         "n_neg",

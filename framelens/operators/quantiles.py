@@ -36,7 +36,7 @@ def magnitude_bucket(value: Column, resolution: int) -> Column:
     is about ``35 / resolution`` of its values wide. Roots do this much faster than a logarithm.
     """
     eighth_root = F.sqrt(F.sqrt(F.sqrt(F.abs(value))))
-    return F.floor(F.signum(value) * (resolution - resolution / (1 + eighth_root)))
+    return F.floor(F.signum(value) * (resolution - resolution / (1 + eighth_root))).cast("int")
 
 
 def order_statistics(

@@ -177,3 +177,9 @@ def stratified_folds(
     """Add ``fold``, from 1 to ``folds``, independent of any sample or split of the same seed."""
     strata = Strata.of(df, key, label, seed)
     return strata.rows.withColumn("fold", strata.folds(folds))
+
+
+def grouped_folds(df: DataFrame, group: Sequence[ColumnOrName], folds: int, seed: int) -> DataFrame:
+    """Add ``fold``, from 1 to ``folds``, the same in all rows of a group. Sizes vary by chance."""
+    fold = 1 + F.pmod(seeded_hash(group, "grouped fold", seed), F.lit(folds))
+    return df.withColumn("fold", fold.cast("int"))

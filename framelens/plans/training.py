@@ -17,8 +17,10 @@ from framelens.models.validation import Trial, held_out_scores, is_held_out, run
 from framelens.operators.metrics import cv_summary
 from framelens.operators.ranking import sort_results
 from framelens.operators.roc import evaluate
+from framelens.operators.sampling import grouped_folds
 from framelens.plans.matrix import prepare_matrix
 from framelens.plans.settings import DEFAULTS, StudySettings
+from framelens.telemetry import FRAME_KEY, PLAY_KEY
 
 _LEARNERS = {TREE: tree_learner, LOGISTIC: logistic_learner}
 
@@ -51,8 +53,8 @@ def cross_validate(
 
     def fit_per_fold(kind: str) -> list[Model]:
         with _LEARNERS[kind](matrix, settings.seed) as learner:
-            learners = [learner.where(~is_held_out(fold)) for fold in folds]
-            return run_fits(matrix, [partial(each.fit, settings.of_model(kind)) for each in learners])
+            fits = [learner.where(~is_held_out(fold)).fit for fold in folds]
+            return run_fits(matrix, [partial(fit, settings.of_model(kind)) for fit in fits])
 
     fitted = run_fits(matrix, [partial(fit_per_fold, kind) for kind in kinds])
     return {
@@ -62,6 +64,18 @@ def cross_validate(
     }
 
 
+def cross_validate_by_play(frames: DataFrame, settings: StudySettings = DEFAULTS) -> DataFrame:
+    """The ``held_out_scores`` of both models on folds that keep every play whole.
+
+    Neighbouring frames are nearly alike, so folds dealt frame by frame test a model on moments that
+    it has all but seen. A frame of no known play counts as a play of its own.
+    """
+    matrix = prepare_matrix(frames, replace(settings, key=(*FRAME_KEY, *PLAY_KEY)), scales=True)
+    play = [*PLAY_KEY, F.when(F.isnull("play_id"), F.col("frame_id"))]
+    matrix = replace(matrix, rows=grouped_folds(matrix.rows, play, settings.folds, settings.seed))
+    return held_out_scores(matrix, cross_validate(matrix, settings.fold_numbers, settings=settings))
+
+
 def fit_penalty_path(
     matrix: ModelMatrix, c_values: Sequence[float], settings: StudySettings = DEFAULTS
 ) -> list[tuple[LogisticModel, float]]:

@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelens.models import validation
-from framelens.operators import metrics, roc
-from framelens.operators.binning import equal_width_bins, fit_bins
-from framelens.plans.features import select_features
-from framelens.plans.profiles import DISTANCE_BINS
+from framelens.operators import metrics, roc, thresholds
+from framelens.plans import errors
 from framelens.plans.settings import DEFAULTS
 from framelens.sources.tables import read_table
-from framelens.telemetry import FRAME_KEY, OUTCOMES
+from framelens.telemetry import OUTCOMES
 
 ROC_ERROR = 0.001
+CALIBRATION_BINS = 10
 
 _MODEL = ("model",)
 
@@ -74,24 +73,18 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def errors_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """At which distances from goal each model raises false alarms or misses goals."""
-    distance = "dist_to_goal_a"
-    frames = select_features(read_table(spark, data_dir, "frames"), [distance], FRAME_KEY)
-    bins = fit_bins(frames, {distance: DISTANCE_BINS})
-    binned = equal_width_bins(frames, bins, {"bin": distance})
-    # Counting per frame first keeps a frame that is logged over and over from skewing the join.
-    per_frame = metrics.confusion_counts(
-        _scores(spark, data_dir), ["frame_id", "model"], total_score=F.sum("score")
-    )
-    n = F.sum(metrics.cell_total())
-    return (
-        per_frame.join(binned.where(F.isnotnull(distance)), "frame_id")
-        .groupBy("model", "bin")
-        .agg(
-            *(F.sum(cell).alias(cell) for cell in metrics.CELLS),
-            ((F.sum("fp") + F.sum("fn")) / n).alias("error"),
-            (F.sum("total_score") / n).alias("mean_score"),
-        )
-    )
+    frames = read_table(spark, data_dir, "frames")
+    return errors.errors_by_goal_distance(_scores(spark, data_dir), frames)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often goals really follow in each tenth of each model's score range."""
+    return thresholds.score_calibration(_scores(spark, data_dir), _MODEL, CALIBRATION_BINS)
+
+
+def best_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score at which each model best balances missed goals against false alarms."""
+    return thresholds.best_threshold(_scores(spark, data_dir), _MODEL)
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def feature_statistics(
             (name, i, moments[name].n_missing, medians[name], *learned.scales[name])
             for i, name in enumerate(FEATURES)
         ],
-        "feature string, feature_no int, n_missing bigint, median double, mean double, scale double",
+        "feature string, feature_no int, n_missing bigint, "
+        "median double, mean double, scale double",
     )
 
 

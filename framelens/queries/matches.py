@@ -1,53 +1,16 @@
-"""Queries with a row per match. Most matches are small, but one may hold much of the archive."""
+"""Queries with a row per match."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from framelens.functions.labels import positive_pct
-from framelens.operators.boxes import QUARTILES
-from framelens.operators.quantiles import approx_quantiles, quantiles_of_many_groups
-from framelens.operators.reshape import name_series
-from framelens.plans.features import select_features
-from framelens.plans.profiles import TEAM_BOOSTS, team_boosts
+from framelens.plans import matches
 from framelens.sources.tables import read_table
-from framelens.telemetry import LABEL_A, LABEL_B, TEAMS
-
-QUARTILE_RANK_ERROR = 0.002
 
 
 def match_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's size, class balance, exact median ball speed and mean team boosts."""
-    frames = select_features(
-        read_table(spark, data_dir, "frames").where(F.isnotnull("match_id")),
-        ["ball_speed", *TEAM_BOOSTS],
-        keep=["match_id", "play_id", LABEL_A, LABEL_B],
-    )
-    totals = frames.groupBy("match_id").agg(
-        F.count("*").alias("n_frames"),
-        F.count_distinct("play_id").alias("n_plays"),
-        positive_pct(LABEL_A).alias("pos_a_pct"),
-        positive_pct(LABEL_B).alias("pos_b_pct"),
-        F.avg("team_a_avg_boost").alias("mean_boost_a"),
-        F.avg("team_b_avg_boost").alias("mean_boost_b"),
-    )
-    medians = quantiles_of_many_groups(frames, "ball_speed", ["match_id"], {"median": 0.5})
-    return totals.join(medians, "match_id", "left").select(
-        "match_id",
-        "n_frames",
-        "n_plays",
-        "pos_a_pct",
-        "pos_b_pct",
-        F.col("median").alias("median_ball_speed"),
-        "mean_boost_a",
-        "mean_boost_b",
-    )
+    return matches.match_outcome_profile(read_table(spark, data_dir, "frames"))
 
 
 def approx_match_boost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-exact quartiles of each team's mean boost by outcome within every match."""
-    boosts = team_boosts(read_table(spark, data_dir, "frames"), keep=["match_id"])
-    groups = ["match_id", "series", "label"]
-    quartiles = approx_quantiles(boosts, "value", groups, QUARTILES, QUARTILE_RANK_ERROR)
-    return name_series(quartiles, TEAMS, "team").select(
-        "match_id", "team", "label", "n", "min_value", *QUARTILES, "max_value"
-    )
+    return matches.approx_match_boost_quartiles(read_table(spark, data_dir, "frames"))

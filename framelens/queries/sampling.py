@@ -60,7 +60,9 @@ def split_class_balance(
 ) -> DataFrame:
     """Store the train and test sets with all their columns, and count the classes in each."""
     frames = read_table(spark, data_dir, "frames").where(is_binary(LABEL_A))
-    split = sampling.stratified_split(frames, FRAME_KEY, LABEL_A, DEFAULTS.test_share, DEFAULTS.seed)
+    split = sampling.stratified_split(
+        frames, FRAME_KEY, LABEL_A, DEFAULTS.test_share, DEFAULTS.seed
+    )
     output = ResultFolder.at(spark, output_dir, "split")
     stored = output.write("frames", split, partition_by=["split"])
     return classes.class_balance(stored, LABEL_A, by=["split"])

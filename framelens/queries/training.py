@@ -11,18 +11,13 @@ from framelens.models.scoring import score_with_each
 from framelens.models.structures import LOGISTIC, TREE
 from framelens.models.validation import held_out_scores
 from framelens.operators.metrics import cell_accuracy, cell_total, confusion_counts
+from framelens.operators.roc import evaluate
+from framelens.plans import training
 from framelens.plans.features import FEATURES
 from framelens.plans.forecast import forecast_goals, train_team_models
 from framelens.plans.matrix import prepare_matrix, write_model_matrix
 from framelens.plans.settings import DEFAULTS
 from framelens.plans.study import explain_tree, study_models
-from framelens.plans.training import (
-    cross_validate,
-    fit_models,
-    fit_on_all,
-    fit_penalty_path,
-    search_tree_depth,
-)
 from framelens.runtime import local_table
 from framelens.sources.results import ResultFolder
 from framelens.sources.tables import read_table
@@ -41,8 +36,8 @@ def model_matrix_prepare(
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the class-weighted Gini tree of the whole archive."""
-    nodes = node_table(spark, fit_on_all(read_table(spark, data_dir, "frames"), TREE).models)
-    return describe_nodes(nodes, DEFAULTS.tree.max_depth).select(
+    fitted = training.fit_on_all(read_table(spark, data_dir, "frames"), TREE)
+    return describe_nodes(node_table(spark, fitted.models), DEFAULTS.tree.max_depth).select(
         "node", "feature", "threshold", "n_neg", "n_pos", F.col("pos_share").alias("score")
     )
 
@@ -51,7 +46,7 @@ def top_feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The 15 features that matter most to the tree of the whole archive, stored with its nodes."""
-    fitted = fit_on_all(read_table(spark, data_dir, "frames"), TREE)
+    fitted = training.fit_on_all(read_table(spark, data_dir, "frames"), TREE)
     results = explain_tree(spark, fitted.models[TREE], FEATURES)
     results["tree_nodes"] = node_table(spark, fitted.models)
     output = ResultFolder.at(spark, output_dir, "importances")
@@ -61,7 +56,7 @@ def top_feature_importances(
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the class-weighted, L2-penalised logistic model of the whole archive."""
     matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
-    [(model, objective)] = fit_penalty_path(matrix, [DEFAULTS.logistic.c])
+    [(model, objective)] = training.fit_penalty_path(matrix, [DEFAULTS.logistic.c])
     return local_table(
         spark,
         [(term, value, matrix.n_rows, objective) for term, value in model.terms.items()],
@@ -72,7 +67,7 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the logistic coefficients change as the L2 penalty is relaxed."""
     matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
-    path = fit_penalty_path(matrix, [10.0**exponent for exponent in PENALTY_EXPONENTS])
+    path = training.fit_penalty_path(matrix, [10.0**exponent for exponent in PENALTY_EXPONENTS])
     return local_table(
         spark,
         [
@@ -105,7 +100,7 @@ def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = read_table(spark, data_dir, "frames")
     matrix = prepare_matrix(frames, settings, split=True, scales=True)
     train = replace(matrix, rows=matrix.rows.where(F.col("split") == "train"))
-    scores = score_with_each(matrix.rows, fit_models(train, settings=settings))
+    scores = score_with_each(matrix.rows, training.fit_models(train, settings=settings))
     return scores.select("model", "frame_id", "label", "split", "score", "prediction")
 
 
@@ -113,7 +108,7 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' held-out accuracy and recall on each of five shared stratified folds."""
     frames = read_table(spark, data_dir, "frames")
     matrix = prepare_matrix(frames, split=True, folds=True, scales=True)
-    scores = held_out_scores(matrix, cross_validate(matrix, DEFAULTS.fold_numbers))
+    scores = held_out_scores(matrix, training.cross_validate(matrix, DEFAULTS.fold_numbers))
     n_test, n_test_pos = cell_total(), F.col("tp") + F.col("fn")
     return confusion_counts(scores, ["model", "fold"]).select(
         "model",
@@ -126,9 +121,16 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_validate_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both models' accuracy and AUC on five folds of whole plays, none of which they have seen."""
+    scores = training.cross_validate_by_play(read_table(spark, data_dir, "frames"))
+    results = evaluate(scores, ["model", "fold"])
+    return results.select("model", "fold", "n_pos", "n_neg", "accuracy", "auc")
+
+
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree's cross-validated AUC and accuracy at five depth limits, with the best marked."""
-    return search_tree_depth(read_table(spark, data_dir, "frames"), SEARCHED_DEPTHS)
+    return training.search_tree_depth(read_table(spark, data_dir, "frames"), SEARCHED_DEPTHS)
 
 
 def both_teams_forecast(
@@ -138,4 +140,5 @@ def both_teams_forecast(
     output = ResultFolder.at(spark, output_dir, "forecast")
     models = output.subfolder("models")
     train_team_models(read_table(spark, data_dir, "frames"), models)
-    return output.write("forecasts", forecast_goals(read_table(spark, data_dir, "frame_feed"), models))
+    forecasts = forecast_goals(read_table(spark, data_dir, "frame_feed"), models)
+    return output.write("forecasts", forecasts)

@@ -8,6 +8,7 @@ cell spans lines.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from framelens.functions.cells import (
     is_junk,
     is_null_marker,
     line_shape,
-    parse_numbers,
+    may_fool_casts,
+    parse_number,
     split_cells,
 )
 from framelens.functions.columns import array_literal
@@ -28,7 +30,7 @@ from framelens.operators.projection import compute_once
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns that every file must have, in lower case: nullable numbers and 0/1 labels."""
+    """The columns that every file must have, in lower-case ASCII: numbers and 0/1 labels."""
 
     numbers: Sequence[str]
     labels: Sequence[str]
@@ -56,13 +58,15 @@ def check_lines(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> Data
     """
     line, cells = F.col("line"), F.col("cells")
     fits_header = F.isnull("absent") & (F.size(cells) == F.col("n_cols")) & (line != "")
-    required_cells = F.transform("places", lambda place: F.element_at(cells, place))
+    numbers = F.transform(
+        "places", lambda place: parse_number(F.element_at(cells, place), F.col("is_suspect"))
+    )
     return (
         Lookup.of(_bound_headers(headers, layout))
         .join(lines, ["file_name"])
+        .withColumn("is_suspect", may_fool_casts(line))
         .transform(compute_once, "cells", split_cells(line))
-        .transform(compute_once, "cells", F.when(fits_header, required_cells))
-        .transform(compute_once, "numbers", parse_numbers(cells))
+        .transform(compute_once, "numbers", F.when(fits_header, numbers))
         .transform(compute_once, "fault", _first_fault(layout))
         .withColumn("line", F.when(F.isnotnull("fault"), line))
         .select(*lines.columns, "numbers", "fault.*")
@@ -125,9 +129,14 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         headers.select("file_name", n_cols, F.posexplode("names").alias("place", "column_name"))
         .join(evidence, ["file_name", "place"], "left")
         .fillna({"inferred_type": "string", "n_rows": 0, "n_missing": 0})
-        .withColumn("column_no", F.col("place") + 1)
         .select(
-            "file_name", "column_no", "column_name", "inferred_type", "n_cols", "n_rows", "n_missing"
+            "file_name",
+            (F.col("place") + 1).alias("column_no"),
+            "column_name",
+            "inferred_type",
+            "n_cols",
+            "n_rows",
+            "n_missing",
         )
     )
 
@@ -140,7 +149,9 @@ def _bound_headers(headers: DataFrame, layout: CsvLayout) -> DataFrame:
     """Per file: ``n_cols``, the ``places`` of the required columns and the first ``absent`` one."""
     required = array_literal(layout.columns, "string")
     places = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
-    return compute_once(headers, "names", split_cells(F.lower("line"))).select(
+    # ``F.lower`` would first spend seconds in every JVM on loading Unicode tables.
+    lower_case = F.translate("line", ascii_uppercase, ascii_lowercase)
+    return compute_once(headers, "names", split_cells(lower_case)).select(
         "file_name",
         F.size("names").alias("n_cols"),
         places.alias("places"),

@@ -64,7 +64,7 @@ class MergeTable:
         return self._merge(rows) if len(live) > 1 else rows
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Merge ``rows``, one per key, into the table, unless the update ``tag`` is in it already."""
+        """Merge ``rows``, one per key, into the table, unless it has the update ``tag`` already."""
         if self.has(tag):
             return
         if len(self._live()) > MAX_PARTS:

@@ -24,7 +24,8 @@ def read_features(data_dir: str, name: str = "frames") -> pd.DataFrame:
         frames[f"team_{team}_min_dist"] = np.fmin.reduce(to_players)
         frames[f"dist_to_goal_{team}"] = np.linalg.norm(ball - [0, goal_y, 0], axis=1)
         for mean, suffix in [("avg_boost", "boost"), ("avg_y", "pos_y")]:
-            frames[f"team_{team}_{mean}"] = frames.filter(regex=f"^p[{players}]_{suffix}").mean(axis=1)
+            of_players = frames.filter(regex=f"^p[{players}]_{suffix}")
+            frames[f"team_{team}_{mean}"] = of_players.mean(axis=1)
     return frames
 
 
@@ -105,7 +106,8 @@ class GreedyTree:
         for feature in x:
             order = np.argsort(x[feature].to_numpy())
             values, left = x[feature].to_numpy()[order], np.cumsum(y[order])[:-1]
-            gains = self._mass(pos, n) - self._mass(left, n_left) - self._mass(pos - left, n - n_left)
+            left_mass, right_mass = self._mass(left, n_left), self._mass(pos - left, n - n_left)
+            gains = self._mass(pos, n) - left_mass - right_mass
             gains[(np.diff(values) == 0) | (n_left < 20) | (n - n_left < 20)] = 0
             i = gains.argmax()
             if gains[i] > best[0]:

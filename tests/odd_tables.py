@@ -56,7 +56,11 @@ def odd_exports() -> dict[str, list[str]]:
             f"1,{rest},0,0,",
         ],
         "remarks.csv": [f' "Re,mark" ,{header}', *[f"{remark},1,{rest},1,0"] * 2],
-        "other.csv": ["id,big,gaps,none", "+1,9223372036854775807,1,", "-2,9223372036854775808,,NA"],
+        "other.csv": [
+            "id,big,gaps,none",
+            "+1,9223372036854775807,1,",
+            "-2,9223372036854775808,,NA",
+        ],
     }
 
 
@@ -70,7 +74,9 @@ def _damage_frames(frames: list[dict], random: Random) -> None:
     frames[2] |= {LABEL_A: 7, "event_time": 1e7}
 
 
-def _damage_feeds(feed: list[dict], verdicts: list[dict], frames: list[dict], random: Random) -> None:
+def _damage_feeds(
+    feed: list[dict], verdicts: list[dict], frames: list[dict], random: Random
+) -> None:
     distinct = list({frame["frame_id"]: frame for frame in feed}.values())
     for frame in distinct:
         _blank_some(frame, ["match_id", "recorded_at"], random)

@@ -7,6 +7,7 @@ from framelens.operators import metrics
 from framelens.operators.ranking import top_k
 from framelens.operators.roc import approx_roc_curve, roc_auc, roc_curve
 from framelens.operators.stumps import best_stumps
+from framelens.operators.thresholds import best_threshold, score_calibration
 from framelens.queries import evaluation
 from framelens.telemetry import OUTCOMES
 from tests.brute_force import pairwise_auc
@@ -16,7 +17,8 @@ BY = ["model"]
 
 
 def scored(spark, labels, scores):
-    return metrics.usable_scores(table(spark, model=["m"] * len(labels), label=labels, score=scores))
+    logged = table(spark, model=["m"] * len(labels), label=labels, score=scores)
+    return metrics.usable_scores(logged)
 
 
 def assert_close_to_exact_curves(approximate, exact):
@@ -95,6 +97,19 @@ def test_the_compact_curves_of_the_logged_models(spark, tables, request):
     )
 
 
+def test_calibration_puts_edge_scores_below_and_stray_ones_at_the_ends(spark):
+    df = scored(spark, [0, 0, 1, 1, 0], [-1.0, 0.5, 0.5, 0.75, 1.25])
+    assert_same_rows(
+        rows(score_calibration(df, BY, bins=2)),
+        [("m", 0, 3, 1, 0.0, 1 / 3), ("m", 1, 2, 1, 1.0, 0.5)],
+    )
+
+
+def test_of_two_alert_thresholds_with_equal_f1_the_higher_wins(spark, with_many_slices):
+    df = scored(spark, [1, 0, 0, 1, 0], [0.9, 0.7, 0.6, 0.6, 0.1])
+    assert_same_rows(rows(best_threshold(df, BY)), [("m", 0.9, 1.0, 0.5, 2 / 3, 0.75)])
+
+
 def test_among_equally_good_thresholds_the_lowest_wins(spark, with_many_slices):
     df = spark.range(200).selectExpr("int(id % 2) AS label", "double(id DIV 2) AS x", "1D AS flat")
     assert_same_rows(rows(best_stumps(df, ["x", "flat"], min_leaf=20)), [("x", 9.5, 0.0, 20, 10)])

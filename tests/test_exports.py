@@ -12,7 +12,7 @@ import pytest
 from framelens.plans.ingest import ingest_exports
 from framelens.plans.study import run_goal_study
 from framelens.queries.profiles import CONTROL_COLUMNS
-from framelens.sources.csv_files import numbered_lines, scan_blocks
+from framelens.sources.csv_files import csv_scan, first_lines, numbered_lines, scan_blocks
 from tests.support import (
     assert_same_table,
     defined_result,
@@ -22,7 +22,19 @@ from tests.support import (
     write_exports,
 )
 
-SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"}
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "2000",
+    "spark.sql.files.openCostInBytes": "10",
+}
+
+
+def test_a_scan_infers_types_despite_missing_markers(spark, tmp_path):
+    # The file is made up for the test.
+    lines = ["id,ping.ms,note,none", '1,NA,"a,""b""",', "+2, 1.5 ,12.5f,nan", "3,,,NaN"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    df = csv_scan(spark, str(tmp_path))
+    assert df.schema.simpleString() == "struct<id:bigint,ping.ms:double,note:string,none:double>"
+    assert rows(df) == [(1, None, 'a,"b"', None), (2, 1.5, "12.5f", None), (3, None, None, None)]
 
 
 def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path):
@@ -34,6 +46,7 @@ def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path):
     with session_settings(spark, SMALL_BLOCKS):
         blocks = scan_blocks(spark.read, str(tmp_path))
         assert blocks.select("block").distinct().count() > 3
+        assert rows(first_lines(blocks).select("line")) == [(lines[0],)] * 3
         with numbered_lines(blocks, parse=lambda lines: lines) as numbered:
             assert rows(numbered.select("file_name", "line_no", "line")) == sorted(expected)
 
@@ -74,7 +87,8 @@ def test_the_study_agrees_with_what_it_stores_and_a_rerun_replaces_it(spark, dat
         assert np.trapezoid(curve.tpr, curve.fpr) == pytest.approx(row.test_auc)
         folds = results_of(output, "fold_results", row.model)
         figures = folds.accuracy.mean(), folds.accuracy.std(ddof=0), folds.error.mean()
-        assert figures == pytest.approx((row.cv_mean_accuracy, row.cv_std_accuracy, row.cv_mean_error))
+        reported = row.cv_mean_accuracy, row.cv_std_accuracy, row.cv_mean_error
+        assert figures == pytest.approx(reported)
 
 
 def results_of(output: Path, name: str, model: str) -> pd.DataFrame:

@@ -1,6 +1,7 @@
 """Column functions on small cases with known answers. All CSV text is made up for the tests."""
 
 import math
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,12 +90,21 @@ def test_lines_are_split_into_bare_cells(value_of, line, expected):
     assert value_of(cells.split_cells(F.lit(line))) == expected
 
 
-@pytest.mark.parametrize("junk", ["12.5f", "0x1A", "inf", "1e", ".", "1,2", "NAN", "٣", "1e999"])
-def test_junk_is_found_among_sound_cells(value_of, junk):
+def test_numbers_nulls_and_junk(spark):
     sound = {"-.5": -0.5, "+1E2": 100.0, "5.": 5.0, "": None, "NA": None, "NaN": None}
-    assert value_of(cells.parse_numbers(F.lit(list(sound)))) == list(sound.values())
-    *others, last = value_of(cells.parse_numbers(F.lit([*sound, junk])))
-    assert others == list(sound.values()) and not math.isfinite(last)
+    junk = ["12.5f", "0x1A", "inf", "1e", ".", "1,2", "NAN", "٣", "1e999"]
+    df = table(spark, cell=[*sound, *junk])
+    parsed = dict(df.select("cell", cells.parse_number(df.cell)).collect())
+    assert {cell: parsed[cell] for cell in sound} == sound
+    assert not any(math.isfinite(parsed[cell]) for cell in junk)
+
+
+def test_only_suspect_text_needs_the_strict_match(spark):
+    texts = ["".join(text) for n in range(6) for text in product("01.-eEdxp_\t", repeat=n)]
+    df = table(spark, cell=[*texts, "1F", "1D", "0X1P1", "-nan", "+NaN", "1\x7f", "1\xa0", "1 1"])
+    strict = finite(cells.parse_number(df.cell))
+    quick = finite(cells.parse_number(df.cell, cells.may_fool_casts(df.cell)))
+    assert rows(df.where(~strict.eqNullSafe(quick))) == []
 
 
 def test_a_line_shape_changes_only_what_cannot_change_a_type(value_of):

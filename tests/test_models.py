@@ -19,7 +19,9 @@ from framelens.operators.preparation import Preparation, Scale, fit_medians
 from tests.brute_force import leaves_of, newton_logistic, sigmoid, standardized
 from tests.support import rows, table, to_pandas
 
-STUMP = Tree({1: Split("x", 1.0)}, {1: ClassCounts(90, 10), 2: ClassCounts(81, 1), 3: ClassCounts(9, 9)})
+STUMP = Tree(
+    {1: Split("x", 1.0)}, {1: ClassCounts(90, 10), 2: ClassCounts(81, 1), 3: ClassCounts(9, 9)}
+)
 
 
 def matrix_of(df, features) -> ModelMatrix:
@@ -79,7 +81,9 @@ def test_one_class_gives_a_single_leaf_but_no_logistic_model(spark):
 
 
 def test_splits_read_from_mllib_give_its_own_leaves(spark):
-    df = spark.range(500).selectExpr("randn(1) * 1e-9 AS a", "randn(2) * 1e9 AS b", "rand(3) AS label")
+    df = spark.range(500).selectExpr(
+        "randn(1) * 1e-9 AS a", "randn(2) * 1e9 AS b", "rand(3) AS label"
+    )
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
     model = DecisionTreeRegressor(maxDepth=6, leafCol="leaf").fit(assembled)
     routed = to_pandas(model.transform(assembled).select("a", "b", "leaf"))
@@ -105,8 +109,8 @@ def test_trees_and_logistic_models_are_scored_side_by_side(spark):
         "falling": LogisticModel(0.5, {"x": -1.0}, {"x": Scale(-3.0, 2.0)}),
         "level": LogisticModel(-1.0, {}, {}),
     }
-    scores = score_with_each(table(spark, x=[1.0, 3.0]), models)
-    found = {(r.model, r.x): (r.leaf, pytest.approx(r.score), r.prediction) for r in scores.collect()}
+    scores = score_with_each(table(spark, x=[1.0, 3.0]), models).collect()
+    found = {(r.model, r.x): (r.leaf, pytest.approx(r.score), r.prediction) for r in scores}
     assert found == {
         ("stump", 1.0): (2, 0.1, 0),
         ("stump", 3.0): (3, 0.9, 1),

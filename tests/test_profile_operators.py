@@ -45,7 +45,13 @@ def test_empty_bins_are_listed_but_a_column_without_values_is_not(spark):
     df = table(spark, x=[0.0, 10.0, math.inf], y=[math.nan] * 3, label=[0, 1, 1])
     assert_same_rows(
         rows(bin_midpoints(df, {"x": 5, "y": 5}).select("feature", "bin", "bin_mid", "n")),
-        [("x", 0, 0.995, 1), ("x", 1, 3.0, 0), ("x", 2, 5.0, 0), ("x", 3, 7.0, 0), ("x", 4, 9.0, 1)],
+        [
+            ("x", 0, 0.995, 1),
+            ("x", 1, 3.0, 0),
+            ("x", 2, 5.0, 0),
+            ("x", 3, 7.0, 0),
+            ("x", 4, 9.0, 1),
+        ],
     )
     assert rows(rate_by_bin(df, {"y": ("y", "label")}, 5)) == []
 

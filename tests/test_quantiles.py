@@ -73,7 +73,8 @@ def test_a_box_with_one_outlier(spark):
 
 
 def test_a_whisker_never_ends_inside_the_box(spark):
-    [box] = Boxes.of(table(spark, g=[0] * 4, x=[0.0, 0.0, 0.0, 100.0]), "x", ["g"]).stats().collect()
+    df = table(spark, g=[0] * 4, x=[0.0, 0.0, 0.0, 100.0])
+    [box] = Boxes.of(df, "x", ["g"]).stats().collect()
     assert box.whisker_hi == box.q3 == 25.0
 
 

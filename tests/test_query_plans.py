@@ -26,7 +26,13 @@ def plan_of(spark, tiny_dir, capsys):
 
 @pytest.mark.parametrize(
     "name",
-    ["player_ball_distances", "stratified_folds", "equal_width_bins", "tree_score", "logistic_score"],
+    [
+        "player_ball_distances",
+        "stratified_folds",
+        "equal_width_bins",
+        "tree_score",
+        "logistic_score",
+    ],
 )
 def test_row_level_results_are_one_scan_without_a_shuffle_or_python(plan_of, name):
     plan = plan_of(name, "simple")

@@ -66,7 +66,9 @@ def test_splits_and_folds_are_exact_even_and_independent(population):
 
 
 def test_several_named_classes_and_a_key_of_two_columns(spark):
-    df = spark.range(90).selectExpr("string(id % 7) AS a", "id DIV 7 AS b", "chr(97 + id DIV 40) AS c")
+    df = spark.range(90).selectExpr(
+        "string(id % 7) AS a", "id DIV 7 AS b", "chr(97 + id DIV 40) AS c"
+    )
     sample = sampling.stratified_sample(df, ["a", "b"], "c", 9, seed=1)
     assert class_counts(sample, "c") == {"a": 4, "b": 4, "c": 1}
 
@@ -112,7 +114,8 @@ def test_the_working_sample_holds_seven_percent(spark, odd_dir):
 
 def test_every_labelled_frame_gets_one_split_and_one_fold(spark, odd_dir):
     _, labels = labelled(odd_dir)
-    split, folds = (rows(q(spark, odd_dir)) for q in (queries.stratified_split, queries.stratified_folds))
+    split = rows(queries.stratified_split(spark, odd_dir))
+    folds = rows(queries.stratified_folds(spark, odd_dir))
     assert [row[:2] for row in split] == [row[:2] for row in folds] == sorted(labels.items())
     assert Counter(row[2] for row in split)["test"] == math.ceil(len(labels) / 5)
     dealt = Counter((label, i % 5 + 1) for i, label in enumerate(sorted(labels)))
@@ -127,7 +130,7 @@ def test_the_capped_sample_and_its_position_map(spark, data_dir):
     position = ["ball_pos_x", "ball_pos_y"]
     pd.testing.assert_frame_equal(sample[position], x.loc[sample.index, position])
     cells = to_pandas(queries.capped_ball_position_hexbin(spark, data_dir))
-    assert cells.groupby("label").n.sum().to_dict() == sample.dropna().label.value_counts().to_dict()
+    assert cells.groupby("label").n.sum().to_dict() == Counter(sample.dropna().label)
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])

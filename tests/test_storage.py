@@ -21,9 +21,10 @@ from tests.support import assert_same_table, defined_result, rows, session_setti
 
 
 def totals_at(spark, path) -> MergeTable:
-    return MergeTable(
-        spark, str(path), "key string, n bigint", lambda df: df.groupBy("key").agg(F.sum("n").alias("n"))
-    )
+    def totals(df):
+        return df.groupBy("key").agg(F.sum("n").alias("n"))
+
+    return MergeTable(spark, str(path), "key string, n bigint", totals)
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -79,8 +80,9 @@ def test_updates_count_once_across_reopening_and_compaction(spark, tmp_path, mon
 def test_an_update_that_fails_halfway_leaves_no_trace(spark, tmp_path):
     update = table(spark, key=["a", "b"], n=[1, 0])
     totals_at(spark, tmp_path).upsert(update, "first")
+    failing = spark.range(2).selectExpr("'a' AS key", "1 DIV id AS n")
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
-        totals_at(spark, tmp_path).upsert(spark.range(2).selectExpr("'a' key", "1 DIV id n"), "second")
+        totals_at(spark, tmp_path).upsert(failing, "second")
     assert rows(totals_at(spark, tmp_path).read()) == [("a", 1), ("b", 0)]
     totals_at(spark, tmp_path).upsert(update, "second")
     assert rows(totals_at(spark, tmp_path).read()) == [("a", 2), ("b", 0)]

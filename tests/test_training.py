@@ -6,9 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from framelens.models.saved import ModelSet
 from framelens.models.structures import TREE
-from framelens.plans.features import FEATURES
-from framelens.plans.training import fit_on_all
+from framelens.plans.features import FEATURES, labelled_features
+from framelens.plans.training import cross_validate_by_play, fit_on_all
 from framelens.queries import sampling, training
 from framelens.sources.tables import read_table
 from framelens.telemetry import LABELS
@@ -98,7 +99,7 @@ def test_the_tree_does_not_depend_on_partitioning(spark, data_dir, nodes):
 
 
 def test_top_features_agree_with_the_exhaustive_tree(spark, data_dir, greedy_tree, nodes, output):
-    top = to_pandas(training.top_feature_importances(spark, data_dir, output.path)).sort_values("rank")
+    top = to_pandas(training.top_feature_importances(spark, data_dir, output.path).sort("rank"))
     exact = pd.Series(greedy_tree.decreases) / greedy_tree.decreases.total()
     assert top["rank"].tolist() == list(range(1, 16)) and top.importance.is_monotonic_decreasing
     assert top.feature.iloc[0] == exact.idxmax()
@@ -124,7 +125,8 @@ def test_every_step_of_the_penalty_path_reaches_its_minimum(spark, data_dir, mat
 def assert_at_minimum(result: pd.DataFrame, z: pd.DataFrame, y: pd.Series, c: float) -> None:
     terms = result.set_index("term").coefficient
     assert len(terms) == 29
-    reached = brute_force.logistic_objective(z, y, c, terms["intercept"], terms[z.columns].to_numpy())
+    slopes = terms[z.columns].to_numpy()
+    reached = brute_force.logistic_objective(z, y, c, terms["intercept"], slopes)
     least = brute_force.logistic_objective(z, y, c, *newton_logistic(z, y, c))
     assert np.allclose(result.objective, reached, rtol=1e-11)
     assert reached == pytest.approx(least, rel=1e-9)
@@ -156,6 +158,10 @@ def test_the_logistic_study_scores_like_the_exact_model(spark, data_dir, matrix,
     assert pairwise_auc(test.label, test.score) > 0.95
     assert len(stored(output, "class_reports")) == 5
 
+    features = labelled_features(read_table(spark, data_dir, "frames"), keep=["frame_id"])
+    rescored = by_frame(ModelSet.load(spark, output.path).score(features), y)
+    assert np.allclose(rescored.score, result.score, rtol=1e-12)
+
 
 def test_cross_validation_refits_both_models_on_shared_folds(spark, data_dir, matrix, folds):
     x, y = matrix
@@ -165,7 +171,8 @@ def test_cross_validation_refits_both_models_on_shared_folds(spark, data_dir, ma
     assert len({(row.model, row.fold) for row in result}) == len(result) == 10
     for row in result:
         held = folds == row.fold
-        assert (row.n_train, row.n_test, row.n_test_pos) == ((~held).sum(), held.sum(), y[held].sum())
+        assert (row.n_train, row.n_test) == ((~held).sum(), held.sum())
+        assert row.n_test_pos == y[held].sum()
         assert row.accuracy > 0.85 and row.recall > 0.85
         if row.model == "logistic":
             intercept, coefficients = newton_logistic(z[~held], y[~held], c=0.1)
@@ -173,6 +180,26 @@ def test_cross_validation_refits_both_models_on_shared_folds(spark, data_dir, ma
             assert row.accuracy == pytest.approx(right.mean())
 
 
+def test_validation_by_play_never_tests_on_a_play_that_was_trained_on(spark, odd_dir):
+    x, y = brute_force.filled_matrix(odd_dir)
+    scores = cross_validate_by_play(read_table(spark, odd_dir, "frames"))
+    tree, logistic = (by_frame(scores.where(f"model = '{m}'"), y) for m in ("tree", "logistic"))
+    assert tree.fold.equals(logistic.fold)
+    assert tree.groupby(["match_id", "play_id"]).fold.nunique().max() == 1
+    assert set(tree.fold[tree.play_id.isna()]) == {1, 2, 3, 4, 5}
+    z = standardized(x, x)
+    for held in (tree.fold == fold for fold in range(1, 6)):
+        intercept, coefficients = newton_logistic(z[~held], y[~held], c=0.1)
+        exact = sigmoid(z[held] @ coefficients + intercept)
+        assert np.allclose(logistic.score[held], exact, atol=1e-4)
+
+
+def test_both_models_foresee_goals_in_unseen_plays(spark, data_dir, matrix):
+    result = to_pandas(training.cross_validate_by_play(spark, data_dir))
+    assert set((result.n_pos + result.n_neg).groupby(result.model).sum()) == {len(matrix[1])}
+    assert len(result) == 10 and result.auc.min() > 0.9 and result.accuracy.min() > 0.85
+
+
 def test_the_depth_search_agrees_with_exhaustive_trees(spark, data_dir, matrix, folds):
     x, y = matrix
     result = to_pandas(training.tree_depth_search(spark, data_dir)).set_index("max_depth")
@@ -217,11 +244,13 @@ def test_without_the_clock_nothing_is_learned_from_test_frames(spark, tiny_dir,
 def test_each_team_is_forecast_by_its_own_model(spark, odd_dir, output):
     feed = brute_force.read_features(odd_dir, "frame_feed")[list(FEATURES)]
     result = to_pandas(training.both_teams_forecast(spark, odd_dir, output.path))
-    assert sorted(result.frame_id) == sorted(stored(output, "forecasts").frame_id) == sorted(feed.index)
+    assert sorted(result.frame_id) == sorted(feed.index)
+    assert sorted(stored(output, "forecasts").frame_id) == sorted(feed.index)
     for team, label in LABELS.items():
         x, y = brute_force.labelled(odd_dir, label)
         x, new = x.fillna(x.median()), feed.loc[result.frame_id].fillna(x.median())
         intercept, coefficients = newton_logistic(standardized(x, x), y, c=0.1)
         scores = result[f"score_{team.lower()}"]
-        assert np.allclose(scores, sigmoid(standardized(new, x) @ coefficients + intercept), atol=1e-4)
+        exact = sigmoid(standardized(new, x) @ coefficients + intercept)
+        assert np.allclose(scores, exact, atol=1e-4)
         assert (result[f"prediction_{team.lower()}"] == (scores > 0.5)).all()
