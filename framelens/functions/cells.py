@@ -17,7 +17,7 @@ _CELL_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _INTEGER = r"[+-]?+\d++"
 _SUFFIX_HEX_OR_CONTROL = r"[dDfFxX\x00-\x1f]"
-_SHORT_NUMBER_CELL = r"(?<![^,])-?+\d{1,18}+(?:(\.)\d++)?+(?![^,])"
+_SHORT_NUMBER_CELL = r"(?<![^,])-?+\d{1,18}+(?!\d)(\.?)\d*+(?![^,])"
 
 
 def split_cells(line: Column) -> Column:

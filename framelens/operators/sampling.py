@@ -81,7 +81,7 @@ class Strata:
         if rare:
             raise ValueError(f"cannot stratify: class {rare[0]!r} has fewer than two rows")
         if not 0 < size < self.size:
-            raise ValueError(f"the {what} must have from 1 to {self.size} - 1 rows, not {size}")
+            raise ValueError(f"the {what} must have some but not all of {self.size} rows: {size}")
         return largest_remainder(self.counts, size)
 
     def _is_among_first(self, quotas: Mapping[Label, int], purpose: str) -> Column:

@@ -51,7 +51,7 @@ class FeatureTable:
         self._table.upsert(_one_row_per_frame(_half_rows(frames, verdicts)), tag)
 
     def catch_up(self, frame_feed: DataFrame, outcome_feed: DataFrame) -> None:
-        """Merge the feeds one UTC day of ``sent_at`` at a time, then store the table merged.
+        """Merge the feeds one UTC day of ``sent_at`` at a time.
 
         A day is tagged with its row count, so it is merged again if late rows have joined it.
         """
@@ -61,7 +61,7 @@ class FeatureTable:
             start = datetime.fromtimestamp(day * SECONDS_PER_DAY, UTC)
             of_day = changes.where((sent_at >= start) & (sent_at < start + timedelta(days=1)))
             self._table.upsert(_one_row_per_frame(of_day), f"{start.date()}-{size}-rows")
-        self._table.compact()
+        self._table.compact_if_worthwhile()
 
     def read(self) -> DataFrame:
         """One row per known frame. ``revision`` is null where the labels are not from a verdict."""

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 
 MAX_PARTS = 32
 
+# Compacting rewrites the whole table, so it waits until the updates come to this share of it.
+MIN_SHARE_TO_COMPACT = 0.1
+
 
 class _Commit(NamedTuple):
     number: str
@@ -84,6 +87,12 @@ class MergeTable:
         if len(self._live()) > 1:
             self._commit(self.read(), "full", "compacted")
 
+    def compact_if_worthwhile(self) -> None:
+        """``compact``, unless the updates since the last time are small beside the table."""
+        sizes = [self._size_of(commit) for commit in self._live()]
+        if sizes and sum(sizes[1:]) >= MIN_SHARE_TO_COMPACT * sizes[0]:
+            self.compact()
+
     def superseded(self) -> list[str]:
         """The data folders that new readers no longer use, for a retention job to remove."""
         return [self._folder(commit) for commit in self._commits[: -len(self._live())]]
@@ -95,6 +104,9 @@ class MergeTable:
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/{commit.name}"
 
+    def _size_of(self, commit: _Commit) -> int:
+        return self._files.getContentSummary(self._hadoop_path(self._folder(commit))).getLength()
+
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
         commit = _Commit(f"{len(self._commits) + 1:06d}", kind, tag)
         rows.write.parquet(self._folder(commit), mode="overwrite")

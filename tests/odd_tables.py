@@ -23,11 +23,7 @@ def write_odd_tables(source: Path, target: Path) -> None:
     _damage_feeds(tables["frame_feed"], tables["outcome_feed"], tables["frames"], random)
     _damage_scores(tables["score_log"], random)
     _add_models(tables["saved_trees"], tables["saved_coefficients"])
-    tables["csv_lines"] += [
-        {"file_name": name, "line_no": line_no, "line": line}
-        for name, lines in odd_exports().items()
-        for line_no, line in enumerate(lines, start=1)
-    ]
+    tables["csv_lines"] += as_csv_lines(odd_exports())
     for name, rows in tables.items():
         random.shuffle(rows)
         folder = target / f"{name}.parquet"
@@ -64,6 +60,33 @@ def odd_exports() -> dict[str, list[str]]:
     }
 
 
+def random_exports(count: int, seed: int) -> dict[str, list[str]]:
+    """Short files with shuffled headers, whose cells are mostly sound but now and then anything."""
+    random = Random(seed)
+    unusual = ["", "NA", "nan", "-1", "1.0", "8.6e0", "+1", ".5", " 1 ", '"0"', '"1,2"', '"', "1f"]
+    unusual += ["ERR", "inf", "1e400", "1" * 19, "9" * 19, "1,", '"a ""b"""', "1.5.1", "--1"]
+
+    def line(width: int) -> str:
+        kinds = random.choices([["0", "1"], ["2.25", "-0.5"], unusual], [85, 10, 5], k=width)
+        return ",".join(map(random.choice, kinds))
+
+    def export() -> list[str]:
+        names = [*MEASUREMENTS, LABEL_A, LABEL_B.upper(), "ping_ms"]
+        header = random.sample(names, len(names) - (random.random() < 0.1))
+        return [",".join(header), *(line(len(header)) for _ in range(random.randrange(8)))]
+
+    return {f"random {i}.csv": export() for i in range(count)}
+
+
+def as_csv_lines(exports: dict[str, list[str]]) -> list[dict]:
+    """Files as rows of the table ``csv_lines``."""
+    return [
+        {"file_name": name, "line_no": line_no, "line": line}
+        for name, lines in exports.items()
+        for line_no, line in enumerate(lines, start=1)
+    ]
+
+
 def _damage_frames(frames: list[dict], random: Random) -> None:
     for i, frame in enumerate(frames):
         frame["boost5_timer"] = 2.5

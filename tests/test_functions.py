@@ -110,3 +110,4 @@ def test_only_suspect_text_needs_the_strict_match(spark):
 def test_a_line_shape_changes_only_what_cannot_change_a_type(value_of):
     kept = "9223372036854775808,1e999,12.5f, 7,NA,x1,1.2.3"
     assert value_of(cells.line_shape(F.lit(f"-12.75,42,{kept},3.5"))) == f"0.,0,{kept},0."
+    assert value_of(cells.line_shape(F.lit("8.6e0,1"))) == "8.6e0,0"

@@ -77,6 +77,18 @@ def test_updates_count_once_across_reopening_and_compaction(spark, tmp_path, mon
     assert totals.superseded() and not in_use & {Path(path).name for path in totals.superseded()}
 
 
+def test_a_small_update_does_not_rewrite_a_large_table(spark, tmp_path):
+    def ones(count):
+        return spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS key", "1L AS n")
+
+    totals = totals_at(spark, tmp_path)
+    for tag, count, n_superseded in [("large", 5_000, 0), ("small", 10, 0), ("medium", 1_000, 3)]:
+        totals.upsert(ones(count), tag)
+        totals.compact_if_worthwhile()
+        assert len(totals.superseded()) == n_superseded
+    assert rows(totals.read().groupBy("n").count()) == [(1, 4_000), (2, 990), (3, 10)]
+
+
 def test_an_update_that_fails_halfway_leaves_no_trace(spark, tmp_path):
     update = table(spark, key=["a", "b"], n=[1, 0])
     totals_at(spark, tmp_path).upsert(update, "first")
