@@ -37,7 +37,7 @@ class LogisticSettings:
 
     c: float = 0.1
     max_iter: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-7
 
 
 @dataclass(frozen=True)

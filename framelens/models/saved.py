@@ -43,13 +43,9 @@ class ModelSet:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, kinds: Sequence[str] = BOTH_KINDS) -> Self:
         """Load the models of the given ``kinds`` from the tables in ``folder``."""
-
-        def rows_of(table: str) -> list[Row]:
-            saved = read_saved(spark, folder, table)
-            return collect_at_most(saved, MAX_SAVED_ROWS, f"rows in {table}")
-
         tables = [INPUTS_TABLE, *(TABLE_OF_KIND[kind] for kind in kinds)]
-        rows = dict(zip(tables, run_parallel(spark, [partial(rows_of, table) for table in tables])))
+        loads = [partial(_collect_saved, spark, folder, table) for table in tables]
+        rows = dict(zip(tables, run_parallel(spark, loads), strict=True))
         preparation = Preparation.from_rows(rows[INPUTS_TABLE])
         models = {
             **_trees(rows.get(TREES_TABLE, [])),
@@ -74,6 +70,16 @@ class ModelSet:
         return score_with_each(fill_missing(features, self.preparation.fill_values), self.models)
 
 
+def save_preparation(preparation: Preparation, folder: ResultFolder) -> None:
+    """Write the fill values and scales alone, in the form that saved models use."""
+    folder.write(f"{INPUTS_TABLE}.parquet", preparation.to_table(folder.spark))
+
+
+def load_preparation(spark: SparkSession, folder: str) -> Preparation:
+    """The fill values and scales that are saved in ``folder``, with or without models."""
+    return Preparation.from_rows(_collect_saved(spark, folder, INPUTS_TABLE))
+
+
 def read_saved(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the three tables in ``folder``."""
     return read_table(spark, folder, table, SCHEMAS[table])
@@ -101,6 +107,10 @@ def coefficient_table(spark: SparkSession, models: Mapping[str, Model]) -> DataF
     return local_table(spark, rows, SCHEMAS[COEFFICIENTS_TABLE])
 
 
+def _collect_saved(spark: SparkSession, folder: str, table: str) -> list[Row]:
+    return collect_at_most(read_saved(spark, folder, table), MAX_SAVED_ROWS, f"rows in {table}")
+
+
 def _trees(rows: Sequence[Row]) -> dict[str, Tree]:
     splits, counts = defaultdict(dict), defaultdict(dict)
     for row in rows:

@@ -17,11 +17,8 @@ from framelens.models.structures import ROOT, ClassCounts, Split, Tree
 from framelens.operators.classes import class_counts
 from framelens.runtime import cached
 
-# Every partition sends its own histograms at every level, so partitions are kept large. A small
-# table is still cut into a few, to use more than one core.
-ROWS_PER_PARTITION = 1_000_000
-MIN_ROWS_PER_PARTITION = 30_000
-MIN_PARTITIONS = 8
+ROWS_FOR_ONE_PARTITION = 10_000
+MAX_ROWS_PER_PARTITION = 5_000_000
 
 # Keeps rounding noise from passing for a gain in a node that holds only one class.
 MIN_GAIN = 1e-12
@@ -74,8 +71,7 @@ def tree_learner(matrix: ModelMatrix, seed: int) -> Iterator[TreeLearner]:
     MLlib draws its candidate thresholds partition by partition. So the rows are laid out by their
     unique key alone, and a seed gives the same tree whatever the files and the cluster are.
     """
-    worthwhile = min(MIN_PARTITIONS, math.ceil(matrix.n_rows / MIN_ROWS_PER_PARTITION))
-    partitions = max(math.ceil(matrix.n_rows / ROWS_PER_PARTITION), worthwhile, 1)
+    partitions = _partition_count(matrix.n_rows)
     laid_out = matrix.rows.repartition(partitions, *matrix.key).sortWithinPartitions(*matrix.key)
     with cached(as_vectors(laid_out.drop(*matrix.key), matrix.features)) as vectors:
         yield TreeLearner(vectors, matrix.features, seed)
@@ -98,6 +94,12 @@ def read_structure(
     return splits, leaves
 
 
+def _partition_count(n_rows: int) -> int:
+    """Every partition sends histograms at every level, so their number grows only as a root."""
+    doublings = round(math.log2(max(n_rows / ROWS_FOR_ONE_PARTITION, 1)) / 2)
+    return max(2**doublings, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+
+
 def _grow(
     vectors: DataFrame, counts: Mapping[int, int], settings: TreeSettings, seed: int
 ) -> DecisionTreeRegressionModel:

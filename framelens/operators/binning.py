@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from framelens.functions.columns import aliased, array_literal
 from framelens.functions.labels import count_positives, is_binary, percentage
 from framelens.functions.missing import is_finite
-from framelens.operators.reshape import name_series, stack_columns, stack_pairs
-from framelens.runtime import local_table
+from framelens.operators.reshape import name_series, stack_columns, stack_pairs, with_empty_groups
 
 # The share of the range by which the first bin reaches below the minimum, so as to enclose it.
 EDGE_MARGIN = 0.001
@@ -82,16 +81,13 @@ def bin_midpoints(df: DataFrame, counts: Mapping[str, int]) -> DataFrame:
     """
     fitted = fit_bins(df, counts)
     bins = [fitted.get(column) for column in counts]
-    placeholders = local_table(
-        df.sparkSession,
-        [(series, i) for series, b in enumerate(bins) if b for i in range(b.count)],
-        "series int, bin int",
-    )
+    every_bin = [(series, i) for series, b in enumerate(bins) if b for i in range(b.count)]
     histogram = (
         _bin_series(stack_columns(df, counts), bins)
-        .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("series", "bin")
-        .agg(*aliased(_bounds(bins)), F.count("value").alias("n"))
+        .agg(F.count("*").alias("n"))
+        .transform(with_empty_groups, ["series", "bin"], every_bin, counts=["n"])
+        .select("series", "bin", *aliased(_bounds(bins)), "n")
     )
     return name_series(histogram, counts, "feature")
 

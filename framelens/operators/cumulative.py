@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from framelens.functions.columns import aliased, running
 from framelens.functions.labels import count_negatives, count_positives
 
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
 SKETCHED_SHARE = 0.02
 

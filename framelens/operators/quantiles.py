@@ -147,7 +147,10 @@ def _finer_buckets() -> list[Column]:
     """Equal parts of the bracket from ``lo`` to ``hi``, or its single values once they are few."""
     value, lo = F.col("value"), F.col("lo").cast("double")
     part = F.floor(F.try_divide(value - lo, F.col("hi") - lo) * BUCKETS_PER_PASS)
-    return [part, F.when((F.col("size") <= MAX_VALUES_TO_SORT) | part.isNull(), value)]
+    # Equal parts alone would be slow to divide a bracket that spans many orders of magnitude.
+    order_of_magnitude = [F.signum(value), F.floor(F.log2(F.abs(value.cast("double"))))]
+    single = F.when((F.col("size") <= MAX_VALUES_TO_SORT) | part.isNull(), value)
+    return [part, *order_of_magnitude, single]
 
 
 def _buckets_with_ranks(histogram: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelens.functions.columns import array_literal
+from framelens.runtime import local_table
 
 
 def stack_columns(df: DataFrame, columns: Iterable[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -29,3 +30,11 @@ def name_series(df: DataFrame, names: Iterable[str], column: str) -> DataFrame:
     """Replace the ``series`` index by a leading ``column`` that holds its entry of ``names``."""
     name = array_literal(names, "string")[F.col("series")]
     return df.select(name.alias(column), "*").drop("series")
+
+
+def with_empty_groups(
+    aggregated: DataFrame, by: Sequence[str], groups: Iterable[Sequence[int]], counts: Sequence[str]
+) -> DataFrame:
+    """Give each of some numbered ``groups`` a row; an empty one has ``counts`` of 0."""
+    keys = local_table(aggregated.sparkSession, groups, ", ".join(f"{name} int" for name in by))
+    return keys.join(aggregated, list(by), "left").fillna(0, list(counts))

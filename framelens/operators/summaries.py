@@ -2,18 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelens.functions.columns import aliased
 from framelens.functions.missing import finite
-from framelens.operators.reshape import name_series, stack_columns
-from framelens.runtime import local_table
+from framelens.operators.reshape import name_series, stack_columns, with_empty_groups
 
 # A sketch of this size is exact for as many values. For more, its median lies within 0.02% of the
 # middle rank 99 times in 100, and an error of 0.1% would be over ten standard deviations.
 SKETCH_SIZE = 16_384
 
+# Sketches are merged in this many tasks first, so that no task receives those of all partitions.
+MERGE_LANES = 1_024
+
 
 def table_shape(df: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_cols``."""
@@ -27,32 +28,44 @@ def column_mean(df: DataFrame, column: str) -> DataFrame:
 
 def summarize_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: ``n_rows``, ``n_missing``, ``min_value``, ``max_value`` and ``mean``."""
-    return _per_column(
-        df,
-        columns,
-        n_rows=F.count("is_row"),
-        n_missing=F.count("is_row") - F.count("value"),
-        min_value=F.min("value"),
-        max_value=F.max("value"),
-        mean=F.avg("value"),
+    summary = (
+        stack_columns(df, columns)
+        .withColumn("value", finite("value"))
+        .groupBy("series")
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.count("*") - F.count("value")).alias("n_missing"),
+            F.min("value").alias("min_value"),
+            F.max("value").alias("max_value"),
+            F.avg("value").alias("mean"),
+        )
     )
+    return _by_column_name(summary, columns, counts=["n_rows", "n_missing"])
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per ``column_name``: the exact ``n`` and ``n_missing`` and a ``median`` from a KLL sketch."""
-    n, sketch = F.count("value"), F.kll_sketch_agg_double("value", SKETCH_SIZE)
-    median = F.when(n > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)))
-    return _per_column(df, columns, n=n, n_missing=F.count("is_row") - n, median=median)
-
-
-def _per_column(df: DataFrame, columns: Sequence[str], **aggregates: Column) -> DataFrame:
-    # One placeholder per column keeps it in the result when the table is empty.
-    placeholders = local_table(df.sparkSession, [(i,) for i in range(len(columns))], "series int")
-    summary = (
-        stack_columns(df, columns)
-        .withColumns({"value": finite("value"), "is_row": F.lit(True)})
-        .unionByName(placeholders, allowMissingColumns=True)
+    sketches = [
+        F.struct(F.count(x).alias("n"), F.kll_sketch_agg_double(x, SKETCH_SIZE).alias("kll"))
+        for x in map(finite, columns)
+    ]
+    n, merged = F.sum("sketch.n"), F.kll_merge_agg_double("sketch.kll", SKETCH_SIZE)
+    medians = (
+        df.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("_lane")
+        .agg(F.count("*").alias("n_rows"), F.array(*sketches).alias("sketches"))
+        .select("n_rows", F.posexplode("sketches").alias("series", "sketch"))
         .groupBy("series")
-        .agg(*aliased(aggregates))
+        .agg(
+            n.alias("n"),
+            (F.sum("n_rows") - n).alias("n_missing"),
+            F.when(n > 0, F.kll_sketch_get_quantile_double(merged, F.lit(0.5))).alias("median"),
+        )
     )
-    return name_series(summary, columns, "column_name")
+    return _by_column_name(medians, columns, counts=["n", "n_missing"])
+
+
+def _by_column_name(summary: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    every_series = [(series,) for series in range(len(columns))]
+    complete = with_empty_groups(summary, ["series"], every_series, counts)
+    return name_series(complete, columns, "column_name")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from framelens.functions.labels import count_positives
 from framelens.models.saved import ModelSet
+from framelens.models.scoring import name_models
 from framelens.operators.binning import equal_width_bins, fit_bins
 from framelens.operators.metrics import CELLS, cell_total, confusion_counts
 from framelens.plans.features import labelled_features, select_features
@@ -44,7 +45,7 @@ def goal_warnings_by_play(frames: DataFrame, models: ModelSet) -> DataFrame:
     foresees = (F.col("label") == 1) & (F.col("prediction") == 1)
     plays = (
         models.score(features)
-        .groupBy("model", *PLAY_KEY)
+        .groupBy("model_no", *PLAY_KEY)
         .agg(
             (count_positives("label") > 0).alias("has_goal"),
             (count_positives("prediction") > 0).alias("has_alarm"),
@@ -52,7 +53,8 @@ def goal_warnings_by_play(frames: DataFrame, models: ModelSet) -> DataFrame:
             F.max(F.when(foresees, F.col("lead"))).alias("lead"),
         )
     )
-    return plays.groupBy("model").agg(
+    per_model = name_models(plays, models.models).groupBy("model")
+    return per_model.agg(
         F.count("*").alias("n_plays"),
         F.count_if("has_goal").alias("n_goals"),
         F.count_if("is_foreseen").alias("n_foreseen"),

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 
 from framelens.models.matrix import ModelMatrix
+from framelens.models.saved import save_preparation
 from framelens.operators.classes import class_balance
 from framelens.operators.preparation import (
     Moments,
@@ -81,10 +82,6 @@ def write_model_matrix(
         .select(*matrix.key, "label", "split", "features", "scaled")
     )
     stored = output.write("model_matrix", vectors, partition_by=["split"])
-    output.write_results(
-        {
-            "preparation": matrix.preparation.to_table(output.spark),
-            "class_balance": class_balance(stored, "label", by=["split"]),
-        }
-    )
+    output.write("class_balance", class_balance(stored, "label", by=["split"]))
+    save_preparation(matrix.preparation, output)
     return stored

@@ -10,11 +10,13 @@ from pathlib import Path
 _FOLDER = Path(__file__).parent / "sql"
 
 
-def sql_definitions() -> dict[str, str]:
-    """The complete SQL of every query that has a definition, by the query's name."""
-    texts = {path.stem: path.read_text(encoding="utf-8").strip() for path in _FOLDER.rglob("*.sql")}
+def sql_definition(name: str) -> str:
+    """The complete SQL of one query or building block."""
+    [path] = _FOLDER.rglob(f"{name}.sql")
+    text = path.read_text(encoding="utf-8").strip()
+    return re.sub(r"\$\{(\w+)\}", lambda match: sql_definition(match[1]), text)
 
-    def expanded(name: str) -> str:
-        return re.sub(r"\$\{(\w+)\}", lambda match: expanded(match[1]), texts[name])
 
-    return {path.stem: expanded(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}
+def sql_definitions() -> dict[str, str]:
+    """The complete SQL of every query that has a definition, by the query's name."""
+    return {path.stem: sql_definition(path.stem) for path in sorted(_FOLDER.glob("*.sql"))}

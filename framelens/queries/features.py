@@ -5,6 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from framelens.models.saved import save_preparation
 from framelens.operators import preparation
 from framelens.operators.classes import filter_class
 from framelens.operators.preparation import Preparation, assemble_features, fit_medians, fit_moments
@@ -47,7 +48,7 @@ def feature_statistics(
         spark, [partial(fit_medians, values, FEATURES), partial(fit_moments, values, FEATURES)]
     )
     learned = Preparation.of(medians, moments)
-    ResultFolder.at(spark, output_dir, "statistics").write("preparation", learned.to_table(spark))
+    save_preparation(learned, ResultFolder.at(spark, output_dir, "statistics"))
     return local_table(
         spark,
         [

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from framelens.functions.labels import count_positives, is_binary, positive_pct
 from framelens.operators import classes, sampling
 from framelens.operators.binning import equal_width_bins, fit_bins
+from framelens.operators.reshape import with_empty_groups
 from framelens.operators.sampling import Strata
 from framelens.plans import profiles
 from framelens.plans.features import labelled_features, select_features
 from framelens.plans.profiles import DISTANCE_BINS, FIELD_POSITION
 from framelens.plans.settings import DEFAULTS
-from framelens.runtime import local_table
 from framelens.sources.results import ResultFolder
 from framelens.sources.tables import read_table
 from framelens.telemetry import FRAME_KEY, LABEL_A
@@ -78,17 +78,17 @@ def sampled_rate_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFra
     frames, distance = read_table(spark, data_dir, "frames"), "dist_to_goal_a"
     bins = fit_bins(select_features(frames, [distance]), {distance: DISTANCE_BINS})
     sample, size = _working_sample(labelled_features(frames, [distance], FRAME_KEY))
-    placeholders = local_table(spark, [(i,) for i in range(DISTANCE_BINS)], "bin int")
+    every_bin = [(i,) for i in range(DISTANCE_BINS)]
     return (
         equal_width_bins(sample.where(F.isnotnull(distance)), bins, {"bin": distance})
-        .unionByName(placeholders, allowMissingColumns=True)
         .groupBy("bin")
         .agg(
-            F.lit(size).cast("bigint").alias("n_sample"),
-            F.count("label").alias("n"),
+            F.count("*").alias("n"),
             count_positives().alias("n_pos"),
             positive_pct().alias("rate_pct"),
         )
+        .transform(with_empty_groups, ["bin"], every_bin, counts=["n", "n_pos"])
+        .select("bin", F.lit(size).cast("bigint").alias("n_sample"), "n", "n_pos", "rate_pct")
     )
 
 

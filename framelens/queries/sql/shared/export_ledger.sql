@@ -1,6 +1,6 @@
 WITH lines AS (
   SELECT DISTINCT file_name FROM csv_lines
-  UNION ALL BY NAME SELECT * FROM (${csv_ingest})
+  UNION ALL BY NAME SELECT * FROM (${typed_export_rows})
   UNION ALL BY NAME SELECT * FROM (${csv_rejected_lines})
 )
 SELECT file_name, count(team_a_scoring_within_10sec) AS n_accepted, count(reason) AS n_rejected,

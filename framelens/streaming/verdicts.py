@@ -32,7 +32,7 @@ from framelens.telemetry import LABEL_A, LABELS
 
 # Frames whose ids differ only in so many low bits share a state entry, so that Python is called
 # per block of frames, not per frame.
-BLOCK_BITS = 10
+BLOCK_BITS = 12
 
 _COUNTS_SCHEMA = "topic bigint, value bigint, label bigint, n bigint"
 

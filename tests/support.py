@@ -11,7 +11,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from framelens.queries.definitions import sql_definitions
+from framelens.queries.definitions import sql_definition
+
+# Settings under which even a short file is read in several blocks.
+SMALL_BLOCKS = {
+    "spark.sql.files.maxPartitionBytes": "2000",
+    "spark.sql.files.openCostInBytes": "10",
+}
 
 
 def table(spark: SparkSession, **columns) -> DataFrame:
@@ -47,7 +53,7 @@ def defined_result(name: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.sql(sql_definitions()[name]).to_arrow_table()
+        return connection.sql(sql_definition(name)).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:

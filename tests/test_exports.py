@@ -14,6 +14,7 @@ from framelens.plans.study import run_goal_study
 from framelens.queries.profiles import CONTROL_COLUMNS
 from framelens.sources.csv_files import csv_scan, first_lines, numbered_lines, scan_blocks
 from tests.support import (
+    SMALL_BLOCKS,
     assert_same_table,
     defined_result,
     export_texts,
@@ -22,11 +23,6 @@ from tests.support import (
     write_exports,
 )
 
-SMALL_BLOCKS = {
-    "spark.sql.files.maxPartitionBytes": "2000",
-    "spark.sql.files.openCostInBytes": "10",
-}
-
 
 def test_a_scan_infers_types_despite_missing_markers(spark, tmp_path):
     # The file is made up for the test.
@@ -55,9 +51,9 @@ def test_ingest_sorts_every_line_once_also_when_run_again(spark, odd_dir, output
     folder = write_exports(export_texts(odd_dir), tmp_path / "exports")
     ingest_exports(folder, output)
     frames, quarantine, ledger = ingest_exports(folder, output)
-    assert_same_table(frames, defined_result("csv_ingest", odd_dir))
+    assert_same_table(frames, defined_result("typed_export_rows", odd_dir))
     assert_same_table(quarantine, defined_result("csv_rejected_lines", odd_dir))
-    assert_same_table(ledger, defined_result("stream_csv_ingest", odd_dir))
+    assert_same_table(ledger, defined_result("export_ledger", odd_dir))
 
 
 def test_an_empty_folder_gives_empty_tables(spark, output, tmp_path):
@@ -71,7 +67,7 @@ def test_the_study_agrees_with_what_it_stores_and_a_rerun_replaces_it(spark, dat
     assert rows(sampled.select("n_frames", "n_train", "n_test")) == [(600, 480, 120)] * 2
 
     summary = run_goal_study(spark, folder, str(output)).collect()
-    n_frames = defined_result("csv_ingest", data_dir).num_rows
+    n_frames = defined_result("typed_export_rows", data_dir).num_rows
     assert {path.name for path in (output / "profiles").iterdir()} == CONTROL_COLUMNS.keys()
     assert pd.read_parquet(output / "profiles/class_distribution").n.sum() == 2 * n_frames
     assert sorted(row.model for row in summary) == ["logistic", "tree"]

@@ -1,17 +1,17 @@
 """Stored results and tables survive reruns, replays and stops."""
 
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from framelens.models.saved import load_preparation
 from framelens.plans.feature_table import FeatureTable
+from framelens.plans.features import FEATURES, select_features
 from framelens.plans.profiles import write_outcome_profiles
-from framelens.queries.features import outcome_class_extract
+from framelens.queries.features import feature_statistics, outcome_class_extract
 from framelens.queries.sampling import split_class_balance
-from framelens.runtime import collect_at_most, shared_folder
 from framelens.sources import merge_table
 from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import FORMATS
@@ -118,16 +118,11 @@ def test_the_feature_table_ignores_order_replays_and_partial_days(spark, odd_dir
         assert_same_table(resumed.read(), defined_result("feature_table_upsert", odd_dir))
 
 
-def test_a_table_that_is_not_small_is_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="at most 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    def session(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
-
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+def test_saved_statistics_can_be_applied_by_a_later_run(spark, odd_dir, output):
+    feature_statistics(spark, odd_dir, output.path)
+    feed = select_features(read_table(spark, odd_dir, "frame_feed"), keep=["frame_id"]).distinct()
+    scaled = load_preparation(spark, output.path).apply(feed)
+    assert_same_table(
+        scaled.select("frame_id", F.array(*FEATURES).alias("features")),
+        defined_result("standard_scale_new_frames", odd_dir).drop_columns("n_filled"),
+    )

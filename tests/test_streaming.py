@@ -74,7 +74,7 @@ def test_exports_are_loaded_once_as_they_land(spark, odd_dir, output, tmp_path):
     write_exports(dict(files[1::2]), tmp_path / "landing")
 
     ledger = ExportLoader(folder, output).catch_up()
-    assert_same_table(ledger, defined_result("stream_csv_ingest", odd_dir))
-    for table, definition in [("frames", "csv_ingest"), ("quarantine", "csv_rejected_lines")]:
+    assert_same_table(ledger, defined_result("export_ledger", odd_dir))
+    for table, definition in [("frames", "typed_export_rows"), ("quarantine", "csv_rejected_lines")]:
         stored = spark.read.parquet(output.path_of(table)).drop("batch")
         assert_same_table(stored, defined_result(definition, odd_dir))

@@ -68,7 +68,7 @@ def test_the_model_matrix_is_filled_split_and_scaled(spark, odd_dir, output):
     assert result.split.equals(by_frame(sampling.stratified_split(spark, odd_dir), y).split)
     assert np.allclose(np.stack(result.features), x, rtol=1e-12, atol=0)
     assert np.allclose(np.stack(result.scaled), standardized(x, x[train]), rtol=0, atol=1e-9)
-    constants = stored(output, "preparation").set_index("feature").loc[list(FEATURES)]
+    constants = stored(output, "saved_inputs.parquet").set_index("feature").loc[list(FEATURES)]
     assert np.allclose(constants.centre, x[train].mean())
     balance = stored(output, "class_balance").set_index("split")
     assert balance.loc["train", ["n_rows", "n_pos"]].tolist() == [train.sum(), y[train].sum()]
