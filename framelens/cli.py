@@ -28,12 +28,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__}")
         return
-    args.run(build_session(args.master), args).show(truncate=60)
+    args.run(build_session(args.master, dict(args.conf)), args).show(truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="framelens")
     parser.add_argument("--master", help="a Spark master, such as local[8]")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_setting,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe the named queries")
 
@@ -56,6 +64,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals_sign, value = text.partition("=")
+    if not equals_sign:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole study on a folder of CSV exports."""
     return run_goal_study(spark, args.input, args.output, args.seed, args.sample_size)

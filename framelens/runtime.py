@@ -10,7 +10,7 @@ from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,12 +48,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(
+    df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER
+) -> Iterator[DataFrame]:
     """Keep ``df`` cached inside the block. Its lineage stays, so lost blocks are recomputed.
 
     The cache is filled at once, or readers that start together would hold cores waiting for it.
     """
-    df.persist()
+    df.persist(level)
     try:
         df.select().write.save(format="noop", mode="append")
         yield df

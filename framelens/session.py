@@ -15,10 +15,17 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Spark's defaults of 1 GB and 200 partitions do not suit one JVM that runs all tasks itself.
+LOCAL_SETTINGS = {"spark.driver.memory": "6g", "spark.sql.shuffle.partitions": "8"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("framelens").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("framelens").config(map=SETTINGS)
+    if master:
+        builder.master(master)
+    if master and master.startswith("local"):
+        builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()

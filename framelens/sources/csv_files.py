@@ -7,6 +7,7 @@ line counts of the file's earlier blocks, so the lines themselves are not sorted
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -61,7 +62,7 @@ def numbered_lines(
     which also fixes how files are cut into blocks; that otherwise depends on how many executors
     are alive. A lost part of the cache is read again with the same cuts and gets the same numbers.
     """
-    with cached(parse(_with_position(blocks))) as lines:
+    with cached(parse(_with_position(blocks)), StorageLevel.DISK_ONLY) as lines:
         earlier_lines = F.sum("size").over(running(["file_name"], "block")) - F.col("size")
         shifts = (
             lines.groupBy("file_name", "block")

@@ -30,6 +30,12 @@ def test_a_stream_catches_up_and_stops(spark, tiny_dir, tmp_path, capsys):
     assert "mean_ball_speed" in capsys.readouterr().out and not spark.streams.active
 
 
-def test_an_unknown_query_is_refused(tmp_path):
+def test_settings_reach_the_session(spark, tiny_dir, tmp_path):
+    main(["--conf", "framelens.note=a=b", "query", "model_accuracy", tiny_dir, str(tmp_path)])
+    assert spark.conf.get("framelens.note") == "a=b"
+
+
+@pytest.mark.parametrize("arguments", [["query", "no_such_query"], ["--conf", "bare", "ingest"]])
+def test_wrong_arguments_are_refused(tmp_path, arguments):
     with pytest.raises(SystemExit):
-        main(["query", "no_such_query", str(tmp_path), str(tmp_path)])
+        main([*arguments, str(tmp_path), str(tmp_path)])

@@ -75,6 +75,7 @@ def test_exports_are_loaded_once_as_they_land(spark, odd_dir, output, tmp_path):
 
     ledger = ExportLoader(folder, output).catch_up()
     assert_same_table(ledger, defined_result("export_ledger", odd_dir))
-    for table, definition in [("frames", "typed_export_rows"), ("quarantine", "csv_rejected_lines")]:
+    definitions = {"frames": "typed_export_rows", "quarantine": "csv_rejected_lines"}
+    for table, definition in definitions.items():
         stored = spark.read.parquet(output.path_of(table)).drop("batch")
         assert_same_table(stored, defined_result(definition, odd_dir))
