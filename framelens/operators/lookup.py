@@ -37,7 +37,8 @@ class Lookup:
         """Join ``rows`` to their entries; ``how`` is inner, left, semi or anti.
 
         A small table is broadcast. A large one is repeated once per salt, so that the rows of a hot
-        key meet it in many tasks. Without keys the table's only entry applies to every row.
+        key meet it in many tasks, which adaptive execution divides further where they are still
+        large. Without keys the table's only entry applies to every row.
         """
         if not on:
             return rows.withColumns(self._constants())

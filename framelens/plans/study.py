@@ -25,7 +25,7 @@ from framelens.plans.matrix import prepare_matrix
 from framelens.plans.profiles import write_outcome_profiles
 from framelens.plans.settings import DEFAULTS, StudySettings
 from framelens.plans.training import cross_validate
-from framelens.runtime import run_parallel
+from framelens.runtime import materialize, run_parallel
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import OUTCOMES
 
@@ -66,7 +66,7 @@ def run_goal_study(
     frames = ingest_exports(input_folder, output.subfolder("ingest")).frames
     if sample_size is not None:
         sample = stratified_sample(frames, settings.key, settings.label, sample_size, seed)
-        frames = output.subfolder("ingest").write("sample", sample)
+        frames = materialize(sample, "sample")
     study, _ = run_parallel(
         spark,
         [

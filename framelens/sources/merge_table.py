@@ -4,10 +4,11 @@ Each update is a Parquet folder that counts only once its empty marker file exis
 
     <path>/000001-full-archive/           all rows
     <path>/000002-part-2026-03-02/        changed rows
+    <path>/000035-delta-combined/         all changes since the last full folder
     <path>/_commits/000001-full-archive   markers, written last
 
 So a stop at any moment leaves the previous state readable, and nothing is ever changed in place.
-Readers merge the latest full folder with the parts after it. One job may write at a time.
+Readers merge the latest full folder with the changes after it. One job may write at a time.
 """
 
 from collections.abc import Callable
@@ -62,16 +63,14 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        live = self._live()
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder, live))
-        return self._merge(rows) if len(live) > 1 else rows
+        return self._merged(self._live())
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Merge ``rows``, one per key, into the table, unless it has the update ``tag`` already."""
         if self.has(tag):
             return
-        if len(self._live()) > MAX_PARTS:
-            self.compact()
+        if len(self._live()) > MAX_PARTS and not self.compact_if_worthwhile():
+            self._commit(self._merged(self._live()[1:]), "delta", "combined")
         self._commit(rows, "part" if self._commits else "full", tag)
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -87,19 +86,29 @@ class MergeTable:
         if len(self._live()) > 1:
             self._commit(self.read(), "full", "compacted")
 
-    def compact_if_worthwhile(self) -> None:
-        """``compact``, unless the updates since the last time are small beside the table."""
+    def compact_if_worthwhile(self) -> bool:
+        """``compact`` and return True, unless the changes are small beside the table."""
         sizes = [self._size_of(commit) for commit in self._live()]
-        if sizes and sum(sizes[1:]) >= MIN_SHARE_TO_COMPACT * sizes[0]:
+        is_worthwhile = sum(sizes[1:]) >= MIN_SHARE_TO_COMPACT * sum(sizes[:1])
+        if is_worthwhile:
             self.compact()
+        return is_worthwhile
 
     def superseded(self) -> list[str]:
         """The data folders that new readers no longer use, for a retention job to remove."""
-        return [self._folder(commit) for commit in self._commits[: -len(self._live())]]
+        live = self._live()
+        return [self._folder(commit) for commit in self._commits if commit not in live]
 
     def _live(self) -> list[_Commit]:
-        full = [i for i, commit in enumerate(self._commits) if commit.kind == "full"]
-        return self._commits[max(full, default=0) :]
+        live = []
+        for commit in self._commits:
+            still_needed = {"full": [], "delta": live[:1], "part": live}[commit.kind]
+            live = [*still_needed, commit]
+        return live
+
+    def _merged(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder, commits))
+        return self._merge(rows) if len(commits) > 1 else rows
 
     def _folder(self, commit: _Commit) -> str:
         return f"{self._path}/{commit.name}"

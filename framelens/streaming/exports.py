@@ -27,11 +27,10 @@ class ExportLoader(StreamJob):
         output: ResultFolder,
         max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
-        super().__init__(output)
+        super().__init__(output, "ledger")
+        self._output = output
         self._blocks = scan_blocks(file_stream(self.spark, max_bytes_per_batch), input_folder)
-        self._ledger = MergeTable(
-            self.spark, output.path_of("ledger"), LEDGER_SCHEMA, merge=lambda entries: entries
-        )
+        self._ledger = MergeTable(self.spark, self.path, LEDGER_SCHEMA, merge=lambda files: files)
 
     def writer(self) -> DataStreamWriter:
         return self._blocks.writeStream.foreachBatch(self._load)
@@ -41,7 +40,7 @@ class ExportLoader(StreamJob):
 
     def _load(self, blocks: DataFrame, batch_id: int) -> None:
         def append(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{self.output.path_of(name)}/batch={batch_id}", mode="overwrite")
+            rows.write.parquet(f"{self._output.path_of(name)}/batch={batch_id}", mode="overwrite")
 
         with parsed_exports(blocks) as tables:
             lines = {"frames": tables.frames, "quarantine": tables.quarantine}

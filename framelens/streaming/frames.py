@@ -24,16 +24,15 @@ MINUTE_FIGURES = {
 class AppendJob(StreamJob):
     """Appends a stream's rows to a Parquet table, whose commit log stores each exactly once."""
 
-    def __init__(self, rows: DataFrame, output: ResultFolder, table: str):
-        super().__init__(output)
+    def __init__(self, rows: DataFrame, output: ResultFolder, name: str):
+        super().__init__(output, name)
         self._rows = rows
-        self._path = output.path_of(table)
 
     def writer(self) -> DataStreamWriter:
-        return self._rows.writeStream.format("parquet").option("path", self._path)
+        return self._rows.writeStream.format("parquet").option("path", self.path)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._rows.schema).parquet(self._path)
+        return self.spark.read.schema(self._rows.schema).parquet(self.path)
 
 
 def frame_features(frames: DataFrame, output: ResultFolder) -> StreamJob:
@@ -55,7 +54,7 @@ class MatchMinutes(StreamJob):
     """Ball speed, boost and goal threat per match and UTC minute. Late frames revise a minute."""
 
     def __init__(self, frames: DataFrame, output: ResultFolder):
-        super().__init__(output)
+        super().__init__(output, "match_minutes")
         features = select_features(
             frames.where(F.isnotnull("match_id") & F.isnotnull("recorded_at")),
             [feature for _, feature in MINUTE_FIGURES.values()],
@@ -69,9 +68,7 @@ class MatchMinutes(StreamJob):
             .agg(F.count("*").alias("n_frames"), *figures)
             .select("match_id", minute_start, "n_frames", *MINUTE_FIGURES)
         )
-        self._table = MergeTable(
-            self.spark, output.path_of("match_minutes"), self._minutes.schema, _fullest_minutes
-        )
+        self._table = MergeTable(self.spark, self.path, self._minutes.schema, _fullest_minutes)
 
     def writer(self) -> DataStreamWriter:
         return self._minutes.writeStream.outputMode("update").foreachBatch(self._table.upsert_batch)

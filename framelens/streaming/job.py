@@ -18,11 +18,15 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """A stream that keeps a stored result. Given the same folder again, it resumes where it was."""
+    """A stream that keeps the result ``name`` in a folder, which it may share with other jobs.
 
-    def __init__(self, output: ResultFolder):
-        self.output = output
+    Given the same folder again, it resumes where it was.
+    """
+
+    def __init__(self, output: ResultFolder, name: str):
         self.spark = output.spark
+        self.path = output.path_of(name)
+        self.checkpoint = output.subfolder("checkpoints").path_of(name)
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -35,7 +39,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start a batch ``every`` interval, such as '1 minute', or else stop once up to date."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer().option("checkpointLocation", self.output.path_of("checkpoint"))
+        writer = self.writer().option("checkpointLocation", self.checkpoint)
         with _default_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 

@@ -5,14 +5,15 @@ cannot do. So the current facts of each frame are kept as state, and only the re
 the counts are stored. A batch costs as much as the frames that it touches.
 """
 
+from hashlib import blake2b
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from framelens.functions.labels import is_binary
+from framelens.functions.columns import array_literal
 from framelens.models.saved import ModelSet
-from framelens.models.scoring import name_models
 from framelens.operators.classes import class_shares
 from framelens.operators.metrics import CELLS
 from framelens.operators.reshape import stack_columns
@@ -44,15 +45,15 @@ class FactCounts(StreamJob):
     ``topic``, ``value`` and ``label``, which is the same frame's current value on topic 0.
     """
 
-    def __init__(self, facts: DataFrame, output: ResultFolder):
-        super().__init__(output)
+    def __init__(self, facts: DataFrame, output: ResultFolder, name: str):
+        super().__init__(output, name)
         self._facts = facts.select(
             "frame_id",
             F.col("topic").cast("bigint"),
             F.col("revision").cast("bigint"),
             F.coalesce("value", F.lit(UNKNOWN)).alias("value"),
         )
-        self._table = MergeTable(self.spark, output.path_of("counts"), _COUNTS_SCHEMA, _total)
+        self._table = MergeTable(self.spark, self.path, _COUNTS_SCHEMA, _total)
 
     def writer(self) -> DataStreamWriter:
         changes = (
@@ -68,7 +69,7 @@ class FactCounts(StreamJob):
         )
 
     def result(self) -> DataFrame:
-        keys = {key: F.nullif(key, F.lit(UNKNOWN)).cast("int") for key in COUNT_KEYS}
+        keys = {key: F.nullif(key, F.lit(UNKNOWN)).cast("int") for key in ("value", "label")}
         return self._table.read().withColumns(keys)
 
 
@@ -77,7 +78,7 @@ class ClassDistribution(FactCounts):
 
     def __init__(self, verdicts: DataFrame, output: ResultFolder):
         facts = stack_columns(verdicts, LABELS.values(), keep=["frame_id", "revision"])
-        super().__init__(facts.withColumnRenamed("series", "topic"), output)
+        super().__init__(facts.withColumnRenamed("series", "topic"), output, "class_counts")
 
     def result(self) -> DataFrame:
         per_class = super().result().groupBy(F.col("topic").alias("series"), "value")
@@ -85,40 +86,39 @@ class ClassDistribution(FactCounts):
 
 
 class ConfusionMatrices(FactCounts):
-    """Each model's predictions for arriving frames against their current verdicts on team A."""
+    """Each model's predictions for arriving frames against their current verdicts on team A.
 
-    FIRST_MODEL_TOPIC = LABEL_TOPIC + 1
+    Models may be added or removed between runs; a new one is judged on the frames from then on.
+    """
 
     def __init__(
         self, frames: DataFrame, verdicts: DataFrame, models: ModelSet, output: ResultFolder
     ):
+        self._topics = {name: _topic_of(name) for name in models.models}
         labels = verdicts.select(
             "frame_id", F.lit(LABEL_TOPIC).alias("topic"), "revision", F.col(LABEL_A).alias("value")
         )
         predictions = models.score(select_features(frames, keep=["frame_id"])).select(
             "frame_id",
-            (self.FIRST_MODEL_TOPIC + F.col("model_no")).alias("topic"),
+            array_literal(self._topics.values(), "bigint")[F.col("model_no")].alias("topic"),
             F.lit(0).alias("revision"),
             F.col("prediction").alias("value"),
         )
-        super().__init__(labels.unionByName(predictions), output)
-        self._models = models.models
+        super().__init__(labels.unionByName(predictions), output, "confusion_counts")
 
     def result(self) -> DataFrame:
-        counted = (
-            super()
-            .result()
-            .where((F.col("topic") != LABEL_TOPIC) & is_binary("label"))
-            .select(F.col("topic") - self.FIRST_MODEL_TOPIC, "label", "value", "n")
-        )
-        empty_cells = local_table(
+        cells = local_table(
             self.spark,
-            [(i, *cell, 0) for i in range(len(self._models)) for cell in CELLS.values()],
-            "model_no int, label int, prediction int, n bigint",
+            [(*model, *cell) for model in self._topics.items() for cell in CELLS.values()],
+            "model string, topic bigint, label int, value int",
         )
-        cells = empty_cells.union(counted).groupBy("model_no", "label", "prediction")
-        matrices = name_models(cells.agg(F.sum("n").alias("n")), self._models)
-        return matrices.select("model", "label", "prediction", "n")
+        matrices = cells.join(super().result(), COUNT_KEYS, "left").fillna(0, ["n"])
+        return matrices.select("model", "label", F.col("value").alias("prediction"), "n")
+
+
+def _topic_of(model: str) -> int:
+    """A topic that follows from the model's name, so stored facts keep their meaning."""
+    return LABEL_TOPIC + 1 + int.from_bytes(blake2b(model.encode(), digest_size=7).digest())
 
 
 def _total(changes: DataFrame) -> DataFrame:

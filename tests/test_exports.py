@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from framelens.plans.ingest import ingest_exports
+from framelens.plans.ingest import Ingested, ingest_exports
 from framelens.plans.study import run_goal_study
 from framelens.queries.profiles import CONTROL_COLUMNS
 from framelens.sources.csv_files import csv_scan, first_lines, numbered_lines, scan_blocks
@@ -68,6 +68,7 @@ def test_the_study_agrees_with_what_it_stores_and_a_rerun_replaces_it(spark, dat
 
     summary = run_goal_study(spark, folder, str(output)).collect()
     n_frames = defined_result("typed_export_rows", data_dir).num_rows
+    assert {path.name for path in (output / "ingest").iterdir()} == set(Ingested._fields)
     assert {path.name for path in (output / "profiles").iterdir()} == CONTROL_COLUMNS.keys()
     assert pd.read_parquet(output / "profiles/class_distribution").n.sum() == 2 * n_frames
     assert sorted(row.model for row in summary) == ["logistic", "tree"]

@@ -27,6 +27,10 @@ def totals_at(spark, path) -> MergeTable:
     return MergeTable(spark, str(path), "key string, n bigint", totals)
 
 
+def ones(spark, count: int):
+    return spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS key", "1L AS n")
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_results_read_back_exactly(spark, output, file_format):
     df = table(spark, text=[' a,"b" ', "", None, "ü\\"], x=[0.1 + 0.2, None, -5e-324, 1e308])
@@ -77,13 +81,19 @@ def test_updates_count_once_across_reopening_and_compaction(spark, tmp_path, mon
     assert totals.superseded() and not in_use & {Path(path).name for path in totals.superseded()}
 
 
-def test_a_small_update_does_not_rewrite_a_large_table(spark, tmp_path):
-    def ones(count):
-        return spark.range(count, numPartitions=1).selectExpr("md5(string(id)) AS key", "1L AS n")
+def test_many_small_updates_are_combined_without_the_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_PARTS", 2)
+    for tag, count in enumerate([5_000, 3, 3, 2, 1]):
+        totals_at(spark, tmp_path).upsert(ones(spark, count), str(tag))
+    totals = totals_at(spark, tmp_path).read()
+    assert rows(totals.groupBy("n").count()) == [(1, 4_997), (3, 1), (4, 1), (5, 1)]
+    assert len(totals.inputFiles()) == 3 and len(list(tmp_path.glob("*-full-*"))) == 1
+
 
+def test_a_small_update_does_not_rewrite_a_large_table(spark, tmp_path):
     totals = totals_at(spark, tmp_path)
     for tag, count, n_superseded in [("large", 5_000, 0), ("small", 10, 0), ("medium", 1_000, 3)]:
-        totals.upsert(ones(count), tag)
+        totals.upsert(ones(spark, count), tag)
         totals.compact_if_worthwhile()
         assert len(totals.superseded()) == n_superseded
     assert rows(totals.read().groupBy("n").count()) == [(1, 4_000), (2, 990), (3, 10)]

@@ -2,22 +2,24 @@
 
 import os
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from framelens.models.saved import ModelSet
 from framelens.queries import streams
 from framelens.sources.tables import stream_table
 from framelens.streaming.exports import ExportLoader
-from framelens.streaming.feeds import OUTCOME_FEED_SCHEMA
+from framelens.streaming.feeds import OUTCOME_FEED_SCHEMA, frame_stream, verdict_stream
 from framelens.streaming.job import STATE_SETTINGS
-from framelens.streaming.verdicts import ClassDistribution
-from tests.support import assert_same_table, defined_result, export_texts, write_exports
+from framelens.streaming.verdicts import ClassDistribution, ConfusionMatrices
+from tests.support import assert_same_table, defined_result, export_texts, rows, write_exports
 
 
 def forget_last_commit(output_dir: str) -> None:
     """Leave the checkpoint as a stop would between writing a batch and recording it as done."""
-    commits = Path(output_dir) / "checkpoint" / "commits"
+    [commits] = Path(output_dir).glob("checkpoints/*/commits")
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     for name in (f"{last}", f".{last}.crc"):
         (commits / name).unlink(missing_ok=True)
@@ -66,6 +68,24 @@ def test_a_running_stream_takes_one_file_per_batch_and_leaves_the_session_as_it_
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_two_streams_can_share_an_output_folder(spark, tiny_dir, output):
+    for name in ("stream_frame_features", "stream_match_minutes"):
+        result = getattr(streams, name)(spark, tiny_dir, output.path)
+        assert_same_table(result, defined_result(name, tiny_dir))
+
+
+def test_a_model_added_between_runs_leaves_the_others_their_counts(spark, tiny_dir, output):
+    def matrices(models: ModelSet) -> list[tuple]:
+        feeds = frame_stream(spark, tiny_dir), verdict_stream(spark, tiny_dir)
+        return rows(ConfusionMatrices(*feeds, models, output).catch_up())
+
+    saved = ModelSet.load(spark, tiny_dir)
+    before = matrices(saved)
+    newcomer = {"newcomer": next(iter(saved.models.values()))}
+    empty_cells = [("newcomer", label, prediction, 0) for label in (0, 1) for prediction in (0, 1)]
+    assert matrices(replace(saved, models=newcomer | saved.models)) == sorted(before + empty_cells)
+
+
 def test_exports_are_loaded_once_as_they_land(spark, odd_dir, output, tmp_path):
     files = list(export_texts(odd_dir).items())
     folder = write_exports(dict(files[::2]), tmp_path / "landing")
