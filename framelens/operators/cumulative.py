@@ -84,7 +84,7 @@ def _slice_edges(values: DataFrame) -> list[float]:
     partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     cuts = values.sample(SKETCHED_SHARE, seed=0).approxQuantile(
-        "value", [i / slices for i in range(1, slices)], 0.25 / slices
+        "value", [i / slices for i in range(1, slices)], relativeError=1 / slices
     )
     # Bucketizer wants at least one inner edge, which a tiny input may not give.
     return sorted({-math.inf, 0.0, *cuts, math.inf})
