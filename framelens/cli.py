@@ -1,6 +1,8 @@
 """The command line. Run it with ``python -m framelens`` or, on a cluster, with ``spark-submit``."""
 
 import argparse
+import inspect
+import textwrap
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +28,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {query.__doc__}")
+            summary, _, details = inspect.getdoc(query).partition("\n")
+            print(f"{name}: {summary}{textwrap.indent(details, '    ')}\n")
         return
     args.run(build_session(args.master, dict(args.conf)), args).show(truncate=60)
 

@@ -1,4 +1,8 @@
-"""Queries that judge models by the scores they have written to the table ``score_log``."""
+"""Queries that judge models by the scores they have written to the table ``score_log``.
+
+A row counts if its label is 0 or 1 and its score is finite, and it predicts a goal if the score
+exceeds 0.5. Repeated rows count each time. Folds are pooled unless a query is about them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,22 +38,35 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact ROC curve over all its distinct scores."""
+    """Each model's exact ROC curve over all its distinct scores.
+
+    One row per point, from the origin to (1, 1). A model that lacks a class has no curve.
+    """
     return roc.roc_curve(_scores(spark, data_dir), _MODEL)
 
 
 def approx_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 101-point ROC curve per model and its area, both within 0.001, from a single pass."""
+    """A 101-point ROC curve per model and its area, both within 0.001, from a single pass.
+
+    The exact curve can have as many points as there are scores; this one is ready to plot.
+    """
     return roc.approx_roc_curve(_scores(spark, data_dir), _MODEL, ROC_ERROR)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact area under the ROC curve."""
+    """Each model's exact area under the ROC curve.
+
+    That is the chance that a frame before a goal outscores one that is not. Unlike accuracy, it
+    does not reward a model for never predicting the rare class.
+    """
     return roc.roc_auc(_scores(spark, data_dir), _MODEL)
 
 
 def auc_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's exact AUC and accuracy per match, to find the matches where it does badly."""
+    """Each model's exact AUC and accuracy per match, to find the matches where it does badly.
+
+    The AUC is null for a match that lacks a class. Rows of no known match are left out.
+    """
     scores = _scores(spark, data_dir).where(F.isnotnull("match_id"))
     return roc.evaluate(scores, ["model", "match_id"]).select(
         "model", "match_id", "n_pos", "n_neg", "accuracy", "auc"
@@ -57,7 +74,10 @@ def auc_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and spread of each model's accuracy across its cross-validation folds."""
+    """The mean and spread of each model's accuracy across its cross-validation folds.
+
+    Folds 1 to 5 count equally, whatever their sizes; the spread is the population deviation.
+    """
     return metrics.cv_summary(_fold_accuracies(spark, data_dir), _MODEL)
 
 
@@ -67,23 +87,35 @@ def cv_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All models side by side on test and cross-validation results, ranked by AUC."""
+    """All models side by side on test and cross-validation results, ranked by AUC.
+
+    Fold 0 is the test run. A figure without rows behind it is null, and ranks last.
+    """
     return validation.model_comparison(_scores(spark, data_dir), DEFAULTS.folds)
 
 
 def errors_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """At which distances from goal each model raises false alarms or misses goals."""
+    """At which distances from goal each model raises false alarms or misses goals.
+
+    One row per model and distance bin. Scores of frames that are not archived are left out.
+    """
     frames = read_table(spark, data_dir, "frames")
     return errors.errors_by_goal_distance(_scores(spark, data_dir), frames)
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often goals really follow in each tenth of each model's score range."""
+    """How often goals really follow in each tenth of each model's score range.
+
+    Scores can be read as chances only where ``mean_score`` is close to ``pos_rate``.
+    """
     return thresholds.score_calibration(_scores(spark, data_dir), _MODEL, CALIBRATION_BINS)
 
 
 def best_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score at which each model best balances missed goals against false alarms."""
+    """The score at which each model best balances missed goals against false alarms.
+
+    It has the best F1 of all the model's scores. ``average_precision`` sums up all thresholds.
+    """
     return thresholds.best_threshold(_scores(spark, data_dir), _MODEL)
 
 

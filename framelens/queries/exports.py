@@ -8,11 +8,18 @@ from framelens.sources.tables import read_table
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line that cannot become a frame, with the reason, so that exports can be repaired."""
+    """Every line that cannot become a frame, with the reason, so that exports can be repaired.
+
+    The reason is the first that applies of 'missing_column', 'cell_count', 'bad_number' and
+    'bad_label'. Headers and empty lines are not listed.
+    """
     lines = read_table(spark, data_dir, "csv_lines")
     return rejected_lines(check_lines(lines, header_lines(lines), EXPORT_LAYOUT))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each export's column types, shape and missing counts, judged on its whole content."""
+    """Each export's column types, shape and missing counts, judged on its whole content.
+
+    One row per file and header cell. Use it to spot an exporter that has changed its format.
+    """
     return infer_schemas(read_table(spark, data_dir, "csv_lines"))

@@ -21,17 +21,27 @@ from framelens.telemetry import BALL_POSITION, FRAME_KEY, MEASUREMENTS, OUTCOMES
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine geometric features of every frame."""
+    """The nine geometric features of every frame.
+
+    They are the ball's speed, its distance to each goal, and each team's mean boost, mean depth on
+    the field and least distance to the ball. Team figures skip absent players.
+    """
     return features.engineer_features(read_table(spark, data_dir, "frames"), FRAME_KEY)
 
 
 def player_ball_distances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's distance to the ball in every frame, with each team's nearest marked."""
+    """Every player's distance to the ball in every frame, with each team's nearest marked.
+
+    An absent player has a null distance and is never nearest; a tie goes to the lower number.
+    """
     return features.player_ball_distances(read_table(spark, data_dir, "frames"))
 
 
 def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's shape and each measurement's missing count, range and mean."""
+    """The archive's shape and each measurement's missing count, range and mean.
+
+    One row per measurement, over all frames: a first check on a newly loaded archive.
+    """
     frames = read_table(spark, data_dir, "frames")
     n_cols = F.lit(len(frames.columns)).alias("n_cols")
     return summarize_columns(frames, MEASUREMENTS).select(
@@ -42,7 +52,10 @@ def column_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each feature's exact median and its mean and scale once filled, saved for later runs."""
+    """Each feature's exact median and its mean and scale once filled, saved for later runs.
+
+    ``models.saved.load_preparation`` reads them back. Fails if a feature has no value at all.
+    """
     values = select_features(read_table(spark, data_dir, "frames"))
     medians, moments = run_parallel(
         spark, [partial(fit_medians, values, FEATURES), partial(fit_moments, values, FEATURES)]
@@ -61,19 +74,30 @@ def feature_statistics(
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-median fill values of all features from a single pass."""
+    """Near-median fill values of all features from a single pass.
+
+    Each lies within 0.1% of the middle rank. Exact medians take two or more passes.
+    """
     values = select_features(read_table(spark, data_dir, "frames"))
     return approx_medians(values, FEATURES).withColumnRenamed("column_name", "feature")
 
 
 def median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features of every frame, with the gaps filled by exact medians."""
+    """The model features of every frame, with the gaps filled by exact medians.
+
+    Features are derived first and filled afterwards, so an absent player does not pull a team's
+    figures towards the median. Fails if a feature has no value at all.
+    """
     values = select_features(read_table(spark, data_dir, "frames"), keep=FRAME_KEY)
     return preparation.median_impute(values, FEATURES)
 
 
 def standard_scale_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fed frame as a feature vector, filled and scaled with what the archive teaches."""
+    """Each fed frame as a feature vector, filled and scaled with what the archive teaches.
+
+    Nothing is learned from the feed. Repeated deliveries give one row, and ``n_filled`` tells how
+    much of a vector is made of medians.
+    """
     learned = Preparation.fit(select_features(read_table(spark, data_dir, "frames")), FEATURES)
     n_filled = sum(F.isnull(name).cast("int") for name in FEATURES)
     return (
@@ -89,7 +113,10 @@ def standard_scale_new_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_class_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the ball's state as one data set per outcome, and read back the scoring frames."""
+    """Store the ball's state as one data set per outcome, and read back the scoring frames.
+
+    Goals are rare, so whoever studies only them is spared reading the rest.
+    """
     frames = read_table(spark, data_dir, "frames")
     ball = labelled_features(frames, [*BALL_POSITION, "ball_speed"], ["frame_id", "match_id"])
     named = ball.select("*", outcome_name()).drop("label")
@@ -101,7 +128,10 @@ def outcome_class_extract(
 def feature_table_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Save the derived features as Parquet and as CSV, and describe each copy as read back."""
+    """Save the derived features as Parquet and as CSV, and describe each copy as read back.
+
+    One row per format and feature. The formats agree if neither lost a null or a digit.
+    """
     table = engineer_features(spark, data_dir)
     output = ResultFolder.at(spark, output_dir, "feature-export")
 
@@ -117,7 +147,11 @@ def feature_table_export(
 def feature_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A stored feature table, brought up to date with each day's new frames and verdicts."""
+    """A stored feature table, brought up to date with each day's new frames and verdicts.
+
+    One row per archived or fed frame, with the labels of its highest verdict. With the same
+    ``output_dir`` a later run merges only the days that are new or have grown.
+    """
     output = ResultFolder.at(spark, output_dir, "feature-upsert")
     table = FeatureTable(spark, output.path_of("feature_table"))
     table.start_from(read_table(spark, data_dir, "frames"))

@@ -7,10 +7,16 @@ from framelens.sources.tables import read_table
 
 
 def match_outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match's size, class balance, exact median ball speed and mean team boosts."""
+    """Each match's size, class balance, exact median ball speed and mean team boosts.
+
+    It shows whether a few matches, such as an always-open lobby, dominate the archive.
+    """
     return matches.match_outcome_profile(read_table(spark, data_dir, "frames"))
 
 
 def approx_match_boost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Near-exact quartiles of each team's mean boost by outcome within every match."""
+    """Near-exact quartiles of each team's mean boost by outcome within every match.
+
+    Counts and extremes are exact; a quartile is off by at most 0.2% of its group's ranks.
+    """
     return matches.approx_match_boost_quartiles(read_table(spark, data_dir, "frames"))

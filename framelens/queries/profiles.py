@@ -29,7 +29,10 @@ CONTROL_COLUMNS = {
 def outcome_profile_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all outcome profiles in one run, and give the size and a control total of each."""
+    """Write all outcome profiles in one run, and give the size and a control total of each.
+
+    One row per stored data set, as read back. A rerun replaces them all.
+    """
     output = ResultFolder.at(spark, output_dir, "profiles")
     stored = profiles.write_outcome_profiles(read_table(spark, data_dir, "frames"), output)
     controls = [
@@ -44,52 +47,83 @@ def outcome_profile_report(
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each team does and does not score within ten seconds."""
+    """How often each team does and does not score within ten seconds.
+
+    Disputed labels get a row without an outcome name. Unjudged frames count only in the total.
+    """
     return profiles.class_distribution(read_table(spark, data_dir, "frames"))
 
 
 def ball_position_hexbin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ball positions per hexagonal field cell, separately for scoring and other frames."""
+    """Ball positions per hexagonal field cell, separately for scoring and other frames.
+
+    Each outcome of team A has its own grid, 40 cells across. Empty cells have no row.
+    """
     return profiles.ball_position_hexbin(read_table(spark, data_dir, "frames"))
 
 
 def scoring_rate_hex_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' chance of scoring over the field, on one shared hexagonal grid."""
+    """Both teams' chance of scoring over the field, on one shared hexagonal grid.
+
+    ``n`` counts all frames in a cell; each rate covers those that are labelled for its team.
+    """
     return profiles.scoring_rate_hex_map(read_table(spark, data_dir, "frames"))
 
 
 def ball_speed_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smooth distribution of ball speed for scoring and for other frames."""
+    """The smooth distribution of ball speed for scoring and for other frames.
+
+    A Gaussian kernel density at 1,000 points for each outcome of team A. Each curve has area 1, so
+    the rare outcome is as visible as the common one.
+    """
     return profiles.ball_speed_density(read_table(spark, data_dir, "frames"))
 
 
 def ball_height_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smooth distribution of ball height for each outcome, beside the overall mean height."""
+    """The smooth distribution of ball height for each outcome, beside the overall mean height.
+
+    The curves are built as in ``ball_speed_density``. The mean includes unlabelled frames.
+    """
     return profiles.ball_height_density(read_table(spark, data_dir, "frames"))
 
 
 def scoring_rate_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's chance of scoring by the ball's distance to the goal that it aims at."""
+    """Each team's chance of scoring by the ball's distance to the goal that it aims at.
+
+    One row per team and occupied bin, of 25 equal bins over that distance's observed range.
+    """
     return profiles.scoring_rate_by_goal_distance(read_table(spark, data_dir, "frames"))
 
 
 def scoring_rate_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both teams' chance of scoring by the time left in the play."""
+    """Both teams' chance of scoring by the time left in the play.
+
+    One row per team and occupied bin, of 30 equal bins that the teams share.
+    """
     return profiles.scoring_rate_by_time(read_table(spark, data_dir, "frames"))
 
 
 def boost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles and whiskers of each team's mean boost, by whether it is about to score."""
+    """Quartiles and whiskers of each team's mean boost, by whether it is about to score.
+
+    Quartiles are exact. Whiskers reach the last value within 1.5 box lengths of the box.
+    """
     return profiles.boost_box_stats(profiles.boost_boxes(read_table(spark, data_dir, "frames")))
 
 
 def boost_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames whose team mean boost lies beyond the whiskers of its outcome class."""
+    """The frames whose team mean boost lies beyond the whiskers of its outcome class.
+
+    One row per team feature and outlying frame, with the side on which it lies.
+    """
     return profiles.boost_box_outliers(profiles.boost_boxes(read_table(spark, data_dir, "frames")))
 
 
 def equal_width_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every frame's bin of both goal distances and of the time left."""
+    """Every frame's bin of both goal distances and of the time left.
+
+    These are the bins of the scoring rate profiles, for joining other data to them.
+    """
     values = select_features(read_table(spark, data_dir, "frames"), list(BIN_COUNTS), FRAME_KEY)
     outputs = dict(zip(["dist_a_bin", "dist_b_bin", "time_bin"], BIN_COUNTS, strict=True))
     binned = binning.equal_width_bins(values, binning.fit_bins(values, BIN_COUNTS), outputs)

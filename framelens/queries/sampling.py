@@ -25,13 +25,20 @@ CLASS_CAPS = {0: 10_000, 1: 5_000}
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A working sample of an exact size that keeps the rare class's share."""
+    """A working sample of an exact size that keeps the rare class's share.
+
+    It holds 7% of the frames that are labelled for team A, but no more than 150,000.
+    """
     sample, _ = _working_sample(_labels(spark, data_dir))
     return sample
 
 
 def capped_class_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ball's position in a fixed number of frames of each class."""
+    """The ball's position in a fixed number of frames of each class.
+
+    10,000 frames without a goal and 5,000 with one, or all of a smaller class: enough to view the
+    rare outcome beside the common one.
+    """
     positions = labelled_features(read_table(spark, data_dir, "frames"), FIELD_POSITION, FRAME_KEY)
     return sampling.capped_class_sample(positions, FRAME_KEY, "label", CLASS_CAPS, DEFAULTS.seed)
 
@@ -44,13 +51,19 @@ def capped_ball_position_hexbin(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train or test for every labelled frame, with exact sizes and one class ratio in both."""
+    """Train or test for every labelled frame, with exact sizes and one class ratio in both.
+
+    A fifth of the frames, rounded up, is test. The draw follows from the seed and the frame ids.
+    """
     labels = _labels(spark, data_dir)
     return sampling.stratified_split(labels, FRAME_KEY, "label", DEFAULTS.test_share, DEFAULTS.seed)
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five shuffled, stratified folds that several models can share."""
+    """Five shuffled, stratified folds that several models can share.
+
+    Fold sizes differ by at most one, also within each class. The draw is independent of the split.
+    """
     labels = _labels(spark, data_dir)
     return sampling.stratified_folds(labels, FRAME_KEY, "label", DEFAULTS.folds, DEFAULTS.seed)
 
@@ -58,7 +71,10 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_class_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the train and test sets with all their columns, and count the classes in each."""
+    """Store the train and test sets with all their columns, and count the classes in each.
+
+    One row per split, counted on what was written.
+    """
     frames = read_table(spark, data_dir, "frames").where(is_binary(LABEL_A))
     split = sampling.stratified_split(
         frames, FRAME_KEY, LABEL_A, DEFAULTS.test_share, DEFAULTS.seed
@@ -69,12 +85,19 @@ def split_class_balance(
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A weight per labelled frame under which the rare and the common class count equally."""
+    """A weight per labelled frame under which the rare and the common class count equally.
+
+    Without it a model would do best by never predicting a goal. The weights sum to the frames.
+    """
     return classes.balanced_weights(_labels(spark, data_dir), "label")
 
 
 def sampled_rate_by_goal_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Team A's scoring rate by goal distance, estimated from the working sample."""
+    """Team A's scoring rate by goal distance, estimated from the working sample.
+
+    The 25 bins are those of the whole archive, empty ones included, so the result can be laid over
+    ``scoring_rate_by_goal_distance`` to see what sampling costs.
+    """
     frames, distance = read_table(spark, data_dir, "frames"), "dist_to_goal_a"
     bins = fit_bins(select_features(frames, [distance]), {distance: DISTANCE_BINS})
     sample, size = _working_sample(labelled_features(frames, [distance], FRAME_KEY))

@@ -21,7 +21,10 @@ _FEATURE_AND_CLASS = ("series", "label")
 
 
 def scoring_rate_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoring rate across each feature's range, with the feature's bins ranked by it."""
+    """The scoring rate across each feature's range, with the feature's bins ranked by it.
+
+    25 equal bins per unfilled feature. A feature whose rate stays flat says little on its own.
+    """
     values = select_features(read_table(spark, data_dir, "frames"), keep=[LABEL_A])
     targets = {name: (name, LABEL_A) for name in FEATURES}
     rates = rate_by_bin(values, targets, SCREENING_BINS, name="feature")
@@ -29,20 +32,30 @@ def scoring_rate_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def box_stats_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact quartiles, whiskers and outlier counts of each feature in each class."""
+    """Exact quartiles, whiskers and outlier counts of each feature in each class.
+
+    Missing values are skipped feature by feature. Boxes that differ mark a telling feature.
+    """
     boxes = Boxes.of(_stacked_features(spark, data_dir), "value", _FEATURE_AND_CLASS)
     return name_series(boxes.stats(), FEATURES, "feature")
 
 
 def approx_class_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The density of each feature in each class, to within one percent of the curve's peak."""
+    """The density of each feature in each class, to within one percent of the curve's peak.
+
+    1,000 points per curve, as in ``ball_speed_density``. A constant feature has no curve.
+    """
     values = _stacked_features(spark, data_dir)
     curves = class_density(values, "value", _FEATURE_AND_CLASS, DENSITY_POINTS, ROUGH_DEGREE)
     return name_series(curves, FEATURES, "feature")
 
 
 def best_stump_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single threshold on each filled feature that best separates the two classes."""
+    """The single threshold on each filled feature that best separates the two classes.
+
+    Every threshold that leaves 20 frames on each side is tried. The gain, from 0 to 0.5, shows what
+    a tree could achieve with that one question.
+    """
     filled = median_impute(labelled_features(read_table(spark, data_dir, "frames")), FEATURES)
     return best_stumps(filled, FEATURES, DEFAULTS.tree.min_leaf)
 

@@ -23,7 +23,10 @@ def stream_frame_features(
 def stream_goal_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Team A's chance of scoring for each arriving frame under every saved model."""
+    """Team A's chance of scoring for each arriving frame under every saved model.
+
+    One row per model and distinct frame, scored as ``tree_score`` and ``logistic_score`` do.
+    """
     output = ResultFolder.at(spark, output_dir, "goal-scores")
     models = ModelSet.load(spark, data_dir)
     return goal_scores(frame_stream(spark, data_dir), models, output).catch_up()
@@ -32,7 +35,10 @@ def stream_goal_scores(
 def stream_match_minutes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A minute-by-minute view of ball speed, boost and goal threat for every running match."""
+    """A minute-by-minute view of ball speed, boost and goal threat for every running match.
+
+    One row per match and UTC minute. A late frame revises its minute; a repeated one does not.
+    """
     output = ResultFolder.at(spark, output_dir, "match-minutes")
     return MatchMinutes(frame_stream(spark, data_dir), output).catch_up()
 
@@ -40,7 +46,10 @@ def stream_match_minutes(
 def stream_class_distribution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Both teams' class balance, kept current while verdicts arrive and are corrected."""
+    """Both teams' class balance, kept current while verdicts arrive and are corrected.
+
+    Each frame counts once, by its highest revision, so a correction takes an earlier count back.
+    """
     output = ResultFolder.at(spark, output_dir, "class-distribution")
     return ClassDistribution(verdict_stream(spark, data_dir), output).catch_up()
 
@@ -48,7 +57,10 @@ def stream_class_distribution(
 def stream_confusion_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every saved model's live predictions against the verdicts that follow or precede them."""
+    """Every saved model's live predictions against the verdicts that follow or precede them.
+
+    Four cells per model. A frame counts while its current verdict on team A is 0 or 1.
+    """
     output = ResultFolder.at(spark, output_dir, "confusion-matrices")
     frames, verdicts = frame_stream(spark, data_dir), verdict_stream(spark, data_dir)
     return ConfusionMatrices(frames, verdicts, ModelSet.load(spark, data_dir), output).catch_up()

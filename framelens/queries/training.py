@@ -29,13 +29,21 @@ PENALTY_EXPONENTS = (-3, -2, -1, 0)
 def model_matrix_prepare(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The archive as filled, split and standardised train and test matrices."""
+    """The archive as filled, split and standardised train and test matrices.
+
+    One row per labelled frame, with ``features`` for trees and ``scaled`` for linear models.
+    Medians come from all these frames, means and scales from the train frames.
+    """
     output = ResultFolder.at(spark, output_dir, "model-matrix")
     return write_model_matrix(read_table(spark, data_dir, "frames"), output)
 
 
 def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes of the class-weighted Gini tree of the whole archive."""
+    """The nodes of the class-weighted Gini tree of the whole archive.
+
+    It has at most eight levels of splits and at least 20 frames per leaf. Node n has the children
+    2n and 2n + 1; ``score`` is its share of goals when both classes weigh the same.
+    """
     fitted = training.fit_on_all(read_table(spark, data_dir, "frames"), TREE)
     return describe_nodes(node_table(spark, fitted.models), DEFAULTS.tree.max_depth).select(
         "node", "feature", "threshold", "n_neg", "n_pos", F.col("pos_share").alias("score")
@@ -45,7 +53,10 @@ def tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_feature_importances(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The 15 features that matter most to the tree of the whole archive, stored with its nodes."""
+    """The 15 features that matter most to the tree of the whole archive, stored with its nodes.
+
+    A feature's importance is its share of the tree's whole decrease in Gini impurity.
+    """
     fitted = training.fit_on_all(read_table(spark, data_dir, "frames"), TREE)
     results = explain_tree(spark, fitted.models[TREE], FEATURES)
     results["tree_nodes"] = node_table(spark, fitted.models)
@@ -54,7 +65,11 @@ def top_feature_importances(
 
 
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the class-weighted, L2-penalised logistic model of the whole archive."""
+    """The coefficients of the class-weighted, L2-penalised logistic model of the whole archive.
+
+    Features are standardised, so coefficients can be compared by size. ``objective`` is the minimum
+    that the fit reached.
+    """
     matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
     [(model, objective)] = training.fit_penalty_path(matrix, [DEFAULTS.logistic.c])
     return local_table(
@@ -65,7 +80,11 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the logistic coefficients change as the L2 penalty is relaxed."""
+    """How the logistic coefficients change as the L2 penalty is relaxed.
+
+    One fit for each C from 0.001 to 1. Coefficients that keep moving belong to features that nearly
+    repeat others.
+    """
     matrix = prepare_matrix(read_table(spark, data_dir, "frames"), scales=True)
     path = training.fit_penalty_path(matrix, [10.0**exponent for exponent in PENALTY_EXPONENTS])
     return local_table(
@@ -80,21 +99,30 @@ def logistic_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every frame's score under the tree of the train split; its evaluation is stored."""
+    """Every frame's score under the tree of the train split; its evaluation is stored.
+
+    Train and test frames are both returned. See ``plans.study.study_models`` for what is stored.
+    """
     output = ResultFolder.at(spark, output_dir, "tree-study")
     study = study_models(read_table(spark, data_dir, "frames"), output, [TREE])
     return study.scores().select("frame_id", "label", "split", "leaf", "score", "prediction")
 
 
 def logistic_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every frame's score under the logistic model of the train split; its evaluation is stored."""
+    """Every frame's score under the logistic model of the train split; its evaluation is stored.
+
+    Train and test frames are both returned. See ``plans.study.study_models`` for what is stored.
+    """
     output = ResultFolder.at(spark, output_dir, "logistic-study")
     study = study_models(read_table(spark, data_dir, "frames"), output, [LOGISTIC])
     return study.scores().select("frame_id", "label", "split", "score", "prediction")
 
 
 def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' scores without the time left, and with nothing learned from test frames."""
+    """Both models' scores without the time left, and with nothing learned from test frames.
+
+    The time left is unknown while a play runs, so this is what the models could do live.
+    """
     known_in_play = [name for name in FEATURES if name != "event_time"]
     settings = replace(DEFAULTS, features=known_in_play, fill_from_train=True)
     frames = read_table(spark, data_dir, "frames")
@@ -105,7 +133,10 @@ def study_without_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' held-out accuracy and recall on each of five shared stratified folds."""
+    """Both models' held-out accuracy and recall on each of five shared stratified folds.
+
+    Each model is refitted per fold. Folds that agree show that a result is no luck of the split.
+    """
     frames = read_table(spark, data_dir, "frames")
     matrix = prepare_matrix(frames, split=True, folds=True, scales=True)
     scores = held_out_scores(matrix, training.cross_validate(matrix, DEFAULTS.fold_numbers))
@@ -122,21 +153,30 @@ def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_validate_by_play(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' accuracy and AUC on five folds of whole plays, none of which they have seen."""
+    """Both models' accuracy and AUC on five folds of whole plays, none of which they have seen.
+
+    The drop from ``cross_validate_models`` is what the models owe to neighbouring frames.
+    """
     scores = training.cross_validate_by_play(read_table(spark, data_dir, "frames"))
     results = evaluate(scores, ["model", "fold"])
     return results.select("model", "fold", "n_pos", "n_neg", "accuracy", "auc")
 
 
 def tree_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tree's cross-validated AUC and accuracy at five depth limits, with the best marked."""
+    """The tree's cross-validated AUC and accuracy at five depth limits, with the best marked.
+
+    All depths share the same five folds. Of equally good ones the shallower is best.
+    """
     return training.search_tree_depth(read_table(spark, data_dir, "frames"), SEARCHED_DEPTHS)
 
 
 def both_teams_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train and save a logistic model for each team, then reload both to forecast new frames."""
+    """Train and save a logistic model for each team, then reload both to forecast new frames.
+
+    One row per distinct fed frame. The two scores are independent and need not sum to 1.
+    """
     output = ResultFolder.at(spark, output_dir, "forecast")
     models = output.subfolder("models")
     train_team_models(read_table(spark, data_dir, "frames"), models)
