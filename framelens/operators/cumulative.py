@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from framelens.functions.columns import aliased, running
 from framelens.functions.labels import count_negatives, count_positives
+from framelens.runtime import shuffle_partitions
 
 SLICES_PER_PARTITION = 8
 MAX_SLICES = 32_768
@@ -81,8 +82,7 @@ def running_counts(counts: DataFrame, by: Sequence[str], descending: bool = Fals
 
 
 def _slice_edges(values: DataFrame) -> list[float]:
-    partitions = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(values.sparkSession), MAX_SLICES)
     cuts = values.sample(SKETCHED_SHARE, seed=0).approxQuantile(
         "value", [i / slices for i in range(1, slices)], relativeError=1 / slices
     )

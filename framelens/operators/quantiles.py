@@ -35,7 +35,7 @@ def magnitude_bucket(value: Column, resolution: int) -> Column:
     There are ``resolution`` buckets for each sign. Over the many orders of magnitude around 1, each
     is about ``35 / resolution`` of its values wide. Roots do this much faster than a logarithm.
     """
-    eighth_root = F.sqrt(F.sqrt(F.sqrt(F.abs(value))))
+    eighth_root = F.sqrt(F.sqrt(F.sqrt(F.abs(value.cast("double")))))
     return F.floor(F.signum(value) * (resolution - resolution / (1 + eighth_root))).cast("int")
 
 

@@ -1,5 +1,6 @@
 """Helpers that decide where and when work runs: shared folders, caches and parallel actions."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,14 +24,17 @@ MAX_PARALLEL_ACTIONS = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on one machine may leave it unset and get a temporary folder.
+    Only a session that runs on one machine may leave it unset and get a temporary folder, which
+    lasts as long as the Python process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="framelens-"))
+        temporary = tempfile.TemporaryDirectory(prefix="framelens-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
@@ -40,6 +44,11 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/framelens/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session is set to spread a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``df`` with a table in the shared folder, which outlives any executor."""
     path = work_folder(df.sparkSession, purpose)

@@ -9,9 +9,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python line behind every column operator triples the time to build a plan.
+    # Recording the Python line behind every column operator triples the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With a class loader per session, generated code takes much longer to compile.
+    # With a class loader per session, generated code takes longer to compile.
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -26,6 +26,7 @@ from framelens.functions.columns import array_literal
 from framelens.functions.labels import is_binary
 from framelens.operators.lookup import Lookup
 from framelens.operators.projection import compute_once
+from framelens.runtime import cached, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -62,8 +63,7 @@ def check_lines(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> Data
         "places", lambda place: parse_number(F.element_at(cells, place), F.col("is_suspect"))
     )
     return (
-        Lookup.of(_bound_headers(headers, layout))
-        .join(lines, ["file_name"])
+        _with_header_facts(lines, headers, layout)
         .withColumn("is_suspect", may_fool_casts(line))
         .transform(compute_once, "cells", split_cells(line))
         .transform(compute_once, "numbers", F.when(fits_header, numbers))
@@ -112,6 +112,8 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
         lines.where(_is_data_line())
         .groupBy("file_name", line_shape(line).alias("line"))
         .agg(F.count("*").alias("n_lines"))
+        # Shapes compress so well that Spark would leave the work on their cells to very few tasks.
+        .repartition(shuffle_partitions(lines.sparkSession))
     )
     evidence = (
         Lookup.of(headers.select("file_name", n_cols))
@@ -145,14 +147,22 @@ def _is_data_line() -> Column:
     return (F.col("line_no") > 1) & (F.col("line") != "")
 
 
-def _bound_headers(headers: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per file: ``n_cols``, the ``places`` of the required columns and the first ``absent`` one."""
+def _with_header_facts(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Join in two steps: files share few headers, so even a million leave both tables small."""
+    with cached(headers.withColumn("header_id", F.unhex(F.md5("line")))) as identified:
+        files = Lookup.of(identified.select("file_name", "header_id"))
+        facts = Lookup.of(_header_facts(identified.select("header_id", "line").distinct(), layout))
+    return facts.join(files.join(lines, ["file_name"]), ["header_id"])
+
+
+def _header_facts(headers: DataFrame, layout: CsvLayout) -> DataFrame:
+    """``n_cols``, the ``places`` of the required columns and the first ``absent`` one."""
     required = array_literal(layout.columns, "string")
     places = F.transform(required, lambda name: F.array_position("names", name).cast("int"))
     # ``F.lower`` would first spend seconds in every JVM on loading Unicode tables.
     lower_case = F.translate("line", ascii_uppercase, ascii_lowercase)
     return compute_once(headers, "names", split_cells(lower_case)).select(
-        "file_name",
+        "header_id",
         F.size("names").alias("n_cols"),
         places.alias("places"),
         F.array_min(F.array_except(required, "names")).alias("absent"),

@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from framelens.operators import quantiles
 from framelens.operators.boxes import Boxes
@@ -56,6 +57,13 @@ def test_exact_quantiles_over_many_passes(spark, groups, monkeypatch):
     assert_exact(quantiles.exact_quantiles, spark, groups)
 
 
+def test_order_statistics_tell_apart_integers_that_are_one_double(spark):
+    numbers = [-(2**63), -1, 2**63 - 3, 2**63 - 2, 2**63 - 1]
+    values = table(spark, group=[0] * 5, value=numbers[::-1])
+    found = quantiles.order_statistics(values, ["group"], F.sequence(F.lit(0), F.col("n") - 1))
+    assert rows(found.select("rank", "value")) == list(enumerate(numbers))
+
+
 def test_small_and_large_groups_together(spark, groups, monkeypatch):
     monkeypatch.setattr(quantiles, "MAX_SMALL_GROUP", 1_000)
     assert_exact(quantiles.quantiles_of_many_groups, spark, groups)

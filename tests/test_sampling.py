@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from framelens.operators import sampling
 from framelens.operators.classes import balanced_weights, class_counts
@@ -54,6 +55,12 @@ def test_a_sample_is_exact_and_repeats_only_under_its_seed(population):
     assert len(set(rows(other)) & set(rows(sample))) < 100
 
 
+def test_a_sample_is_the_same_if_its_cuts_are_not_where_they_are_expected(population, monkeypatch):
+    expected = rows(sampling.stratified_sample(population, KEY, "label", 700, seed=42))
+    monkeypatch.setattr(sampling, "as_fraction", lambda hashed: F.when(hashed > 0, 9).otherwise(8))
+    assert rows(sampling.stratified_sample(population, KEY, "label", 700, seed=42)) == expected
+
+
 def test_splits_and_folds_are_exact_even_and_independent(population):
     split = sampling.stratified_split(population, KEY, "label", 0.2, seed=42)
     result = to_pandas(sampling.stratified_folds(split, KEY, "label", 5, seed=42))
