@@ -7,13 +7,24 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from framelens.runtime import materialize
+from framelens.runtime import materialize, shuffle_partitions
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 
+def join_facts(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to facts about their keys, where the facts are too many to copy or broadcast.
+
+    Adaptive execution divides a hot key's rows among tasks only if both sides come straight from
+    a shuffle. So the facts give up any partitioning that an aggregation has left them with.
+    """
+    return rows.join(facts.coalesce(shuffle_partitions(rows.sparkSession)), list(on), how)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A table that has been computed once and measured, ready to be joined to many rows."""

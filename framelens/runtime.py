@@ -3,7 +3,7 @@
 import atexit
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -18,8 +18,13 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+Store = Callable[[DataFrame], DataFrame]
+
 MAX_PARALLEL_ACTIONS = 8
 
+# Spark otherwise keeps shuffle files until a garbage collection happens to find them unused.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -49,9 +54,58 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and the path in the form that it takes."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those of ``settings`` that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage of ``df`` with a table in the shared folder, which outlives any executor."""
-    path = work_folder(df.sparkSession, purpose)
+    return _stored(df, work_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder under the shared one, which is removed again when the block ends."""
+    folder = work_folder(spark, purpose)
+    files, path = file_system(spark, folder)
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A ``materialize`` for the steps of one job: its tables last only until the block ends.
+
+    The shuffles behind a table are freed as soon as it is written.
+    """
+    with scratch_folder(spark, purpose) as folder:
+
+        def store(df: DataFrame) -> DataFrame:
+            with default_settings(df.sparkSession, _FREE_SHUFFLES):
+                return _stored(df, f"{folder}/{uuid.uuid4().hex}")
+
+        yield store
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

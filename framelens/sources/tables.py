@@ -25,6 +25,10 @@ def stream_table(
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
 ) -> DataFrame:
     """Read a table as a stream of its files, including those that are added later."""
-    # A file stream takes a single file only if it is named by a pattern.
-    pattern = f"{folder}/{{{name}}}.parquet"
-    return file_stream(spark, max_bytes_per_batch).schema(schema).parquet(pattern)
+    reader = file_stream(spark, max_bytes_per_batch).schema(schema)
+    return reader.parquet(table_pattern(folder, name))
+
+
+def table_pattern(folder: str, name: str) -> str:
+    """A table's path as a pattern, since a file stream takes a single file in no other form."""
+    return f"{folder}/{{{name}}}.parquet"

@@ -1,12 +1,11 @@
 """What all streaming jobs share: an output folder with a checkpoint, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from framelens.runtime import default_settings
 from framelens.sources.results import ResultFolder
 
 STATE_SETTINGS = {
@@ -40,7 +39,7 @@ class StreamJob(ABC):
         """Start a batch ``every`` interval, such as '1 minute', or else stop once up to date."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer().option("checkpointLocation", self.checkpoint)
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with default_settings(self.spark, STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self) -> DataFrame:
@@ -51,16 +50,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.result()
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open while a query starts and copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

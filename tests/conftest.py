@@ -11,6 +11,12 @@ from framelens.sources.results import ResultFolder
 from tests.odd_tables import write_odd_tables
 
 
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", {"spark.ui.showConsoleProgress": "false"})
@@ -21,13 +27,21 @@ def spark():
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
     """Tables with 1,200 frames."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables with 12,000 frames."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def holed_dir() -> str:
+    """Tables with nulls in most columns, repeated rows and repeated keys, if they are at hand."""
+    if not Path(_tables("odd")).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder 'odd'")
+    return _tables("odd")
 
 
 @pytest.fixture(scope="session")

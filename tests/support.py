@@ -49,11 +49,15 @@ def write_exports(texts: dict[str, str], folder: Path) -> str:
 
 def defined_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL definition of a query gives on the tables in a folder."""
+    return sql_result(sql_definition(name), data_dir)
+
+
+def sql_result(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.sql(sql_definition(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
