@@ -66,12 +66,13 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = 10_000
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` of text. A longer text stays whole."""
+    """The same rows in batches with about ``max_bytes`` of ``text``. A longer text stays whole."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // max_bytes)):
+        starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
+        cuts = run_bounds(starts // max_bytes, np.arange(len(batch)) // max_rows)
+        for start, stop in pairwise(cuts):
             yield batch.slice(start, stop - start)
 
 

@@ -2,14 +2,20 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelens.llm.exact_dedup import ExactDeduplicator
 from framelens.llm.mixing import Mix, cyclic_weights
+from framelens.llm.near_dedup import near_duplicate_classes
+from framelens.llm.neighbours import NeighbourGraph
 from framelens.llm.packing import pack
+from framelens.llm.quality import fit_quality_model
+from framelens.llm.substring_dedup import remove_repeated_passages
 from framelens.llm.tokens import tokenize_pieces
+from framelens.llm.toxicity import ToxicityModel, fit_toxicity_model
 from framelens.llm.url_filter import UrlFilter
+from framelens.llm.words import WORD_PATTERN
 from framelens.runtime import local_table
 from framelens.sources.results import ResultFolder
 from framelens.sources.tables import read_table, table_pattern
@@ -21,6 +27,14 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+# A document's label is held out if its id's checksum leaves this remainder by this divisor.
+QUALITY_HOLD_OUT = (0, 5)
+TOXICITY_HOLD_OUT = (2, 4)
+SCORE_THRESHOLD = 0.3
+
+QUERY_EVERY = 50
+N_NEIGHBOURS = 5
+
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -30,6 +44,18 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH = 1024
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the others."""
+    docs = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+    return docs.withColumn("kept", kept).select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the rule that fits it best, and whether it is allowed."""
     rules = local_table(spark, URL_RULES, "host string, path string, verdict string")
@@ -37,6 +63,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled good, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, _training_labels(spark, data_dir, "quality", QUALITY_HOLD_OUT))
+    return _scored(docs, model.score("text"), QUALITY_HOLD_OUT)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being labelled toxic, and whether its label was held out."""
+    score = toxicity_model(spark, data_dir).score("text")
+    return _scored(read_table(spark, data_dir, "documents"), score, TOXICITY_HOLD_OUT)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings, among all, of each whose id is a multiple of fifty."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    wanted = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return NeighbourGraph.build(vectors).search(wanted, N_NEIGHBOURS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and whether it is the one that stays."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes from each document, beside its source's target."""
     return plan_mix(read_table(spark, data_dir, "documents")).account()
@@ -54,6 +105,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream.catch_up().drop("locator")
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the labelled documents give, but for those held out."""
+    labels = _training_labels(spark, data_dir, "toxic", TOXICITY_HOLD_OUT)
+    return fit_toxicity_model(read_table(spark, data_dir, "documents"), labels)
+
+
 def plan_mix(docs: DataFrame) -> Mix:
     """The production mix of a corpus."""
     return Mix.plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS), BUDGET_SHARE, MAX_EPOCHS)
@@ -72,3 +129,20 @@ def pack_documents(
     facts = ["doc_id", "piece", "start", "length", "ids_crc32"]
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*facts, *payload)
     return pack(pieces, SEQUENCE_LENGTH).select(*facts, "sequence_id", "offset", *payload)
+
+
+def _is_held_out(hold_out: tuple[int, int]) -> Column:
+    remainder, divisor = hold_out
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor == remainder
+
+
+def _training_labels(
+    spark: SparkSession, data_dir: str, name: str, hold_out: tuple[int, int]
+) -> DataFrame:
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(hold_out))
+    return labels.select("doc_id", F.col(name).alias("label"))
+
+
+def _scored(docs: DataFrame, score: Column, hold_out: tuple[int, int]) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out(hold_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))

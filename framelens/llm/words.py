@@ -1,5 +1,6 @@
 """Words: the runs of characters between ASCII white space, taken as they are."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -46,10 +47,10 @@ class Words:
     vocabulary: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Self:
-        """Split whole texts. A null text has no words."""
+    def of(cls, texts: pa.Array, is_gap: Callable = is_white_space) -> Self:
+        """Split whole texts at the bytes that ``is_gap`` marks. A null text has no words."""
         data, byte_bounds = flat_bytes(texts)
-        inside = ~is_white_space(data)
+        inside = ~is_gap(data)
         continues = np.zeros(len(data) + 1, dtype=bool)
         continues[1:-1] = inside[:-1] & inside[1:]
         continues[byte_bounds] = False
