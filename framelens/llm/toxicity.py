@@ -29,8 +29,8 @@ Batches = Iterator[pa.RecordBatch]
 
 # The chance that a word is abusive before its own uses are seen: for any word, for one that shares
 # its stem with abusive ones, and for a supplied term.
-WORD_PRIOR, RELATIVE_PRIOR, SUPPLIED_PRIOR = 0.0005, 0.3, 0.99
-STEM_LETTERS = 4
+WORD_PRIOR, RELATIVE_PRIOR, SUPPLIED_PRIOR = 0.0001, 0.3, 0.99
+STEM_LETTERS = 5
 # The share of a term's weight that each edit leaves to a misspelling.
 EDIT_DISCOUNT = 0.5
 # An abusive word is taken to be so many times likelier in toxic than in other text.
