@@ -29,7 +29,7 @@ ENTRY_POINTS = 8
 RANDOM_GROUPINGS = 8
 
 # The descent ends when no more than this share of the edges has changed in a round.
-SETTLED_SHARE = 0.1
+SETTLED_SHARE = 0.25
 MAX_ROUNDS = 30
 
 
@@ -72,7 +72,7 @@ class NeighbourGraph:
         drawn = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(ENTRY_POINTS)
         return cls(rows, nodes, [row.node for row in drawn], dimension, degree)
 
-    def search(self, queries: DataFrame, k: int, beam_width: int = 128) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam_width: int = 192) -> DataFrame:
         """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Queries have ``vec_id`` and ``embedding`` too. An indexed row with a query's own id is a
