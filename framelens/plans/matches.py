@@ -19,7 +19,7 @@ def match_outcome_profile(frames: DataFrame) -> DataFrame:
     features = select_features(
         frames.where(F.isnotnull("match_id")),
         ["ball_speed", *TEAM_BOOSTS],
-        keep=[*PLAY_KEY, *BOTH_LABELS],
+        keep=["match_id", *PLAY_KEY, *BOTH_LABELS],
     )
     totals = features.groupBy("match_id").agg(
         F.count("*").alias("n_frames"),

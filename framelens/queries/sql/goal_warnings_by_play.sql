@@ -5,7 +5,7 @@ plays AS (
          max(label * prediction) AS is_foreseen,
          max(event_time) FILTER (label = 1 AND prediction = 1 AND isfinite(event_time)) AS lead
   FROM scores JOIN frames USING (frame_id)
-  WHERE play_id IS NOT NULL GROUP BY model, frames.match_id, play_id
+  WHERE play_id IS NOT NULL GROUP BY model, play_id
 )
 SELECT model, count(*) AS n_plays, sum(has_goal)::BIGINT AS n_goals,
        sum(is_foreseen)::BIGINT AS n_foreseen, avg(lead) AS mean_lead_seconds,

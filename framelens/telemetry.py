@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 FRAME_KEY = ("frame_id",)
 
-# A play runs from a kickoff to a goal or a stoppage.
-PLAY_KEY = ("match_id", "play_id")
+# A play runs from a kickoff to a goal or a stoppage. Its id is unique across matches, and some of
+# its frames may not know their match.
+PLAY_KEY = ("play_id",)
 
 # Whether each team scores within ten seconds of the frame, and the names of the two outcomes.
 LABEL_A = "team_a_scoring_within_10sec"

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from framelens.models.saved import ModelSet
 from framelens.models.structures import TREE
@@ -182,10 +183,12 @@ def test_cross_validation_refits_both_models_on_shared_folds(spark, data_dir, ma
 
 def test_validation_by_play_never_tests_on_a_play_that_was_trained_on(spark, odd_dir):
     x, y = brute_force.filled_matrix(odd_dir)
-    scores = cross_validate_by_play(read_table(spark, odd_dir, "frames"))
+    frames = read_table(spark, odd_dir, "frames")
+    half_known = F.when(frames.frame_id % 2 == 0, frames.match_id)
+    scores = cross_validate_by_play(frames.withColumn("match_id", half_known))
     tree, logistic = (by_frame(scores.where(f"model = '{m}'"), y) for m in ("tree", "logistic"))
     assert tree.fold.equals(logistic.fold)
-    assert tree.groupby(["match_id", "play_id"]).fold.nunique().max() == 1
+    assert tree.groupby("play_id").fold.nunique().max() == 1
     assert set(tree.fold[tree.play_id.isna()]) == {1, 2, 3, 4, 5}
     z = standardized(x, x)
     for held in (tree.fold == fold for fold in range(1, 6)):
