@@ -16,19 +16,27 @@ X_PADDING = 1e-9
 
 
 def hexbin_counts(
-    df: DataFrame, x: str, y: str, grid_size: int, by: Sequence[str] = (), **aggregates: Column
+    df: DataFrame,
+    x: str,
+    y: str,
+    grid_size: int,
+    by: Sequence[str] = (),
+    shared_grid: bool = False,
+    **aggregates: Column,
 ) -> DataFrame:
     """Count points per hexagon of a grid, ``grid_size`` cells wide, over each group's own extents.
 
     Returns ``by``; ``hex_u`` and ``hex_v``, twice the centre's grid coordinates; the centre ``cx``
     and ``cy`` in the units of the data; the count ``n``; and any further named ``aggregates``.
-    Empty cells and points with a missing coordinate are left out.
+    Empty cells and points with a missing coordinate are left out. With ``shared_grid`` all groups
+    are laid on the one grid that covers them all.
     """
     points = df.where(is_finite(x) & is_finite(y))
-    grids = Lookup.of(points.groupBy(*by).agg(*_grid(x, y, grid_size)))
+    grid_by = () if shared_grid else by
+    grids = Lookup.of(points.groupBy(*grid_by).agg(*_grid(x, y, grid_size)))
     x0, x_step, y0, y_step = map(F.col, ["_x0", "_x_step", "_y0", "_y_step"])
     return (
-        grids.join(points, by)
+        grids.join(points, grid_by)
         .withColumns({"_u": (F.col(x) - x0) / x_step, "_v": (F.col(y) - y0) / y_step})
         .withColumns(_nearest_centre(F.col("_u"), F.col("_v")))
         .groupBy(*by, "hex_u", "hex_v")

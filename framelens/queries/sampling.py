@@ -1,16 +1,16 @@
 """Queries that sample, split, fold and weight the labelled frames."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelens.functions.labels import count_positives, is_binary, positive_pct
 from framelens.operators import classes, sampling
 from framelens.operators.binning import equal_width_bins, fit_bins
+from framelens.operators.hexagons import hexbin_counts
 from framelens.operators.reshape import with_empty_groups
 from framelens.operators.sampling import Strata
-from framelens.plans import profiles
 from framelens.plans.features import labelled_features, select_features
-from framelens.plans.profiles import DISTANCE_BINS, FIELD_POSITION
+from framelens.plans.profiles import DISTANCE_BINS, FIELD_POSITION, HEXAGONS_ACROSS
 from framelens.plans.settings import DEFAULTS
 from framelens.sources.results import ResultFolder
 from framelens.sources.tables import read_table
@@ -44,10 +44,13 @@ def capped_class_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_ball_position_hexbin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ball position maps of the capped class sample, so both outcomes share one colour scale."""
-    frames = read_table(spark, data_dir, "frames").where(is_binary(LABEL_A))
-    sample = sampling.capped_class_sample(frames, FRAME_KEY, LABEL_A, CLASS_CAPS, DEFAULTS.seed)
-    return profiles.ball_position_hexbin(sample)
+    """Ball position maps of the capped class sample that can share one colour scale.
+
+    Both outcomes lie on the same grid, and ``share`` is each cell's part of its outcome's frames.
+    """
+    sample = capped_class_sample(spark, data_dir)
+    cells = hexbin_counts(sample, *FIELD_POSITION, HEXAGONS_ACROSS, ["label"], shared_grid=True)
+    return cells.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("label")))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,6 +138,8 @@ def test_the_capped_sample_and_its_position_map(spark, data_dir):
     pd.testing.assert_frame_equal(sample[position], x.loc[sample.index, position])
     cells = to_pandas(queries.capped_ball_position_hexbin(spark, data_dir))
     assert cells.groupby("label").n.sum().to_dict() == Counter(sample.dropna().label)
+    assert cells.groupby("label").share.sum().tolist() == pytest.approx([1, 1])
+    assert cells.groupby(["hex_u", "hex_v"])[["cx", "cy"]].nunique().max().tolist() == [1, 1]
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir"])
