@@ -18,7 +18,9 @@ from framelens.operators.classes import class_counts
 from framelens.runtime import cached
 
 ROWS_FOR_ONE_PARTITION = 10_000
-MAX_ROWS_PER_PARTITION = 5_000_000
+
+# About 128 MB of feature vectors.
+MAX_ROWS_PER_PARTITION = 500_000
 
 # Keeps rounding noise from passing for a gain in a node that holds only one class.
 MIN_GAIN = 1e-12
@@ -95,7 +97,7 @@ def read_structure(
 
 
 def _partition_count(n_rows: int) -> int:
-    """Every partition sends histograms at every level, so their number grows only as a root."""
+    """Every partition sends histograms at every level, so they grow before they multiply."""
     doublings = round(math.log2(max(n_rows / ROWS_FOR_ONE_PARTITION, 1)) / 2)
     return max(2**doublings, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 

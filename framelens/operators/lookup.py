@@ -6,6 +6,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from framelens.runtime import materialize, shuffle_partitions
 
@@ -14,6 +15,20 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is within the limits on rows and bytes for sending it to every executor."""
+    row_bytes = sum((_bytes_in(field) for field in df.schema), start=F.lit(0).cast("bigint"))
+    n_rows, n_bytes = df.agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows <= MAX_BROADCAST_ROWS and (n_bytes or 0) <= MAX_BROADCAST_BYTES
+
+
+def _bytes_in(field: StructField) -> Column:
+    """Eight for any value, and the length of the text of one whose size varies."""
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    return 8 + F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+
+
 def join_facts(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -34,11 +49,14 @@ class Lookup:
 
     @classmethod
     def of(cls, df: DataFrame) -> Self:
-        """Compute ``df``: in memory if it can be broadcast, and in the shared folder if not."""
-        head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
-            return cls(df.sparkSession.createDataFrame(head), is_small=True)
-        return cls(materialize(df, "lookup"), is_small=False)
+        """Compute ``df`` once and measure it on the executors. Only a small one leaves them."""
+        df.persist()
+        try:
+            if fits_broadcast(df):
+                return cls(df.sparkSession.createDataFrame(df.toArrow()), is_small=True)
+            return cls(materialize(df, "lookup"), is_small=False)
+        finally:
+            df.unpersist()
 
     def where(self, condition: Column) -> Self:
         """The entries that meet ``condition``."""

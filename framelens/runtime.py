@@ -73,9 +73,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Cut the lineage of ``df`` with a table in the shared folder, which outlives any executor."""
-    return _stored(df, work_folder(df.sparkSession, purpose))
+    return _stored(df, work_folder(df.sparkSession, purpose), compression)
 
 
 @contextmanager
@@ -105,8 +105,8 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield store
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+def _stored(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
