@@ -6,15 +6,16 @@ is repeatable and order-free, and a verdict that precedes its frame simply waits
 row. A day therefore costs only as much as its own rows, however large the table has become.
 """
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelens.plans.features import DERIVED_FEATURES, engineer_features
-from framelens.runtime import collect_at_most
+from framelens.runtime import collect_at_most, scratch_folder
 from framelens.sources.merge_table import MergeTable
-from framelens.telemetry import BOTH_LABELS
+from framelens.sources.results import ResultFolder
+from framelens.telemetry import BOTH_LABELS, FRAME_KEY
 
 MAX_DAYS = 100_000
 SECONDS_PER_DAY = 86_400
@@ -38,7 +39,7 @@ class FeatureTable:
     """The table at ``path``. Every step may be repeated after a stop; finished ones are skipped."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, _SCHEMA, _one_row_per_frame)
+        self._table = MergeTable(spark, path, _SCHEMA, FRAME_KEY, _one_row_per_frame)
 
     def start_from(self, archive: DataFrame) -> None:
         """Write the archived frames with their own labels."""
@@ -53,14 +54,20 @@ class FeatureTable:
     def catch_up(self, frame_feed: DataFrame, outcome_feed: DataFrame) -> None:
         """Merge the feeds one UTC day of ``sent_at`` at a time.
 
-        A day is tagged with its row count, so it is merged again if late rows have joined it.
+        The feeds are scanned once. A day is tagged with a digest of its changes, so it is skipped
+        only if the very same changes are in already, and it may come in any number of parts.
         """
-        changes, sent_at = _half_rows(frame_feed, outcome_feed), F.col("sent_at")
-        sizes = changes.groupBy(F.floor(F.unix_seconds(sent_at) / SECONDS_PER_DAY)).count()
-        for day, size in sorted(collect_at_most(sizes, MAX_DAYS, "days in the feeds")):
-            start = datetime.fromtimestamp(day * SECONDS_PER_DAY, UTC)
-            of_day = changes.where((sent_at >= start) & (sent_at < start + timedelta(days=1)))
-            self._table.upsert(_one_row_per_frame(of_day), f"{start.date()}-{size}-rows")
+        day = F.floor(F.unix_seconds("sent_at") / SECONDS_PER_DAY)
+        changes = _one_row_per_frame(_half_rows(frame_feed, outcome_feed), day.alias("day"))
+        with scratch_folder(changes.sparkSession, "daily-changes") as folder:
+            staging = ResultFolder(changes.sparkSession, folder)
+            changes = staging.write("changes", changes, partition_by=["day"])
+            row_digest = F.xxhash64(F.struct("*").cast("string")).cast("decimal(20)")
+            digests = changes.groupBy("day").agg(F.sum(row_digest))
+            for number, digest in sorted(collect_at_most(digests, MAX_DAYS, "days in the feeds")):
+                date = datetime.fromtimestamp(number * SECONDS_PER_DAY, UTC).date()
+                of_day = changes.where(F.col("day") == number).drop("day")
+                self._table.upsert(of_day, f"{date}_{digest}")
         self._table.compact_if_worthwhile()
 
     def read(self) -> DataFrame:
@@ -83,8 +90,8 @@ def _half_rows(frames: DataFrame, verdicts: DataFrame) -> DataFrame:
     return fed.withColumn("source", F.lit(_FED)).unionByName(judged, allowMissingColumns=True)
 
 
-def _one_row_per_frame(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("frame_id").agg(
+def _one_row_per_frame(rows: DataFrame, *and_per: Column) -> DataFrame:
+    return rows.groupBy("frame_id", *and_per).agg(
         F.max("source").alias("source"),
         *(F.max_by(name, "source").alias(name) for name in _FRAME_COLUMNS),
         F.max("revision").alias("revision"),

@@ -1,43 +1,37 @@
 """A stored table that takes small updates without rewriting what it already holds.
 
-Each update is a Parquet folder that counts only once its empty marker file exists::
+Each update is a Parquet folder, and counts only once a new version names it::
 
-    <path>/000001-full-archive/           all rows
-    <path>/000002-part-2026-03-02/        changed rows
-    <path>/000035-delta-combined/         all changes since the last full folder
-    <path>/_commits/000001-full-archive   markers, written last
+    <path>/000001-archive/          the base: all rows as of some moment
+    <path>/000002-batch-7/          changed rows
+    <path>/_versions/000002.json    the folders in use, written last
+    <path>/_tags/archive            one empty file for each earlier update
 
-So a stop at any moment leaves the previous state readable, and nothing is ever changed in place.
-Readers merge the latest full folder with the changes after it. One job may write at a time.
+So a stop at any moment leaves the previous state readable, nothing is ever changed in place, and
+opening a table reads one small file however long its history is. One job may write at a time.
 """
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from framelens.operators.lookup import fits_broadcast
+from framelens.runtime import file_system
+from framelens.sources.versions import VersionLog
+
 MAX_PARTS = 32
 
 # Compacting rewrites the whole table, so it waits until the updates come to this share of it.
 MIN_SHARE_TO_COMPACT = 0.1
 
 
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    tag: str
-
-    @property
-    def name(self) -> str:
-        return "-".join(self)
-
-
 class MergeTable:
-    """A table whose rows with equal keys are combined by ``merge``.
+    """A table whose rows with the same non-null ``key`` are combined by ``merge``.
 
-    ``merge`` turns rows into one row per key, with the same columns. Its result must not depend on
-    the order of the rows or on whether some of them were merged before.
+    ``merge`` keeps the columns and never combines rows of different keys. Its result must not
+    depend on the order of the rows or on whether some of them were merged before.
     """
 
     def __init__(
@@ -45,33 +39,50 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str,
+        key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._schema = schema
+        self._key = list(key)
         self._merge = merge
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-        markers = self._files.globStatus(self._hadoop_path(f"{self._path}/_commits/*")) or []
-        commits = [_Commit(*marker.getPath().getName().split("-", 2)) for marker in markers]
-        self._commits = sorted(commits, key=lambda commit: int(commit.number))
+        self._files, self._root = file_system(spark, self._path)
+        self._log = VersionLog(spark, f"{self._path}/_versions")
+        self._version, record = self._log.latest()
+        self._folders, self._last_tag = (record["folders"], record["tag"]) if record else ([], None)
 
     def has(self, tag: str) -> bool:
         """Whether an update with this tag is complete."""
-        return any(commit.tag == tag for commit in self._commits)
+        return tag == self._last_tag or self._files.exists(self._root.suffix(f"/_tags/{tag}"))
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
-        return self._merged(self._live())
+        """The current rows. While the changed keys are few, the others are not even shuffled."""
+        base, changes = self._scan(self._folders[:1]), self._scan(self._folders[1:])
+        if len(self._folders) <= 1:
+            return base
+        changed = changes.select(*self._key)
+        if not fits_broadcast(changed):
+            return self._merge(base.union(changes))
+        touched = base.join(F.broadcast(changed), self._key, "semi")
+        untouched = base.join(F.broadcast(changed), self._key, "anti")
+        return self._merge(changes.unionByName(touched)).unionByName(untouched)
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``. No other row is merged."""
+        stored, keys = self._scan(self._folders), wanted.select(*self._key)
+        if not self._folders:
+            return stored
+        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
+        return self._merge(stored.join(keys, self._key, "semi"))
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
-        """Merge ``rows``, one per key, into the table, unless it has the update ``tag`` already."""
+        """Add ``rows``, which are merged already, unless the table has the update ``tag``."""
         if self.has(tag):
             return
-        if len(self._live()) > MAX_PARTS and not self.compact_if_worthwhile():
-            self._commit(self._merged(self._live()[1:]), "delta", "combined")
-        self._commit(rows, "part" if self._commits else "full", tag)
+        if len(self._folders) > MAX_PARTS and not self.compact_if_worthwhile():
+            self._commit(self._folders[:1], self._merge(self._scan(self._folders[1:])), "combined")
+        self._commit(self._folders, rows, tag)
 
     def upsert_batch(self, rows: DataFrame, batch_id: int) -> None:
         """``upsert`` as a sink for ``foreachBatch``, which may repeat a batch after a restart."""
@@ -83,12 +94,13 @@ class MergeTable:
 
     def compact(self) -> None:
         """Store the merged rows, so that reading them is a plain scan again."""
-        if len(self._live()) > 1:
-            self._commit(self.read(), "full", "compacted")
+        if len(self._folders) > 1:
+            self._commit([], self.read(), "compacted")
 
     def compact_if_worthwhile(self) -> bool:
         """``compact`` and return True, unless the changes are small beside the table."""
-        sizes = [self._size_of(commit) for commit in self._live()]
+        paths = [self._root.suffix(f"/{folder}") for folder in self._folders]
+        sizes = [self._files.getContentSummary(path).getLength() for path in paths]
         is_worthwhile = sum(sizes[1:]) >= MIN_SHARE_TO_COMPACT * sum(sizes[:1])
         if is_worthwhile:
             self.compact()
@@ -96,28 +108,20 @@ class MergeTable:
 
     def superseded(self) -> list[str]:
         """The data folders that new readers no longer use, for a retention job to remove."""
-        live = self._live()
-        return [self._folder(commit) for commit in self._commits if commit not in live]
-
-    def _live(self) -> list[_Commit]:
-        live = []
-        for commit in self._commits:
-            still_needed = {"full": [], "delta": live[:1], "part": live}[commit.kind]
-            live = [*still_needed, commit]
-        return live
-
-    def _merged(self, commits: list[_Commit]) -> DataFrame:
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder, commits))
-        return self._merge(rows) if len(commits) > 1 else rows
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self._path}/{commit.name}"
-
-    def _size_of(self, commit: _Commit) -> int:
-        return self._files.getContentSummary(self._hadoop_path(self._folder(commit))).getLength()
-
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> None:
-        commit = _Commit(f"{len(self._commits) + 1:06d}", kind, tag)
-        rows.write.parquet(self._folder(commit), mode="overwrite")
-        self._files.create(self._hadoop_path(f"{self._path}/_commits/{commit.name}")).close()
-        self._commits.append(commit)
+        listed = self._files.globStatus(self._root.suffix("/[0-9]*-*")) or []
+        unused = {status.getPath().getName() for status in listed} - set(self._folders)
+        earlier = [name for name in unused if int(name.partition("-")[0]) <= self._version]
+        return [f"{self._path}/{name}" for name in sorted(earlier)]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [f"{self._path}/{folder}" for folder in folders]
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _commit(self, kept: list[str], rows: DataFrame, tag: str) -> None:
+        version = self._version + 1
+        folders = [*kept, f"{version:06d}-{tag}"]
+        rows.write.parquet(f"{self._path}/{folders[-1]}", mode="overwrite")
+        if self._last_tag is not None:
+            self._files.create(self._root.suffix(f"/_tags/{self._last_tag}")).close()
+        self._log.add(version, {"folders": folders, "tag": tag})
+        self._version, self._folders, self._last_tag = version, folders, tag

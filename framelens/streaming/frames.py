@@ -11,6 +11,8 @@ from framelens.sources.results import ResultFolder
 from framelens.streaming.feeds import first_deliveries
 from framelens.streaming.job import StreamJob
 
+MINUTE_KEY = ("match_id", "minute_start")
+
 # Each figure of a match minute, as (aggregate function, feature).
 MINUTE_FIGURES = {
     "mean_ball_speed": (F.avg, "ball_speed"),
@@ -68,7 +70,8 @@ class MatchMinutes(StreamJob):
             .agg(F.count("*").alias("n_frames"), *figures)
             .select("match_id", minute_start, "n_frames", *MINUTE_FIGURES)
         )
-        self._table = MergeTable(self.spark, self.path, self._minutes.schema, _fullest_minutes)
+        schema = self._minutes.schema
+        self._table = MergeTable(self.spark, self.path, schema, MINUTE_KEY, _fullest_minutes)
 
     def writer(self) -> DataStreamWriter:
         return self._minutes.writeStream.outputMode("update").foreachBatch(self._table.upsert_batch)
@@ -79,7 +82,7 @@ class MatchMinutes(StreamJob):
 
 def _fullest_minutes(versions: DataFrame) -> DataFrame:
     """A minute only ever gains frames, so its latest version is the one with the most."""
-    return versions.groupBy("match_id", "minute_start").agg(
+    return versions.groupBy(*MINUTE_KEY).agg(
         F.max("n_frames").alias("n_frames"),
         *(F.max_by(name, "n_frames").alias(name) for name in MINUTE_FIGURES),
     )

@@ -1,27 +1,15 @@
-"""The only Python code that runs on executors, on one bounded Arrow batch at a time.
+"""The only Python code that streams run on executors, on one bounded Arrow batch at a time.
 
 It is sent with the job, so the package need not be installed on the cluster. For that reason it
 imports nothing from the package.
 """
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql.streaming.state import GroupState
-
-FACT_COLUMNS = ["frame_id", "topic", "revision", "value"]
-COUNT_KEYS = ["topic", "value", "label"]
-
-# The lowest topic, so that it comes first among a frame's sorted facts.
-LABEL_TOPIC = 0
-
-# Stands for a null or absent value; it lies outside the range of the 32-bit values.
-UNKNOWN = 2**32
 
 
 def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,40 +19,4 @@ def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield batch.take(first_rows)
 
 
-def drop_nearby_revisions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep only the current facts of each batch."""
-    for batch in batches:
-        yield pd.DataFrame(_current(batch[FACT_COLUMNS].to_numpy()), columns=FACT_COLUMNS)
-
-
-def revise_counts(
-    _block: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply new facts to the stored ones of a block of frames, and emit how the counts change."""
-    stored = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-    before = after = stored.reshape(-1, len(FACT_COLUMNS))
-    for batch in batches:
-        after = _current(np.vstack([after, batch[FACT_COLUMNS].to_numpy()]))
-    state.update((after.tobytes(),))
-    changes = _counts(after)
-    changes.subtract(_counts(before))
-    yield pd.DataFrame([(*key, n) for key, n in changes.items()], columns=[*COUNT_KEYS, "n"])
-
-
-def _current(facts: np.ndarray) -> np.ndarray:
-    """The highest revision of each fact, sorted by frame and topic."""
-    frame_id, topic, revision, _ = facts.T
-    order = np.lexsort((-revision, topic, frame_id))
-    is_highest = np.ones(len(facts), dtype=bool)
-    is_highest[1:] = (np.diff(frame_id[order]) != 0) | (np.diff(topic[order]) != 0)
-    return facts[order[is_highest]]
-
-
-def _counts(current: np.ndarray) -> Counter:
-    frame_id, topic, _, value = current.T
-    first_of_frame = np.searchsorted(frame_id, frame_id)
-    label = np.where(topic[first_of_frame] == LABEL_TOPIC, value[first_of_frame], UNKNOWN)
-    return Counter(zip(topic.tolist(), value.tolist(), label.tolist(), strict=True))
-
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,16 +1,16 @@
 """Counts that stay right while verdicts arrive, repeat and are corrected.
 
 A correction has to take back what the earlier verdict added, which Spark's streaming aggregates
-cannot do. So the current facts of each frame are kept as state, and only the resulting changes to
-the counts are stored. A batch costs as much as the frames that it touches.
+cannot do. So the current facts of each frame are kept in a stored table. A batch is reduced to its
+highest revisions, meets the stored facts of its own frames, and writes the signed changes to the
+counts. All of this runs in the JVM, and its cost does not depend on how the ids are spaced.
 """
 
 from hashlib import blake2b
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from framelens.functions.columns import array_literal
 from framelens.models.saved import ModelSet
@@ -18,23 +18,19 @@ from framelens.operators.classes import class_shares
 from framelens.operators.metrics import CELLS
 from framelens.operators.reshape import stack_columns
 from framelens.plans.features import select_features
-from framelens.runtime import local_table
+from framelens.runtime import cached, local_table
 from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import ResultFolder
 from framelens.streaming.job import StreamJob
-from framelens.streaming.task_functions import (
-    COUNT_KEYS,
-    LABEL_TOPIC,
-    UNKNOWN,
-    drop_nearby_revisions,
-    revise_counts,
-)
-from framelens.telemetry import LABEL_A, LABELS
-
-# Frames whose ids differ only in so many low bits share a state entry, so that Python is called
-# per block of frames, not per frame.
-BLOCK_BITS = 12
+from framelens.telemetry import FRAME_KEY, LABEL_A, LABELS
 
+LABEL_TOPIC = 0
+COUNT_KEYS = ["topic", "value", "label"]
+
+# Stands for a null or absent value; it lies outside the range of the 32-bit values.
+UNKNOWN = 2**32
+
+_FACTS_SCHEMA = "frame_id bigint, topic bigint, revision bigint, value bigint"
 _COUNTS_SCHEMA = "topic bigint, value bigint, label bigint, n bigint"
 
 
@@ -53,24 +49,23 @@ class FactCounts(StreamJob):
             F.col("revision").cast("bigint"),
             F.coalesce("value", F.lit(UNKNOWN)).alias("value"),
         )
-        self._table = MergeTable(self.spark, self.path, _COUNTS_SCHEMA, _total)
+        facts_path = output.path_of(f"{name}_facts")
+        self._stored = MergeTable(self.spark, facts_path, _FACTS_SCHEMA, FRAME_KEY, _current)
+        self._counts = MergeTable(self.spark, self.path, _COUNTS_SCHEMA, COUNT_KEYS, _total)
 
     def writer(self) -> DataStreamWriter:
-        changes = (
-            self._facts.mapInPandas(drop_nearby_revisions, self._facts.schema)
-            .withColumn("block", F.shiftright("frame_id", BLOCK_BITS))
-            .groupBy("block")
-            .applyInPandasWithState(
-                revise_counts, _COUNTS_SCHEMA, "facts binary", "append", GroupStateTimeout.NoTimeout
-            )
-        )
-        return changes.writeStream.foreachBatch(
-            lambda batch, batch_id: self._table.upsert_batch(_total(batch), batch_id)
-        )
+        return self._facts.writeStream.foreachBatch(self._apply)
 
     def result(self) -> DataFrame:
         keys = {key: F.nullif(key, F.lit(UNKNOWN)).cast("int") for key in ("value", "label")}
-        return self._table.read().withColumns(keys)
+        return self._counts.read().withColumns(keys)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Counts go first: until they are in, a repeated batch still finds the facts as they were.
+        with cached(_current(batch)) as arrived:
+            changes = count_changes(self._stored.read_keys(arrived), arrived)
+            self._counts.upsert_batch(changes, batch_id)
+            self._stored.upsert_batch(arrived, batch_id)
 
 
 class ClassDistribution(FactCounts):
@@ -116,6 +111,31 @@ class ConfusionMatrices(FactCounts):
         return matrices.select("model", "label", F.col("value").alias("prediction"), "n")
 
 
+def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How the counts change when facts arrive for frames whose current facts are ``stored``."""
+    is_stored = F.col("is_stored")
+    facts = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived, True)
+    topics = facts.repartition(*FRAME_KEY).groupBy(*FRAME_KEY, "topic").agg(
+        F.max(F.when(is_stored, F.col("value"))).alias("before"),
+        F.max_by("value", "revision").alias("after"),
+    )
+
+    def change(moment: str, n: int) -> Column:
+        own_label = F.when(F.col("topic") == LABEL_TOPIC, F.col(moment))
+        label = F.coalesce(F.max(own_label).over(Window.partitionBy(*FRAME_KEY)), F.lit(UNKNOWN))
+        return F.struct(F.col(moment).alias("value"), label.alias("label"), F.lit(n).alias("n"))
+
+    changes = topics.withColumn("changes", F.array(change("before", -1), change("after", 1)))
+    return _total(changes.select("topic", F.inline("changes")).where(F.isnotnull("value")))
+
+
+def _current(facts: DataFrame) -> DataFrame:
+    """The highest revision of each fact. Repeats are combined before they are shuffled."""
+    return facts.groupBy(*FRAME_KEY, "topic").agg(
+        F.max("revision").alias("revision"), F.max_by("value", "revision").alias("value")
+    )
+
+
 def _topic_of(model: str) -> int:
     """A topic that follows from the model's name, so stored facts keep their meaning."""
     return LABEL_TOPIC + 1 + int.from_bytes(blake2b(model.encode(), digest_size=7).digest())

@@ -1,5 +1,6 @@
 """Stored results and tables survive reruns, replays and stops."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from framelens.sources import merge_table
 from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import FORMATS
 from framelens.sources.tables import read_table
+from framelens.sources.versions import VersionLog
 from tests.brute_force import labelled
 from tests.support import assert_same_table, defined_result, rows, session_settings, table
 
@@ -24,7 +26,7 @@ def totals_at(spark, path) -> MergeTable:
     def totals(df):
         return df.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergeTable(spark, str(path), "key string, n bigint", totals)
+    return MergeTable(spark, str(path), "key string, n bigint", ["key"], totals)
 
 
 def ones(spark, count: int):
@@ -87,7 +89,7 @@ def test_many_small_updates_are_combined_without_the_large_table(spark, tmp_path
         totals_at(spark, tmp_path).upsert(ones(spark, count), str(tag))
     totals = totals_at(spark, tmp_path).read()
     assert rows(totals.groupBy("n").count()) == [(1, 4_997), (3, 1), (4, 1), (5, 1)]
-    assert len(totals.inputFiles()) == 3 and len(list(tmp_path.glob("*-full-*"))) == 1
+    assert len(totals.inputFiles()) == 3 and not list(tmp_path.glob("*-compacted"))
 
 
 def test_a_small_update_does_not_rewrite_a_large_table(spark, tmp_path):
@@ -99,6 +101,37 @@ def test_a_small_update_does_not_rewrite_a_large_table(spark, tmp_path):
     assert rows(totals.read().groupBy("n").count()) == [(1, 4_000), (2, 990), (3, 10)]
 
 
+def test_reading_after_a_small_update_shuffles_only_the_changed_keys(spark, tmp_path, capsys):
+    totals = totals_at(spark, tmp_path)
+    totals.upsert(ones(spark, 5_000), "base")
+    totals.upsert(ones(spark, 3), "small")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals.read().explain()
+    merged, _, passed_through = capsys.readouterr().out.partition("LeftAnti")
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin.*LeftSemi", merged, re.DOTALL)
+    assert "FileScan" in passed_through and "hashpartitioning" not in passed_through
+
+
+def test_changes_too_many_to_broadcast_give_the_same_rows(spark, tmp_path, without_broadcasts):
+    totals = totals_at(spark, tmp_path)
+    totals.upsert(ones(spark, 50), "base")
+    totals.upsert(ones(spark, 3), "small")
+    assert rows(totals.read().groupBy("n").count()) == [(1, 47), (2, 3)]
+    assert rows(totals.read_keys(ones(spark, 4)).groupBy("n").count()) == [(1, 1), (2, 3)]
+
+
+def test_only_the_latest_version_is_read_and_none_can_be_written_twice(spark, tmp_path):
+    log = VersionLog(spark, str(tmp_path))
+    assert log.latest() == (0, None)
+    for number in range(1, 20):
+        log.add(number, {"n": number})
+        assert log.latest() == (number, {"n": number})
+        # Deliberately corrupted, to show that no later look reads it.
+        (tmp_path / f"{number:06d}.json").write_text("?")
+    with pytest.raises(FileExistsError):
+        log.add(19, {})
+
+
 def test_an_update_that_fails_halfway_leaves_no_trace(spark, tmp_path):
     update = table(spark, key=["a", "b"], n=[1, 0])
     totals_at(spark, tmp_path).upsert(update, "first")
@@ -128,6 +161,17 @@ def test_the_feature_table_ignores_order_replays_and_partial_days(spark, odd_dir
         assert_same_table(resumed.read(), defined_result("feature_table_upsert", odd_dir))
 
 
+def test_equally_large_parts_of_one_day_both_land_and_a_replay_is_skipped(spark, tiny_dir, tmp_path):
+    fed = read_table(spark, tiny_dir, "frame_feed").limit(1)
+    no_verdicts = read_table(spark, tiny_dir, "outcome_feed").limit(0)
+    stored, versions = FeatureTable(spark, str(tmp_path)), []
+    for frame_id in (1, 2, 1):
+        stored.catch_up(fed.withColumn("frame_id", F.lit(frame_id).cast("bigint")), no_verdicts)
+        versions.append(VersionLog(spark, f"{tmp_path}/_versions").latest())
+    assert rows(stored.read().select("frame_id")) == [(1,), (2,)]
+    assert versions[0] != versions[1] == versions[2]
+
+
 def test_saved_statistics_can_be_applied_by_a_later_run(spark, odd_dir, output):
     feature_statistics(spark, odd_dir, output.path)
     feed = select_features(read_table(spark, odd_dir, "frame_feed"), keep=["frame_id"]).distinct()

@@ -1,52 +1,32 @@
-"""The changes that a block of frames emits add up to the counts of its current facts."""
+"""The changes that batches of facts make add up to the counts of the current facts."""
 
 from collections import Counter
+from itertools import product
+from random import Random
 
-import pandas as pd
-from hypothesis import given, settings
-from hypothesis import strategies as st
+from framelens.runtime import local_table
+from framelens.streaming.verdicts import LABEL_TOPIC, FactCounts
+from tests.support import rows
 
-from framelens.streaming.task_functions import (
-    FACT_COLUMNS,
-    LABEL_TOPIC,
-    UNKNOWN,
-    drop_nearby_revisions,
-    revise_counts,
-)
+FACTS = "frame_id bigint, topic int, revision int, value int"
+FRAME_IDS = [-(2**63), -1, 0, 7, 2**63 - 1, *range(4_096, 4_096 * 300, 4_096)]
 
-FRAME_IDS = st.sampled_from([-(2**63), -1, 0, 7, 2**63 - 1])
-FACTS = st.dictionaries(
-    keys=st.tuples(FRAME_IDS, st.integers(0, 2), st.integers(-1, 3)),
-    values=st.sampled_from([-1, 0, 1, UNKNOWN]),
-    min_size=1,
-)
 
-
-class StoredState:
-    """The part of Spark's ``GroupState`` that the function uses."""
-
-    exists, get = False, None
-
-    def update(self, value: tuple) -> None:
-        self.exists, self.get = True, value
-
-
-def current_counts(facts: dict) -> Counter:
-    current = {(frame, topic): value for (frame, topic, _), value in sorted(facts.items())}
+def current_counts(facts: list[tuple]) -> Counter:
+    by_revision = sorted(facts, key=lambda fact: fact[2])
+    current = {(frame, topic): value for frame, topic, _, value in by_revision}
     return Counter(
-        (topic, value, current.get((frame, LABEL_TOPIC), UNKNOWN))
-        for (frame, topic), value in current.items()
+        (topic, value, current.get((frame, LABEL_TOPIC))) for (frame, topic), value in current.items()
     )
 
 
-@settings(deadline=None)
-@given(FACTS, st.randoms(), st.integers(1, 10))
-def test_order_repeats_and_batch_boundaries_change_nothing(facts, random, batch_size):
-    deliveries = [(*key, value) for key, value in facts.items()] * 2
+def test_order_repeats_and_batch_boundaries_change_nothing(spark, tmp_path, output):
+    random, folder = Random(0), str(tmp_path / "facts")
+    keys = random.sample(list(product(FRAME_IDS, range(3), range(-1, 4))), 1_500)
+    deliveries = [(*key, random.choice([-1, 0, 1, None])) for key in keys] * 2
     random.shuffle(deliveries)
-    state, totals = StoredState(), Counter()
-    for start in range(0, len(deliveries), batch_size):
-        batch = pd.DataFrame(deliveries[start : start + batch_size], columns=FACT_COLUMNS)
-        [changes] = revise_counts((0,), drop_nearby_revisions([batch]), state)
-        totals.update({tuple(key): n for *key, n in changes.itertuples(index=False)})
-    assert totals == current_counts(facts)
+    for stop in (1_000, 2_000, 3_000):
+        local_table(spark, deliveries[stop - 1_000 : stop], FACTS).write.parquet(folder, "append")
+        job = FactCounts(spark.readStream.schema(FACTS).parquet(folder), output, "counts")
+        counts = {tuple(key): n for *key, n in rows(job.catch_up())}
+        assert counts == current_counts(deliveries[:stop])
