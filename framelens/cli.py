@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from framelens.models.saved import ModelSet
+from framelens.plans.extra_columns import ingest_with_extra_columns
 from framelens.plans.ingest import ingest_exports
 from framelens.plans.settings import DEFAULTS
 from framelens.plans.study import run_goal_study
@@ -60,7 +61,8 @@ def _parser() -> argparse.ArgumentParser:
     study = command("study", _study)
     study.add_argument("--seed", type=int, default=DEFAULTS.seed)
     study.add_argument("--sample-size", type=int, help="study a stratified sample of this size")
-    command("ingest", _ingest)
+    ingest = command("ingest", _ingest)
+    ingest.add_argument("--extra-columns", action="store_true", help="keep and type all columns")
     command("query", _query, list(named_queries()))
     stream = command("stream", _stream, STREAMS)
     stream.add_argument("--every", help="keep running, one batch per interval such as '1 minute'")
@@ -81,7 +83,10 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV exports into a typed table and a quarantine."""
-    return ingest_exports(args.input, ResultFolder(spark, args.output)).ledger
+    output = ResultFolder(spark, args.output)
+    if args.extra_columns:
+        return ingest_with_extra_columns(args.input, output).columns
+    return ingest_exports(args.input, output).ledger
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

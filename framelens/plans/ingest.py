@@ -1,21 +1,23 @@
-"""Loading CSV exports into a typed frame table, with a quarantine for the lines that do not fit."""
+"""Loading CSV exports into a typed frame table, with a quarantine for the lines that do not fit.
+
+Each line is parsed once and written once, into the folder of its status. So ``status=accepted`` is
+the frame table and ``status=rejected`` the quarantine, and no line can be in both or in neither.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from framelens.sources.csv_files import first_lines, numbered_lines, scan_blocks
+from framelens.runtime import default_settings
+from framelens.sources.csv_files import numbered_lines, scan_blocks
 from framelens.sources.csv_lines import (
+    ACCEPTED,
+    REJECTED,
+    REJECTED_COLUMNS,
     CsvLayout,
-    accepted_rows,
     check_lines,
-    is_accepted,
-    is_rejected,
-    rejected_lines,
+    typed_lines,
 )
 from framelens.sources.results import ResultFolder
 from framelens.telemetry import BOTH_LABELS, LABEL_A, LABEL_B, MEASUREMENTS
@@ -25,9 +27,11 @@ EXPORT_LAYOUT = CsvLayout(numbers=MEASUREMENTS, labels=BOTH_LABELS)
 # A frame from an export is identified by where it stands.
 LINE_KEY = ("file_name", "line_no")
 
-LEDGER_SCHEMA = (
-    "file_name string, n_accepted bigint, n_rejected bigint, n_pos_a bigint, n_pos_b bigint"
-)
+LEDGER_COUNTS = ("n_accepted", "n_rejected", "n_pos_a", "n_pos_b")
+LEDGER_SCHEMA = ", ".join(["file_name string", *(f"{name} bigint" for name in LEDGER_COUNTS)])
+
+# With an open file for each status, a task need not sort its lines to write them.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 class Ingested(NamedTuple):
@@ -39,23 +43,24 @@ class Ingested(NamedTuple):
 
 
 def ingest_exports(input_folder: str, output: ResultFolder) -> Ingested:
-    """Load every CSV file in a folder by its own header. A rerun replaces all three tables."""
-    with parsed_exports(scan_blocks(output.spark.read, input_folder)) as tables:
-        return Ingested(**output.write_results(tables._asdict()))
-
-
-@contextmanager
-def parsed_exports(blocks: DataFrame) -> Iterator[Ingested]:
-    """The tables of some scanned files, each line parsed once. Write them inside the block."""
-    check = partial(check_lines, headers=first_lines(blocks), layout=EXPORT_LAYOUT)
-    with numbered_lines(blocks, check) as lines:
-        yield Ingested(accepted_rows(lines, EXPORT_LAYOUT), rejected_lines(lines), _ledger(lines))
+    """Load every CSV file by its own header into ``lines`` and ``ledger``. A rerun replaces both."""
+    tables = load_lines(scan_blocks(output.spark.read, input_folder), input_folder, output)
+    return tables._replace(ledger=output.write("ledger", tables.ledger))
 
 
-def _ledger(checked: DataFrame) -> DataFrame:
-    return checked.groupBy("file_name").agg(
-        F.count_if(is_accepted()).alias("n_accepted"),
-        F.count_if(is_rejected()).alias("n_rejected"),
-        F.count_if(is_accepted() & (EXPORT_LAYOUT.number(LABEL_A) == 1)).alias("n_pos_a"),
-        F.count_if(is_accepted() & (EXPORT_LAYOUT.number(LABEL_B) == 1)).alias("n_pos_b"),
+def load_lines(
+    blocks: DataFrame, input_folder: str, output: ResultFolder, name: str = "lines"
+) -> Ingested:
+    """Write the lines of some scanned files as ``name``, and return the views of what is stored."""
+    with numbered_lines(blocks, input_folder) as (lines, headers):
+        typed = typed_lines(check_lines(lines, headers, EXPORT_LAYOUT), EXPORT_LAYOUT)
+        with default_settings(typed.sparkSession, _UNSORTED_WRITES):
+            stored = output.write(name, typed, partition_by=["status"])
+    is_accepted, is_rejected = F.col("status") == ACCEPTED, F.col("status") == REJECTED
+    positives = [is_accepted & (F.col(label) == 1) for label in (LABEL_A, LABEL_B)]
+    counts = map(F.count_if, [is_accepted, is_rejected, *positives])
+    return Ingested(
+        stored.where(is_accepted).select(*LINE_KEY, *EXPORT_LAYOUT.columns),
+        stored.where(is_rejected).select(*REJECTED_COLUMNS),
+        stored.groupBy("file_name").agg(*counts).toDF("file_name", *LEDGER_COUNTS),
     )

@@ -17,6 +17,7 @@ from framelens.models.scoring import score_with_each
 from framelens.models.structures import BOTH_KINDS, LOGISTIC, TREE, Model, Tree
 from framelens.models.validation import TEST_RUN, Trial, held_out_scores, model_comparison
 from framelens.operators import metrics
+from framelens.operators.classes import class_balance
 from framelens.operators.ranking import top_k
 from framelens.operators.roc import roc_curve
 from framelens.operators.sampling import stratified_sample
@@ -64,13 +65,16 @@ def run_goal_study(
     settings = replace(settings, key=LINE_KEY, seed=seed)
     output = ResultFolder(spark, output_folder)
     frames = ingest_exports(input_folder, output.subfolder("ingest")).frames
+    n_source = None
     if sample_size is not None:
+        n_source = frames.count()
         sample = stratified_sample(frames, settings.key, settings.label, sample_size, seed)
         frames = materialize(sample, "sample")
+    models_folder = output.subfolder("models")
     study, _ = run_parallel(
         spark,
         [
-            partial(study_models, frames, output.subfolder("models"), BOTH_KINDS, settings),
+            partial(study_models, frames, models_folder, BOTH_KINDS, settings, n_source),
             partial(write_outcome_profiles, frames, output.subfolder("profiles"), settings.key),
         ],
     )
@@ -82,11 +86,13 @@ def study_models(
     output: ResultFolder,
     kinds: Sequence[str] = BOTH_KINDS,
     settings: StudySettings = DEFAULTS,
+    n_source: int | None = None,
 ) -> Study:
     """Fit, test, cross-validate and explain some kinds of model on one split and one set of folds.
 
     The held-out scores are written first, and every metric is computed from that narrow table.
     The models of the train split are saved beside the results, where ``ModelSet.load`` finds them.
+    If ``frames`` is a sample, ``n_source`` tells the summary from how many it was drawn.
     """
     matrix = prepare_matrix(frames, settings, split=True, folds=True, scales=LOGISTIC in kinds)
     trials = cross_validate(matrix, [TEST_RUN, *settings.fold_numbers], kinds, settings)
@@ -97,7 +103,8 @@ def study_models(
     counts = metrics.confusion_counts(scored.where(in_test), by)
     folds = metrics.fold_accuracies(scored.where(~in_test), by)
     results = {
-        "summary": partial(_summary, scored, matrix.n_rows, settings),
+        "summary": partial(_summary, scored, n_source or matrix.n_rows, matrix.n_rows, settings),
+        "class_balance": class_balance(matrix.rows, "label", by=["split"]),
         "roc_curves": partial(roc_curve, scored.where(in_test), by),
         "confusion_matrices": metrics.confusion_matrix(counts, by),
         "class_reports": metrics.classification_report(counts, by, OUTCOMES),
@@ -126,7 +133,7 @@ def top_nodes(nodes: DataFrame) -> DataFrame:
     return described.withColumn("outcome", recode_labels(predicted_label("pos_share"), OUTCOMES))
 
 
-def _summary(scored: DataFrame, n_rows: int, settings: StudySettings) -> DataFrame:
+def _summary(scored: DataFrame, n_source: int, n_rows: int, settings: StudySettings) -> DataFrame:
     shared = {"class_weight": "balanced", "seed": settings.seed}
     parameters = {kind: json.dumps(asdict(settings.of_model(kind)) | shared) for kind in BOTH_KINDS}
     n_frames = F.lit(n_rows).cast("bigint")
@@ -134,6 +141,7 @@ def _summary(scored: DataFrame, n_rows: int, settings: StudySettings) -> DataFra
         "model",
         F.lit(settings.label).alias("target"),
         F.lit(len(settings.features)).alias("n_features"),
+        F.lit(n_source).cast("bigint").alias("n_source"),
         n_frames.alias("n_frames"),
         (n_frames - F.col("n_test")).alias("n_train"),
         "n_test",

@@ -2,20 +2,35 @@
 
 A large file is read in blocks by many tasks. A line's number is its place in its block plus the
 line counts of the file's earlier blocks, so the lines themselves are not sorted or shuffled.
+
+An exporter that works in parallel may deliver a file in parts. Each part repeats the header and
+lies alone in a folder ``part=<URL-encoded file name>@<number of its first data line>``, as Spark's
+``partitionBy`` writes it. Its lines then get the name and the numbers of the whole file.
 """
 
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from framelens.functions.cells import inferred_type, is_null_marker
 from framelens.functions.columns import running
 from framelens.operators.lookup import Lookup
-from framelens.runtime import cached
+from framelens.runtime import file_system, scratch_tables
+
+_PART_FOLDER = r"/part=([^/]*)@(\d+)/[^/]+$"
+FIRST_DATA_LINE = 2
+
+
+class NumberedLines(NamedTuple):
+    """All ``lines`` by ``file_name`` and ``line_no``, and one row of ``headers`` per file."""
+
+    lines: DataFrame
+    headers: DataFrame
 
 
 def csv_scan(spark: SparkSession, path: str) -> DataFrame:
@@ -36,47 +51,56 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_blocks(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Each ``line`` of every file in ``folder``, with its ``file_name`` and ``block``."""
-    # Spark reports file names escaped as in a URL, where a plus sign stands for itself.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return reader.text(folder).select(
-        file_name.alias("file_name"),
+    """Each ``line`` of every file under ``folder``, with the file's ``path`` and its ``block``."""
+    return reader.text(folder, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def first_lines(blocks: DataFrame) -> DataFrame:
-    """The ``file_name`` and first ``line`` of each file of ``scan_blocks``."""
-    first_blocks = _with_position(blocks.where(F.col("block") == 0))
-    return first_blocks.groupBy("file_name").agg(F.min_by("line", "position").alias("line"))
-
-
 @contextmanager
-def numbered_lines(
-    blocks: DataFrame, parse: Callable[[DataFrame], DataFrame]
-) -> Iterator[DataFrame]:
-    """The lines of ``scan_blocks``, parsed once, with their ``line_no``; valid inside the block.
-
-    ``parse`` may add columns and change ``line``, but must keep every row. Its result is cached,
-    which also fixes how files are cut into blocks; that otherwise depends on how many executors
-    are alive. A lost part of the cache is read again with the same cuts and gets the same numbers.
+def numbered_lines(blocks: DataFrame, folder: str) -> Iterator[NumberedLines]:
+    """The lines that ``scan_blocks`` finds under ``folder``; valid inside the block.
+
+    The text is scanned once, into the shared folder. That also fixes how files are cut into
+    blocks, which otherwise depends on how many executors are alive.
     """
-    with cached(parse(_with_position(blocks)), StorageLevel.DISK_ONLY) as lines:
-        earlier_lines = F.sum("size").over(running(["file_name"], "block")) - F.col("size")
-        shifts = (
-            lines.groupBy("file_name", "block")
+    with scratch_tables(blocks.sparkSession, "lines") as store:
+        # Within a block the position rises by one from line to line.
+        place = {"block_id": F.xxhash64("path", "block"), "position": F.monotonically_increasing_id()}
+        scanned = store(blocks.withColumns(place))
+        earlier_lines = F.sum("size").over(running(["path"], "block")) - F.col("size")
+        stated_start = F.regexp_extract("path", _PART_FOLDER, 2).try_cast("bigint")
+        places = (
+            scanned.groupBy("path", "block", "block_id")
             .agg(F.count("*").alias("size"), F.min("position").alias("start"))
-            .select("file_name", "block", (earlier_lines + 1 - F.col("start")).alias("shift"))
+            .select(
+                "block_id",
+                _file_name(blocks.sparkSession, folder).alias("file_name"),
+                (earlier_lines + 1 - F.col("start")).alias("shift"),
+                F.coalesce(stated_start - FIRST_DATA_LINE, F.lit(0)).alias("in_earlier_parts"),
+            )
         )
-        yield (
-            Lookup.of(shifts)
-            .join(lines, ["file_name", "block"])
-            .withColumn("line_no", F.col("position") + F.col("shift"))
-            .drop("block", "position", "shift")
+        placed = Lookup.of(places).join(scanned, ["block_id"])
+        own_number, skipped = F.col("position") + F.col("shift"), F.col("in_earlier_parts")
+        lines = placed.where((own_number > 1) | (skipped == 0))
+        yield NumberedLines(
+            lines.select("file_name", (own_number + skipped).alias("line_no"), "line"),
+            placed.where(own_number == 1).select("file_name", "line").distinct(),
         )
 
 
-def _with_position(blocks: DataFrame) -> DataFrame:
-    """Add a ``position`` that rises by one from line to line within a block."""
-    return blocks.withColumn("position", F.monotonically_increasing_id())
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The name in a part's folder, else the path below ``folder``, else the file's own name."""
+
+    def unescaped(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    files, path = file_system(spark, folder)
+    below = re.escape(files.makeQualified(path).toUri().getRawPath()) + "/(.+)"
+    relative = F.nullif(F.regexp_extract("path", below, 1), F.lit(""))
+    whole = unescaped(F.coalesce(relative, F.substring_index("path", "/", -1)))
+    # Spark has escaped the name once to make the folder, and again to report the path.
+    of_part = F.url_decode(unescaped(unescaped(F.regexp_extract("path", _PART_FOLDER, 1))))
+    return F.when(F.col("path").rlike(_PART_FOLDER), of_part).otherwise(whole)

@@ -28,6 +28,10 @@ from framelens.operators.lookup import Lookup
 from framelens.operators.projection import compute_once
 from framelens.runtime import cached, shuffle_partitions
 
+# What becomes of a line. Headers and empty lines are skipped.
+ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
+REJECTED_COLUMNS = ("file_name", "line_no", "reason", "bad_column", "line")
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -54,8 +58,8 @@ def header_lines(lines: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> DataFrame:
     """Judge every line by its own file's line in ``headers``.
 
-    Adds the ``numbers`` of the layout's columns, the ``reason`` why a line is no valid row, and the
-    alphabetically first ``bad_column``. The text of a valid line is dropped.
+    Adds its ``cells``, the ``numbers`` of the layout's columns, the ``reason`` why it is no valid
+    row, and the alphabetically first ``bad_column``. The text of a valid line is dropped.
     """
     line, cells = F.col("line"), F.col("cells")
     fits_header = F.isnull("absent") & (F.size(cells) == F.col("n_cols")) & (line != "")
@@ -69,34 +73,25 @@ def check_lines(lines: DataFrame, headers: DataFrame, layout: CsvLayout) -> Data
         .transform(compute_once, "numbers", F.when(fits_header, numbers))
         .transform(compute_once, "fault", _first_fault(layout))
         .withColumn("line", F.when(F.isnotnull("fault"), line))
-        .select(*lines.columns, "numbers", "fault.*")
+        .select(*lines.columns, "cells", "numbers", "fault.*")
     )
 
 
-def is_accepted() -> Column:
-    """Whether a line of ``check_lines`` is a valid row."""
-    return F.isnull("reason")
-
-
-def is_rejected() -> Column:
-    """Whether a line of ``check_lines`` should be a row but is not; a header or a blank is not."""
-    return F.isnotnull("reason") & _is_data_line()
-
-
-def accepted_rows(checked: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The accepted lines of ``check_lines`` as a typed table, keyed by file and line number."""
-    return checked.where(is_accepted()).select(
-        "file_name",
-        "line_no",
+def typed_lines(checked: DataFrame, layout: CsvLayout, keep: Sequence[str] = ()) -> DataFrame:
+    """Each line of ``check_lines`` with its ``status``, and its numbers as typed columns."""
+    status = F.when(F.isnull("reason"), ACCEPTED).when(_is_data_line(), REJECTED).otherwise(SKIPPED)
+    return checked.select(
+        *REJECTED_COLUMNS,
         *(layout.number(name).alias(name) for name in layout.numbers),
-        *(layout.number(name).cast("int").alias(name) for name in layout.labels),
+        *(layout.number(name).try_cast("int").alias(name) for name in layout.labels),
+        *keep,
+        status.alias("status"),
     )
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The rejected lines of ``check_lines``, unchanged, with what is wrong with each."""
-    rejected = checked.where(is_rejected())
-    return rejected.select("file_name", "line_no", "reason", "bad_column", "line")
+    return checked.where(F.isnotnull("reason") & _is_data_line()).select(*REJECTED_COLUMNS)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:

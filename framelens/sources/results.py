@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from framelens.runtime import run_parallel, work_folder
 
-_VALID_NAME = re.compile(r"[A-Za-z0-9][\w.-]*")
+_VALID_NAME = re.compile(r"[A-Za-z0-9][\w.=-]*")
 
 _CSV = {
     "header": True,

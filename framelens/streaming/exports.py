@@ -1,12 +1,10 @@
 """Loading CSV exports as they land in a folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from framelens.plans.ingest import LEDGER_SCHEMA, parsed_exports
-from framelens.runtime import run_parallel
+from framelens.plans.ingest import LEDGER_COUNTS, LEDGER_SCHEMA, load_lines
 from framelens.sources.csv_files import scan_blocks
 from framelens.sources.merge_table import MergeTable
 from framelens.sources.results import ResultFolder
@@ -15,10 +13,10 @@ from framelens.streaming.job import StreamJob
 
 
 class ExportLoader(StreamJob):
-    """Appends each new file's lines to ``frames`` or ``quarantine``; the result is the ledger.
+    """Appends each new file to ``lines``, as frames or to the quarantine; the result is the ledger.
 
-    Files must appear whole, for example by being renamed into the folder. Each batch has its own
-    partition of the two tables, which a replay replaces, and enters the ledger last.
+    Files, or their parts, must appear whole, for example by being renamed into the folder. Each
+    batch has its own partition of ``lines``, which a replay replaces, and enters the ledger last.
     """
 
     def __init__(
@@ -28,9 +26,10 @@ class ExportLoader(StreamJob):
         max_bytes_per_batch: int = MAX_BYTES_PER_BATCH,
     ):
         super().__init__(output, "ledger")
-        self._output = output
+        self._input_folder = input_folder
+        self._lines = output.subfolder("lines")
         self._blocks = scan_blocks(file_stream(self.spark, max_bytes_per_batch), input_folder)
-        self._ledger = MergeTable(self.spark, self.path, LEDGER_SCHEMA, merge=lambda files: files)
+        self._ledger = MergeTable(self.spark, self.path, LEDGER_SCHEMA, ["file_name"], _per_file)
 
     def writer(self) -> DataStreamWriter:
         return self._blocks.writeStream.foreachBatch(self._load)
@@ -39,10 +38,10 @@ class ExportLoader(StreamJob):
         return self._ledger.read()
 
     def _load(self, blocks: DataFrame, batch_id: int) -> None:
-        def append(name: str, rows: DataFrame) -> None:
-            rows.write.parquet(f"{self._output.path_of(name)}/batch={batch_id}", mode="overwrite")
+        tables = load_lines(blocks, self._input_folder, self._lines, f"batch={batch_id}")
+        self._ledger.upsert_batch(tables.ledger, batch_id)
+
 
-        with parsed_exports(blocks) as tables:
-            lines = {"frames": tables.frames, "quarantine": tables.quarantine}
-            run_parallel(blocks.sparkSession, [partial(append, *table) for table in lines.items()])
-            self._ledger.upsert_batch(tables.ledger, batch_id)
+def _per_file(entries: DataFrame) -> DataFrame:
+    """Add up a file whose parts came in different batches."""
+    return entries.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in LEDGER_COUNTS))

@@ -66,6 +66,13 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(rows(actual), _sorted_rows(expected))
 
 
+def assert_stored_lines(lines: DataFrame, data_dir: str) -> None:
+    """Require the frames and the quarantine that the table ``csv_lines`` should give."""
+    for status, name in {"accepted": "typed_export_rows", "rejected": "csv_rejected_lines"}.items():
+        expected = defined_result(name, data_dir)
+        assert_same_table(lines.where(lines.status == status)[expected.column_names], expected)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(actual, expected):

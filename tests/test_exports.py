@@ -3,16 +3,18 @@
 import gzip
 import json
 import math
+import re
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from framelens.plans.ingest import Ingested, ingest_exports
+from framelens.plans.extra_columns import ingest_with_extra_columns
+from framelens.plans.ingest import EXPORT_LAYOUT, ingest_exports
 from framelens.plans.study import run_goal_study
 from framelens.queries.profiles import CONTROL_COLUMNS
-from framelens.sources.csv_files import csv_scan, first_lines, numbered_lines, scan_blocks
+from framelens.sources.csv_files import csv_scan, numbered_lines, scan_blocks
 from tests.support import (
     SMALL_BLOCKS,
     assert_same_table,
@@ -42,9 +44,37 @@ def test_lines_keep_their_numbers_however_files_are_cut(spark, tmp_path):
     with session_settings(spark, SMALL_BLOCKS):
         blocks = scan_blocks(spark.read, str(tmp_path))
         assert blocks.select("block").distinct().count() > 3
-        assert rows(first_lines(blocks).select("line")) == [(lines[0],)] * 3
-        with numbered_lines(blocks, parse=lambda lines: lines) as numbered:
-            assert rows(numbered.select("file_name", "line_no", "line")) == sorted(expected)
+        with numbered_lines(blocks, str(tmp_path)) as numbered:
+            assert rows(numbered.headers.select("line")) == [(lines[0],)] * 3
+            assert rows(numbered.lines) == sorted(expected)
+
+
+def test_numbering_neither_rescans_nor_caches_nor_sorts_the_lines(spark, tmp_path, capsys):
+    write_exports({"a.csv": "x\n1"}, tmp_path / "inner")
+    with numbered_lines(scan_blocks(spark.read, str(tmp_path)), str(tmp_path)) as numbered:
+        for df in numbered:
+            df.explain()
+        assert rows(numbered.headers) == [("inner/a.csv", "x")]
+    assert not re.search("Sort|FileScan text|InMemoryRelation", capsys.readouterr().out)
+
+
+def test_extra_columns_are_kept_under_one_type_across_files(spark, output, tmp_path):
+    header, good, bad = ",".join(EXPORT_LAYOUT.columns), "1," * 38 + "0", "1," * 38 + "7"
+    # The files are made up for the test.
+    texts = {
+        "a.csv": f'{header},Match_ID,ping.ms,Line_No\n{good},+7,20," x, ""y"" "\n{bad},junk,junk,',
+        "b.csv": f"PING.MS,match_id,{header}\nNA,8,{good}",
+        "c.csv": f"{header}\n{good}",
+    }
+    archive = ingest_with_extra_columns(write_exports(texts, tmp_path / "exports"), output)
+    extras = archive.frames.drop(*EXPORT_LAYOUT.columns, "line_no")
+    assert dict(extras.dtypes[1:]) == {"extra_line_no": "string", "match_id": "bigint", "ping.ms": "double"}
+    assert rows(extras) == [("a.csv", 'x, "y"', 7, 20.0), ("b.csv", None, 8, None), ("c.csv", None, None, None)]
+    assert rows(archive.quarantine.select("line_no", "reason")) == [(3, "bad_label")]
+    assert rows(archive.extra_cells().where("file_name > 'a.csv'")) == [
+        ("b.csv", 2, "match_id", "bigint", 8, None, None),
+        ("b.csv", 2, "ping.ms", "double", None, None, None),
+    ]
 
 
 def test_ingest_sorts_every_line_once_also_when_run_again(spark, odd_dir, output, tmp_path):
@@ -65,10 +95,13 @@ def test_the_study_agrees_with_what_it_stores_and_a_rerun_replaces_it(spark, dat
     folder, output = write_exports(export_texts(data_dir), tmp_path / "exports"), tmp_path / "study"
     sampled = run_goal_study(spark, folder, str(output), seed=7, sample_size=600)
     assert rows(sampled.select("n_frames", "n_train", "n_test")) == [(600, 480, 120)] * 2
+    n_frames = defined_result("typed_export_rows", data_dir).num_rows
+    assert rows(sampled.select("n_source")) == [(n_frames,)] * 2
+    balance = pd.read_parquet(output / "models/class_balance").set_index("split")
+    assert (balance.n_neg + balance.n_pos).to_dict() == {"train": 480, "test": 120}
 
     summary = run_goal_study(spark, folder, str(output)).collect()
-    n_frames = defined_result("typed_export_rows", data_dir).num_rows
-    assert {path.name for path in (output / "ingest").iterdir()} == set(Ingested._fields)
+    assert {path.name for path in (output / "ingest").iterdir()} == {"lines", "ledger"}
     assert {path.name for path in (output / "profiles").iterdir()} == CONTROL_COLUMNS.keys()
     assert pd.read_parquet(output / "profiles/class_distribution").n.sum() == 2 * n_frames
     assert sorted(row.model for row in summary) == ["logistic", "tree"]

@@ -1,13 +1,23 @@
 """Shared folders, bounded collects, parallel actions, and caches that executors take with them."""
 
 import time
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from framelens.models.tree import TreeSettings, tree_learner
+from framelens.operators import lookup
 from framelens.plans.matrix import prepare_matrix
-from framelens.runtime import cached, collect_at_most, once, run_parallel, shared_folder
+from framelens.runtime import (
+    cached,
+    collect_at_most,
+    once,
+    run_parallel,
+    scratch_tables,
+    shared_folder,
+)
 from framelens.sources.csv_files import numbered_lines, scan_blocks
 from framelens.sources.tables import read_table
 from tests.support import SMALL_BLOCKS, rows, session_settings
@@ -56,16 +66,32 @@ def test_a_cache_is_released_also_after_a_failure(spark):
     assert not df.storageLevel.useMemory
 
 
-def test_line_numbers_survive_a_lost_cache_although_files_would_now_be_cut_anew(spark, tmp_path):
+def test_line_numbers_need_no_executor_and_hold_although_files_would_be_cut_anew(spark, tmp_path):
     (tmp_path / "numbers.csv").write_text("\n".join(map(str, range(1, 3_000))))
-    blocks = scan_blocks(spark.read, str(tmp_path))
-    with numbered_lines(blocks, parse=lambda lines: lines) as numbered:
-        lose_cached_blocks(spark)
+    with numbered_lines(scan_blocks(spark.read, str(tmp_path)), str(tmp_path)) as numbered:
+        assert all("/framelens/lines-" in file for file in numbered.lines.inputFiles())
         with session_settings(spark, SMALL_BLOCKS):
-            found = rows(numbered.select("line_no", "line"))
+            found = rows(numbered.lines.select("line_no", "line"))
     assert found == [(i, str(i)) for i in range(1, 3_000)]
 
 
+def test_scratch_tables_go_with_their_block_also_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), scratch_tables(spark, "test") as store:
+        [file] = store(spark.range(3, numPartitions=1)).inputFiles()
+        assert Path.from_uri(file).exists()
+        raise ZeroDivisionError
+    assert not Path.from_uri(file).parent.exists()
+
+
+def test_a_large_lookup_is_computed_once_and_stays_on_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1_000)
+    monkeypatch.delattr(type(spark.range(0)), "toArrow")
+    calls = spark.sparkContext.accumulator(0)
+    wide = F.udf(lambda _: calls.add(1) or "x" * 500)
+    found = lookup.Lookup.of(spark.range(3, numPartitions=1).select("id", wide("id").alias("text")))
+    assert (found.is_small, found.table.count(), calls.value) == (False, 3, 3)
+
+
 def test_a_tree_is_the_same_after_a_lost_cache(spark, tiny_dir):
     with tree_learner(prepare_matrix(read_table(spark, tiny_dir, "frames")), seed=1) as learner:
         before = learner.fit(TreeSettings())

@@ -12,9 +12,17 @@ from framelens.queries import streams
 from framelens.sources.tables import stream_table
 from framelens.streaming.exports import ExportLoader
 from framelens.streaming.feeds import OUTCOME_FEED_SCHEMA, frame_stream, verdict_stream
+from framelens.streaming.frames import frame_features
 from framelens.streaming.job import STATE_SETTINGS
 from framelens.streaming.verdicts import ClassDistribution, ConfusionMatrices
-from tests.support import assert_same_table, defined_result, export_texts, rows, write_exports
+from tests.support import (
+    assert_same_table,
+    assert_stored_lines,
+    defined_result,
+    export_texts,
+    rows,
+    write_exports,
+)
 
 
 def forget_last_commit(output_dir: str) -> None:
@@ -63,11 +71,16 @@ def test_a_running_stream_takes_one_file_per_batch_and_leaves_the_session_as_it_
     finally:
         query.stop()
     assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
-    assert "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
     assert_same_table(job.result(), defined_result("stream_class_distribution", odd_dir))
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_state_is_kept_on_disk(spark, tiny_dir, output):
+    query = frame_features(frame_stream(spark, tiny_dir), output).start()
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
+
+
 def test_two_streams_can_share_an_output_folder(spark, tiny_dir, output):
     for name in ("stream_frame_features", "stream_match_minutes"):
         result = getattr(streams, name)(spark, tiny_dir, output.path)
@@ -95,7 +108,4 @@ def test_exports_are_loaded_once_as_they_land(spark, odd_dir, output, tmp_path):
 
     ledger = ExportLoader(folder, output).catch_up()
     assert_same_table(ledger, defined_result("export_ledger", odd_dir))
-    definitions = {"frames": "typed_export_rows", "quarantine": "csv_rejected_lines"}
-    for table, definition in definitions.items():
-        stored = spark.read.parquet(output.path_of(table)).drop("batch")
-        assert_same_table(stored, defined_result(definition, odd_dir))
+    assert_stored_lines(spark.read.parquet(output.path_of("lines")), odd_dir)
