@@ -50,7 +50,7 @@ def _with_leaf(rows: DataFrame, trees: Sequence[Tree | None]) -> DataFrame:
     """Add each row's ``leaf`` and ``leaf_score`` in its tree; null where its model is None."""
     # Nodes are laid out in slots, roots first. Siblings are adjacent and a leaf leads to itself.
     slots = [(tree, ROOT) for tree in trees]
-    features = sorted({split.feature for tree in trees if tree for split in tree.splits.values()})
+    features = sorted({name for tree in trees if tree for name in tree.features})
     tested, thresholds, left_slots = [], [], []
     for slot, (tree, node) in enumerate(slots):
         split = tree and tree.splits.get(node)

@@ -37,6 +37,11 @@ class Tree:
     splits: Mapping[int, Split]
     counts: Mapping[int, ClassCounts]
 
+    @property
+    def features(self) -> set[str]:
+        """Those on which a score depends."""
+        return {split.feature for split in self.splits.values()}
+
     @property
     def leaves(self) -> list[int]:
         """The nodes that do not split."""
@@ -75,6 +80,11 @@ class LogisticModel:
     coefficients: Mapping[str, float]
     scales: Mapping[str, Scale]
 
+    @property
+    def features(self) -> set[str]:
+        """Those on which a score depends."""
+        return {name for name, coefficient in self.coefficients.items() if coefficient}
+
     @property
     def terms(self) -> dict[str, float]:
         """The coefficients, with the intercept among them."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from framelens.models.saved import save_preparation
 from framelens.operators import preparation
 from framelens.operators.classes import filter_class
+from framelens.operators.drift import compare_distributions
 from framelens.operators.preparation import Preparation, assemble_features, fit_medians, fit_moments
 from framelens.operators.summaries import approx_medians, summarize_columns
 from framelens.plans import features
@@ -144,13 +145,25 @@ def feature_table_export(
     return reduce(DataFrame.union, summaries).withColumnRenamed("column_name", "feature")
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new frames still resemble the archive, feature by feature.
+
+    It compares the missing shares, the means and the whole distributions, the last by the greatest
+    gap between them. A frame that was fed several times counts once.
+    """
+    fed = select_features(read_table(spark, data_dir, "frame_feed"), keep=FRAME_KEY)
+    archived = select_features(read_table(spark, data_dir, "frames"))
+    sides = {"archive": archived, "feed": fed.dropDuplicates(list(FRAME_KEY))}
+    return compare_distributions(sides, FEATURES)
+
+
 def feature_table_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A stored feature table, brought up to date with each day's new frames and verdicts.
 
     One row per archived or fed frame, with the labels of its highest verdict. With the same
-    ``output_dir`` a later run merges only the days that are new or have grown.
+    ``output_dir`` a later run merges only the days that are new or have changed.
     """
     output = ResultFolder.at(spark, output_dir, "feature-upsert")
     table = FeatureTable(spark, output.path_of("feature_table"))

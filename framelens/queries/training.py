@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framelens.models.explain import describe_nodes
-from framelens.models.saved import node_table
+from framelens.models.saved import ModelSet, node_table
 from framelens.models.scoring import score_with_each
 from framelens.models.structures import LOGISTIC, TREE
 from framelens.models.validation import held_out_scores
 from framelens.operators.metrics import cell_accuracy, cell_total, confusion_counts
 from framelens.operators.roc import evaluate
+from framelens.plans import learning_curve as curves
 from framelens.plans import training
 from framelens.plans.features import FEATURES
 from framelens.plans.forecast import forecast_goals, train_team_models
 from framelens.plans.matrix import prepare_matrix, write_model_matrix
+from framelens.plans.refresh import refresh_models
 from framelens.plans.settings import DEFAULTS
 from framelens.plans.study import explain_tree, study_models
 from framelens.runtime import local_table
@@ -24,6 +26,7 @@ from framelens.sources.tables import read_table
 
 SEARCHED_DEPTHS = (2, 4, 6, 8, 10)
 PENALTY_EXPONENTS = (-3, -2, -1, 0)
+TRAIN_PERCENTAGES = (7, 25, 50, 100)
 
 
 def model_matrix_prepare(
@@ -182,3 +185,22 @@ def both_teams_forecast(
     train_team_models(read_table(spark, data_dir, "frames"), models)
     forecasts = forecast_goals(read_table(spark, data_dir, "frame_feed"), models)
     return output.write("forecasts", forecasts)
+
+
+def learning_curve(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What a working sample loses: both models fitted on growing shares of the train set.
+
+    One row per model and share, all tested on the same frames. Every fit's scores are stored.
+    """
+    output = ResultFolder.at(spark, output_dir, "learning-curve")
+    return curves.learning_curve(read_table(spark, data_dir, "frames"), TRAIN_PERCENTAGES, output)
+
+
+def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Retrain both models, try them against the saved ones on new frames, and publish the best.
+
+    One row per model. A later run finds the winner with a ``ModelRegistry`` on ``published``.
+    """
+    tables = [read_table(spark, data_dir, name) for name in ("frames", "frame_feed", "outcome_feed")]
+    output = ResultFolder.at(spark, output_dir, "model-refresh")
+    return refresh_models(*tables, ModelSet.load(spark, data_dir), output)
