@@ -30,7 +30,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     kept, but for earlier ones of the two new names. Repeated rows each get a slot.
     """
     spark = pieces.sparkSession
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
     histogram = dict(collect_at_most(pieces.groupBy("length").count(), capacity, "piece lengths"))
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every piece must hold from 1 to {capacity} tokens")
