@@ -59,7 +59,7 @@ class Tokens:
         return cls(words, encoded.dictionary, encoded.indices.to_numpy()[words.codes])
 
     def context_factors(self, hits: np.ndarray, text: np.ndarray) -> np.ndarray:
-        """How much each of the tokens ``hits`` counts, judging by its neighbours in its ``text``."""
+        """How much each of the tokens ``hits`` counts, given its neighbours in its ``text``."""
         first, stop = self.words.bounds[text], self.words.bounds[text + 1]
         factors = np.where(self._are_quoted(hits, text), QUOTED_FACTOR, 1.0)
         for cue in CUES:

@@ -59,8 +59,8 @@ def dart_minhash(bags: Bags, n_coordinates: int) -> np.ndarray:
     rank_limits = n_coordinates * (math.log(n_coordinates) + 2) / bags.sizes
     while (is_open := np.isinf(earliest).any(axis=1)).any():
         chosen = is_open[bags.text]
-        text = bags.text[chosen]
-        catcher, rank, share = _throw(bags.elements[chosen], bags.weights[chosen], rank_limits[text])
+        text, elements, weights = bags.text[chosen], bags.elements[chosen], bags.weights[chosen]
+        catcher, rank, share = _throw(elements, weights, rank_limits[text])
         cells = text[catcher] * n_coordinates + (share * n_coordinates).astype(np.int64)
         np.minimum.at(earliest.reshape(-1), cells, rank)
         rank_limits = 2 * rank_limits

@@ -109,7 +109,8 @@ class FmIndex:
             # A match that cannot be extended is shortened and tries the same symbol again.
             unread = unread - (matches | (length == 0))
             shorter, wider = self._parents(rows)
-            length, rows = np.where(matches, length + 1, shorter), np.where(matches, extended, wider)
+            length = np.where(matches, length + 1, shorter)
+            rows = np.where(matches, extended, wider)
             statistics[position[matches]] = length[matches]
         return statistics
 

@@ -48,9 +48,10 @@ class FuzzyTrie:
         self._words_at_once = max(1, _WORDS_TIMES_TERMS // max(len(terms), 64))
 
     def matches(self, words: pa.Array) -> np.ndarray:
-        """Three rows that hold, for each match, the number of the word, of the term and of edits."""
+        """One column per match: the number of the word, that of the term, and the edits."""
         initials = pa.array(self._initials, words.type)
-        branch = pc.index_in(pc.utf8_slice_codeunits(words, 0, 1), initials).fill_null(-1).to_numpy()
+        first_letters = pc.utf8_slice_codeunits(words, 0, 1)
+        branch = pc.index_in(first_letters, initials).fill_null(-1).to_numpy()
         lengths = pc.utf8_length(words).to_numpy()
         possible = np.flatnonzero((branch >= 0) & (lengths < _STATE_BITS))
         found = [np.zeros((3, 0), dtype=np.int64)]

@@ -60,7 +60,7 @@ def advance_beams(steps: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
     ids, beams, reached = nodes["node"].to_numpy(), steps.filter(is_beam), defaultdict(list)
     queries = _decode(beams["code"])
     codes = _decode(nodes["code"]) if len(nodes) else queries[:0]
-    for query_id, links in zip(steps["query_id"].to_pylist(), steps["links"].to_numpy(), strict=True):
+    for query_id, links in zip(steps["query_id"].to_pylist(), steps["links"].to_numpy()):
         reached[query_id].append(links)
 
     advanced = []

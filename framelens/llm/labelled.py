@@ -1,4 +1,4 @@
-"""What the text classifiers share: a bounded sample of labelled texts, and the logistic function."""
+"""What the text classifiers share: a bounded sample of labelled texts, and the sigmoid."""
 
 import numpy as np
 from pyspark.sql import DataFrame

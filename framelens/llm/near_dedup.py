@@ -87,7 +87,7 @@ def _copies(docs: DataFrame, likeness: Likeness) -> DataFrame:
         if not unsettled.isEmpty():
             tiles = _tiles(_without_loners(unsettled, texts, likeness, store))
             by_tile = store(tiles).join(texts, "doc_id").groupBy("bucket", "low", "high")
-            links = by_tile.applyInArrow(lambda tile: _spanning_forest(tile, likeness), roots.schema)
+            links = by_tile.applyInArrow(lambda tile: _forest(tile, likeness), roots.schema)
             roots = connected_components(roots.union(links), store)
 
         classes = _with_class(distinct, roots).select("fingerprint", "class_id")
@@ -135,21 +135,26 @@ def _unsettled(members: DataFrame) -> DataFrame:
         F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("other_blocks"),
         F.bit_xor("roster").alias("roster"),
     )
-    mixed = buckets.where(F.col("other_blocks") > 0).dropDuplicates(["main", "roster"])
+    mixed = (
+        buckets.where(F.col("other_blocks") > 0)
+        .groupBy("roster", "main", "main_blocks", "other_blocks")
+        .agg(F.min("bucket").alias("bucket"))
+    )
     return join_facts(members, mixed, ["bucket"])
 
 
 def _without_loners(
     members: DataFrame, texts: DataFrame, likeness: Likeness, store: Store
 ) -> DataFrame:
-    """Thin out large buckets: a link needs most of a document's weight to recur in other classes."""
+    """Thin out large buckets: a link needs most of a text's weight to recur in other classes."""
     is_large = F.col("main_blocks") + F.col("other_blocks") > 2
     if members.where(is_large).isEmpty():
         return members
     suspects = members.where(is_large).select("doc_id", "class_id").distinct().join(texts, "doc_id")
     schema = "doc_id bigint, class_id bigint, shingle bigint, weight bigint"
     shingles = store(suspects.mapInArrow(partial(_shingles, likeness=likeness), schema))
-    recurs = shingles.groupBy("shingle").agg((F.min("class_id") < F.max("class_id")).alias("recurs"))
+    is_in_several = F.min("class_id") < F.max("class_id")
+    recurs = shingles.groupBy("shingle").agg(is_in_several.alias("recurs"))
     share = F.sum(F.col("weight") * F.col("recurs").cast("int")) / F.sum("weight")
     shares = join_facts(shingles, recurs, ["shingle"]).groupBy("doc_id").agg(share.alias("share"))
     may_link = ~is_large | (F.col("share") >= likeness.threshold)
@@ -203,7 +208,7 @@ def _shingles(batches: Batches, likeness: Likeness) -> Batches:
         yield pa.record_batch(columns, ["doc_id", "class_id", "shingle", "weight"])
 
 
-def _spanning_forest(tile: pa.Table, likeness: Likeness) -> pa.Table:
+def _forest(tile: pa.Table, likeness: Likeness) -> pa.Table:
     """Links between the classes in a tile that connect them as all of its links would."""
     bags = Bags.of(tile["text"].combine_chunks(), likeness.shingle_words)
     is_linked = similarity_matrix(bags) >= likeness.threshold

@@ -60,7 +60,8 @@ class NeighbourGraph:
             n_nodes = nodes.count()
             n_blocks = _n_blocks(n_nodes * 2 * degree, dimension)
 
-            members, edges = _random_groups(nodes, n_nodes // (2 * degree) + 1, seed), None
+            members = _random_groups(nodes, n_nodes // (2 * degree) + 1, seed)
+            edges = local_table(vectors.sparkSession, [], f"{graph_tasks.EDGES}, rank int").limit(0)
             for _ in range(MAX_ROUNDS):
                 edges = store(_improved(edges, members, nodes, degree, n_blocks))
                 members = store(_both_ways(edges, degree))
@@ -73,7 +74,7 @@ class NeighbourGraph:
         return cls(rows, nodes, [row.node for row in drawn], dimension, degree)
 
     def search(self, queries: DataFrame, k: int, beam_width: int = 192) -> DataFrame:
-        """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+        """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Queries have ``vec_id`` and ``embedding`` too. An indexed row with a query's own id is a
         further entry point and no result. Scores are exact cosines, and ties go to the smaller id.
@@ -123,13 +124,13 @@ class NeighbourGraph:
         copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
         candidates = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
         norms = F.sqrt(_dot("query", "query")) * F.sqrt(_dot("embedding", "embedding"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
             join_facts(found, candidates, ["node"])
             .where(F.col("vec_id") != F.col("query_id"))
             .join(queries.toDF("query_id", "query"), "query_id")
             .withColumn("score", F.try_divide(_dot("query", "embedding"), norms))
-            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
 
@@ -197,11 +198,9 @@ def _both_ways(edges: DataFrame, degree: int) -> DataFrame:
 
 
 def _improved(
-    edges: DataFrame | None, members: DataFrame, nodes: DataFrame, degree: int, n_blocks: int
+    edges: DataFrame, members: DataFrame, nodes: DataFrame, degree: int, n_blocks: int
 ) -> DataFrame:
     """Each node's best ``degree`` edges, of those that it has and those that it is offered."""
-    if edges is None:
-        edges = local_table(nodes.sparkSession, [], f"{graph_tasks.EDGES}, rank int")
     floors = edges.where(F.col("rank") == degree).select("node", F.col("score").alias("floor"))
     members = members.withColumn("block", _block("centre", n_blocks))
     needed = members.select("block", "node").distinct()

@@ -92,7 +92,7 @@ def _fill_greedily(stock: np.ndarray, gap: int) -> list[int]:
 
 
 def _best_pair(stock: np.ndarray, least: int, gap: int) -> list[int]:
-    """The two pieces of ``least`` tokens or more that best fill ``gap``; of equals the most even."""
+    """The two pieces of ``least`` tokens or more that best fill ``gap``, as even as may be."""
     lengths = least + np.flatnonzero(stock[least : gap + 1])
     lengths = np.repeat(lengths, np.minimum(stock[lengths], 2))
     partners = np.searchsorted(lengths, gap - lengths, side="right") - 1

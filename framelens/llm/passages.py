@@ -3,6 +3,9 @@
 A window's *anchor* is the smallest hash among its short phrases, so it depends on the window's
 words alone. Neighbouring windows mostly share it, and each such run is one *passage*, known by its
 anchor and by the hash of all its words, its *variant*. These functions run inside tasks.
+
+A text is identified by ``key`` and ``tag``. Like a passage, it stands for all documents that hold
+it, of which ``first_doc`` and ``last_doc`` are the smallest and the largest id.
 """
 
 from collections.abc import Iterator
@@ -19,9 +22,10 @@ Batches = Iterator[pa.RecordBatch]
 PASSAGES_PER_SHARD = 4_096
 
 _HOLDERS = "first_doc bigint, last_doc bigint"
-CUTS = f"key bigint, tag bigint, {_HOLDERS}, start bigint, length bigint, anchor bigint, variant bigint"
-PASSAGES = f"anchor bigint, variant bigint, {_HOLDERS}, is_crowded boolean, text binary"
-MATCHES = "anchor bigint, variant bigint, offset bigint, matched bigint, seen_by bigint"
+_IDENTITY = "anchor bigint, variant bigint"
+CUTS = f"key bigint, tag bigint, {_HOLDERS}, start bigint, length bigint, {_IDENTITY}"
+PASSAGES = f"{_IDENTITY}, {_HOLDERS}, is_crowded boolean, text binary"
+MATCHES = f"{_IDENTITY}, offset bigint, matched bigint, seen_by bigint"
 
 
 def cut_passages(batches: Batches, window: int, phrase: int) -> Batches:

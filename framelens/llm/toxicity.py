@@ -64,10 +64,12 @@ class Lexicon:
         tokens = Tokens.of(texts)
         log_odds, has_votes = self._log_odds(tokens.spellings)
         hits = np.flatnonzero(np.isfinite(log_odds)[tokens.codes])
-        text, code = np.searchsorted(tokens.words.bounds, hits, side="right") - 1, tokens.codes[hits]
+        text = np.searchsorted(tokens.words.bounds, hits, side="right") - 1
+        code = tokens.codes[hits]
         own_votes = 0 if labels is None else np.take(self.votes, labels[text]) * has_votes[code]
         weights = sigmoid(log_odds[code] - own_votes)
-        hits, text, weights = (values[weights >= MIN_HIT_WEIGHT] for values in (hits, text, weights))
+        matters = weights >= MIN_HIT_WEIGHT
+        hits, text, weights = hits[matters], text[matters], weights[matters]
         # Squaring keeps the many doubtful hits of a long text from adding up to a sure one.
         weights = weights**2 * tokens.context_factors(hits, text)
         total = np.bincount(text, weights, minlength=len(texts))

@@ -99,5 +99,6 @@ def _cues(markers: list[re.Match | None]) -> list[int]:
         elif name in roles:
             cues.append(roles[name])
         else:
-            cues.append(min(speakers.setdefault(name, FIRST_SPEAKER + len(speakers)), OTHER_SPEAKER))
+            speaker = speakers.setdefault(name, FIRST_SPEAKER + len(speakers))
+            cues.append(min(speaker, OTHER_SPEAKER))
     return cues

@@ -57,7 +57,7 @@ class WordVectors:
 
 
 def learn_word_vectors(docs: DataFrame) -> WordVectors:
-    """Learn from every word of every ``text``. No labels are needed, and the order is irrelevant."""
+    """Learn from every word of every ``text``. Neither labels nor the order of rows matter."""
     partial_sums = docs.select("text").mapInArrow(_context_sums, "row bigint, sums array<bigint>")
     total = F.array(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))).alias("sums")
     sums = partial_sums.groupBy("row").agg(total).toArrow()

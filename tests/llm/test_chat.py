@@ -21,7 +21,7 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
     for _ in range(20):
         moves, emissions = generator.normal(size=(4, 3)), generator.normal(size=(5, 3))
         chances = {
-            path: sum(moves[step] for step in pairwise((3, *path))) + emissions[range(5), path].sum()
+            path: sum(moves[to] for to in pairwise((3, *path))) + emissions[range(5), path].sum()
             for path in product(range(3), repeat=5)
         }
         assert tuple(viterbi(moves, emissions)) == max(chances, key=chances.get)
@@ -31,7 +31,10 @@ def test_rules_of_thumb_read_common_transcripts(spark):
     quoting = "Like this:\n```\nUser: hi\n```\nNote: it is brief.\n[user] not a turn"
     expected = {
         f"User: How?\nAssistant: {quoting}": [("user", "How?"), ("assistant", quoting)],
-        "\n### System:\r\nBe kind.\r\n\r\n### Human:\r\nHi": [("system", "Be kind."), ("user", "Hi")],
+        "\n### System:\r\nBe kind.\r\n\r\n### Human:\r\nHi": [
+            ("system", "Be kind."),
+            ("user", "Hi"),
+        ],
         "Kim: Hi\nthere\nShop Bot: Hello\nKim: Bye": [
             ("user", "Hi\nthere"),
             ("assistant", "Hello"),
@@ -61,13 +64,17 @@ def test_rendering_is_canonical_and_cannot_be_forged(spark):
 
 
 def test_training_teaches_that_a_blank_line_opens_a_turn(spark):
-    turns = [("user", "User: Why?\n"), ("assistant", "Because.\nReally.\n"), ("user", "I see.")]
+    examples = [
+        [("user", f"User: {word}?\n"), ("assistant", f"{word}.\n{word}.\n"), ("user", f"{word}.")]
+        for word in ["So", "Well", "Indeed", "Of course"] * 75
+    ]
     odd = [None, [], [None], [(None, "x")], [("narrator", "x")], [("user", None)]]
-    model = TranscriptModel.fit(local_table(spark, zip([turns] * 300 + odd), TURNS))
+    model = TranscriptModel.fit(local_table(spark, zip(examples + odd), TURNS))
     transcript = ["User: Who?\n\nNobody.\nTruly.\n\nOh well."]
     [before], [after] = formatted(spark, transcript), formatted(spark, transcript, model)
     assert len(before.messages) == 1
-    assert after.messages == [("user", "Who?"), ("assistant", "Nobody.\nTruly."), ("user", "Oh well.")]
+    expected = [("user", "Who?"), ("assistant", "Nobody.\nTruly."), ("user", "Oh well.")]
+    assert after.messages == expected
 
 
 def test_empty_tables(spark):

@@ -117,7 +117,8 @@ def test_the_trie_finds_exactly_the_terms_within_their_edits(terms, words):
 
 def test_misspellings_count_but_quotations_and_ordinary_words_do_not(spark):
     texts = [f"day {i} was a blue idiom and loses nothing" for i in range(200)]
-    texts += [f"day {i} was a {insult} and nothing" for i in range(20) for insult in ("idiot", "loser")]
+    for insult in ("idiot", "loser"):
+        texts += [f"day {i} was a {insult} and nothing" for i in range(20)]
     labels = local_table(spark, enumerate([0] * 200 + [1] * 40), LABELS)
     model = fit_toxicity_model(documents(spark, texts), labels, terms=["Blockhead"])
     abusive = [

@@ -43,7 +43,8 @@ def test_one_row_stays_of_repeated_rows_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, texts)).withColumnRenamed("size", "_metadata")
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert [row[:3] for row in rows(kept)] == [(1, "a", "mine"), (1, "b", "mine"), (None, "c", "mine")]
+    expected = [(1, "a", "mine"), (1, "b", "mine"), (None, "c", "mine")]
+    assert [row[:3] for row in rows(kept)] == expected
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -70,7 +70,8 @@ def test_classes_match_brute_force_in_crowded_buckets(spark, monkeypatch):
     texts = [edited(base, generator.randrange(5), generator) for _ in range(60)]
     texts += [boilerplate + prose(seed, seed) for seed in range(5, 45)]
     # These pairs meet only in buckets whose shortest member is like neither of them.
-    texts += [boilerplate[:60], *(boilerplate[:60] + prose(50 + i // 2, 15 + i % 2) for i in range(20))]
+    core = boilerplate[:60]
+    texts += [core, *(core + prose(50 + i // 2, 15 + i % 2) for i in range(20))]
     texts = [" ".join(words) for words in texts] + [None, "", " ", "a b", "a  b", "a c"]
     generator.shuffle(texts)
     classes = near_duplicate_classes(documents(spark, texts), Likeness(n_bands=8, band_size=1))

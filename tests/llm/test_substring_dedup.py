@@ -66,7 +66,9 @@ def test_matching_statistics_are_the_longest_matches_in_older_texts(indexed, str
     assert index.matching_statistics(*as_arrays(streamed)).tolist() == expected
 
 
-@pytest.mark.parametrize(("window", "vocabulary", "crowd"), [(9, 3, 4), (50, 1_000, 512), (50, 2, 8)])
+@pytest.mark.parametrize(
+    ("window", "vocabulary", "crowd"), [(9, 3, 4), (50, 1_000, 512), (50, 2, 8)]
+)
 def test_spliced_texts_match_brute_force(spark, monkeypatch, window, vocabulary, crowd):
     monkeypatch.setattr(substring_dedup, "MAX_VARIANTS_PER_ANCHOR", crowd)
     generator, source = random.Random(0), prose(0, 400, vocabulary)
@@ -81,7 +83,8 @@ def test_spliced_texts_match_brute_force(spark, monkeypatch, window, vocabulary,
 
 def test_a_very_long_text_and_a_large_group_of_copies(spark):
     long = prose(1, 150_000)
-    texts = [" ".join(long), " ".join(["new", *long[70_000:], "end"]), *[" ".join(long[:55])] * 2_000]
+    texts = [" ".join(long), " ".join(["new", *long[70_000:], "end"])]
+    texts += [" ".join(long[:55])] * 2_000
     assert cleaned(spark, texts, 50) == [(long, 0), (["new", "end"], 80_000), *[([], 55)] * 2_000]
 
 

@@ -21,7 +21,7 @@ def judge(spark, rules, urls, **options):
 
 def test_hand_worked_urls(spark):
     expected = {
-        "https://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "http://WWW.Example.NET/en/a?b#c": ("www.example.net", "/en/a", "example.net/en/", "allow"),
         "https://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "https://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "https://example.net": ("example.net", "", None, "allow"),
