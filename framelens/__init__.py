@@ -8,6 +8,7 @@ The package is layered; each layer uses only those above it in this list.
 - ``models``: fitting, scoring, explaining and saving classifiers.
 - ``plans`` and ``streaming``: the batch and streaming jobs of the goal study.
 - ``queries``: named entry points over a folder of tables.
+- ``llm``: optional; prepares text corpora for training language models.
 """
 
 __version__ = "0.1.0"

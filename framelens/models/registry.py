@@ -15,7 +15,7 @@ class ModelRegistry:
         self._log = VersionLog(folder.spark, folder.path_of("versions"))
 
     def publish(self, models: ModelSet) -> None:
-        """Save into a new folder and only then point to it, so a stop leaves the old model in use."""
+        """Save into a new folder and only then point to it, so that a stop changes nothing."""
         version, _ = self._log.latest()
         name = f"model-{version + 1:06d}-{uuid.uuid4().hex}"
         models.save(self._folder.subfolder(name))

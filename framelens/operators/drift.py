@@ -35,4 +35,5 @@ def compare_distributions(sides: Mapping[str, DataFrame], columns: Sequence[str]
 
     report = summaries.join(distances, "series", "left")
     every_column, sizes = zip(range(len(columns))), [f"n_{name}" for name in sides]
-    return name_series(with_empty_groups(report, ["series"], every_column, sizes), columns, "feature")
+    report = with_empty_groups(report, ["series"], every_column, sizes)
+    return name_series(report, columns, "feature")

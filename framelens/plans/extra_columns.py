@@ -47,8 +47,9 @@ def ingest_with_extra_columns(input_folder: str, output: ResultFolder) -> Archiv
     is stored with ``extra_`` before it.
     """
     spark = output.spark
+    blocks = scan_blocks(spark.read, input_folder)
     with scratch_tables(spark, "extra-columns") as store:
-        with numbered_lines(scan_blocks(spark.read, input_folder), input_folder) as (lines, headers):
+        with numbered_lines(blocks, input_folder) as (lines, headers):
             files = Lookup.of(_extra_places(headers))
             checked = files.join(check_lines(lines, headers, EXPORT_LAYOUT), ["file_name"], "left")
             cells = F.transform("places", lambda place: F.get("cells", place))

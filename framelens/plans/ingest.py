@@ -43,7 +43,7 @@ class Ingested(NamedTuple):
 
 
 def ingest_exports(input_folder: str, output: ResultFolder) -> Ingested:
-    """Load every CSV file by its own header into ``lines`` and ``ledger``. A rerun replaces both."""
+    """Load every CSV file by its own header into ``lines`` and ``ledger``, replacing both."""
     tables = load_lines(scan_blocks(output.spark.read, input_folder), input_folder, output)
     return tables._replace(ledger=output.write("ledger", tables.ledger))
 

@@ -201,6 +201,7 @@ def model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     One row per model. A later run finds the winner with a ``ModelRegistry`` on ``published``.
     """
-    tables = [read_table(spark, data_dir, name) for name in ("frames", "frame_feed", "outcome_feed")]
+    names = ("frames", "frame_feed", "outcome_feed")
+    tables = [read_table(spark, data_dir, name) for name in names]
     output = ResultFolder.at(spark, output_dir, "model-refresh")
     return refresh_models(*tables, ModelSet.load(spark, data_dir), output)

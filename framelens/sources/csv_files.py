@@ -68,8 +68,8 @@ def numbered_lines(blocks: DataFrame, folder: str) -> Iterator[NumberedLines]:
     """
     with scratch_tables(blocks.sparkSession, "lines") as store:
         # Within a block the position rises by one from line to line.
-        place = {"block_id": F.xxhash64("path", "block"), "position": F.monotonically_increasing_id()}
-        scanned = store(blocks.withColumns(place))
+        positioned = blocks.withColumn("position", F.monotonically_increasing_id())
+        scanned = store(positioned.withColumn("block_id", F.xxhash64("path", "block")))
         earlier_lines = F.sum("size").over(running(["path"], "block")) - F.col("size")
         stated_start = F.regexp_extract("path", _PART_FOLDER, 2).try_cast("bigint")
         places = (

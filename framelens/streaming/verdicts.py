@@ -115,7 +115,8 @@ def count_changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """How the counts change when facts arrive for frames whose current facts are ``stored``."""
     is_stored = F.col("is_stored")
     facts = stored.withColumn("is_stored", F.lit(True)).unionByName(arrived, True)
-    topics = facts.repartition(*FRAME_KEY).groupBy(*FRAME_KEY, "topic").agg(
+    by_topic = facts.repartition(*FRAME_KEY).groupBy(*FRAME_KEY, "topic")
+    topics = by_topic.agg(
         F.max(F.when(is_stored, F.col("value"))).alias("before"),
         F.max_by("value", "revision").alias("after"),
     )

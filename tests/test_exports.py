@@ -68,8 +68,13 @@ def test_extra_columns_are_kept_under_one_type_across_files(spark, output, tmp_p
     }
     archive = ingest_with_extra_columns(write_exports(texts, tmp_path / "exports"), output)
     extras = archive.frames.drop(*EXPORT_LAYOUT.columns, "line_no")
-    assert dict(extras.dtypes[1:]) == {"extra_line_no": "string", "match_id": "bigint", "ping.ms": "double"}
-    assert rows(extras) == [("a.csv", 'x, "y"', 7, 20.0), ("b.csv", None, 8, None), ("c.csv", None, None, None)]
+    types = {"extra_line_no": "string", "match_id": "bigint", "ping.ms": "double"}
+    assert dict(extras.dtypes[1:]) == types
+    assert rows(extras) == [
+        ("a.csv", 'x, "y"', 7, 20.0),
+        ("b.csv", None, 8, None),
+        ("c.csv", None, None, None),
+    ]
     assert rows(archive.quarantine.select("line_no", "reason")) == [(3, "bad_label")]
     assert rows(archive.extra_cells().where("file_name > 'a.csv'")) == [
         ("b.csv", 2, "match_id", "bigint", 8, None, None),

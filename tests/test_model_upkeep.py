@@ -33,7 +33,8 @@ def test_drift_of_tied_missing_and_absent_values(spark):
 
 
 def test_a_permutation_uses_every_row_once_under_any_partitioning(spark):
-    one, many = (rows(with_permuted(spark.range(0, 2_000, 1, n), ["id"], ["id"], 1)) for n in (1, 7))
+    tables = (spark.range(2_000, numPartitions=n) for n in (1, 7))
+    one, many = (rows(with_permuted(table, ["id"], ["id"], seed=1)) for table in tables)
     given = [permuted for _, [permuted] in one]
     assert one == many and sorted(given) == list(range(2_000))
     assert abs(np.corrcoef(given, range(2_000))[0, 1]) < 0.1
@@ -56,7 +57,8 @@ def test_permutation_importance_lies_within_the_spread_of_numpy_shuffles(spark,
     assert own.auc.to_numpy() == pytest.approx(pairwise_auc(y, terms.sum(axis=1)))
     for feature, term in terms.items():
         rest = terms.sum(axis=1) - term
-        areas = [pairwise_auc(y, rest + shuffled.permutation(term)) for _ in range(20)]
+        ranks = [(rest + shuffled.permutation(term)).rank()[y == 1].mean() for _ in range(20)]
+        areas = (np.array(ranks) - (y.sum() + 1) / 2) / (y == 0).sum()
         assert abs(own.shuffled_auc[feature] - np.mean(areas)) <= 6 * np.std(areas) + 1e-5
     assert permutation_importance(features.where("label = 0"), saved, FRAME_KEY, 42).isEmpty()
 
@@ -101,8 +103,8 @@ def test_a_refresh_trains_on_corrected_labels_and_publishes_the_best(spark, hole
     [best] = result[result.is_published].itertuples()
     published = ModelRegistry(output.subfolder("published")).load()
     fed = read_table(spark, holed_dir, "frame_feed").distinct().selectExpr("*", f"0 AS {LABEL_A}")
-    scores = to_pandas(published.score(labelled_features(fed, keep=FRAME_KEY))).set_index("frame_id")
-    usable = trial[trial.isin([0, 1])]
+    scores = to_pandas(published.score(labelled_features(fed, keep=FRAME_KEY)))
+    scores, usable = scores.set_index("frame_id"), trial[trial.isin([0, 1])]
     assert list(published.models) == [best.model] and best.auc == result.auc.max()
     assert pairwise_auc(usable, scores.score[usable.index]) == pytest.approx(best.auc)
 

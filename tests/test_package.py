@@ -8,7 +8,7 @@ import pytest
 from framelens.queries.catalog import named_queries
 
 ROOT = Path(__file__).parent.parent
-LAYERS = ["functions", "operators", "sources", "models", "plans", "streaming", "queries"]
+LAYERS = ["functions", "operators", "sources", "models", "plans", "streaming", "queries", "llm"]
 
 
 @pytest.mark.parametrize("layer", LAYERS)

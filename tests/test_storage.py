@@ -161,7 +161,7 @@ def test_the_feature_table_ignores_order_replays_and_partial_days(spark, odd_dir
         assert_same_table(resumed.read(), defined_result("feature_table_upsert", odd_dir))
 
 
-def test_equally_large_parts_of_one_day_both_land_and_a_replay_is_skipped(spark, tiny_dir, tmp_path):
+def test_equally_large_parts_of_a_day_both_land_and_a_replay_is_skipped(spark, tiny_dir, tmp_path):
     fed = read_table(spark, tiny_dir, "frame_feed").limit(1)
     no_verdicts = read_table(spark, tiny_dir, "outcome_feed").limit(0)
     stored, versions = FeatureTable(spark, str(tmp_path)), []

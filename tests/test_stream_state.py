@@ -16,7 +16,8 @@ def current_counts(facts: list[tuple]) -> Counter:
     by_revision = sorted(facts, key=lambda fact: fact[2])
     current = {(frame, topic): value for frame, topic, _, value in by_revision}
     return Counter(
-        (topic, value, current.get((frame, LABEL_TOPIC))) for (frame, topic), value in current.items()
+        (topic, value, current.get((frame, LABEL_TOPIC)))
+        for (frame, topic), value in current.items()
     )
 
 

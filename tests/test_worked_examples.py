@@ -182,19 +182,32 @@ def test_a_minute_holds_each_of_its_frames_once(check):
         frame(4, 9, recorded_at=moment()),
         frame(5, 9, match_id=1),
     ]
-    expected = [(1, moment(), 2, 4.0, 40.0, None, 2.5, 102.5), (1, moment(minute=1), 1, *[None] * 5)]
-    check("stream_match_minutes", expected, frame_feed=[row | {"sent_at": moment()} for row in feed])
+    feed = [row | {"sent_at": moment()} for row in feed]
+    expected = [
+        (1, moment(), 2, 4.0, 40.0, None, 2.5, 102.5),
+        (1, moment(minute=1), 1, None, None, None, None, None),
+    ]
+    check("stream_match_minutes", expected, frame_feed=feed)
 
 
 def test_fed_frames_and_highest_verdicts_win_whenever_they_were_sent(check):
     def verdict(frame_id: int, revision: int, day: int, label: int | None) -> dict:
         return frame(frame_id, label=label, revision=revision, sent_at=moment(day))
 
+    fed = [frame(i, speed, sent_at=moment(2)) for i, speed in [(2, 20), (4, 4), (5, 5)]]
+    verdicts = [(3, 2, 1, None), (3, 1, 2, 0), (4, 0, 1, -1), (9, 0, 1, 1)]
+    expected = [
+        (1, 1.0, None, 1),
+        (2, 20.0, None, 1),
+        (3, 3.0, 2, None),
+        (4, 4.0, 0, -1),
+        (5, 5.0, None, None),
+    ]
     check(
         "feature_table_upsert",
-        [(1, 1.0, None, 1), (2, 20.0, None, 1), (3, 3.0, 2, None), (4, 4.0, 0, -1), (5, 5.0, None, None)],
+        expected,
         f"frame_id ball_speed revision {LABEL_A}",
         frames=[frame(1, 1, 1), frame(2, 2, 1), frame(3, 3, 1)],
-        frame_feed=[frame(i, speed, sent_at=moment(2)) for i, speed in [(2, 20), (4, 4), (5, 5)] * 2],
-        outcome_feed=[verdict(3, 2, 1, None), verdict(3, 1, 2, 0), verdict(4, 0, 1, -1), verdict(9, 0, 1, 1)],
+        frame_feed=fed * 2,
+        outcome_feed=[verdict(*values) for values in verdicts],
     )
