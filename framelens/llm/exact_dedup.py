@@ -125,7 +125,7 @@ class ExactDeduplicator(StreamJob):
         files = wanted.select("locator.file").distinct().take(MAX_NAMED_FILES + 1)
         if len(files) <= MAX_NAMED_FILES:
             docs = docs.where(F.col("_metadata.file_path").isin([row.file for row in files]))
-        fetched = docs.select(_locator(docs), "text").join(wanted, "locator", "semi")
+        fetched = _by_locator(docs.select(_locator(docs), "text"), wanted, "semi")
         contents = store(fetched.select("locator", _normalised().alias("content")))
         return (
             hits.join(contents, "locator")
@@ -148,7 +148,12 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
         copies = materialize(groups.where(~F.col("kept")).select("locator"), "exact-copies")
     stored = spark.read.schema(docs.schema).parquet(source)
     rows = stored.select(F.struct("*").alias("row"), _locator(stored))
-    return rows.join(copies, "locator", "anti").select("row.*")
+    return _by_locator(rows, copies, "anti").select("row.*")
+
+
+def _by_locator(rows: DataFrame, locators: DataFrame, how: str) -> DataFrame:
+    # File names compress so well that Spark would take far too many locators for a small table.
+    return rows.join(locators.hint("merge"), "locator", how)
 
 
 def _normalised() -> Column:
