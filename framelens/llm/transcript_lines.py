@@ -48,7 +48,7 @@ class Lines:
         fenced = _inside_code(texts)
         markers = [None if is_code else _MARKER.match(text) for text, is_code in zip(texts, fenced)]
         cues = _cues(markers)
-        after_blank = [False, *(not text.strip() for text in texts[:-1])]
+        after_blank = [True, *(not text.strip() for text in texts[:-1])]
         spaced = [blank for blank, cue in zip(after_blank[1:], cues[1:]) if cue < NO_MARKER]
         spaces_turns = 2 * sum(spaced) >= len(spaced)
         features = [
