@@ -1,10 +1,15 @@
 """What the text classifiers share: a bounded sample of labelled texts, and the sigmoid."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from framelens.llm.arrays import map_slices, run_bounds, to_lists
+from framelens.llm.darts import Bags
+
 _DRAWS = 2**62
+_MARKS, _SHINGLE_WORDS = 8, 5
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
@@ -28,6 +33,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int
     )
 
 
+def one_of_each_family(sample: DataFrame) -> DataFrame:
+    """Thin a stored sample, so that near copies of one text do not pass for separate witnesses.
+
+    A text stays if it is the first of its label to hold most of a few of its shingles, which are
+    chosen by their hashes.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def marks_of(texts: pa.Array) -> pa.Array:
+        return to_lists(map_slices(texts, _lowest_shingles))
+
+    marks = sample.select("draw", "label", F.explode(marks_of("text")).alias("mark"))
+    held = marks.groupBy("label", "mark", "draw").count()
+    firsts = held.groupBy("label", "mark").agg(F.min(F.struct("draw", "count")).alias("first"))
+    led = firsts.groupBy("first.draw").agg(F.sum("first.count").alias("n_marks"))
+    return sample.join(F.broadcast(led.where(2 * F.col("n_marks") > _MARKS)), "draw", "semi")
+
+
+def _lowest_shingles(texts: pa.Array) -> np.ndarray:
+    """``_MARKS`` hashes per text; one with fewer shingles repeats them."""
+    bags = Bags.of(texts, _SHINGLE_WORDS)
+    bounds = run_bounds(bags.text)[:, None]
+    return bags.elements[bounds[:-1] + np.arange(_MARKS) % np.diff(bounds, axis=0)].view(np.int64)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

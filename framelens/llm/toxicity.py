@@ -21,7 +21,7 @@ from framelens.functions.columns import ColumnOrName
 from framelens.llm.abuse_context import Tokens, plain_spellings
 from framelens.llm.arrays import expand, map_slices, run_bounds, text_slices, to_lists, to_matrix
 from framelens.llm.fuzzy_trie import MAX_TERM_LETTERS, FuzzyTrie
-from framelens.llm.labelled import labelled_sample, sigmoid
+from framelens.llm.labelled import labelled_sample, sigmoid, one_of_each_family
 from framelens.operators.lookup import join_facts
 from framelens.runtime import scratch_tables
 
@@ -125,6 +125,7 @@ def fit_toxicity_model(
     """
     with scratch_tables(docs.sparkSession, "toxicity") as store:
         sample = store(labelled_sample(docs, labels, max_training_rows, seed))
+        sample = store(one_of_each_family(sample))
         counts = sample.mapInArrow(_text_counts, "word string, n_clean bigint, n_toxic bigint")
         totals = [F.sum(name).alias(name) for name in ("n_clean", "n_toxic")]
         lexicon = _learn_lexicon(store(counts.groupBy("word").agg(*totals)), terms, max_terms)

@@ -116,9 +116,8 @@ def test_the_trie_finds_exactly_the_terms_within_their_edits(terms, words):
 
 
 def test_misspellings_count_but_quotations_and_ordinary_words_do_not(spark):
-    texts = [f"day {i} was a blue idiom and loses nothing" for i in range(200)]
-    for insult in ("idiot", "loser"):
-        texts += [f"day {i} was a {insult} and nothing" for i in range(20)]
+    remarks = ["idiom loses"] * 200 + ["idiot", "loser"] * 20
+    texts = [" ".join([*prose(seed, 20, 50), remark]) for seed, remark in enumerate(remarks)]
     labels = local_table(spark, enumerate([0] * 200 + [1] * 40), LABELS)
     model = fit_toxicity_model(documents(spark, texts), labels, terms=["Blockhead"])
     abusive = [
@@ -140,3 +139,13 @@ def test_misspellings_count_but_quotations_and_ordinary_words_do_not(spark):
     docs = with_clashing_columns(documents(spark, abusive + harmless))
     kept = model.drop_toxic(docs, queries.SCORE_THRESHOLD)
     assert kept.columns == docs.columns and [row[1] for row in rows(kept)] == harmless
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_abusive(spark):
+    rant = [*(f"rare{letter}" for letter in "bcdfghjklm"), *prose(0, 200, 50)]
+    texts = [prose(seed, 20, 50) + ["idiot"] * (seed <= 20) for seed in range(1, 221)]
+    texts += [[*rant, "idiot", f"copy{number}"] for number in range(50)]
+    labels = local_table(spark, enumerate(int("idiot" in words) for words in texts), LABELS)
+    model = fit_toxicity_model(documents(spark, map(" ".join, texts)), labels)
+    harmless, abusive = scores(spark, model, [" ".join(rant[:10]), "such an idiot"])
+    assert harmless < 0.1 < 0.5 < abusive
