@@ -19,7 +19,7 @@ _STATE_BITS = 32
 MAX_TERM_LETTERS = _STATE_BITS - 1 - MAX_EDITS
 
 # Limits the words that descend together, and so the memory, for a large lexicon.
-_WORDS_TIMES_TERMS = 2**22
+_WORDS_TIMES_TERMS = 2**19
 
 
 def allowed_edits(term: str) -> int:
@@ -40,10 +40,15 @@ class FuzzyTrie:
         parents = np.array([nodes[path[:-1]] for path in paths[1:]], dtype=np.int64)
         self._n_children = np.bincount(parents, minlength=len(paths))
         self._first_child = 1 + bounds_of(self._n_children)
-        self._letter = np.array([0, *(ord(path[-1]) for path in paths[1:])], dtype=np.uint32)
+        letters = np.array([0, *(ord(path[-1]) for path in paths[1:])], dtype=np.uint32)
+        self._alphabet, self._letter = np.unique(letters, return_inverse=True)
         self._term, self._allowed = np.full((2, len(paths)), -1)
+        # Bit n of row e: a term at or below the node allows e edits and suits words of n letters.
+        self._suits = np.zeros((MAX_EDITS + 1, len(paths)), dtype=np.uint32)
         for number, term in enumerate(terms):
-            self._term[nodes[term]], self._allowed[nodes[term]] = number, allowed_edits(term)
+            edits, way = allowed_edits(term), [nodes[term[: n + 1]] for n in range(len(term))]
+            self._term[way[-1]], self._allowed[way[-1]] = number, edits
+            self._suits[edits, way] |= (2 ** (2 * edits + 1) - 1) << (len(term) - edits)
         self._initials = [path for path in paths if len(path) == 1]
         self._words_at_once = max(1, _WORDS_TIMES_TERMS // max(len(terms), 64))
 
@@ -67,16 +72,30 @@ class FuzzyTrie:
         word, final = np.arange(len(letters)), (1 << lengths.astype(np.int64)).astype(np.uint32)
         start = [[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)]
         states = np.tile(np.array(start, dtype=np.uint32), len(word))
+        places = self._places_of_letters(letters[:, : lengths.max()])
         while len(word):
-            is_equal = letters.take(word, axis=0) == self._letter[node, None]
-            equal = np.packbits(is_equal, bitorder="little").view("<u4")
-            states = _step(states, equal) & ((final[word] << 1) - 1)
-            edits = MAX_EDITS + 1 - np.count_nonzero(states & final[word], axis=0)
-            accepted = edits <= self._allowed[node]
-            yield word[accepted], self._term[node[accepted]], edits[accepted]
+            is_alive = (self._suits.take(node, axis=1) & final[word]).astype(bool) & (states != 0)
+            alive = np.flatnonzero(is_alive.any(axis=0))
+            word, node = word[alive], node[alive]
+            states = _step(states.take(alive, axis=1), places[word, self._letter[node]])
+
+            ends = np.flatnonzero(self._term[node] >= 0)
+            edits = np.sum(states[:, ends] & final[word[ends]] == 0, axis=0)
+            accepted = edits <= self._allowed[node[ends]]
+            yield word[ends[accepted]], self._term[node[ends[accepted]]], edits[accepted]
+
             parent, child = expand(self._n_children[node] * (states[-1] != 0))
-            word, states = word[parent], states[:, parent]
-            node = self._first_child[node[parent]] + child
+            word, states = word[parent], states.take(parent, axis=1)
+            node = self._first_child[node][parent] + child
+
+    def _places_of_letters(self, letters: np.ndarray) -> np.ndarray:
+        """For each word and each letter of the terms, the places where the word has it, as bits."""
+        places = np.zeros((len(letters), len(self._alphabet)), dtype=np.uint32)
+        for place, column in enumerate(letters.T):
+            number = np.searchsorted(self._alphabet, column, side="right") - 1
+            is_known = self._alphabet[number] == column
+            places[np.arange(len(letters)), number] |= is_known.astype(np.uint32) << place
+        return places
 
 
 def _step(states: np.ndarray, equal: np.ndarray) -> np.ndarray:
