@@ -16,7 +16,7 @@ from functools import reduce
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from framelens.functions.columns import array_literal
@@ -25,6 +25,7 @@ from framelens.operators.lookup import join_facts
 from framelens.runtime import local_table, materialize, scratch_tables
 
 BLOCK_BYTES = 32 * 2**20
+BLOCKS_PER_CORE = 2
 ENTRY_POINTS = 8
 RANDOM_GROUPINGS = 8
 
@@ -45,23 +46,24 @@ class NeighbourGraph:
     rows: DataFrame
     nodes: DataFrame
     entry_points: list[int]
+    n_nodes: int
     dimension: int
     degree: int
 
     @classmethod
     def build(cls, vectors: DataFrame, degree: int = 32, seed: int = 42) -> Self:
         """Link every distinct vector to about its ``degree`` nearest, and as many back to it."""
-        dimension = _commonest_length(vectors)
-        with scratch_tables(vectors.sparkSession, "nn-descent") as store:
+        spark, dimension = vectors.sparkSession, _commonest_length(vectors)
+        with scratch_tables(spark, "nn-descent") as store:
             rows = store(_usable(vectors, dimension))
             distinct = store(rows.groupBy("embedding").agg(F.min("vec_id").alias("node")))
             rows = materialize(rows.join(distinct, "embedding"), "graph-rows")
             nodes = store(distinct.select("node", _code(dimension)))
             n_nodes = nodes.count()
-            n_blocks = _n_blocks(n_nodes * 2 * degree, dimension)
+            n_blocks = _n_blocks(spark, n_nodes * 2 * degree * _code_bytes(dimension))
 
             members = _random_groups(nodes, n_nodes // (2 * degree) + 1, seed)
-            edges = local_table(vectors.sparkSession, [], f"{graph_tasks.EDGES}, rank int").limit(0)
+            edges = local_table(spark, [], f"{graph_tasks.EDGES}, rank int").limit(0)
             for _ in range(MAX_ROUNDS):
                 edges = store(_improved(edges, members, nodes, degree, n_blocks))
                 members = store(_both_ways(edges, degree))
@@ -71,7 +73,7 @@ class NeighbourGraph:
             links = members.groupBy("centre").agg(F.collect_set("node")).toDF("node", "links")
             nodes = materialize(nodes.join(links, "node", "left"), "graph-nodes")
         drawn = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(ENTRY_POINTS)
-        return cls(rows, nodes, [row.node for row in drawn], dimension, degree)
+        return cls(rows, nodes, [row.node for row in drawn], n_nodes, dimension, degree)
 
     def search(self, queries: DataFrame, k: int, beam_width: int = 192) -> DataFrame:
         """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -103,7 +105,11 @@ class NeighbourGraph:
 
     def _advance(self, beams: DataFrame, n_next: int, width: int) -> DataFrame:
         """Offer each beam the nodes that are next for it, and all their neighbours."""
-        block = _block("query_id", _n_blocks(n_next * 2 * self.degree, self.dimension))
+        # Each link may bring its block another code, unless a block has room for them all anyway.
+        code_bytes = _code_bytes(self.dimension)
+        link_bytes = code_bytes if self.n_nodes * code_bytes > BLOCK_BYTES else 8
+        n_blocks = _n_blocks(beams.sparkSession, n_next * 2 * self.degree * link_bytes)
+        block = _block("query_id", n_blocks)
         reach = F.array_append(F.coalesce("links", F.array()), F.col("node")).alias("links")
         steps = (
             beams.select("query_id", F.explode("next").alias("node"))
@@ -165,9 +171,14 @@ def _dot(left: str, right: str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def _n_blocks(n_vectors: int, dimension: int) -> int:
-    """Enough blocks for so many codes, each with an id and a few more numbers."""
-    return 1 + n_vectors * (2 * dimension + 64) // BLOCK_BYTES
+def _code_bytes(dimension: int) -> int:
+    """What a task needs for one code, with its id and a few more numbers."""
+    return 2 * dimension + 64
+
+
+def _n_blocks(spark: SparkSession, n_bytes: int) -> int:
+    """Enough blocks to hold so many bytes, and to keep every core busy."""
+    return max(BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism, 1 + n_bytes // BLOCK_BYTES)
 
 
 def _block(key: str, n_blocks: int) -> Column:
