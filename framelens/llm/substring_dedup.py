@@ -83,7 +83,11 @@ def _repeated_spans(texts: DataFrame, window: int, phrase: int, store: Store) ->
     )
     crowded = distinct.where(is_crowded).withColumnsRenamed(dict(zip(_PASSAGE_KEY, _TEXT_KEY)))
     if not crowded.isEmpty():
-        matches = matches.union(_repeated_spans(crowded, window, window, store))
+        # All windows of a passage overlap, so they are joined before they go out to its holders.
+        windows = _repeated_spans(crowded, window, window, store).groupBy(*_TEXT_KEY, "seen_by")
+        offset, end = F.min("start"), F.max(F.col("start") + F.col("length"))
+        joined = windows.agg(offset.alias("offset"), (end - offset).alias("matched"))
+        matches = matches.union(joined.select(*_TEXT_KEY, "offset", "matched", "seen_by"))
     return (
         shared.join(store(matches), _PASSAGE_KEY)
         .where(F.col("seen_by") < F.col("last_doc"))
