@@ -28,6 +28,7 @@ BLOCK_BYTES = 32 * 2**20
 BLOCKS_PER_CORE = 2
 ENTRY_POINTS = 8
 RANDOM_GROUPINGS = 8
+MIN_GROUPS = 4
 
 # The descent ends when no more than this share of the edges has changed in a round.
 SETTLED_SHARE = 0.25
@@ -62,7 +63,7 @@ class NeighbourGraph:
             n_nodes = nodes.count()
             n_blocks = _n_blocks(spark, n_nodes * 2 * degree * _code_bytes(dimension))
 
-            members = _random_groups(nodes, n_nodes // (2 * degree) + 1, seed)
+            members = _random_groups(nodes, max(MIN_GROUPS, n_nodes // (2 * degree) + 1), seed)
             edges = local_table(spark, [], f"{graph_tasks.EDGES}, rank int").limit(0)
             for _ in range(MAX_ROUNDS):
                 edges = store(_improved(edges, members, nodes, degree, n_blocks))

@@ -44,6 +44,15 @@ def test_recall_with_a_sparse_graph_a_tight_cluster_and_many_copies(spark):
     assert graph.nodes.selectExpr("count(*)", "max(size(links)) <= 20").first() == (2_001, True)
 
 
+def test_a_tiny_table_of_tight_clusters_is_linked_across_them(spark):
+    generator = np.random.default_rng(0)
+    matrix = generator.normal(np.repeat(generator.normal(size=(12, 8)), 5, axis=0), 0.05)
+    vectors = dict(enumerate(matrix.astype(np.float32).tolist()))
+    table = vectors_of(spark, vectors.items())
+    found = NeighbourGraph.build(table).search(table, k=5)
+    assert_same_rows(rows(found), brute_force(vectors, vectors, 5))
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {0: [1.0, 0.0], 1: [0.0, 2.0], 2: [0.0, -1.0], 3: [-(2.0**120), 2.0**120]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0]]
