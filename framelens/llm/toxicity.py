@@ -153,6 +153,7 @@ def _text_counts(batches: Batches) -> Batches:
 
 
 def _learn_lexicon(counts: DataFrame, terms: Sequence[str], max_terms: int) -> Lexicon:
+    """Weigh each word by Bayes' rule, with a prior from the other words of its stem."""
     votes = _votes(*counts.agg(F.sum("n_clean"), F.sum("n_toxic")).first())
     log_odds = (F.col("n_clean") * votes[0] + F.col("n_toxic") * votes[1]).alias("log_odds")
     supplied = set(plain_spellings(pa.array(terms, pa.string())).to_pylist())
