@@ -2,6 +2,9 @@
 
 Each stage takes the rows that the one before it kept. Its result is stored in the shared folder
 before the next begins, so a lost executor costs a part of one stage at most.
+
+Every stage reads whole texts of any length and turns an empty table into an empty one. All but the
+last pass further columns on unchanged, even those named like a column that the stage works with.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +12,51 @@ from pyspark.sql import DataFrame, SparkSession
 from framelens.llm.exact_dedup import drop_exact_copies
 from framelens.llm.near_dedup import drop_near_copies
 from framelens.llm.queries import SCORE_THRESHOLD, pack_documents, plan_mix, toxicity_model
-from framelens.runtime import materialize
+from framelens.runtime import materialize, scratch_tables
 from framelens.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labelled documents takes for toxic."""
+    """Drop the documents that a model of the folder's labelled documents takes for toxic.
+
+    Each row is judged by its text alone, so repeated rows fare alike. Null counts as empty.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(docs, SCORE_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in white space."""
+    """Keep one of the documents that differ only in white space.
+
+    The longest stays, then the one with the smallest id, null last. A null text counts as empty,
+    and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies.
+
+    Texts without words, null ones too, are one class. Rows that share an id stay or go together,
+    and a row without an id stays.
+    """
     return drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document, under its own id, as often as its source's weight calls for."""
+    """Give each document, under its own id, as often as its source's weight calls for.
+
+    Null is a source of its own, and a null text has no words. Repeated rows each count, and are
+    taken equally often.
+    """
     return plan_mix(docs).apply(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece with its ids and its place in a sequence."""
+    """Tokenize every row, and give each piece with its ids and its place in a sequence.
+
+    A null or empty text is one end-of-document token. Repeated rows and rows without an id each
+    get their own places.
+    """
     return pack_documents(docs)
 
 
@@ -48,8 +70,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed pieces that the table ``documents`` in a folder comes to."""
+    """The packed pieces that the table ``documents`` in a folder comes to.
+
+    The tables between the stages, each about as large as the corpus, are removed at the end.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with scratch_tables(spark, "corpus-stages") as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir), last_name)
