@@ -21,7 +21,7 @@ from framelens.functions.columns import ColumnOrName
 from framelens.llm.abuse_context import Tokens, plain_spellings
 from framelens.llm.arrays import expand, map_slices, run_bounds, text_slices, to_lists, to_matrix
 from framelens.llm.fuzzy_trie import MAX_TERM_LETTERS, FuzzyTrie
-from framelens.llm.labelled import labelled_sample, sigmoid, one_of_each_family
+from framelens.llm.labelled import labelled_sample, one_of_each_family, sigmoid
 from framelens.operators.lookup import join_facts
 from framelens.runtime import scratch_tables
 

@@ -1,12 +1,14 @@
 """The five stages from documents to packed sequences, with made-up cases planted in the corpus."""
 
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from framelens.runtime import materialize
+from framelens.runtime import local_table, materialize
 from framelens.sources.tables import read_table
 from tests.llm.corpora import prose, with_clashing_columns
 from tests.support import rows, to_pandas
@@ -40,6 +42,53 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert pieces.groupby("sequence_id").length.sum().max() == 1024
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("toxicity", {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, None: 1}),
+        ("exact_dedup", {1: 1, 5: 1, 6: 1, None: 1}),
+        ("near_dedup", {1: 2, 3: 1, 6: 1, None: 1}),
+        ("source_mix", {1: 4, 2: 2, 3: 2, 4: 2, 5: 2, 6: 1, None: 2}),
+        ("packing", {1: 2, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1, None: 1}),
+    ],
+)
+def test_a_stage_on_nulls_ties_repeats_and_awkward_columns(spark, data_dir, name, expected):
+    common, other, long = (" ".join(prose(*draw)) for draw in [(0, 100), (1, 100), (2, 120_000)])
+    odd_rows = [
+        *[(1, common, "web")] * 2,
+        (2, common, None),
+        (3, None, None),
+        (4, "", "web"),
+        (5, " \n", "web"),
+        (6, long, "books"),
+        (None, other, "web"),
+    ]
+    awkward = ["_metadata", "a.b", "c d", "col", "draw", "target", "piece", "length", "ids"]
+    docs = local_table(spark, odd_rows, "doc_id bigint, text string, source string")
+    docs = with_clashing_columns(docs).withColumns(dict.fromkeys(awkward, F.lit("mine")))
+
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)
+    if name == "packing":
+        found = result.where("piece = 0").collect()
+    else:
+        found = result.collect()
+        assert result.columns == docs.columns and set(found) <= set(docs.collect())
+    assert Counter(row.doc_id for row in found) == expected
+
+
+def test_a_run_keeps_only_the_table_of_its_last_stage(spark, tiny_dir, monkeypatch):
+    inputs = []
+
+    def watched(spark, docs, sf_dir):
+        inputs.append(Path.from_uri(docs.inputFiles()[0]))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched) for name in "abc"])
+    n_rows = corpus_pipeline.run(spark, tiny_dir).count()
+    assert n_rows == read_table(spark, tiny_dir, "documents").count()
+    assert [path.exists() for path in inputs] == [True, False, False]
+
+
 @pytest.mark.parametrize("n_documents", [0, 1])
 def test_the_whole_run_on_next_to_nothing(spark, tiny_dir, tmp_path, n_documents):
     for name in ("documents", "labels"):
