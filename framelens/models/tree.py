@@ -1,7 +1,6 @@
 """Fitting a class-balanced Gini decision tree."""
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,13 +8,13 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from framelens.functions.columns import case
 from framelens.models.matrix import ModelMatrix, as_vectors
 from framelens.models.structures import ROOT, ClassCounts, Split, Tree
 from framelens.operators.classes import class_counts
-from framelens.runtime import cached
+from framelens.runtime import cached, scratch_folder
 
 ROWS_FOR_ONE_PARTITION = 10_000
 
@@ -25,7 +24,11 @@ MAX_ROWS_PER_PARTITION = 500_000
 # Keeps rounding noise from passing for a gain in a node that holds only one class.
 MIN_GAIN = 1e-12
 
-_RULE_OR_LEAF = re.compile(r"^ *(?:If \(feature (\d+) <= (\S+)\)|Predict: .*)$", re.MULTILINE)
+# The columns of a saved MLlib tree that give its shape. The root is 0; a leaf's children are -1.
+_SAVED_NODES = (
+    "id int, leftChild int, rightChild int, "
+    "split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>"
+)
 
 
 @dataclass(frozen=True)
@@ -61,7 +64,7 @@ class TreeLearner:
         if len(counts) == 1:
             return Tree({}, {ROOT: ClassCounts(counts.get(0, 0), counts.get(1, 0))})
         model = _grow(self.vectors, counts, settings, self.seed)
-        splits, leaves = read_structure(model, self.features)
+        splits, leaves = read_structure(self.vectors.sparkSession, model, self.features)
         tree = Tree(splits, _node_counts(model.transform(self.vectors), leaves))
         return tree.pruned(settings.max_depth, settings.min_split)
 
@@ -80,22 +83,29 @@ def tree_learner(matrix: ModelMatrix, seed: int) -> Iterator[TreeLearner]:
 
 
 def read_structure(
-    model: DecisionTreeRegressionModel, features: Sequence[str]
+    spark: SparkSession, model: DecisionTreeRegressionModel, features: Sequence[str]
 ) -> tuple[dict[int, Split], list[int]]:
     """The splits of an MLlib tree, and its leaves from left to right as it numbers them."""
-    splits, leaves, pending = {}, [], [ROOT]
-    for feature, threshold in _RULE_OR_LEAF.findall(model.toDebugString):
-        node = pending.pop()
-        if feature:
-            splits[node] = Split(features[int(feature)], float(threshold))
-            pending += [2 * node + 1, 2 * node]
-        else:
+    saved = {row.id: row for row in _saved_nodes(spark, model)}
+    splits, leaves, pending = {}, [], [(ROOT, saved[0])]
+    while pending:
+        node, row = pending.pop()
+        if row.leftChild < 0:
             leaves.append(node)
-    if pending or len(splits) + len(leaves) != model.numNodes:
-        raise RuntimeError("this version of MLlib describes its trees in an unknown form")
+        else:
+            feature, [threshold] = row.split
+            splits[node] = Split(features[feature], threshold)
+            pending += [(2 * node + 1, saved[row.rightChild]), (2 * node, saved[row.leftChild])]
     return splits, leaves
 
 
+def _saved_nodes(spark: SparkSession, model: DecisionTreeRegressionModel) -> list[Row]:
+    """PySpark shows a tree's nodes only in its saved form. Their number is bound by the depth."""
+    with scratch_folder(spark, "tree") as folder:
+        model.write().session(spark).save(f"{folder}/model")
+        return spark.read.schema(_SAVED_NODES).parquet(f"{folder}/model/data").collect()
+
+
 def _partition_count(n_rows: int) -> int:
     """Every partition sends histograms at every level, so they grow before they multiply."""
     doublings = round(math.log2(max(n_rows / ROWS_FOR_ONE_PARTITION, 1)) / 2)

@@ -87,7 +87,7 @@ def test_splits_read_from_mllib_give_its_own_leaves(spark):
     assembled = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(df)
     model = DecisionTreeRegressor(maxDepth=6, leafCol="leaf").fit(assembled)
     routed = to_pandas(model.transform(assembled).select("a", "b", "leaf"))
-    splits, leaves = read_structure(model, ["a", "b"])
+    splits, leaves = read_structure(spark, model, ["a", "b"])
     assert len(leaves) > 10
     assert [leaves[int(number)] for number in routed.leaf] == leaves_of(splits, routed).tolist()
 
