@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With a class loader per session, generated code takes longer to compile.
     "spark.sql.artifact.isolation.enabled": "false",
+    # One study generates far more than the default 100 classes, and its steps share many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a small cached table have few partitions instead of one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Spark's defaults of 1 GB and 200 partitions do not suit one JVM that runs all tasks itself.
