@@ -5,6 +5,7 @@ so a pair gets the very same score in every task that meets it.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,12 @@ from framelens.llm.arrays import cut_bytes, expand, flat_bytes, run_bounds, to_m
 
 EDGES = "node bigint, other bigint, score double, is_new boolean"
 BEAMS = "query_id bigint, code binary, beam array<bigint>, scores array<double>, next array<bigint>"
+NEAREST = "query_id bigint, node bigint, score double"
 
 # In each neighbourhood a node is offered only its nearest few; better ones have later rounds.
 OFFERS_PER_MEETING = 4
 _NEIGHBOURHOODS_AT_ONCE = 64
+_NODES_AT_ONCE = 4_096
 
 
 def encode(vectors: pa.Array, dimension: int) -> pa.Array:
@@ -78,6 +81,25 @@ def advance_beams(steps: pa.Table, nodes: pa.Table, width: int) -> pa.Table:
     return pa.table(columns, ["query_id", "code", "beam", "scores", "next"])
 
 
+def scan_nearest(
+    batches: Iterator[pa.RecordBatch], probes: pa.Table, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Each probe's ``k`` ``NEAREST`` in each slice of nodes, with ties and without its ``own``."""
+    if not len(probes):
+        return
+    query_ids, queries = probes["query_id"].to_numpy(), _decode(probes["code"])
+    own, has_own = probes["own"].fill_null(0).to_numpy(), probes["own"].is_valid().to_numpy()
+    for batch in batches:
+        for start in range(0, len(batch), _NODES_AT_ONCE):
+            nodes = pa.table(batch.slice(start, _NODES_AT_ONCE))
+            ids, scores = nodes["node"].to_numpy(), _cosines(queries, _decode(nodes["code"]))
+            is_own = has_own[:, None] & (own[:, None] == ids)
+            scores[is_own], n = -2, min(k, len(ids))
+            probe, node = np.nonzero(~is_own & (scores >= np.partition(scores, -n)[:, -n, None]))
+            columns = [query_ids[probe], ids[node], scores[probe, node]]
+            yield pa.record_batch(columns, ["query_id", "node", "score"])
+
+
 def _offers(
     seats: np.ndarray, is_new: np.ndarray, codes: np.ndarray, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,10 +3,12 @@
 The graph starts from random groups of nodes. In each round a join brings together every node's
 neighbours, in both directions, and those that are nearer to each other than to their own
 neighbours are linked instead (Dong, Charikar and Li, 2011). A query keeps a beam of the best nodes
-seen, and follows the links of every node that enters it until none does.
+seen, and follows the links of every node that enters it until none does. How wide a beam must be
+depends on the data, so some queries serve as probes: they are compared with every node, and all
+beams are widened until those of the probes hold nearly all of their true neighbours.
 
-Graph, vectors and beams are all tables in the shared folder. Nothing is broadcast but a few entry
-points, a task sees one bounded block, and a vector is sent once to each block that needs it.
+Graph, vectors and beams are all tables in the shared folder. Nothing is broadcast but entry points
+and probes, a task sees one bounded block, and a vector is sent once to each block that needs it.
 Identical vectors are one node, and a hub keeps only its nearest incoming links.
 """
 
@@ -22,17 +24,23 @@ from pyspark.sql import functions as F
 from framelens.functions.columns import array_literal
 from framelens.llm import graph_tasks
 from framelens.operators.lookup import join_facts
-from framelens.runtime import local_table, materialize, scratch_tables
+from framelens.runtime import Store, local_table, materialize, scratch_tables
 
 BLOCK_BYTES = 32 * 2**20
 BLOCKS_PER_CORE = 2
 ENTRY_POINTS = 8
 RANDOM_GROUPINGS = 8
 MIN_GROUPS = 4
+MIN_DEGREE = 32
+MIN_BEAM_WIDTH = 192
 
 # The descent ends when no more than this share of the edges has changed in a round.
-SETTLED_SHARE = 0.25
-MAX_ROUNDS = 30
+SETTLED_SHARE = 0.02
+
+# The share of their true neighbours that the probes must find. With so many of them, the share
+# over all queries is within about 0.02 of theirs.
+TARGET_RECALL = 0.95
+N_PROBES = 400
 
 
 @dataclass(frozen=True)
@@ -46,14 +54,17 @@ class NeighbourGraph:
 
     rows: DataFrame
     nodes: DataFrame
-    entry_points: list[int]
     n_nodes: int
     dimension: int
     degree: int
+    seed: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, degree: int = 32, seed: int = 42) -> Self:
-        """Link every distinct vector to about its ``degree`` nearest, and as many back to it."""
+    def build(cls, vectors: DataFrame, degree: int | None = None, seed: int = 42) -> Self:
+        """Link every distinct vector to about its ``degree`` nearest, and as many back to it.
+
+        By default the degree grows with the logarithm of their number.
+        """
         spark, dimension = vectors.sparkSession, _commonest_length(vectors)
         with scratch_tables(spark, "nn-descent") as store:
             rows = store(_usable(vectors, dimension))
@@ -61,11 +72,13 @@ class NeighbourGraph:
             rows = materialize(rows.join(distinct, "embedding"), "graph-rows")
             nodes = store(distinct.select("node", _code(dimension)))
             n_nodes = nodes.count()
+            degree = degree or _default_degree(n_nodes)
             n_blocks = _n_blocks(spark, n_nodes * 2 * degree * _code_bytes(dimension))
 
             members = _random_groups(nodes, max(MIN_GROUPS, n_nodes // (2 * degree) + 1), seed)
             edges = local_table(spark, [], f"{graph_tasks.EDGES}, rank int").limit(0)
-            for _ in range(MAX_ROUNDS):
+            # An edge gives way only to a better one, so the changes die out.
+            while True:
                 edges = store(_improved(edges, members, nodes, degree, n_blocks))
                 members = store(_both_ways(edges, degree))
                 if (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) <= SETTLED_SHARE:
@@ -73,44 +86,75 @@ class NeighbourGraph:
 
             links = members.groupBy("centre").agg(F.collect_set("node")).toDF("node", "links")
             nodes = materialize(nodes.join(links, "node", "left"), "graph-nodes")
-        drawn = nodes.select("node").orderBy(F.xxhash64(F.lit(seed), "node")).take(ENTRY_POINTS)
-        return cls(rows, nodes, [row.node for row in drawn], n_nodes, dimension, degree)
+        return cls(rows, nodes, n_nodes, dimension, degree, seed)
 
-    def search(self, queries: DataFrame, k: int, beam_width: int = 192) -> DataFrame:
+    def search(self, queries: DataFrame, k: int, beam_width: int | None = None) -> DataFrame:
         """Each query's ``k`` nearest found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Queries have ``vec_id`` and ``embedding`` too. An indexed row with a query's own id is a
         further entry point and no result. Scores are exact cosines, and ties go to the smaller id.
+        Beams start at ``beam_width``, which by default grows with the graph, and are doubled until
+        the probes reach ``TARGET_RECALL``.
         """
+        width = max(beam_width or max(MIN_BEAM_WIDTH, math.isqrt(self.n_nodes)), k + 1)
         with scratch_tables(queries.sparkSession, "graph-search") as store:
             queries = store(_usable(queries, self.dimension).toDF("query_id", "embedding"))
-            rounds = [store(self._start(queries))]
-            is_moving = F.size("next") > 0
-            while n_next := rounds[-1].agg(F.sum(F.size("next"))).first()[0]:
-                moving = rounds[-1].where(is_moving)
-                rounds.append(store(self._advance(moving, n_next, max(beam_width, k + 1))))
-            beams = reduce(DataFrame.union, rounds).where(~is_moving)
+            start = store(self._start(queries))
+            truth = store(self._true_neighbours_of_probes(start, k))
+            beams = self._settled(start.drop("own"), width, store)
+            while _recall(beams, truth) < TARGET_RECALL:
+                # More entry points reach parts that no link leads to, and in the end every node.
+                width *= 2
+                again = beams.withColumn("next", F.array_union("beam", self._entry_points(width)))
+                beams = self._settled(store(again), width, store)
+                if width >= self.n_nodes:
+                    break
             found = beams.select("query_id", F.explode(F.slice("beam", 1, 4 * k)).alias("node"))
             return materialize(self._ranked(found, queries, k), "neighbours")
 
+    def _entry_points(self, n: int) -> Column:
+        drawn = self.nodes.select("node").orderBy(F.xxhash64(F.lit(self.seed), "node")).take(n)
+        return array_literal([row.node for row in drawn], "bigint")
+
     def _start(self, queries: DataFrame) -> DataFrame:
         own = self.rows.select(F.col("vec_id").alias("query_id"), "node")
-        entries = F.array_append(array_literal(self.entry_points, "bigint"), F.col("node"))
+        entries = F.array_append(self._entry_points(ENTRY_POINTS), F.col("node"))
         return queries.join(own, "query_id", "left").select(
             "query_id",
             _code(self.dimension),
             F.array().cast("array<bigint>").alias("beam"),
             F.array().cast("array<double>").alias("scores"),
             F.array_compact(entries).alias("next"),
+            F.col("node").alias("own"),
         )
 
-    def _advance(self, beams: DataFrame, n_next: int, width: int) -> DataFrame:
+    def _true_neighbours_of_probes(self, start: DataFrame, k: int) -> DataFrame:
+        """Each probe's ``k`` nearest of all nodes, but for its own, which no search can miss."""
+        draw = F.xxhash64(F.lit(self.seed), F.lit("probe"), "query_id")
+        probes = start.select("query_id", "code", "own").orderBy(draw).limit(N_PROBES).toArrow()
+        nearest = self.nodes.select("node", "code").mapInArrow(
+            lambda batches: graph_tasks.scan_nearest(batches, probes, k), graph_tasks.NEAREST
+        )
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "node"))
+        return nearest.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "node")
+
+    def _settled(self, beams: DataFrame, width: int, store: Store) -> DataFrame:
+        """Advance the beams until no node enters any of them."""
+        rounds, is_moving = [beams], F.size("next") > 0
+        while True:
+            moving = rounds[-1].where(is_moving)
+            n_moving, n_next = moving.agg(F.count("*"), F.sum(F.size("next"))).first()
+            if not n_moving:
+                return reduce(DataFrame.union, rounds).where(~is_moving)
+            rounds.append(store(self._advance(moving, n_moving, n_next, width)))
+
+    def _advance(self, beams: DataFrame, n_beams: int, n_next: int, width: int) -> DataFrame:
         """Offer each beam the nodes that are next for it, and all their neighbours."""
         # Each link may bring its block another code, unless a block has room for them all anyway.
         code_bytes = _code_bytes(self.dimension)
         link_bytes = code_bytes if self.n_nodes * code_bytes > BLOCK_BYTES else 8
-        n_blocks = _n_blocks(beams.sparkSession, n_next * 2 * self.degree * link_bytes)
-        block = _block("query_id", n_blocks)
+        n_bytes = n_next * 2 * self.degree * link_bytes + n_beams * width * 16
+        block = _block("query_id", _n_blocks(beams.sparkSession, n_bytes))
         reach = F.array_append(F.coalesce("links", F.array()), F.col("node")).alias("links")
         steps = (
             beams.select("query_id", F.explode("next").alias("node"))
@@ -142,6 +186,17 @@ class NeighbourGraph:
         )
 
 
+def _default_degree(n_nodes: int) -> int:
+    """Eight more links for each doubling of the nodes from 2**16 on."""
+    return MIN_DEGREE + 8 * max(0, n_nodes.bit_length() - 16)
+
+
+def _recall(beams: DataFrame, truth: DataFrame) -> float:
+    """The share of the true neighbours that are in their query's beam, or 1 if there are none."""
+    is_found = F.array_contains("beam", F.col("node")).cast("int")
+    return truth.join(beams, "query_id").agg(F.coalesce(F.avg(is_found), F.lit(1.0))).first()[0]
+
+
 def _is_usable() -> Column:
     is_finite = F.forall("embedding", lambda x: F.abs(x) < math.inf)
     return F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda x: x != 0)

@@ -44,6 +44,28 @@ def test_recall_with_a_sparse_graph_a_tight_cluster_and_many_copies(spark):
     assert graph.nodes.selectExpr("count(*)", "max(size(links)) <= 20").first() == (2_001, True)
 
 
+def recall(found, vectors: dict, queries: dict, k: int) -> float:
+    expected = {(q, v) for q, _, v, _ in brute_force(vectors, queries, k)}
+    return len(expected & {(q, v) for q, _, v, _ in rows(found)}) / len(expected)
+
+
+def test_a_beam_too_narrow_for_the_table_is_widened_for_all_queries(spark):
+    matrix = np.random.default_rng(0).normal(size=(600, 64)).astype(np.float32)
+    vectors = dict(enumerate(matrix.tolist()))
+    table = vectors_of(spark, vectors.items())
+    found = NeighbourGraph.build(table, degree=8).search(table, k=5, beam_width=12)
+    assert recall(found, vectors, vectors, 5) >= 0.93
+
+
+def test_clusters_that_no_link_leads_to_are_reached(spark):
+    generator = np.random.default_rng(0)
+    centres = generator.normal(size=(30, 16)).astype(np.float32)
+    matrix = generator.normal(np.repeat(centres, 10, axis=0), 0.05).astype(np.float32)
+    vectors, queries = dict(enumerate(matrix.tolist())), dict(enumerate(centres.tolist(), 9_000))
+    graph = NeighbourGraph.build(vectors_of(spark, vectors.items()), degree=6)
+    assert recall(graph.search(vectors_of(spark, queries.items()), k=5), vectors, queries, 5) == 1
+
+
 def test_a_tiny_table_of_tight_clusters_is_linked_across_them(spark):
     generator = np.random.default_rng(0)
     matrix = generator.normal(np.repeat(generator.normal(size=(12, 8)), 5, axis=0), 0.05)
