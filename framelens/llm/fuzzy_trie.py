@@ -28,7 +28,7 @@ def allowed_edits(term: str) -> int:
 
 
 class FuzzyTrie:
-    """Matches the words that start with a term's first letter and are within its allowed edits."""
+    """Matches the words that are within a term's allowed edits, wherever those fall."""
 
     def __init__(self, terms: Sequence[str]):
         if not all(0 < len(term) <= MAX_TERM_LETTERS for term in terms):
@@ -49,31 +49,32 @@ class FuzzyTrie:
             edits, way = allowed_edits(term), [nodes[term[: n + 1]] for n in range(len(term))]
             self._term[way[-1]], self._allowed[way[-1]] = number, edits
             self._suits[edits, way] |= (2 ** (2 * edits + 1) - 1) << (len(term) - edits)
-        self._initials = [path for path in paths if len(path) == 1]
         self._words_at_once = max(1, _WORDS_TIMES_TERMS // max(len(terms), 64))
 
     def matches(self, words: pa.Array) -> np.ndarray:
         """One column per match: the number of the word, that of the term, and the edits."""
-        initials = pa.array(self._initials, words.type)
-        first_letters = pc.utf8_slice_codeunits(words, 0, 1)
-        branch = pc.index_in(first_letters, initials).fill_null(-1).to_numpy()
         lengths = pc.utf8_length(words).to_numpy()
-        possible = np.flatnonzero((branch >= 0) & (lengths < _STATE_BITS))
+        possible = np.flatnonzero(lengths < _STATE_BITS)
         found = [np.zeros((3, 0), dtype=np.int64)]
         for start in range(0, len(possible), self._words_at_once):
             chosen = possible[start : start + self._words_at_once]
             spelled = words.take(chosen).to_numpy(zero_copy_only=False).astype(f"U{_STATE_BITS}")
             letters = spelled.view(np.uint32).reshape(-1, _STATE_BITS)
-            for word, term, edits in self._descend(letters, lengths[chosen], 1 + branch[chosen]):
+            for word, term, edits in self._descend(letters, lengths[chosen]):
                 found.append(np.stack([chosen[word], term, edits]))
         return np.hstack(found)
 
-    def _descend(self, letters: np.ndarray, lengths: np.ndarray, node: np.ndarray) -> Iterator:
+    def _descend(self, letters: np.ndarray, lengths: np.ndarray) -> Iterator:
         word, final = np.arange(len(letters)), (1 << lengths.astype(np.int64)).astype(np.uint32)
         start = [[(2 << edits) - 1] for edits in range(MAX_EDITS + 1)]
         states = np.tile(np.array(start, dtype=np.uint32), len(word))
         places = self._places_of_letters(letters[:, : lengths.max()])
+        node = np.zeros_like(word)
         while len(word):
+            parent, child = expand(self._n_children[node] * (states[-1] != 0))
+            word, states = word[parent], states.take(parent, axis=1)
+            node = self._first_child[node][parent] + child
+
             is_alive = (self._suits.take(node, axis=1) & final[word]).astype(bool) & (states != 0)
             alive = np.flatnonzero(is_alive.any(axis=0))
             word, node = word[alive], node[alive]
@@ -84,10 +85,6 @@ class FuzzyTrie:
             accepted = edits <= self._allowed[node[ends]]
             yield word[ends[accepted]], self._term[node[ends[accepted]]], edits[accepted]
 
-            parent, child = expand(self._n_children[node] * (states[-1] != 0))
-            word, states = word[parent], states.take(parent, axis=1)
-            node = self._first_child[node][parent] + child
-
     def _places_of_letters(self, letters: np.ndarray) -> np.ndarray:
         """For each word and each letter of the terms, the places where the word has it, as bits."""
         places = np.zeros((len(letters), len(self._alphabet)), dtype=np.uint32)

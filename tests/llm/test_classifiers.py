@@ -105,16 +105,24 @@ def test_a_model_of_empty_tables_scores_all_texts_alike(spark, fit):
 def test_the_trie_finds_exactly_the_terms_within_their_edits(terms, words):
     terms = sorted(terms)
     words += [term[:2] + "b" + term[3:-1] for term in terms] + [term + "éa" for term in terms]
+    words += [start + term[cut:] for term in terms for start, cut in [("x", 1), ("", 1), ("x", 0)]]
     expected = [
         [i, j, edits(word, term)]
         for i, word in enumerate(words)
         for j, term in enumerate(terms)
-        if word[:1] == term[0] and edits(word, term) <= allowed_edits(term)
+        if edits(word, term) <= allowed_edits(term)
     ]
     assert sorted(FuzzyTrie(terms).matches(pa.array(words, pa.string())).T.tolist()) == expected
     edits.cache_clear()
 
 
+def test_the_first_letter_may_be_replaced_dropped_or_preceded():
+    # These misspellings are made up for the test.
+    words = pa.array(["klown", "diot", "ioser", "sstupid", "cool"])
+    found = FuzzyTrie(["clown", "idiot", "loser", "stupid", "fool"]).matches(words)
+    assert sorted(found.T.tolist()) == [[0, 0, 1], [1, 1, 1], [2, 2, 1], [3, 3, 1]]
+
+
 def test_misspellings_count_but_quotations_and_ordinary_words_do_not(spark):
     remarks = ["idiom loses"] * 200 + ["idiot", "loser"] * 20
     texts = [" ".join([*prose(seed, 20, 50), remark]) for seed, remark in enumerate(remarks)]
