@@ -2,8 +2,9 @@
 
 Every word has a fixed sparse vector of random signs, and its learned vector is the sum of those of
 its neighbours throughout the corpus. The same is done for a word's *shape* (its kinds of
-characters, ending and length), which says something even about a word that occurs once. Words and
-shapes are hashed to a fixed number of rows, so the table is 5 MB for a corpus of any size.
+characters, ending and length), which says something even about a word that occurs once. The
+corpus's most frequent words have rows of their own. Rarer and unseen words are hashed to shared
+rows, as are shapes, so that the table fits into every task: by default it is at most 14 MB.
 """
 
 from collections.abc import Iterator
@@ -13,14 +14,17 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from framelens.llm.arrays import expand, scramble, text_slices, to_lists, to_matrix
 from framelens.llm.words import WHITE_SPACE, Words, hash_each
+from framelens.runtime import scratch_tables
 
-WORD_ROWS, SHAPE_ROWS = 2**14, 2**12
-N_ROWS = WORD_ROWS + SHAPE_ROWS
+# The table holds the rows of shapes, then those that rare words share, then one per frequent word.
+SHAPE_ROWS, RARE_ROWS = 2**12, 2**14
+HASHED_ROWS = SHAPE_ROWS + RARE_ROWS
 DIMENSIONS = 64
 SIGNS = (1, -1, 1, -1)
 
@@ -33,15 +37,19 @@ _LOWER, _UPPER, _DIGIT, _SENTENCE_MARK, _SYMBOL = (1 << bit for bit in range(5))
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector of length 1 for each row of words and of shapes."""
+    """A vector of length 1 for each row of words and of shapes.
+
+    ``frequent`` has the sorted 64-bit hashes of the words with rows of their own.
+    """
 
     table: np.ndarray
+    frequent: np.ndarray
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """``N_FEATURES`` numbers per text, from all its words. A text without words gets zeros."""
         words = Words.of(texts)
         pooled = np.zeros((len(texts), 2, _FEATURES_PER_VIEW), dtype=np.float32)
-        for view, rows in enumerate(_rows(words)):
+        for view, rows in enumerate(_rows(words, self.frequent)):
             for text, (start, stop) in enumerate(pairwise(words.bounds)):
                 if start < stop:
                     pooled[text, view] = self._pool_rows(rows[start:stop])
@@ -56,45 +64,65 @@ class WordVectors:
         return np.concatenate([mean, spread])
 
 
-def learn_word_vectors(docs: DataFrame) -> WordVectors:
-    """Learn from every word of every ``text``. Neither labels nor the order of rows matter."""
-    partial_sums = docs.select("text").mapInArrow(_context_sums, "row bigint, sums array<bigint>")
+def learn_word_vectors(docs: DataFrame, n_frequent: int = 2**15) -> WordVectors:
+    """Learn from every word of every ``text``. Neither labels nor the order of rows matter.
+
+    The ``n_frequent`` commonest words, by an exact count over all texts, get rows of their own.
+    """
+    texts = docs.select("text")
+    counts = texts.mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").sum("n")
+    commonest = counts.toDF("word", "n").orderBy(F.desc("n"), "word").limit(n_frequent)
     total = F.array(*(F.sum(F.col("sums")[i]) for i in range(DIMENSIONS))).alias("sums")
-    sums = partial_sums.groupBy("row").agg(total).toArrow()
+    with scratch_tables(docs.sparkSession, "word-vectors") as store:
+        frequent = np.sort(store(commonest).toArrow()["word"].to_numpy().view(np.uint64))
+        partial_sums = texts.mapInArrow(
+            lambda batches: _context_sums(batches, frequent), "row bigint, sums array<bigint>"
+        )
+        sums = store(partial_sums.groupBy("row").agg(total)).toArrow()
     # A word counts once as its own neighbour, so that an unseen one has a vector too.
-    table = np.zeros((N_ROWS, DIMENSIONS))
-    for sign, places in zip(SIGNS, _index_places(), strict=True):
-        table[np.arange(N_ROWS), places] += sign
+    table = np.zeros((HASHED_ROWS + len(frequent), DIMENSIONS))
+    for sign, places in zip(SIGNS, _index_places(len(table)), strict=True):
+        table[np.arange(len(table)), places] += sign
     table[sums["row"].to_numpy()] += to_matrix(sums["sums"], DIMENSIONS)
     # All contexts lean towards the commonest words; what tells them apart is the rest.
-    views = [_unit(view) for view in np.split(table, [WORD_ROWS])]
+    views = [_unit(view) for view in np.split(table, [SHAPE_ROWS])]
     centred = np.vstack([_unit(view - view.mean(axis=0)) for view in views])
-    return WordVectors(centred.astype(np.float32))
+    return WordVectors(centred.astype(np.float32), frequent)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        words = Words.of(batch["text"])
+        hashes = hash_each(words.vocabulary).view(np.int64)
+        yield pa.record_batch({"word": hashes, "n": np.bincount(words.codes)})
 
 
-def _context_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, index_places = np.zeros(N_ROWS * DIMENSIONS, dtype=np.int64), _index_places()
+def _context_sums(
+    batches: Iterator[pa.RecordBatch], frequent: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    n_rows = HASHED_ROWS + len(frequent)
+    sums, index_places = np.zeros(n_rows * DIMENSIONS, dtype=np.int64), _index_places(n_rows)
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
         text, _ = expand(words.counts)
         are_neighbours = text[1:] == text[:-1]
-        for rows in _rows(words):
+        for rows in _rows(words, frequent):
             left, right = rows[:-1][are_neighbours], rows[1:][are_neighbours]
             for cells, neighbours in ((left * DIMENSIONS, right), (right * DIMENSIONS, left)):
                 for sign, places in zip(SIGNS, index_places, strict=True):
                     np.add.at(sums, cells + places.take(neighbours), sign)
-    table = sums.reshape(N_ROWS, DIMENSIONS)
+    table = sums.reshape(n_rows, DIMENSIONS)
     seen = np.flatnonzero(table.any(axis=1))
     yield pa.record_batch({"row": seen, "sums": to_lists(table[seen])})
 
 
-def _index_places() -> np.ndarray:
+def _index_places(n_rows: int) -> np.ndarray:
     """For each of ``SIGNS`` and each row, the dimension in which its index vector has that sign."""
-    hashes = scramble(np.arange(len(SIGNS) * N_ROWS, dtype=np.uint64))
-    return (hashes % DIMENSIONS).astype(np.uint8).reshape(len(SIGNS), N_ROWS)
+    hashes = scramble(np.arange(len(SIGNS) * n_rows, dtype=np.uint64))
+    return (hashes % DIMENSIONS).astype(np.uint8).reshape(len(SIGNS), n_rows)
 
 
-def _rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _rows(words: Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The table row of each word and that of its shape."""
     kinds = _byte_kinds().take(words.data)
     last = words.ends - 1
@@ -102,8 +130,11 @@ def _rows(words: Words) -> tuple[np.ndarray, np.ndarray]:
     length = np.minimum((words.ends - words.starts) // 3, 8).astype(np.uint8)
     traits = [np.bitwise_or.reduceat(kinds, words.starts), kinds[words.starts], ending, length]
     shapes = scramble(np.column_stack(traits).view("<u4").ravel().astype(np.uint64))
-    word_rows = (hash_each(words.vocabulary) % WORD_ROWS).astype(np.int32)[words.codes]
-    return word_rows, WORD_ROWS + (shapes % SHAPE_ROWS).astype(np.int32)
+    hashes = hash_each(words.vocabulary)
+    place = pc.index_in(hashes, pa.array(frequent)).fill_null(-1).to_numpy()
+    shared = SHAPE_ROWS + (hashes % RARE_ROWS).astype(np.int32)
+    word_rows = np.where(place >= 0, HASHED_ROWS + place, shared)
+    return word_rows[words.codes], (shapes % SHAPE_ROWS).astype(np.int32)
 
 
 def _byte_kinds() -> np.ndarray:

@@ -73,6 +73,14 @@ def test_words_in_like_contexts_get_like_vectors_under_any_partitioning(spark):
     assert (learn_word_vectors(documents(spark, texts, partitions=1)).table == vectors.table).all()
 
 
+def test_frequent_words_do_not_share_a_vector_however_many_rare_ones_there_are(spark):
+    frequent, rare = [f"often{i}" for i in range(1_000)], [f"once{i}" for i in range(40_000)]
+    vectors = learn_word_vectors(documents(spark, map(" ".join, [frequent, rare, frequent])))
+    means = vectors.pool(pa.array([*frequent, *rare, "unseen"]))[:, :DIMENSIONS]
+    assert len(np.unique(means[: len(frequent)], axis=0)) == len(frequent)
+    assert np.allclose(np.linalg.norm(means, axis=1), 1)
+
+
 def test_the_network_learns_what_no_line_separates_and_temperature_undoes_overconfidence():
     generator = np.random.default_rng(0)
     points = generator.normal(size=(2_000, 2))
