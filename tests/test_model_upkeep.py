@@ -7,11 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from framelens.models import importance, scoring_tasks
 from framelens.models.importance import permutation_importance
 from framelens.models.registry import ModelRegistry
 from framelens.models.saved import ModelSet
+from framelens.models.structures import ClassCounts, LogisticModel, Split, Tree
 from framelens.operators.drift import compare_distributions
 from framelens.operators.permutation import with_permuted
+from framelens.operators.preparation import Preparation, Scale
 from framelens.plans.features import labelled_features
 from framelens.plans.learning_curve import learning_curve
 from framelens.plans.refresh import refresh_models
@@ -20,7 +23,7 @@ from framelens.runtime import local_table
 from framelens.sources.tables import read_table
 from framelens.telemetry import FRAME_KEY, LABEL_A
 from tests.brute_force import labelled, pairwise_auc
-from tests.support import assert_same_rows, rows, to_pandas
+from tests.support import assert_same_rows, rows, session_settings, to_pandas
 
 
 def test_drift_of_tied_missing_and_absent_values(spark):
@@ -40,6 +43,42 @@ def test_a_permutation_uses_every_row_once_under_any_partitioning(spark):
     assert abs(np.corrcoef(given, range(2_000))[0, 1]) < 0.1
 
 
+def test_a_permutation_does_not_send_its_rows_to_every_executor(spark, output, capsys):
+    stored = output.write("values", spark.range(100).selectExpr("id", "double(id) AS x"))
+    with_permuted(stored, ["id"], ["x"], seed=1).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("scores_per_slice", [40, 1_000])
+def test_shuffled_areas_are_exact_across_blocks_and_slices(spark, monkeypatch, scores_per_slice):
+    monkeypatch.setattr(importance, "SCORES_PER_SLICE", scores_per_slice)
+    monkeypatch.setattr(scoring_tasks, "ROWS_PER_BLOCK", 70)
+    df = spark.range(600).selectExpr(
+        "id",
+        "double(nullif(id % 7, 6)) AS x",
+        "if(id % 50 = 0, -1e6, sin(id)) AS y",
+        "int(id % 7 + 3 * sin(id) + cos(5 * id) > 5) AS label",
+    )
+    counts = {1: (90, 30), 2: (50, 5), 3: (40, 25), 6: (35, 5), 7: (5, 20)}
+    splits = {1: Split("x", 3.0), 3: Split("y", 0.0)}
+    scales = {"x": Scale(3.0, 2.0), "y": Scale(0.0, 0.7)}
+    models = {
+        "line": LogisticModel(-1.0, {"x": 1.0, "y": 0.5}, scales),
+        "steps": LogisticModel(0.5, {"x": -2.0}, scales),
+        "tree": Tree(splits, {node: ClassCounts(*pair) for node, pair in counts.items()}),
+    }
+    saved = ModelSet(Preparation({"x": 2.0, "y": 0.0}, scales), models)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "32"}):
+        result = to_pandas(permutation_importance(df, saved, ["id"], 3))
+    found = result.set_index(["model", "feature"]).shuffled_auc
+    for feature in scales:
+        paired = with_permuted(df, ["id"], [feature], 3)
+        scores = to_pandas(saved.score(paired.withColumn(feature, paired.permuted[0])))
+        for name, own in scores.groupby("model"):
+            exact = pairwise_auc(own.label.to_numpy(), own.score.to_numpy())
+            assert found[name, feature] == pytest.approx(exact, abs=1e-12)
+
+
 def test_permutation_importance_lies_within_the_spread_of_numpy_shuffles(spark, holed_dir):
     saved, frames = ModelSet.load(spark, holed_dir), read_table(spark, holed_dir, "frames")
     features = labelled_features(frames, keep=FRAME_KEY)
