@@ -1,4 +1,4 @@
-"""Binary classifiers: fitted with MLlib, kept as plain values and applied as Spark columns.
+"""Binary classifiers: fitted on Spark, kept as plain values and applied as Spark columns.
 
 Training and scoring rows hold one double column per feature, filled but not scaled. Training rows
 also hold a ``label`` of 0 or 1.

@@ -1,28 +1,33 @@
 """Fitting a class-balanced Gini decision tree."""
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
-from typing import Self
+from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from framelens.functions.columns import case
-from framelens.models.matrix import ModelMatrix, as_vectors
+from framelens.models import tree_tasks as tasks
+from framelens.models.matrix import ModelMatrix
 from framelens.models.structures import ROOT, ClassCounts, Split, Tree
-from framelens.operators.classes import class_counts
+from framelens.operators.reshape import stack_columns
 from framelens.runtime import cached, scratch_folder
 
 ROWS_FOR_ONE_PARTITION = 10_000
 
-# About 128 MB of feature vectors.
+# About 128 MB of features.
 MAX_ROWS_PER_PARTITION = 500_000
 
-# Keeps rounding noise from passing for a gain in a node that holds only one class.
-MIN_GAIN = 1e-12
+# Thresholds are found from as many rows as the square of the number of bins, or from this many.
+MIN_SAMPLED_ROWS = 10_000
+
+# A split that a tree may choose. Rows whose feature has at most this code go left.
+_CANDIDATE = np.dtype([("feature", np.int32), ("threshold", np.float64), ("code", np.int32)])
 
 # The columns of a saved MLlib tree that give its shape. The root is 0; a leaf's children are -1.
 _SAVED_NODES = (
@@ -46,40 +51,68 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class TreeLearner:
-    """Fits trees on cached feature vectors."""
+    """Fits trees on cached rows, each with a ``_row`` number of its own."""
 
-    vectors: DataFrame
+    rows: DataFrame
     features: Sequence[str]
     seed: int
 
-    def where(self, condition: Column) -> Self:
-        """A learner for some of the rows, which get class weights of their own."""
-        return replace(self, vectors=self.vectors.where(condition))
-
     def fit(self, settings: TreeSettings) -> Tree:
         """Grow a tree in which both classes have the same total weight."""
-        counts = class_counts(self.vectors, "label")
-        if not counts:
+        [tree] = self.fit_each([F.lit(True)], settings)
+        return tree
+
+    def fit_each(self, conditions: Sequence[Column], settings: TreeSettings) -> list[Tree]:
+        """A tree of the rows that meet each condition, with its own class weights and thresholds.
+
+        The rows are binned once, and one pass over the bins adds a level to all the trees.
+        """
+        if settings.max_bins < 2 or settings.min_leaf < 1 or settings.max_depth < 0:
+            raise ValueError(f"cannot fit a tree with {settings}")
+        totals = _class_totals(self.rows, conditions)
+        if not all(map(any, totals)):
             raise ValueError("cannot fit a tree without rows")
-        if len(counts) == 1:
-            return Tree({}, {ROOT: ClassCounts(counts.get(0, 0), counts.get(1, 0))})
-        model = _grow(self.vectors, counts, settings, self.seed)
-        splits, leaves = read_structure(self.vectors.sparkSession, model, self.features)
-        tree = Tree(splits, _node_counts(model.transform(self.vectors), leaves))
-        return tree.pruned(settings.max_depth, settings.min_split)
+        thresholds = self._thresholds(conditions, totals, settings.max_bins)
+        edges, candidates = _shared_bins(thresholds, len(conditions), self.features)
+        code_type = np.min_scalar_type(sum(len(own) + 1 for own in edges.values()))
+        members = F.array(*(condition.eqNullSafe(True) for condition in conditions))
+        marked = self.rows.select("label", members.alias("_members"), *self.features)
+        binned = marked.mapInArrow(partial(tasks.bin_rows, edges, code_type), tasks.BLOCK_COLUMNS)
+        with cached(binned) as blocks:
+            return _grow(blocks, code_type, self.features, candidates, totals, settings)
+
+    def _thresholds(
+        self, conditions: Sequence[Column], totals: Sequence[tasks.Counts], max_bins: int
+    ) -> dict[tuple[int, int], list[float]]:
+        """Quantile thresholds by tree and feature, from a bounded sample of each tree's rows."""
+        shares = [min(max(max_bins**2, MIN_SAMPLED_ROWS) / sum(total), 1.0) for total in totals]
+        draws = []
+        for tree_no, condition in enumerate(conditions):
+            if all(totals[tree_no]):
+                own = self.rows.where(condition).select("_row", F.lit(tree_no).alias("tree_no"))
+                draws.append(_sampled(own, shares[tree_no], self.seed))
+        if not draws:
+            return {}
+        drawn = self.rows.join(F.broadcast(reduce(DataFrame.union, draws)), "_row")
+        values = stack_columns(drawn, self.features, ["tree_no", "label"])
+        groups = values.groupBy("tree_no", "series")
+        find = partial(tasks.find_thresholds, totals, shares, max_bins)
+        found = groups.applyInArrow(lambda sample: find(sample), tasks.THRESHOLD_COLUMNS)
+        return {(row.tree_no, row.series): row.thresholds for row in found.collect()}
 
 
 @contextmanager
 def tree_learner(matrix: ModelMatrix, seed: int) -> Iterator[TreeLearner]:
     """A learner for all rows of ``matrix``, valid inside the block.
 
-    MLlib draws its candidate thresholds partition by partition. So the rows are laid out by their
+    The candidate thresholds are drawn partition by partition. So the rows are laid out by their
     unique key alone, and a seed gives the same tree whatever the files and the cluster are.
     """
     partitions = _partition_count(matrix.n_rows)
     laid_out = matrix.rows.repartition(partitions, *matrix.key).sortWithinPartitions(*matrix.key)
-    with cached(as_vectors(laid_out.drop(*matrix.key), matrix.features)) as vectors:
-        yield TreeLearner(vectors, matrix.features, seed)
+    numbered = laid_out.drop(*matrix.key).withColumn("_row", F.monotonically_increasing_id())
+    with cached(numbered) as rows:
+        yield TreeLearner(rows, matrix.features, seed)
 
 
 def read_structure(
@@ -112,29 +145,88 @@ def _partition_count(n_rows: int) -> int:
     return max(2**doublings, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
 
 
+def _class_totals(rows: DataFrame, conditions: Sequence[Column]) -> list[tasks.Counts]:
+    classes = [F.col("label") == label for label in (0, 1)]
+    tallies = [F.count_if(condition & in_class) for condition in conditions for in_class in classes]
+    [counts] = rows.agg(*tallies).collect()
+    return list(zip(counts[::2], counts[1::2], strict=True))
+
+
+def _sampled(rows: DataFrame, share: float, seed: int) -> DataFrame:
+    """The sample that MLlib draws for its thresholds, so that a seed gives one tree in both."""
+    if share == 1:
+        return rows
+    spark = rows.sparkSession
+    draw = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    sample = rows._jdf.javaRDD().sample(False, share, draw)
+    return DataFrame(spark._jsparkSession.createDataFrame(sample, rows._jdf.schema()), spark)
+
+
+def _shared_bins(
+    thresholds: Mapping[tuple[int, int], Sequence[float]], n_trees: int, features: Sequence[str]
+) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """Each feature's bin edges, which are the thresholds of all trees, and each tree's own."""
+    edges, candidates, first = {}, [[] for _ in range(n_trees)], 0
+    for feature, name in enumerate(features):
+        of_trees = [thresholds.get((tree_no, feature), []) for tree_no in range(n_trees)]
+        edges[name] = np.unique(np.concatenate(of_trees))
+        for found, own in zip(candidates, of_trees, strict=True):
+            codes = first + np.searchsorted(edges[name], own)
+            found += [(feature, *cut) for cut in zip(own, codes, strict=True)]
+        first += len(edges[name]) + 1
+    return edges, [np.array(found, _CANDIDATE) for found in candidates]
+
+
 def _grow(
-    vectors: DataFrame, counts: Mapping[int, int], settings: TreeSettings, seed: int
-) -> DecisionTreeRegressionModel:
-    # Weighting each class by the size of the other balances them with whole numbers, whose sums
-    # do not depend on the order in which tasks finish.
-    weight = case("label", {0: float(counts[1]), 1: float(counts[0])})
-    # On a 0/1 label the variance is half the Gini impurity, so the regressor picks the same splits.
-    # The classifier would go on to merge sibling leaves of one class and lose their scores.
-    return DecisionTreeRegressor(
-        weightCol="weight",
-        leafCol="leaf_no",
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf,
-        maxBins=settings.max_bins,
-        minInfoGain=MIN_GAIN,
-        seed=seed,
-    ).fit(vectors.withColumn("weight", weight))
-
-
-def _node_counts(routed: DataFrame, leaves: Sequence[int]) -> dict[int, ClassCounts]:
-    reached = Counter()
-    for leaf_no, label, n in routed.groupBy("leaf_no", "label").count().collect():
-        leaf = leaves[int(leaf_no)]
-        for levels_up in range(leaf.bit_length()):
-            reached[leaf >> levels_up, label] += n
-    return {node: ClassCounts(reached[node, 0], reached[node, 1]) for node, _ in sorted(reached)}
+    blocks: DataFrame,
+    code_type: np.dtype,
+    features: Sequence[str],
+    candidates: Sequence[np.ndarray],
+    totals: Sequence[tasks.Counts],
+    settings: TreeSettings,
+) -> list[Tree]:
+    chosen, splits = [{} for _ in totals], [{} for _ in totals]
+    counts = [{ROOT: ClassCounts(*total)} for total in totals]
+    for depth in range(settings.max_depth):
+        open_nodes = [
+            {
+                node: tuple(n)
+                for node, n in reached.items()
+                if node >= 2**depth and all(n) and sum(n) >= settings.min_split and len(own)
+            }
+            for reached, own in zip(counts, candidates, strict=True)
+        ]
+        if not any(open_nodes):
+            break
+        count = partial(tasks.count_bins, candidates, chosen, open_nodes, code_type)
+        histograms = blocks.mapInArrow(count, tasks.HISTOGRAM_COLUMNS)
+        best = _best_splits(histograms, candidates, totals, open_nodes, settings.min_leaf)
+        for tree_no, node, candidate, neg, pos in sorted(best.collect()):
+            feature, threshold, _ = candidates[tree_no][candidate].item()
+            chosen[tree_no][node] = candidate
+            splits[tree_no][node] = Split(features[feature], threshold)
+            n_neg, n_pos = counts[tree_no][node]
+            counts[tree_no][2 * node] = ClassCounts(neg, pos)
+            counts[tree_no][2 * node + 1] = ClassCounts(n_neg - neg, n_pos - pos)
+    return list(map(Tree, splits, counts))
+
+
+def _best_splits(
+    histograms: DataFrame,
+    candidates: Sequence[np.ndarray],
+    totals: Sequence[tasks.Counts],
+    open_nodes: Sequence[Mapping[int, tasks.Counts]],
+    min_leaf: int,
+) -> DataFrame:
+    """One row per open node that gains by a split. Its histograms are summed batch by batch."""
+
+    def choose(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        tree_no, node = (part.as_py() for part in key)
+        reached = open_nodes[tree_no][node]
+        best = tasks.best_split(candidates[tree_no], totals[tree_no], reached, min_leaf, batches)
+        if len(best["candidate"]):
+            yield pa.record_batch({"tree_no": np.int32([tree_no]), "node": [node], **best})
+
+    return histograms.groupBy("tree_no", "node").applyInArrow(choose, tasks.SPLIT_COLUMNS)

@@ -49,11 +49,17 @@ def cross_validate(
     kinds: Sequence[str] = BOTH_KINDS,
     settings: StudySettings = DEFAULTS,
 ) -> dict[Trial, Model]:
-    """Fit each kind of model once per fold, without that fold. A kind's fits share one cache."""
+    """Fit each kind of model once per fold, without that fold.
+
+    A kind's fits share one cache, and the trees also share their passes over it.
+    """
+    training_sets = [~is_held_out(fold) for fold in folds]
 
     def fit_per_fold(kind: str) -> list[Model]:
         with _LEARNERS[kind](matrix, settings.seed) as learner:
-            fits = [learner.where(~is_held_out(fold)).fit for fold in folds]
+            if kind == TREE:
+                return learner.fit_each(training_sets, settings.tree)
+            fits = [learner.where(condition).fit for condition in training_sets]
             return run_fits(matrix, [partial(fit, settings.of_model(kind)) for fit in fits])
 
     fitted = run_fits(matrix, [partial(fit_per_fold, kind) for kind in kinds])

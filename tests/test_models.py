@@ -7,15 +7,17 @@ import pandas as pd
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.sql import functions as F
 
 from framelens.models.explain import feature_importance
 from framelens.models.logistic import LogisticSettings, logistic_learner
 from framelens.models.matrix import ModelMatrix
 from framelens.models.saved import ModelSet, node_table
 from framelens.models.scoring import score_with_each
-from framelens.models.structures import ClassCounts, LogisticModel, Split, Tree
+from framelens.models.structures import TREE, ClassCounts, LogisticModel, Split, Tree
 from framelens.models.tree import TreeSettings, read_structure, tree_learner
 from framelens.operators.preparation import Preparation, Scale, fit_medians
+from framelens.plans.training import cross_validate
 from tests.brute_force import leaves_of, newton_logistic, sigmoid, standardized
 from tests.support import rows, table, to_pandas
 
@@ -92,6 +94,52 @@ def test_splits_read_from_mllib_give_its_own_leaves(spark):
     assert [leaves[int(number)] for number in routed.leaf] == leaves_of(splits, routed).tolist()
 
 
+def noisy_folds(spark, n_rows: int) -> ModelMatrix:
+    df = spark.range(n_rows).selectExpr(
+        "id",
+        "sin(id) AS a",
+        "double(id % 11 - 3) AS b",
+        "greatest(cos(3 * id), 0) AS c",
+        "1D AS flat",
+        "int(sin(id) * (id % 11) + cos(3 * id) + 3 * sin(id * id) > 4) AS label",
+        "int(1 + id % 5) AS fold",
+    )
+    fill_values = dict.fromkeys(["a", "b", "flat", "c"], 0.0)
+    return ModelMatrix(df, ["id"], n_rows, Preparation(fill_values, scales={}))
+
+
+@pytest.mark.parametrize("n_rows", [900, 40_000])
+def test_trees_grown_together_are_those_that_mllib_grows_alone(spark, n_rows):
+    matrix, conditions = noisy_folds(spark, n_rows), [F.col("fold") != 1, F.col("fold") > 3]
+    with tree_learner(matrix, seed=7) as learner:
+        trees = learner.fit_each(conditions, TreeSettings(max_depth=5, min_split=0, max_bins=32))
+        assembler = VectorAssembler(inputCols=matrix.features, outputCol="features")
+        for tree, condition in zip(trees, conditions, strict=True):
+            own = learner.rows.where(condition)
+            x = to_pandas(own)
+            n_neg, n_pos = np.bincount(x.label)
+            weighted = own.withColumn("weight", F.expr(f"if(label = 1, {n_neg}D, {n_pos}D)"))
+            limits = {"maxDepth": 5, "minInstancesPerNode": 20, "maxBins": 32, "minInfoGain": 1e-12}
+            alone = DecisionTreeRegressor(weightCol="weight", seed=7, **limits)
+            model = alone.fit(assembler.transform(weighted))
+            assert tree.splits == read_structure(spark, model, matrix.features)[0]
+            reached = pd.crosstab(leaves_of(tree.splits, x), x.label)
+            assert [list(tree.counts[n]) for n in sorted(tree.leaves)] == reached.values.tolist()
+
+
+def test_more_folds_cost_the_trees_no_more_jobs(spark):
+    matrix, context, jobs = noisy_folds(spark, 3_000), spark.sparkContext, {}
+    for n_folds in (1, 5):
+        group = f"trees of {n_folds} folds"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            assert len(cross_validate(matrix, range(1, n_folds + 1), [TREE])) == n_folds
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs[n_folds] = len(context.statusTracker().getJobIdsForGroup(group))
+    assert 0 < jobs[5] < 1.5 * jobs[1]
+
+
 def test_redundant_and_constant_features_do_not_disturb_the_logistic_fit(spark):
     a, b, noise = np.random.default_rng(5).normal(size=(3, 800))
     x = pd.DataFrame({"a": a, "b": 1e6 + b, "mean": (a + b) / 2, "copy": a, "flat": 3.0})
